@@ -1,0 +1,77 @@
+"""Spark SQL over DataFrames and Python values, bound by name.
+
+The library states wide projections and aggregations as SQL. A statement reaches the JVM in one
+call, where the same plan built column by column takes hundreds; jobs that plan again for every
+micro-batch would otherwise spend more time planning than running.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+
+_STRING_OR_PARAMETER = re.compile(r"'(?:[^'\\]|\\.)*'|(?<![\w:`]):([a-z_]\w*)")
+
+
+def literal(value: object) -> str:
+    """``value`` as a SQL literal. Times have no zone; a sequence gives a comma-separated list."""
+    match value:
+        case None:
+            return "NULL"
+        case bool() | int():
+            return str(value)
+        case float():
+            return f"{value!r}D"
+        case Decimal():
+            return f"{value:f}BD"
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+        case list() | tuple():
+            return ", ".join(literal(item) for item in value)
+    raise TypeError(f"no SQL literal for {type(value).__name__}")
+
+
+def sql(statement: str, /, **parameters: object) -> DataFrame:
+    """Plan ``statement``, in which ``:name`` stands for the DataFrame or value of that name."""
+    frames = {name: value for name, value in parameters.items() if isinstance(value, DataFrame)}
+    spark = next(iter(frames.values())).sparkSession
+    views = {name: f"{name}_{uuid.uuid4().hex}" for name in frames}
+
+    def bind(found: re.Match) -> str:
+        name = found.group(1)
+        if name is None:
+            return found.group(0)
+        return views.get(name) or literal(parameters[name])
+
+    try:
+        for name, frame in frames.items():
+            frame.createTempView(views[name])
+        return spark.sql(_STRING_OR_PARAMETER.sub(bind, statement))
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
+
+
+def listed(expressions: Iterable[str]) -> str:
+    """Column names or expressions as a SQL list."""
+    return ", ".join(expressions)
+
+
+def same_key(left: str, right: str, key: Iterable[str]) -> str:
+    """The join condition that two aliases agree on ``key``, null matching null."""
+    return " AND ".join(f"{left}.{column} <=> {right}.{column}" for column in key)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A handful of Python rows, such as a job's counts, as a DataFrame."""
+    structs = listed(f"struct({literal(tuple(row))})" for row in rows)
+    return spark.sql(f"SELECT inline(CAST(array({structs}) AS ARRAY<STRUCT<{schema}>>))")
