@@ -14,7 +14,7 @@ REPORT_DATE = date(2026, 6, 30)
 UNKNOWN = "Unknown"
 ALL_CITIES = "All Cities"
 
-# Each board's level codes by seniority bucket. The marts count the flat board's codes only.
+# Each board's level codes by seniority bucket. By default the marts count the flat board's only.
 FLAT_LEVELS = {
     "junior": ("entry_level",),
     "middle": ("mid_level",),
@@ -25,6 +25,7 @@ NESTED_LEVELS = {
     "middle": ("between1And3",),
     "senior": ("between3And6", "moreThan6"),
 }
+ALL_LEVELS = {bucket: codes + NESTED_LEVELS[bucket] for bucket, codes in FLAT_LEVELS.items()}
 
 # Roubles per unit of currency at load time. Any other currency is converted through USD.
 RUB_RATES = {"RUR": Decimal(1), "RUB": Decimal(1), "EUR": Decimal(100), "USD": Decimal(90)}

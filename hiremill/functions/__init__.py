@@ -1 +1 @@
-"""Scalar and aggregate expressions, as Spark SQL text that queries embed."""
+"""Scalar and aggregate column expressions. All are Spark built-ins; none runs Python per row."""

@@ -1,35 +1,53 @@
 """Calendar arithmetic on zoneless times. None of it depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def week_start(moment: str) -> str:
-    """The Monday on or before the moment."""
-    return f"trunc(CAST({moment} AS DATE), 'week')"
+def instant(value: date | datetime) -> Column:
+    """A constant zoneless time. A date stands for its midnight."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def month_start(moment: str) -> str:
-    """The first day of the moment's month."""
-    return f"trunc(CAST({moment} AS DATE), 'month')"
+def period_start(moment: Column | str, period: str) -> Column:
+    """The first day of the moment's 'week' (a Monday), 'month', 'quarter' or 'year'."""
+    return F.trunc(F.to_date(moment), period)
 
 
-def month_number(moment: str) -> str:
+def month_number(moment: Column | str) -> Column:
     """The moment's month as the number YYYYMM."""
-    return f"(year({moment}) * 100 + month({moment}))"
+    return F.year(moment) * 100 + F.month(moment)
 
 
-def interval(span: timedelta) -> str:
-    """A span of whole seconds as a SQL interval."""
-    return f"INTERVAL '{span // timedelta(seconds=1)}' SECOND"
+def interval(span: timedelta) -> Column:
+    """A constant span of whole seconds."""
+    return F.expr(f"INTERVAL '{span // timedelta(seconds=1)}' SECOND")
 
 
-def seconds_between(earlier: str, later: str) -> str:
+def seconds_between(earlier: Column, later: Column) -> Column:
     """The whole seconds from one moment to a later one."""
-    return f"CAST({later} - {earlier} AS BIGINT)"
+    return (later - earlier).cast("bigint")
 
 
-def time_slice(moment: str, length: timedelta) -> str:
-    """The number of the slice that holds the moment, when time is cut into equal slices."""
-    return f"({seconds_between(_ORIGIN, moment)} DIV {length // timedelta(seconds=1)})"
+def time_slice(moment: Column, length: timedelta) -> Column:
+    """The number of the slice that holds a date or time, when time is cut into equal slices."""
+    seconds = seconds_between(instant(date.min), moment.cast("timestamp_ntz"))
+    return F.floor(seconds / length.total_seconds())
+
+
+def days_between(first: date, last: date) -> list[date]:
+    """Every day from ``first`` to ``last``."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def month_ends(first: date, last: date) -> list[date]:
+    """Every last day of a month from ``first`` to ``last``."""
+    return [day for day in days_between(first, last) if (day + timedelta(days=1)).day == 1]
+
+
+def each_date(*dates: date) -> Column:
+    """Generator: the row once for each distinct date."""
+    listed = ",".join(day.isoformat() for day in sorted(set(dates)))
+    return F.explode(F.split(F.lit(listed), ",").cast("array<date>"))

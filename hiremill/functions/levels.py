@@ -2,33 +2,31 @@
 
 from collections.abc import Mapping, Sequence
 
-from hiremill.domain import FLAT_LEVELS
-from hiremill.sql import listed, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Levels = Mapping[str, Sequence[str]]
 
 
-def seniority(level: str, *code_lists: Levels) -> str:
-    """The bucket that any of the code lists gives the level; null for other codes."""
-    cases = " ".join(
-        f"WHEN {level} IN ({literal(codes)}) THEN {literal(bucket)}"
-        for levels in code_lists
-        for bucket, codes in levels.items()
-    )
-    return f"CASE {cases} END"
+def seniority(level: str, levels: Levels) -> Column:
+    """The bucket that lists exactly this level code; null for other codes."""
+    code = F.col(level)
+    return F.coalesce(*(F.when(code.isin(*codes), bucket) for bucket, codes in levels.items()))
 
 
-def seniority_counts(suffix: str, levels: Levels = FLAT_LEVELS) -> str:
+def seniority_counts(suffix: str, levels: Levels) -> list[Column]:
     """Aggregates: the vacancies of each bucket, named ``<bucket>_<suffix>``."""
-    return listed(
-        f"count_if(experience_level IN ({literal(codes)})) AS {bucket}_{suffix}"
+    code = F.col("experience_level")
+    return [
+        F.count_if(code.isin(*codes)).alias(f"{bucket}_{suffix}")
         for bucket, codes in levels.items()
-    )
+    ]
 
 
-def remote_counts(suffix: str) -> str:
+def remote_counts(suffix: str) -> list[Column]:
     """Aggregates: remote and office vacancies. An unknown status is neither."""
-    return (
-        f"count_if(remote_possible) AS remote_{suffix}, "
-        f"count_if(NOT remote_possible) AS office_{suffix}"
-    )
+    remote = F.col("remote_possible")
+    return [
+        F.count_if(remote).alias(f"remote_{suffix}"),
+        F.count_if(~remote).alias(f"office_{suffix}"),
+    ]

@@ -3,65 +3,82 @@
 from collections.abc import Mapping
 from decimal import Decimal
 
-from hiremill.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MONEY = "DECIMAL(12,2)"
 
-# A vacancy's pay: its lower bound in roubles, else its upper one.
-PAY = "coalesce(salary_from_rub, salary_to_rub)"
+# Roubles per unit, by exact currency code.
+Rates = Mapping[str, Decimal]
 
-# Twice the middle of a vacancy's salary range; null unless it has both bounds.
-BOTH_BOUNDS = "(salary_from_rub + salary_to_rub)"
 
+def pay() -> Column:
+    """A vacancy's pay: its lower bound in roubles, else its upper one."""
+    return F.coalesce("salary_from_rub", "salary_to_rub")
 
-def to_cents(amount: str) -> str:
+
+def both_bounds() -> Column:
+    """Twice the middle of a vacancy's salary range; null unless it has both bounds."""
+    return F.expr("salary_from_rub + salary_to_rub")
+
+
+def to_cents(amount: Column) -> Column:
     """The amount as stored money; null if it is too large to store."""
-    return f"try_cast({amount} AS {MONEY})"
+    return amount.try_cast(MONEY)
 
 
-def mean(total: str, count: str) -> str:
+def mean(total: Column, count: Column) -> Column:
     """``total / count`` as money, null if the count is 0.
 
     ``avg`` keeps only six decimals, so rounding its result again can be a cent off in a large
-    group. The quotient here keeps at least eighteen.
+    group. The quotient here keeps eighteen.
     """
-    return to_cents(f"try_divide(CAST({total} AS DECIMAL(22,2)), {count})")
+    return to_cents(F.try_divide(total.cast("DECIMAL(22,2)"), count))
 
 
-def average(amount: str) -> str:
+def average(amount: Column | str) -> Column:
     """Aggregate: the exact mean of the non-null amounts."""
-    return mean(f"sum({amount})", f"count({amount})")
+    return mean(F.sum(amount), F.count(amount))
+
 
+def range_sums() -> list[Column]:
+    """Aggregates ``bounds`` and ``ranges``: what ``mean_midpoint`` needs of a set of vacancies."""
+    bounds = both_bounds()
+    return [F.sum(bounds).alias("bounds"), F.count(bounds).alias("ranges")]
 
-def mean_midpoint(bounds_total: str, ranges: str) -> str:
-    """The mean middle of salary ranges, from the sum and the count of ``BOTH_BOUNDS``."""
-    return mean(bounds_total, f"2 * {ranges}")
 
+def mean_midpoint() -> Column:
+    """Aggregate over rows of ``range_sums``: the mean middle of the complete salary ranges."""
+    return mean(F.sum("bounds"), F.sum("ranges") * 2)
 
-def rate_of(currency: str, rates: Mapping[str, Decimal]) -> str:
-    """The rate listed for exactly this currency code, else null."""
-    if not rates:
-        return "CAST(NULL AS DECIMAL(1,0))"
-    cases = " ".join(
-        f"WHEN {literal(code)} THEN {literal(Decimal(str(rate)))}" for code, rate in rates.items()
-    )
-    return f"CASE {currency} {cases} END"
 
+def rate_of(currency: str, rates: Rates) -> Column:
+    """The rate listed for exactly the row's currency code, else null."""
+    code = F.col(currency)
+    listed = [F.when(code == name, _exact(rate)) for name, rate in rates.items()]
+    return F.coalesce(*listed) if listed else F.lit(None).cast("DECIMAL(1,0)")
 
-def monthly_salary(annual: str, annual_usd: str, monthly: str) -> str:
+
+def monthly_salary(annual: str, annual_usd: str, monthly: str) -> Column:
     """A salary bound per month, from whichever amount the posting gives."""
-    return to_cents(f"coalesce({annual}, {annual_usd}, {monthly} * 12) / 12")
+    return to_cents(F.coalesce(F.coalesce(annual, annual_usd) / 12, monthly))
 
 
 def monthly_salary_rub(
-    annual: str, annual_usd: str, monthly: str, currency: str, rates: Mapping[str, Decimal]
-) -> str:
+    annual: str, annual_usd: str, monthly: str, currency: str, rates: Rates
+) -> Column:
     """A salary bound per month in roubles.
 
     A currency with a rate of its own converts the posted amount. Dollars, unlisted currencies
     and a missing currency take the dollar rate, on the board's dollar amount where it has one.
     """
+    if "USD" not in rates:
+        raise ValueError("the rates must include USD, which stands in for unlisted currencies")
     own_rate = rate_of(currency, {code: rate for code, rate in rates.items() if code != "USD"})
-    per_year = f"coalesce(if({own_rate} IS NULL, {annual_usd}, NULL), {annual}, {monthly} * 12)"
-    usd_rate = literal(Decimal(str(rates["USD"])))
-    return to_cents(f"{per_year} * coalesce({own_rate}, {usd_rate}) / 12")
+    in_dollars = F.when(own_rate.isNull(), F.col(annual_usd))
+    per_year = F.coalesce(in_dollars, annual, F.col(monthly) * 12)
+    return to_cents(per_year * F.coalesce(own_rate, _exact(rates["USD"])) / 12)
+
+
+def _exact(rate: Decimal | float) -> Column:
+    return F.lit(Decimal(str(rate)))

@@ -1,65 +1,59 @@
 """Text clean-up: trimming, lenient cell parsing and the keys under which spellings meet."""
 
-from hiremill.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}"
 _NOT_SPACE = r"\P{IsWhite_Space}"
+_WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}+#]*"
 
 # Legal forms that may end a company name; the last one is Cyrillic.
 LEGAL_FORMS = ("llc", "gmbh", "bv", "ltd", "ооо")
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or all Unicode white space."""
-    return f"({text} NOT RLIKE {literal(_NOT_SPACE)})"
+    return ~F.rlike(text, F.lit(_NOT_SPACE))
 
 
-def strip(text: str) -> str:
+def strip(text: Column | str) -> Column:
     """The text without outer Unicode white space."""
-    outer_space = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
-    return f"regexp_replace({text}, {literal(outer_space)}, '')"
+    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
-def lenient_integer(text: str) -> str:
+def lenient_integer(text: Column | str) -> Column:
     """The integer that 1 to 18 digits with an optional sign spell; null for any other text."""
     integer = rf"\A{_SPACE}*+([+-]?[0-9]{{1,18}}){_SPACE}*+\z"
-    return f"try_cast(regexp_extract({text}, {literal(integer)}, 1) AS BIGINT)"
+    return F.regexp_extract(text, integer, 1).try_cast("bigint")
 
 
-def says_true(text: str) -> str:
+def says_true(text: Column | str) -> Column:
     """Whether the text is TRUE in any case; false for anything else, null included."""
-    return f"coalesce(upper({text}) = 'TRUE', false)"
+    return F.coalesce(F.rlike(text, F.lit(r"(?i)\Atrue\z")), F.lit(False))
 
 
-def comma_separated(text: str) -> str:
+def comma_separated(text: Column | str) -> Column:
     """The stripped, non-empty pieces between commas, in order; none for null."""
-    pieces = f"transform(split(coalesce({text}, ''), ','), piece -> {strip('piece')})"
-    return f"array_remove({pieces}, '')"
+    pieces = F.split(F.coalesce(text, F.lit("")), ",")
+    return F.array_remove(F.transform(pieces, strip), "")
 
 
-def slug(text: str) -> str:
-    """A search phrase as a file name: lower case, with underscores for spaces."""
-    return f"replace(lower({text}), ' ', '_')"
-
-
-def words(text: str) -> str:
+def words(text: Column | str) -> Column:
     """All lower-case words of the text, in order. ``c++`` and ``c#`` keep their signs."""
-    word = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}+#]*"
-    return f"regexp_extract_all(lower(coalesce({text}, '')), {literal(word)}, 0)"
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
-def title_key(title: str) -> str:
+def title_key(title: Column | str) -> Column:
     """A title regardless of case and outer spaces."""
-    return f"trim(lower({title}))"
+    return F.trim(F.lower(title))
 
 
-def skill_key(name: str) -> str:
+def skill_key(name: Column | str) -> Column:
     """A skill name regardless of case and of spaces, hyphens or underscores between words."""
-    return f"trim(regexp_replace(lower({name}), '[ _-]+', ' '))"
+    return F.trim(F.regexp_replace(F.lower(name), "[ _-]+", " "))
 
 
-def company_key(name: str) -> str:
+def company_key(name: Column | str) -> Column:
     """A company name regardless of case, spacing, double quotes and a closing legal form."""
-    spaced = f"""trim(regexp_replace(replace(lower({name}), '"', ''), ' +', ' '))"""
-    legal_form = rf" (?:{'|'.join(LEGAL_FORMS)})\z"
-    return f"regexp_replace({spaced}, {literal(legal_form)}, '')"
+    spaced = F.trim(F.regexp_replace(F.replace(F.lower(name), F.lit('"')), " +", " "))
+    return F.regexp_replace(spaced, rf" (?:{'|'.join(LEGAL_FORMS)})\z", "")

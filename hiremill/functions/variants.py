@@ -1,67 +1,54 @@
-"""Strict JSON parsing, and typed readings of the VARIANT values that it yields."""
+"""JSON text, and typed readings of the VARIANT values that parsing it yields."""
 
-from pyspark.sql import SparkSession
-
-from hiremill.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
-
-def keep_last_repeated_member(spark: SparkSession) -> None:
-    """Have the session read an object that repeats a member, which it refuses by default."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+# JSON's names for the types of ``schema_of_variant``, by their first letters. Others are numbers.
+_JSON_TYPES = {"ST": "string", "VO": "null", "BO": "boolean", "AR": "array", "OB": "object"}
 
 
-def parse_sealed(text: str) -> str:
-    """The text parsed as the first element of a list whose second is the text's own hash.
+def json_line(record: Column) -> Column:
+    """A struct as one line of JSON, with nulls written out and non-ASCII text as it is."""
+    return F.to_json(record, {"ignoreNullFields": "false"})
 
-    Spark's parser stops after the first JSON value and ignores what follows. The hash lands in
-    second place only if the text is exactly one value, which ``unseal`` checks.
-    """
-    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
 
+def quote_numbers(text: Column | str) -> Column:
+    """Valid JSON text with each number turned into a string, so that parsing keeps its spelling."""
+    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
 
-def unseal(sealed: str, text: str, shape: str) -> str:
-    """The value of ``parse_sealed`` as type ``shape``; null unless the text is one such value."""
-    return (
-        f"CASE WHEN try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text}) "
-        f"THEN try_variant_get({sealed}, '$[0]', {literal(shape)}) END"
-    )
 
+def is_present(value: Column) -> Column:
+    """Whether the member exists and is not JSON null."""
+    return F.isnotnull(value) & ~F.is_variant_null(value)
 
-def quote_numbers(text: str) -> str:
-    """Valid JSON text with each number turned into a string, so that parsing keeps its spelling."""
-    return f"""regexp_replace({text}, {literal(_UP_TO_NEXT_NUMBER)}, '$1"$2"')"""
 
+def as_text(value: Column, spelling: Column | None = None) -> Column:
+    """A string, boolean or number as text; null for an object or a list.
 
-def may_be_respelled(value: str) -> str:
-    """Whether the value is a number that can print unlike it was written: 7.0, 1e3 or -0."""
-    return (
-        f"(startswith(schema_of_variant({value}), 'D') OR try_cast({value} AS STRING) = '0')"
-    )
+    Parsing forgets how numbers like 7.50, 1e3 or -0 were written. ``spelling`` supplies their
+    text, and is evaluated for such numbers only.
+    """
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    reading = F.when(kind == "STRING", text).when(text.isNull() | kind.contains("<"), None)
+    if spelling is not None:
+        reading = reading.when(kind.startswith("D") | (text == "0"), spelling)
+    return reading.otherwise(text)
 
 
-def is_present(value: str) -> str:
-    """Whether the member exists and is not JSON null."""
-    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
+def as_flag(value: Column) -> Column:
+    """JSON true or false; null for anything else, such as ``"true"`` or 1."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
-def as_text(value: str) -> str:
-    """A string, number or boolean as text; null for an object or a list."""
-    return f"if(contains(schema_of_variant({value}), '<'), NULL, try_cast({value} AS STRING))"
+def as_list(value: Column) -> Column:
+    """The entries of a JSON list; null for anything else."""
+    return value.try_cast("array<variant>")
 
 
-def as_flag(value: str) -> str:
-    """JSON true or false; null for anything else, such as ``"true"`` or 1."""
-    return f"if(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS BOOLEAN), NULL)"
-
-
-def json_type(spark_type: str) -> str:
-    """The JSON name of the type that ``schema_of_variant`` reports."""
-    return f"""
-        CASE WHEN {spark_type} = 'STRING' THEN 'string'
-             WHEN {spark_type} = 'VOID' THEN 'null'
-             WHEN {spark_type} = 'BOOLEAN' THEN 'boolean'
-             WHEN startswith({spark_type}, 'ARRAY') THEN 'array'
-             WHEN startswith({spark_type}, 'OBJECT') THEN 'object'
-             ELSE 'number' END"""
+def json_type(value: Column | str) -> Column:
+    """'null', 'boolean', 'number', 'string', 'array' or 'object'."""
+    names = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
+    initials = F.substring(F.schema_of_variant(value), 1, 2)
+    return F.coalesce(F.try_element_at(names, initials), F.lit("number"))

@@ -2,70 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hiremill.operators import sizing
-from hiremill.sql import listed, sql
+from hiremill.operators.sizing import fits_broadcast
 
-# A key outside the commonest 4096 holds less than 1/4096 of the rows and needs no splitting.
+# A key outside the commonest 4096 holds less than 1/4096 of the rows, and is joined unsplit.
 HOT_KEYS = 4096
 ROWS_PER_TASK = 1_000_000
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``dimension`` that has at most one row per ``key``.
+def lookup(rows: DataFrame, dimension: DataFrame, *key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``dimension`` that has only one row, or a few, per ``key``.
 
     A small dimension is broadcast. With a large one, the commonest keys of ``rows``, null among
     them, are salted in proportion to their counts, and only their dimension rows are repeated.
     """
-    if sizing.fits_broadcast(dimension):
-        return sql(
-            f"SELECT /*+ BROADCAST(d) */ * FROM :rows {how} JOIN :dimension AS d USING ({key})",
-            rows=rows,
-            dimension=dimension,
-        )
-    # Salting by input partition needs no row identity, and a retried task repeats its choices.
-    return sql(
-        f"""
-        WITH hot AS (
-            SELECT {key} AS _hot_key, CAST(ceil(count(*) / :rows_per_task) AS INT) AS _ways
-            FROM :rows GROUP BY {key} HAVING count(*) > :rows_per_task
-            ORDER BY _ways DESC, _hot_key LIMIT :hot_keys),
-        salted AS (
-            SELECT /*+ BROADCAST(hot) */ r.*, spark_partition_id() % coalesce(_ways, 1) AS _salt
-            FROM :rows AS r LEFT JOIN hot ON {key} <=> _hot_key),
-        repeated AS (
-            SELECT /*+ BROADCAST(hot) */ d.*, explode(sequence(0, coalesce(_ways, 1) - 1)) AS _salt
-            FROM :dimension AS d LEFT JOIN hot ON {key} <=> _hot_key)
-        SELECT * EXCEPT (_salt) FROM salted {how} JOIN repeated USING ({key}, _salt)
-        """,
-        rows=rows,
-        dimension=dimension,
-        rows_per_task=ROWS_PER_TASK,
-        hot_keys=HOT_KEYS,
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), list(key), how)
+    digest = _digest(rows, key)
+    hot = (
+        rows.groupBy(digest.alias("_digest"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_ways"))
+        .where("_ways > 1")
+        .orderBy(F.desc("_ways"), "_digest")
+        .limit(HOT_KEYS)
     )
+    ways = F.coalesce("_ways", F.lit(1))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_digest", digest).join(F.broadcast(hot), "_digest", "left")
+        return marked.withColumn("_salt", salt).drop("_digest", "_ways")
 
-def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int) -> DataFrame:
-    """The rows of a large table whose key is in a batch of at most ``batch_rows`` rows.
+    # Salting by input partition splits identical rows too, and a retried task repeats its choice.
+    split = salted(rows, F.spark_partition_id() % ways)
+    repeated = salted(dimension, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return split.join(repeated, [*key, "_salt"], how).drop("_salt")
 
-    For a small batch the table is only scanned, never shuffled.
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """``stored``, ready to be joined to ``batch``: it keeps at least the rows that can match.
+
+    A small batch sends the hashes of its keys to the scan, so a large table is never shuffled.
     """
-    hint = "/*+ BROADCAST(batch) */" if batch_rows <= sizing.BROADCAST_ROWS else ""
-    return sql(
-        f"SELECT {hint} stored.* FROM :stored AS stored SEMI JOIN :batch AS batch"
-        f" USING ({listed(key)})",
-        stored=stored,
-        batch=batch,
-    )
+    if fits_broadcast(stored):
+        return stored
+    digest = _digest(stored, key)
+    wanted = batch.select(digest.alias("_digest")).distinct()
+    if not fits_broadcast(wanted):
+        return stored
+    return stored.join(F.broadcast(wanted), digest == F.col("_digest"), "left_semi")
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key ``stored`` lacks."""
-    return sql(
-        f"SELECT r.* FROM :rows AS r ANTI JOIN :stored USING ({listed(key)})",
-        rows=rows,
-        stored=stored,
-    )
+def matching(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """The stored rows whose key is in the batch."""
+    return narrowed_to(stored, batch, *key).join(batch.select(*key), list(key), "left_semi")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name. A column that a frame lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _digest(rows: DataFrame, key: Iterable[str]) -> Column:
+    """A hash of the key that both sides of a join agree on, whatever their exact types."""
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key))

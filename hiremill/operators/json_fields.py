@@ -1,97 +1,148 @@
-"""Read typed columns out of a column of JSON objects, parsing each object once."""
+"""Typed columns out of a column of JSON objects, with each object parsed once.
+
+Only the members that a field asks for are decoded, each as a VARIANT, so a member of an unexpected
+type costs a row none of its other values.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+import re
+import uuid
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
+from hiremill.functions.variants import as_list, as_text, quote_numbers
 
-from hiremill.functions import variants
-from hiremill.sql import listed, literal, sql
+# Spark's parser stops after the first JSON value and ignores what follows. So a text is parsed as
+# ``{"<seal>": [<text>, {"<seal>": 1}]}``: only exactly one value leaves the seal in second place.
+_SEAL = f"s{uuid.uuid4().hex[:16]}"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
-@dataclass(frozen=True)
-class JsonField:
-    """How one column is computed from members of a JSON object.
+class Members:
+    """The members of a row's JSON object, by paths like ``area.name`` or ``locations[0].city``.
 
-    A path names members with dots, and ``*`` stands for each entry of a list, as in
-    ``key_skills.*.name``. ``build`` gets one SQL expression per path, ``texts`` first, and returns
-    the column's expression. Text paths arrive as strings, with numbers spelled as in the JSON;
-    value paths arrive as VARIANT. A path with ``*`` arrives as an array, null if there is no list.
+    A path that leads nowhere gives null.
     """
 
-    build: Callable[..., str]
-    texts: tuple[str, ...] = ()
-    values: tuple[str, ...] = ()
+    def __init__(self, column: str) -> None:
+        self._column = column
+        self.names: set[str] = set()
+        self.text_paths: list[str] = []
+        self.value_paths: list[str] = []
 
+    def value(self, path: str) -> Column:
+        """The member as a VARIANT."""
+        return F.col(f"_value_{self._place(self.value_paths, path)}")
 
-def with_json_fields(rows: DataFrame, column: str, fields: Mapping[str, JsonField]) -> DataFrame:
-    """Add ``fields`` and ``is_object``, which tells whether ``column`` is exactly one JSON object.
+    def text(self, path: str) -> Column:
+        """A string as it is, a number or boolean as written, and null for anything else."""
+        return F.expr(f"_texts[{self._place(self.text_paths, path)}]")
 
-    A missing or wrongly typed member is null and costs the row none of its other values.
-    """
-    variants.keep_last_repeated_member(rows.sparkSession)
-    text_paths = sorted({path for field in fields.values() for path in field.texts})
-    value_paths = sorted({path for field in fields.values() for path in field.values})
-    text_shape = _object_shape(text_paths)
-    respelled = " OR ".join(map(_may_be_respelled, text_paths)) or "false"
-    reparsed = f"try_parse_json({variants.quote_numbers(column)})"
-    built = listed(f"{_expression(field)} AS _{name}" for name, field in fields.items())
-    names = ["is_object", *fields]
-    hidden = listed(f"_{name}" for name in names)
-    # The closing one-row generator keeps later filters above the parse. Pushed below it, they
-    # would parse the text again for every field that they mention.
-    return sql(
-        f"""
-        SELECT * EXCEPT (_sealed, _parsed, _values, _texts, {hidden}),
-               inline(array(struct({hidden}))) AS ({listed(names)})
-        FROM (
-            SELECT *, _values IS NOT NULL AS _is_object, {built}
-            FROM (
-                SELECT *, if({respelled}, try_variant_get({reparsed}, '$', {literal(text_shape)}),
-                             _parsed) AS _texts
-                FROM (
-                    SELECT *, {variants.unseal("_sealed", column, text_shape)} AS _parsed,
-                           {variants.unseal("_sealed", column, _object_shape(value_paths))} AS _values
-                    FROM (SELECT *, {variants.parse_sealed(column)} AS _sealed FROM :rows))))
-        """,
-        rows=rows,
-    )
+    def texts(self, path: str, member: str | None = None) -> Column:
+        """The ``text`` of each entry of a list, or of that ``member`` of each; null if no list."""
+        step = f".{member}" if member else ""
 
+        def read(entry: Column, place: Column) -> Column:
+            return as_text(entry, self.spelling(F.format_string(f"$.{path}[%d]{step}", place)))
 
-def _expression(field: JsonField) -> str:
-    return field.build(*map(_text, field.texts), *(_member("_values", p) for p in field.values))
+        if member:
+            entries = self.value(path).try_cast(f"array<struct<`{member}`: variant>>")[member]
+        else:
+            entries = as_list(self.value(path))
+        return F.transform(entries, read)
 
+    def spelling(self, json_path: Column) -> Column:
+        """How the number at a path was written. It parses the row anew, so use it sparingly."""
+        quoted = F.try_parse_json(quote_numbers(self._column))
+        return F.try_variant_get(quoted, json_path, "string")
 
-def _member(parsed: str, path: str) -> str:
-    return ".".join([parsed, *(f"`{step}`" for step in path.split(".") if step != "*")])
+    def _place(self, paths: list[str], path: str) -> int:
+        self.names.add(_split(path)[0])
+        if path not in paths:
+            paths.append(path)
+        return paths.index(path)
 
 
-def _text(path: str) -> str:
-    member = _member("_texts", path)
-    if "*" in path:
-        return f"transform({member}, entry -> {variants.as_text('entry')})"
-    return variants.as_text(member)
+JsonField = Callable[[Members], Column]
+
+
+class JsonReader:
+    """Adds ``fields``, and ``is_object``: whether ``column`` holds exactly one valid JSON object.
+
+    A reader holds no data, and serves any number of batch or streaming DataFrames.
+    """
+
+    def __init__(self, column: str, fields: Mapping[str, JsonField]) -> None:
+        members = Members(column)
+        self._column = column
+        self._fields = {name: build(members) for name, build in fields.items()}
+        self._fields["is_object"] = F.isnotnull("_object")
+        self._members = {
+            f"_value_{place}": _value(path) for place, path in enumerate(members.value_paths)
+        }
+        if members.text_paths:
+            paths = F.lit([f"$.{path}" for path in members.text_paths])
+            self._members["_texts"] = F.transform(
+                F.array(*map(_value, members.text_paths)),
+                lambda value, place: as_text(value, members.spelling(paths[place])),
+            )
+        typed = ", ".join(f"`{name}`: variant" for name in [*sorted(members.names), _SEAL])
+        self._shape = f"struct<{typed}>"
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        parsed = _with_object(rows, self._column, self._shape)
+        # The closing one-row generator keeps later filters above the parse. Pushed below it, they
+        # would parse the text again for every field that they mention.
+        fields = f"inline(array(struct({', '.join(self._fields)})))"
+        return (
+            parsed.withColumns(self._members)
+            .withColumns(self._fields)
+            .selectExpr(*(f"`{name}`" for name in rows.columns if name not in self._fields), fields)
+        )
+
+
+def with_all_members(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``members``: each top-level ``key`` and VARIANT ``value``; null if there is no object."""
+    names, entries = F.map_keys("_object"), F.map_entries("_object")
+    last_of_each_name = F.filter(
+        entries,
+        lambda entry, place: ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry.key),
+    )
+    repeats_a_name = F.size(F.array_distinct(names)) < F.size(names)
+    members = F.when(repeats_a_name, last_of_each_name).otherwise(entries)
+    parsed = _with_object(rows, column, "map<string, variant>")
+    return parsed.select(*rows.columns, F.explode(F.array(members)).alias("members"))
+
+
+def keep_last_repeated_member(spark: SparkSession) -> None:
+    """Have the session read an object that repeats a member, which it refuses by default."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _with_object(rows: DataFrame, column: str, shape: str) -> DataFrame:
+    keep_last_repeated_member(rows.sparkSession)
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), column, F.lit(f',{{"{_SEAL}":1}}]}}'))
+    parsed = F.from_json(sealed, f"{_SEAL} array<{shape}>, broken string", _STRICT)
+    values = f"_parsed.{_SEAL}"
+    is_intact = f"_parsed.broken IS NULL AND get({values}, 1)['{_SEAL}'] IS NOT NULL"
+    return rows.withColumn("_parsed", parsed).selectExpr(
+        "*", f"if({is_intact}, get({values}, 0), NULL) AS _object"
+    )
 
 
-def _may_be_respelled(path: str) -> str:
-    member = _member("_parsed", path)
-    if "*" in path:
-        return f"exists({member}, entry -> {variants.may_be_respelled('entry')})"
-    return variants.may_be_respelled(member)
+def _split(path: str) -> tuple[str, str]:
+    """A path's top-level member, and the steps below it."""
+    return re.fullmatch(r"([^.\[]+)(.*)", path).groups()
 
 
-def _object_shape(paths: Iterable[str]) -> str:
-    """The Spark type that holds a VARIANT at the end of each path, and nothing else."""
-    below = defaultdict(list)
-    for path in paths:
-        step, _, rest = path.partition(".")
-        below[step].append(rest)
-    if "" in below:
-        return "variant"
-    if "*" in below:
-        return f"array<{_object_shape(below['*'])}>"
-    members = listed(f"`{step}`: {_object_shape(rests)}" for step, rests in below.items())
-    return f"struct<{members}>"
+def _value(path: str) -> Column:
+    name, steps = _split(path)
+    member = F.col(f"_object.`{name}`")
+    return F.try_variant_get(member, f"${steps}", "variant") if steps else member

@@ -1,80 +1,94 @@
-"""Exact quantiles of money, for groups of any size.
+"""Exact quantiles, for groups of any size.
 
 Spark's own ``percentile`` gathers a group's values in one task's memory and works in floating
-point. Here amounts are counted per cent and per band of neighbouring cents. The band counts show
-which bands hold the wanted ranks, and only those bands are sorted. No task sees more of a group
-than its list of bands or the distinct amounts of one band, and the money type bounds both.
+point. Here rows are counted per distinct value and per band of neighbouring values. The band
+counts show which bands hold the wanted ranks, and only those bands are sorted. No task sees more
+of a group than its list of bands, or the distinct values of the few wanted ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from hiremill.functions.money import to_cents
-from hiremill.sql import listed, same_key, sql
 
-BAND_BITS = 18
+# A band of money holds at most a million distinct amounts.
+MONEY_BAND = 10_000
 
 
 def exact_percentiles(
     rows: DataFrame,
     group: Sequence[str],
-    amount: str,
+    value: Column,
     percents: Mapping[str, int],
-    weight: str = "1",
+    weight: str | None = None,
+    band_width: float = MONEY_BAND,
 ) -> DataFrame:
-    """Per group, ``amount_count`` and one column for each of the named whole ``percents``.
+    """Per group, ``value_count`` and one unrounded column for each of the whole ``percents``.
 
-    With a group's n non-null amounts sorted and numbered from 0, percentile p lies at position
+    With a group's n non-null values sorted and numbered from 0, percentile p lies at position
     p/100 * (n - 1), between neighbours in proportion. A row counts ``weight`` times. Groups
-    without an amount have no row.
+    without a value have no row; nulls in the group columns form groups like any other value.
     """
-    keys = listed(group)
-    # Positions are in hundredths, which keeps all arithmetic in integers.
-    positions = {name: f"({percent} * (total - 1))" for name, percent in percents.items()}
-    is_needed = " OR ".join(f"{_share(position)} > 0" for position in positions.values())
-    results = listed(
-        to_cents(f"sum(cents * {_share(position)}) * 0.0001") + f" AS {name}"
-        for name, position in positions.items()
+    counted = (
+        rows.where(value.isNotNull())
+        .groupBy(*group, value.alias("_value"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("_n"))
+        .withColumn("_band", F.floor(F.col("_value").cast("double") / band_width))
     )
-    return sql(
-        f"""
-        WITH amounts AS (
-            SELECT {keys}, cents, shiftright(cents, :band_bits) AS band, sum(n) AS n
-            FROM (SELECT {keys}, CAST({amount} * 100 AS BIGINT) AS cents, {weight} AS n
-                  FROM :rows WHERE {amount} IS NOT NULL)
-            GROUP BY {keys}, cents),
-        bands AS (
-            SELECT *, sum(n) OVER (PARTITION BY {keys} ORDER BY band) - n AS below,
-                   sum(n) OVER (PARTITION BY {keys} ORDER BY band
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total
-            FROM (SELECT {keys}, band, sum(n) AS n FROM amounts GROUP BY {keys}, band)),
-        ranked AS (
-            SELECT {keys}, cents, n, total,
-                   below + sum(n) OVER (PARTITION BY {keys}, band ORDER BY cents) - n AS below
-            FROM (SELECT amounts.*, below, total
-                  FROM amounts JOIN (SELECT * FROM bands WHERE {is_needed}) AS needed
-                  ON {same_key("amounts", "needed", [*group, "band"])}))
-        SELECT {keys}, max(total) AS amount_count, {results} FROM ranked GROUP BY {keys}
-        """,
-        rows=rows,
-        band_bits=BAND_BITS,
+    wanted = _wanted_bands(counted, group, percents)
+    same_band = [F.expr(f"counted.{name} <=> wanted.{name}") for name in [*group, "_band"]]
+    in_order = Window.partitionBy(*group).orderBy("_value")
+    return (
+        counted.alias("counted")
+        .join(wanted.alias("wanted"), same_band)
+        .select("counted.*", "_skipped", "_total")
+        .withColumn("_below", F.expr("_skipped - _n") + F.sum("_n").over(in_order))
+        .groupBy(*group)
+        .agg(
+            F.max("_total").alias("value_count"),
+            *(
+                F.expr(f"sum(_value * (CAST({_share(percent)} AS DECIMAL(3)) * 0.01))").alias(name)
+                for name, percent in percents.items()
+            ),
+        )
     )
 
 
-def exact_median(
-    rows: DataFrame, group: Sequence[str], amount: str, name: str, weight: str = "1"
+def median_money(
+    rows: DataFrame, group: Sequence[str], amount: Column, name: str, weight: str | None = None
 ) -> DataFrame:
-    """Per group, the median amount as ``name``: for an even count, the mean of the middle two."""
-    return exact_percentiles(rows, group, amount, {name: 50}, weight).drop("amount_count")
+    """Per group, the median amount in cents: for an even count, the mean of the middle two."""
+    medians = exact_percentiles(rows, group, amount, {name: 50}, weight)
+    return medians.select(*group, to_cents(F.col(name)).alias(name))
 
 
-def _share(position: str) -> str:
-    """The hundredths of the value at ``position`` that come from the ``n`` ranks above ``below``."""
+def _wanted_bands(
+    counted: DataFrame, group: Sequence[str], percents: Mapping[str, int]
+) -> DataFrame:
+    """The bands that hold a wanted rank, with the count ``_skipped`` in the other bands below."""
+    in_order = Window.partitionBy(*group).orderBy("_band")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    below = F.sum("_n").over(in_order) - F.col("_n")
+    return (
+        counted.groupBy(*group, "_band")
+        .agg(F.sum("_n").alias("_n"))
+        .withColumns({"_below": below, "_total": F.sum("_n").over(whole)})
+        .where(" OR ".join(f"{_share(percent)} > 0" for percent in percents.values()))
+        .select(*group, "_band", "_total", (F.col("_below") - below).alias("_skipped"))
+    )
+
+
+def _share(percent: int) -> str:
+    """SQL for the hundredths of a percentile that come from the ``_n`` ranks from ``_below`` on.
+
+    Positions are in hundredths of a rank, which keeps the arithmetic in integers.
+    """
 
     def from_rank_on(rank: str) -> str:
-        return f"least(greatest({position} - 100 * ({rank} - 1), 0), 100)"
+        return f"least(greatest({percent:d} * (_total - 1) - 100 * ({rank} - 1), 0), 100)"
 
-    return f"({from_rank_on('below')} - {from_rank_on('below + n')})"
+    return f"({from_rank_on('_below')} - {from_rank_on('_below + _n')})"

@@ -2,83 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-
-from hiremill.sql import listed, same_key, sql
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 # Up to this limit, Spark itself cuts every partition down to its best rows before the shuffle.
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row by the ``order`` columns.
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Each key's first row by the ``order`` columns, with any ``totals`` over all its rows.
 
     This is an aggregate, so a task passes on one row per key however often the key repeats.
     """
-    return _extreme_per_key("min", rows, key, order)
+    return _extreme_per_key(F.min, rows, key, order, totals)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by the ``order`` columns; nulls sort first."""
-    return _extreme_per_key("max", rows, key, order)
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Like ``first_per_key``, but each key's last row. Nulls sort first."""
+    return _extreme_per_key(F.max, rows, key, order, totals)
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: str, limit: int, identity: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], limit: int, identity: str
 ) -> DataFrame:
     """Each group's first ``limit`` rows by ``order``, then ``identity``, with their ``position``."""
-    ranked = """
-        SELECT * FROM (
-            SELECT *, row_number() OVER (PARTITION BY {by} ORDER BY {order}) AS position FROM :rows)
-        WHERE position <= :limit"""
-    order = f"{order}, {identity}"
+
+    def best(candidates: DataFrame, *within: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*within).orderBy(*order, identity))
+        return candidates.withColumn("position", position).where(F.col("position") <= limit)
+
     settings = rows.sparkSession.conf
     if limit > int(settings.get(_EARLY_LIMIT_SETTING)):
-        salt = f"pmod(hash({identity}), {settings.get('spark.sql.shuffle.partitions')})"
-        heats = ranked.format(by=listed([*group, salt]), order=order)
-        rows = sql(heats, rows=rows, limit=limit).drop("position")
-    return sql(ranked.format(by=listed(group), order=order), rows=rows, limit=limit)
+        heats = int(settings.get("spark.sql.shuffle.partitions"))
+        rows = best(rows, *group, F.pmod(F.hash(identity), F.lit(heats)))
+    return best(rows, *group)
 
 
 def with_row_numbers(
-    rows: DataFrame, group: Sequence[str], block: str, order: str, name: str
+    rows: DataFrame, group: Sequence[str], block: Column, order: str, name: str
 ) -> DataFrame:
-    """Number each group's rows from 1, by ``block`` and then ``order``, in the column ``name``.
+    """Number the rows of each non-null group from 1, by ``block`` and then ``order``.
 
-    ``block`` is an expression that cuts a group into stretches of bounded size. Blocks are
-    numbered apart from each other, and only their sizes are added up per group.
+    ``block`` cuts a group into stretches of bounded size. Blocks are numbered apart from each
+    other, and only their sizes are added up per group. ``rows`` is read twice.
     """
     keys = [*group, "_block"]
-    return sql(
-        f"""
-        WITH blocked AS (SELECT *, {block} AS _block FROM :rows),
-        offsets AS (
-            SELECT {listed(keys)},
-                   sum(count(*)) OVER (PARTITION BY {listed(group)} ORDER BY _block) - count(*)
-                       AS _before
-            FROM blocked GROUP BY {listed(keys)}),
-        placed AS (
-            SELECT *, row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order}) AS _place
-            FROM blocked)
-        SELECT placed.* EXCEPT (_block, _place), _before + _place AS {name}
-        FROM placed JOIN offsets ON {same_key("placed", "offsets", keys)}
-        """,
-        rows=rows,
-    )
+    blocked = rows.withColumn("_block", block)
+    so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("_block"))
+    offsets = blocked.groupBy(*keys).count().select(*keys, (so_far - F.col("count")).alias(name))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return blocked.join(offsets, keys).withColumn(name, F.col(name) + place)
 
 
 def _extreme_per_key(
-    pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]
+    pick: Callable[[Column], Column],
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    totals: dict[str, Column],
 ) -> DataFrame:
     others = [column for column in rows.columns if column not in {*key, *order}]
-    columns = listed(column if column in key else f"_row.{column}" for column in rows.columns)
-    return sql(
-        f"""
-        SELECT {columns} FROM (
-            SELECT {listed(key)}, {pick}(struct({listed([*order, *others])})) AS _row
-            FROM :rows GROUP BY {listed(key)})
-        """,
-        rows=rows,
+    picked = rows.groupBy(*key).agg(
+        pick(F.struct(*order, *others)).alias("_row"),
+        *(total.alias(name) for name, total in totals.items()),
     )
+    return picked.select(*key, "_row.*", *totals)

@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from hiremill.session import materialize
+from hiremill.scratch import materialize
 
-# The most that is ever broadcast: this many stored bytes, or this many counted narrow rows.
+# The most stored bytes that are ever broadcast.
 BROADCAST_BYTES = 16 << 20
-BROADCAST_ROWS = 1_000_000
 
 # Inputs between these sizes, in total and per core, gain from being spread before parsing.
-_WORTH_SPREADING_BYTES = 512 << 10
-_FILLS_A_CORE_BYTES = 32 << 20
+_WORTH_SPREADING_BYTES = 256 << 10
+_FILLS_A_CORE_BYTES = 16 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size of ``rows``: measured for files and caches, inflated after a join."""
+    """The planner's size of ``rows``: measured for files, and inflated after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

@@ -3,30 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
 from datetime import date
-from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill.domain import REPORT_DATE, RUB_RATES
+from hiremill.functions.aggregates import row_count
+from hiremill.functions.dates import instant
+from hiremill.functions.money import Rates
 from hiremill.operators.joins import lookup
 from hiremill.operators.sizing import spread
-from hiremill.plans.dimensions import CITY, COMPANY, SKILL
-from hiremill.session import cached, concurrently
+from hiremill.plans.dimensions import CITY, COMPANY, SKILL, Dimension
+from hiremill.scratch import scratch_table
+from hiremill.session import concurrently
+from hiremill.sources import payloads
 from hiremill.sources.core import Core
-from hiremill.sources.payloads import (
-    SALARY_FIELDS,
-    TERM_COLUMNS,
-    TERM_FIELDS,
-    loadable,
-    salary_columns,
-    validate,
-)
 from hiremill.sources.tables import read_for_parsing, read_table, scratch_warehouse
-from hiremill.sql import sql
-from hiremill.warehouse.runlog import LoadCounts, run_job
-from hiremill.warehouse.store import Release, Warehouse
+from hiremill.warehouse.runlog import run_job
+from hiremill.warehouse.store import LoadCounts, Release, Snapshot, Warehouse
 from hiremill.warehouse.tables import (
     CORE,
     REJECTED_POSTINGS,
@@ -39,74 +35,69 @@ from hiremill.warehouse.tables import (
 log = logging.getLogger(__name__)
 
 
-def prepare(staged: DataFrame, rates: Mapping[str, Decimal] = RUB_RATES) -> DataFrame:
-    """Staged rows parsed, checked and priced. Only rows that core cannot hold keep their payload."""
-    return sql(
-        f"""
-        SELECT vacancy_id, source, loaded_at, loadable, broken_rules,
-               if(loadable, NULL, raw_json) AS raw_json,
-               title, company, industry, city, region, skills, {TERM_COLUMNS}, {salary_columns(rates)}
-        FROM :validated
-        """,
-        validated=validate(staged, *TERM_FIELDS, *SALARY_FIELDS),
+def prepare(staged: DataFrame, rates: Rates = RUB_RATES) -> DataFrame:
+    """Staged rows parsed, checked and priced. Only rows that core can't hold keep their payload."""
+    return payloads.validate(staged, *payloads.TERM_FIELDS, *payloads.SALARY_FIELDS).select(
+        *("vacancy_id", "source", "loaded_at", "loadable", "broken_rules"),
+        F.when(~F.col("loadable"), F.col("raw_json")).alias("raw_json"),
+        *("title", "company", "industry", "city", "region", "skills"),
+        *payloads.term_columns(),
+        *payloads.salary_columns(rates),
     )
 
 
 def accepted(prepared: DataFrame) -> DataFrame:
     """The loadable rows, with the number that core keeps as their ``vacancy_id``."""
-    return sql(
-        "SELECT try_cast(vacancy_id AS BIGINT) AS vacancy_id, * EXCEPT (vacancy_id)"
-        " FROM :prepared WHERE loadable",
-        prepared=prepared,
-    )
+    as_number = F.col("vacancy_id").try_cast("bigint")
+    return prepared.where("loadable").withColumn("vacancy_id", as_number)
 
 
-def load_prepared(release: Release, prepared: DataFrame, rewrite: bool) -> LoadCounts:
-    """Load cached rows of ``prepare`` into core, and quarantine those that it cannot hold.
+def quarantine(release: Release, prepared: DataFrame) -> int:
+    """Set aside the rows that core cannot hold, with payload and reasons; return their number."""
+    counts = release.append_absent(REJECTED_POSTINGS, prepared.where("NOT loadable"))
+    return counts.rows_written + counts.rows_skipped
 
-    Each row replaces the vacancy with its key, which becomes active and gets new load times.
-    ``rewrite`` writes vacancies and links anew; otherwise only the changed rows are written.
-    """
-    sizes = dict(prepared.groupBy("loadable").count().collect())
-    counts = LoadCounts(rows_written=sizes.get(True, 0), rows_failed=sizes.get(False, 0))
-    postings, rejected = accepted(prepared), prepared.where("NOT loadable")
-    concurrently(
-        release.spark,
-        lambda: COMPANY.extend(release, postings),
-        lambda: CITY.extend(release, postings),
-        lambda: SKILL.extend(release, postings),
-        lambda: release.append_absent(REJECTED_POSTINGS, rejected, counts.rows_failed),
-    )
-    write = release.merge if rewrite else release.upsert
-    concurrently(
-        release.spark,
-        lambda: _replace_vacancies(release, postings, write),
-        lambda: _replace_links(release, postings, write),
-    )
-    return counts
 
+def extend_dimensions(release: Release, postings: DataFrame, *dimensions: Dimension) -> None:
+    """Give every name that the accepted postings mention a row in its dimension."""
+    concurrently(release.spark, *(partial(each.extend, release, postings) for each in dimensions))
 
-def _replace_vacancies(release: Release, postings: DataFrame, write: Callable[..., None]) -> None:
-    with_company = COMPANY.with_ids(release, postings, "company")
-    write(VACANCIES, CITY.with_ids(release, with_company, "city"))
 
+def vacancy_rows(snapshot: Snapshot, postings: DataFrame) -> DataFrame:
+    """Accepted postings as vacancies. Once stored, they are active and have new load times."""
+    return CITY.with_ids(snapshot, COMPANY.with_ids(snapshot, postings))
+
+
+def link_rows(snapshot: Snapshot, postings: DataFrame) -> DataFrame:
+    """The links of accepted postings. Sources that share an id pool their skills."""
+    return SKILL.with_ids(snapshot, postings).select(*VACANCY_SKILLS.columns).distinct()
+
+
+def transform_staging(release: Release, rates: Rates = RUB_RATES) -> LoadCounts:
+    """Merge all of staging into core, parsing every payload once.
+
+    Each loadable row replaces the vacancy with its key and the links of its id.
+    """
+    observed = Observation()
+    parsed = prepare(spread(release.read(STAGING)), rates).observe(observed, row_count("rows"))
+    with scratch_table(parsed) as prepared:
+        postings = accepted(prepared)
 
-def _replace_links(release: Release, postings: DataFrame, write: Callable[..., None]) -> None:
-    """Sources that share an id pool their skills, and an id without skills loses all links."""
-    named = postings.selectExpr("vacancy_id", "explode(skills) AS skill")
-    links = SKILL.with_ids(release, named, "skill").drop("skill").distinct()
-    write(VACANCY_SKILLS, links, postings.select("vacancy_id"))
+        def load_vacancies() -> None:
+            extend_dimensions(release, postings, COMPANY, CITY)
+            release.merge(VACANCIES, vacancy_rows(release, postings), keys=postings)
 
+        def load_links() -> None:
+            SKILL.extend(release, postings)
+            release.merge(VACANCY_SKILLS, link_rows(release, postings), keys=postings)
 
-def transform_staging(release: Release, rates: Mapping[str, Decimal] = RUB_RATES) -> LoadCounts:
-    """Merge all of staging into core. Every payload is parsed once."""
-    with cached(prepare(spread(release.read(STAGING)), rates)) as prepared:
-        return load_prepared(release, prepared, rewrite=True)
+        *_, failed = concurrently(
+            release.spark, load_vacancies, load_links, partial(quarantine, release, prepared)
+        )
+    return LoadCounts(rows_written=observed.get["rows"] - failed, rows_failed=failed)
 
 
-def refresh_core(
-    warehouse: Warehouse, run_date: date, rates: Mapping[str, Decimal] = RUB_RATES
-) -> dict[str, int]:
+def refresh_core(warehouse: Warehouse, run_date: date, rates: Rates = RUB_RATES) -> dict[str, int]:
     """Run the transform, publish the five tables together, and return their row counts."""
     run_job(warehouse, "core", run_date, lambda release: transform_staging(release, rates))
     counts = dict(warehouse.snapshot().row_counts(CORE).collect())
@@ -116,29 +107,23 @@ def refresh_core(
 
 def refresh_links(warehouse: Warehouse, staged: DataFrame) -> None:
     """Replace only the skill links of the staged vacancy ids, adding unknown skills first."""
-    skill_lists = accepted(loadable(staged)).select("vacancy_id", "skills")
-    with warehouse.release() as release, cached(skill_lists) as postings:
+    skill_lists = accepted(payloads.validate(staged)).select("vacancy_id", "skills")
+    with warehouse.release() as release, scratch_table(skill_lists) as postings:
         SKILL.extend(release, postings)
-        _replace_links(release, postings, release.upsert)
+        release.upsert(VACANCY_SKILLS, link_rows(release, postings), keys=postings)
 
 
 def core_refresh_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every vacancy after the transform, with its names, its link count and whether it was loaded."""
+    """Every vacancy after the transform, with its names and link count, and if it was loaded."""
     warehouse = scratch_warehouse(spark, sf_dir, STAGING, *CORE)
     refresh_core(warehouse, REPORT_DATE)
     core = Core(warehouse.snapshot().read)
-    return sql(
-        """
-        SELECT vacancy_id, source, title, company_name, city_name, salary_from_rub, salary_to_rub,
-               published_at, is_active, coalesce(skill_count, 0) AS skill_count,
-               updated_at = :load_time AS refreshed
-        FROM :vacancies
-        LEFT JOIN (SELECT vacancy_id, count(*) AS skill_count FROM :links GROUP BY vacancy_id)
-        USING (vacancy_id)
-        """,
-        vacancies=core.with_city_name(core.with_company_name(core.vacancies, "left"), None),
-        links=core.links,
-        load_time=warehouse.clock(),
+    named = core.with_city_name(core.with_company_name(core.vacancies, "left"), unmatched=None)
+    return named.join(core.links.groupBy("vacancy_id").count(), "vacancy_id", "left").select(
+        *("vacancy_id", "source", "title", "company_name", "city_name"),
+        *("salary_from_rub", "salary_to_rub", "published_at", "is_active"),
+        F.coalesce("count", F.lit(0)).alias("skill_count"),
+        (F.col("updated_at") == instant(warehouse.clock())).alias("refreshed"),
     )
 
 

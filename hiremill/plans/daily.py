@@ -20,8 +20,8 @@ from hiremill.plans.facts import Replace, copy_marts
 from hiremill.plans.marts import build_marts
 from hiremill.plans.staging import stage_lines, stage_sheet
 from hiremill.sources.tables import read_for_parsing, read_table, scratch_warehouse
-from hiremill.warehouse.runlog import LoadCounts, Run, run_job
-from hiremill.warehouse.store import Release, Warehouse
+from hiremill.warehouse.runlog import Run, run_job
+from hiremill.warehouse.store import LoadCounts, Release, Warehouse
 from hiremill.warehouse.tables import CORE, FACTS, STAGING
 
 log = logging.getLogger(__name__)

@@ -9,13 +9,12 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hiremill.operators.joins import absent_from, lookup
+from hiremill.operators.joins import lookup
 from hiremill.sources.payloads import loadable
 from hiremill.sources.tables import read_for_parsing, scratch_warehouse
-from hiremill.sql import sql
 from hiremill.warehouse.store import Release, Snapshot
 from hiremill.warehouse.tables import CITIES, COMPANIES, SKILLS, Table
 
@@ -24,67 +23,53 @@ ID_MASK = 2**63 - 1
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table of names. ``mentions`` is the SQL for the rows that ``:postings`` ask it to have."""
+    """A table of names. ``mention`` is the expression that yields them from a parsed posting."""
 
     table: Table
     id: str
     name: str
-    mentions: str
+    mention: str
+    attributes: tuple[str, ...] = ()
 
     def extend(self, release: Release, postings: DataFrame) -> int:
         """Add the names that the table lacks, and return how many. Stored rows never change."""
-        mentioned = sql(self.mentions, postings=postings)
+        mentioned = self._mentioned(postings)
         added = 0
         for seed in itertools.count():
             clashes = Observation()
             proposed = self._propose_ids(mentioned, release.read(self.table), seed)
-            proposed = proposed.observe(clashes, F.expr("count_if(NOT is_free) AS names"))
+            proposed = proposed.observe(clashes, F.count_if(~F.col("is_free")).alias("names"))
             added += release.append(self.table, proposed.where("is_free"))
             if not clashes.get["names"]:
                 break
         return added
 
-    def with_ids(self, snapshot: Snapshot, rows: DataFrame, column: str) -> DataFrame:
-        """Add the id of the name in ``column``: the smallest, where the name has several rows."""
-        ids = sql(
-            f"SELECT {self.name} AS {column}, min({self.id}) AS {self.id} FROM :stored GROUP BY 1",
-            stored=snapshot.read(self.table),
-        )
-        return lookup(rows, ids, column)
+    def with_ids(self, snapshot: Snapshot, postings: DataFrame) -> DataFrame:
+        """One row per mention, with its name's id: the smallest, where the name has several."""
+        ids = snapshot.read(self.table).groupBy(self.name).agg(F.min(self.id).alias(self.id))
+        return lookup(postings.withColumn(self.name, F.expr(self.mention)), ids, self.name)
+
+    def _mentioned(self, postings: DataFrame) -> DataFrame:
+        """Payloads may disagree on a name's attributes; the smallest value wins."""
+        mentions = postings.select(F.expr(self.mention).alias(self.name), *self.attributes)
+        mentions = mentions.where(F.isnotnull(self.name))
+        if not self.attributes:
+            return mentions.distinct()
+        return mentions.groupBy(self.name).agg(*(F.min(a).alias(a) for a in self.attributes))
 
     def _propose_ids(self, mentioned: DataFrame, stored: DataFrame, seed: int) -> DataFrame:
-        return sql(
-            f"""
-            SELECT proposed.*, taken IS NULL
-                   AND row_number() OVER (PARTITION BY {self.id} ORDER BY {self.name}) = 1 AS is_free
-            FROM (SELECT *, xxhash64({self.name}, :seed) & :mask AS {self.id} FROM :new) AS proposed
-            LEFT JOIN (SELECT {self.id} AS taken FROM :stored) ON taken = {self.id}
-            """,
-            new=absent_from(mentioned, stored, [self.name]),
-            stored=stored,
-            seed=seed,
-            mask=ID_MASK,
+        is_first = F.row_number().over(Window.partitionBy(self.id).orderBy(self.name)) == 1
+        return (
+            mentioned.join(stored.select(self.name), self.name, "left_anti")
+            .withColumn(self.id, F.xxhash64(self.name, F.lit(seed)).bitwiseAND(ID_MASK))
+            .join(stored.select(self.id, F.lit(True).alias("is_taken")), self.id, "left")
+            .withColumn("is_free", F.isnull("is_taken") & is_first)
         )
 
 
-# Payloads may disagree on a name's industry or region; the smallest value wins.
-COMPANY = Dimension(
-    COMPANIES,
-    "company_id",
-    "name",
-    """SELECT company AS name, min(industry) AS industry
-       FROM :postings WHERE company IS NOT NULL GROUP BY company""",
-)
-CITY = Dimension(
-    CITIES,
-    "city_id",
-    "city_name",
-    """SELECT city AS city_name, min(region) AS region
-       FROM :postings WHERE city IS NOT NULL GROUP BY city""",
-)
-SKILL = Dimension(
-    SKILLS, "skill_id", "skill_name", "SELECT DISTINCT explode(skills) AS skill_name FROM :postings"
-)
+COMPANY = Dimension(COMPANIES, "company_id", "name", "company", ("industry",))
+CITY = Dimension(CITIES, "city_id", "city_name", "city", ("region",))
+SKILL = Dimension(SKILLS, "skill_id", "skill_name", "explode(skills)")
 
 
 def _extended(spark: SparkSession, sf_dir: str, dimension: Dimension) -> DataFrame:

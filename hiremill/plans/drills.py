@@ -8,14 +8,13 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill.domain import REPORT_DATE
 from hiremill.plans.core import refresh_core
 from hiremill.plans.daily import daily_stages, run_stages
 from hiremill.sources.tables import read_for_parsing, read_table, scratch_warehouse
-from hiremill.sql import small_table, sql
-from hiremill.warehouse.runlog import LoadCounts
-from hiremill.warehouse.store import Release, Warehouse
+from hiremill.warehouse.store import LoadCounts, Release, Warehouse
 from hiremill.warehouse.tables import CORE, MARTS, STAGING, VACANCIES, VACANCY_SKILLS, Table
 
 
@@ -66,15 +65,12 @@ def core_atomic_publish_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_until_stopped(lambda: refresh_core(_stopping_after_dimensions(warehouse), REPORT_DATE))
     after_failure = warehouse.snapshot()
     published = refresh_core(warehouse, REPORT_DATE)
-    return sql(
-        """
-        SELECT table_name, old.row_count AS rows_before, failed.row_count AS rows_after_failure,
-               rows_after
-        FROM :old AS old JOIN :failed AS failed USING (table_name) JOIN :new USING (table_name)
-        """,
-        old=before.row_counts(CORE),
-        failed=after_failure.row_counts(CORE),
-        new=small_table(spark, published.items(), "table_name STRING, rows_after BIGINT"),
+    rows_after = F.create_map(*(F.lit(part) for entry in published.items() for part in entry))
+    return (
+        before.row_counts(CORE)
+        .toDF("table_name", "rows_before")
+        .join(after_failure.row_counts(CORE).toDF("table_name", "rows_after_failure"), "table_name")
+        .withColumn("rows_after", rows_after[F.col("table_name")].cast("bigint"))
     )
 
 

@@ -14,10 +14,9 @@ from hiremill.plans.history import SKILL_HISTORY, backfill
 from hiremill.plans.marts import refresh_marts
 from hiremill.session import concurrently
 from hiremill.sources.tables import scratch_warehouse
-from hiremill.sql import listed, sql
-from hiremill.warehouse.runlog import LoadCounts, Run, run_job
-from hiremill.warehouse.store import Release, Warehouse
-from hiremill.warehouse.tables import CORE, FACTS, MARTS, Table
+from hiremill.warehouse.runlog import Run, run_job
+from hiremill.warehouse.store import LoadCounts, Release, Warehouse
+from hiremill.warehouse.tables import COMPANY_STATS, CORE, FACTS, MARTS, Table
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +42,7 @@ def copy_to_facts(
     A date without rows removes nothing, so a mart that was never built can't wipe a month.
     """
     if name not in FACTS:
-        raise ValueError(f"unknown fact table {name!r}; there are {listed(FACTS)}")
+        raise ValueError(f"unknown fact table {name!r}; there are {', '.join(FACTS)}")
     table = FACTS[name]
     stored = release.parts_of(table)
     written = release.replace_partitions(table, rows, [replace.partition(stat_date)])
@@ -81,10 +80,8 @@ def facts_load_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     refresh_marts(warehouse, *_LOAD_DATES)
     for stat_date in _LOAD_DATES:
         load_facts(warehouse, stat_date, Replace.MONTH)
-    return sql(
-        "SELECT stat_date, stat_month, * EXCEPT (stat_date, stat_month) FROM :facts",
-        facts=warehouse.read(FACTS["company_stats"]),
-    )
+    facts = warehouse.read(FACTS["company_stats"])
+    return facts.select("stat_date", "stat_month", *COMPANY_STATS.columns[1:], "loaded_at")
 
 
 def facts_load_by_day_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +92,6 @@ def facts_load_by_day_query(spark: SparkSession, sf_dir: str) -> DataFrame:
         with warehouse.release() as release:
             rows = release.read(SKILL_HISTORY, stat_date=stat_date)
             copy_to_facts(release, "skills_stats", rows, stat_date, Replace.DAY)
-    return sql(
-        "SELECT stat_date, stat_month, skill_name, city_name, vacancy_count, max_salary FROM :facts",
-        facts=warehouse.read(FACTS["skills_stats"]),
+    return warehouse.read(FACTS["skills_stats"]).select(
+        "stat_date", "stat_month", "skill_name", "city_name", "vacancy_count", "max_salary"
     )

@@ -9,17 +9,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hiremill.domain import REPORT_DATE
-from hiremill.functions.money import BOTH_BOUNDS, PAY, mean_midpoint
-from hiremill.operators.quantiles import exact_median
+from hiremill.functions.aggregates import row_count, sums
+from hiremill.functions.dates import days_between, each_date, instant, month_ends
+from hiremill.functions.money import mean_midpoint, pay, range_sums
+from hiremill.operators.quantiles import median_money
 from hiremill.plans.marts import COMPANY_WINDOW_DAYS, replace_dates, skill_mentions
 from hiremill.sources.core import Core
 from hiremill.sources.tables import scratch_warehouse
-from hiremill.sql import literal, sql
-from hiremill.warehouse.runlog import LoadCounts, Run, run_job
-from hiremill.warehouse.store import Release, Warehouse
+from hiremill.warehouse.runlog import Run, run_job
+from hiremill.warehouse.store import LoadCounts, Release, Warehouse
 from hiremill.warehouse.tables import COMPANY_STATS, CORE, Table, amounts, counters, mart, required
 
 _CITY = required("city_name", "STRING")
@@ -36,62 +38,34 @@ SKILL_HISTORY = mart(
 )
 
 
-def days_between(first: date, last: date) -> list[date]:
-    """Every day from ``first`` to ``last``."""
-    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-
-
-def month_ends(first: date, last: date) -> list[date]:
-    """Every last day of a month from ``first`` to ``last``."""
-    return [day for day in days_between(first, last) if (day + timedelta(days=1)).day == 1]
-
-
 def _counted_from(rows: DataFrame, moment: str, dates: Sequence[date]) -> DataFrame:
     """The rows that exist by the last date, with ``counts_from``: the first date that has them."""
-    cases = " ".join(f"WHEN day <= {literal(day)} THEN {literal(day)}" for day in sorted(dates))
-    return sql(
-        f"""
-        SELECT *, CASE {cases} END AS counts_from
-        FROM (SELECT *, CAST({moment} AS DATE) AS day
-              FROM :rows WHERE {moment} < CAST(:last + 1 AS TIMESTAMP_NTZ))
-        """,
-        rows=rows,
-        last=max(dates),
-    )
+    day = F.to_date(moment)
+    first_date = F.coalesce(*(F.when(day <= stat_date, stat_date) for stat_date in sorted(dates)))
+    return rows.where(day <= max(dates)).withColumn("counts_from", first_date)
 
 
-def _on_each_date(sums: DataFrame, dates: Sequence[date]) -> DataFrame:
+def _on_each_date(gains: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each of the sums once per ``stat_date`` from its ``counts_from`` on."""
-    return sql(
-        """
-        SELECT * FROM :sums LATERAL VIEW explode(array_distinct(array(:dates))) AS stat_date
-        WHERE stat_date >= counts_from
-        """,
-        sums=sums,
-        dates=list(dates),
-    )
+    return gains.withColumn("stat_date", each_date(*dates)).where("stat_date >= counts_from")
 
 
 def _city_counts(vacancies: DataFrame, dates: Sequence[date]) -> DataFrame:
     """A company is counted in a city once, from the first date on which it has a vacancy there."""
-    gains = sql(
-        """
-        SELECT city_name, counts_from, sum(n) AS vacancies, count_if(is_debut) AS companies
-        FROM (SELECT city_name, counts_from, count(*) AS n,
-                     company_id IS NOT NULL AND row_number()
-                         OVER (PARTITION BY city_name, company_id ORDER BY counts_from) = 1 AS is_debut
-              FROM :vacancies GROUP BY city_name, company_id, counts_from)
-        GROUP BY city_name, counts_from
-        """,
-        vacancies=vacancies,
+    vacancy_gains = vacancies.groupBy("city_name", "counts_from").agg(
+        row_count("total_vacancies"), F.lit(0).alias("active_companies")
+    )
+    company_gains = (
+        vacancies.where("company_id IS NOT NULL")
+        .groupBy("city_name", "company_id")
+        .agg(F.min("counts_from").alias("counts_from"))
+        .groupBy("city_name", "counts_from")
+        .agg(F.lit(0).alias("total_vacancies"), row_count("active_companies"))
     )
-    return sql(
-        """
-        SELECT stat_date, city_name, sum(vacancies) AS total_vacancies,
-               sum(companies) AS active_companies
-        FROM :gains GROUP BY stat_date, city_name
-        """,
-        gains=_on_each_date(gains, dates),
+    return (
+        _on_each_date(vacancy_gains.unionByName(company_gains), dates)
+        .groupBy("stat_date", "city_name")
+        .agg(*sums("total_vacancies", "active_companies"))
     )
 
 
@@ -102,32 +76,26 @@ def city_history(core: Core, dates: Sequence[date]) -> DataFrame:
 
 def skill_history(core: Core, dates: Sequence[date]) -> DataFrame:
     """Demand and top salary per skill and city, among the vacancies that core held by each date."""
-    gains = sql(
-        """
-        SELECT skill_name, city_name, counts_from, count(*) AS n, max(salary_to_rub) AS max_salary
-        FROM :mentions GROUP BY ALL
-        """,
-        mentions=_counted_from(skill_mentions(core), "created_at", dates),
+    gains = (
+        _counted_from(skill_mentions(core), "created_at", dates)
+        .groupBy("skill_name", "city_name", "counts_from")
+        .agg(row_count("vacancy_count"), F.max("salary_to_rub").alias("max_salary"))
     )
-    return sql(
-        """
-        SELECT stat_date, skill_name, city_name, sum(n) AS vacancy_count,
-               max(max_salary) AS max_salary
-        FROM :gains GROUP BY ALL
-        """,
-        gains=_on_each_date(gains, dates),
+    return (
+        _on_each_date(gains, dates)
+        .groupBy("stat_date", "skill_name", "city_name")
+        .agg(*sums("vacancy_count"), F.max("max_salary").alias("max_salary"))
     )
 
 
 def market_history(core: Core, dates: Sequence[date]) -> DataFrame:
     """Active vacancies, employers and median pay per city, among those published by each date."""
     vacancies = _counted_from(core.with_city_name(core.active), "published_at", dates)
-    pay_counts = sql(
-        f"SELECT city_name, counts_from, {PAY} AS pay, count(*) AS n FROM :vacancies GROUP BY ALL",
-        vacancies=vacancies,
-    )
+    pay_counts = vacancies.groupBy("city_name", "counts_from", pay().alias("pay")).count()
     key = ["stat_date", "city_name"]
-    medians = exact_median(_on_each_date(pay_counts, dates), key, "pay", "median_salary", "n")
+    medians = median_money(
+        _on_each_date(pay_counts, dates), key, F.col("pay"), "median_salary", weight="count"
+    )
     return _city_counts(vacancies, dates).join(medians, key, "left")
 
 
@@ -136,39 +104,33 @@ def company_history(core: Core, dates: Sequence[date]) -> DataFrame:
 
     In each window, a company's city is counted on the first day on which it published there.
     """
-    daily = sql(
-        f"""
-        SELECT company_id, city_id, CAST(published_at AS DATE) AS day, count(*) AS vacancies,
-               sum({BOTH_BOUNDS}) AS bounds, count({BOTH_BOUNDS}) AS ranges,
-               max(salary_to_rub) AS max_salary
-        FROM :active
-        WHERE published_at >= CAST(:first - :days AS TIMESTAMP_NTZ)
-          AND published_at < CAST(:last + 1 AS TIMESTAMP_NTZ)
-        GROUP BY ALL
-        """,
-        active=core.active,
-        first=min(dates),
-        last=max(dates),
-        days=COMPANY_WINDOW_DAYS,
+    start = instant(min(dates) - timedelta(days=COMPANY_WINDOW_DAYS))
+    end = instant(max(dates) + timedelta(days=1))
+    daily = (
+        core.active.where((F.col("published_at") >= start) & (F.col("published_at") < end))
+        .groupBy("company_id", "city_id", F.to_date("published_at").alias("day"))
+        .agg(row_count("vacancies"), *range_sums(), F.max("salary_to_rub").alias("max_salary"))
     )
+    in_city = Window.partitionBy("company_name", "city_id").orderBy("day")
+    window_start = F.date_sub("stat_date", COMPANY_WINDOW_DAYS)
+    opens_city = F.isnull("day_before") | (F.col("day_before") < window_start)
     # A company has at most one sum per city and day. With all of them in one partition, the
     # copies made for each date are added up in place and never shuffled.
-    return sql(
-        f"""
-        SELECT stat_date, company_name, sum(vacancies) AS active_vacancies,
-               {mean_midpoint("sum(bounds)", "sum(ranges)")} AS avg_salary,
-               max(max_salary) AS max_salary,
-               count_if(city_id IS NOT NULL AND (day_before IS NULL OR day_before < stat_date - :days))
-                   AS cities_count
-        FROM (SELECT *, lag(day) OVER (PARTITION BY company_name, city_id ORDER BY day) AS day_before
-              FROM :daily)
-        LATERAL VIEW explode(array_distinct(array(:dates))) AS stat_date
-        WHERE day BETWEEN stat_date - :days AND stat_date
-        GROUP BY stat_date, company_name
-        """,
-        daily=core.with_company_name(daily).repartition("company_name"),
-        dates=list(dates),
-        days=COMPANY_WINDOW_DAYS,
+    return (
+        core.with_company_name(daily)
+        .groupBy("company_name", "city_id", "day")
+        .agg(*sums("vacancies", "bounds", "ranges"), F.max("max_salary").alias("max_salary"))
+        .repartition("company_name")
+        .withColumn("day_before", F.lag("day").over(in_city))
+        .withColumn("stat_date", each_date(*dates))
+        .where(F.col("day").between(window_start, F.col("stat_date")))
+        .groupBy("stat_date", "company_name")
+        .agg(
+            F.sum("vacancies").alias("active_vacancies"),
+            mean_midpoint().alias("avg_salary"),
+            F.max("max_salary").alias("max_salary"),
+            F.count_if(F.isnotnull("city_id") & opens_city).alias("cities_count"),
+        )
     )
 
 

@@ -7,22 +7,42 @@ stopped job resumes where it was and a repeated one finds nothing to do.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill.domain import UNKNOWN
-from hiremill.functions.dates import month_start
-from hiremill.operators.joins import matching
+from hiremill.functions.aggregates import row_count, total
+from hiremill.functions.dates import instant, period_start
+from hiremill.operators.joins import matching, narrowed_to, union_all
 from hiremill.operators.sizing import spread
-from hiremill.plans.core import accepted, load_prepared, prepare
-from hiremill.session import cached, concurrently
+from hiremill.plans.core import (
+    accepted,
+    extend_dimensions,
+    link_rows,
+    prepare,
+    quarantine,
+    vacancy_rows,
+)
+from hiremill.plans.dimensions import CITY, COMPANY, SKILL
+from hiremill.scratch import scratch_table
+from hiremill.session import concurrently
 from hiremill.sources.core import Core
 from hiremill.sources.payloads import validate
 from hiremill.sources.tables import scratch_warehouse
-from hiremill.sql import literal, sql
-from hiremill.warehouse.runlog import LoadCounts, logged_run
-from hiremill.warehouse.store import Release, Snapshot, Warehouse
-from hiremill.warehouse.tables import CITIES, CORE, STAGING, VACANCIES, Table, counters, required
+from hiremill.warehouse.runlog import Run, run_job
+from hiremill.warehouse.store import LoadCounts, Release, Snapshot, Warehouse
+from hiremill.warehouse.tables import (
+    CITIES,
+    CORE,
+    STAGING,
+    VACANCIES,
+    VACANCY_SKILLS,
+    Table,
+    counters,
+    required,
+)
 
 CORE_BATCHES = Table(
     "audit",
@@ -39,71 +59,73 @@ _CORE_POSITION = "applied_until/core"
 _TOTALS_POSITION = "applied_until/city_totals"
 
 
-def _staged_after(snapshot: Snapshot, position: str) -> DataFrame:
-    staged = snapshot.read(STAGING)
+def _is_pending(snapshot: Snapshot, position: str) -> Column:
     if position not in snapshot.progress:
-        return staged
-    applied_until = datetime.fromisoformat(snapshot.progress[position])
-    return staged.where(f"loaded_at > {literal(applied_until)}")
+        return F.lit(True)
+    return F.col("loaded_at") > instant(datetime.fromisoformat(snapshot.progress[position]))
 
 
-def refresh_core_incrementally(warehouse: Warehouse, max_batches: int | None = None) -> int:
+def refresh_core_incrementally(warehouse: Warehouse, max_batches: int | None = None) -> list[Run]:
     """Upsert what was staged since the last call, one batch per month of ``loaded_at``.
 
-    Each batch is published on its own and accounted for in ``CORE_BATCHES``. Returns their number.
+    The dimensions gain all pending names first. Then each batch is published on its own, and
+    accounted for in ``CORE_BATCHES``.
     """
-    pending = prepare(spread(_staged_after(warehouse.snapshot(), _CORE_POSITION)))
-    with cached(pending.selectExpr("*", f"{month_start('loaded_at')} AS load_month")) as prepared:
-        batches = sql(
-            "SELECT load_month, max(loaded_at), count(*) FROM :prepared GROUP BY load_month",
-            prepared=prepared,
-        )
-        due = sorted(batches.collect())[:max_batches]
-        for month, last_loaded_at, size in due:
-            batch = prepared.where(f"load_month = {literal(month)}")
-            with logged_run(warehouse, "core_batch", last_loaded_at.date()) as run:
-                with warehouse.release() as release:
-                    run.counts = _apply_batch(release, batch, month, size)
-                    release.progress[_CORE_POSITION] = last_loaded_at.isoformat()
-    return len(due)
-
-
-def _apply_batch(release: Release, batch: DataFrame, month: date, size: int) -> LoadCounts:
-    def account() -> None:
-        stored = release.base.read(VACANCIES)
-        entry = sql(
-            """
-            SELECT :month AS load_month, sum(loadable) - sum(replaced) AS inserted,
-                   sum(replaced) AS replaced, sum(rejected) AS quarantined,
-                   sum(stored) + sum(loadable) - sum(replaced) AS core_rows
-            FROM (SELECT count_if(loadable), count_if(NOT loadable), 0, 0 FROM :batch
-                  UNION ALL SELECT 0, 0, count(*), 0 FROM :replaced
-                  UNION ALL SELECT 0, 0, 0, count(*) FROM :stored)
-                AS counts(loadable, rejected, replaced, stored)
-            """,
-            month=month,
-            batch=batch,
-            replaced=matching(stored, accepted(batch), VACANCIES.key, size),
-            stored=stored,
-        )
-        release.append(CORE_BATCHES, entry)
-
-    counts, _ = concurrently(
-        release.spark, lambda: load_prepared(release, batch, rewrite=False), account
+    snapshot = warehouse.snapshot()
+    staged, is_pending = snapshot.read(STAGING), _is_pending(snapshot, _CORE_POSITION)
+    if _CORE_POSITION in snapshot.progress:
+        # An applied row comes along if another source has now staged its id: they share links.
+        staged = matching(staged, staged.where(is_pending), "vacancy_id")
+    with scratch_table(prepare(spread(staged))) as prepared:
+        pending = prepared.where(is_pending)
+        with warehouse.release() as release:
+            extend_dimensions(release, accepted(pending), COMPANY, CITY, SKILL)
+        months = pending.groupBy(period_start("loaded_at", "month")).agg(F.max("loaded_at"))
+        return [
+            run_job(warehouse, "core_batch", end.date(), partial(_apply_batch, prepared, month, end))
+            for month, end in sorted(months.collect())[:max_batches]
+        ]
+
+
+def _apply_batch(prepared: DataFrame, month: date, end: datetime, release: Release) -> LoadCounts:
+    so_far = prepared.where(F.col("loaded_at") <= instant(end))
+    batch = so_far.where(_is_pending(release, _CORE_POSITION))
+    postings = accepted(batch)
+    sharing_links = accepted(so_far).join(postings, "vacancy_id", "left_semi")
+    written, failed, *_ = concurrently(
+        release.spark,
+        lambda: release.upsert(VACANCIES, vacancy_rows(release, postings)),
+        lambda: quarantine(release, batch),
+        lambda: release.upsert(VACANCY_SKILLS, link_rows(release, sharing_links), keys=postings),
+        lambda: release.append(CORE_BATCHES, _account(release.base.read(VACANCIES), batch, month)),
+    )
+    release.progress[_CORE_POSITION] = end.isoformat()
+    return LoadCounts(rows_written=written, rows_failed=failed)
+
+
+def _account(stored: DataFrame, batch: DataFrame, month: date) -> DataFrame:
+    tallies = [
+        stored.selectExpr("1 AS stored"),
+        batch.selectExpr("int(loadable) AS loaded", "int(NOT loadable) AS quarantined"),
+        matching(stored, accepted(batch), *VACANCIES.key).selectExpr("1 AS replaced"),
+    ]
+    inserted = total("loaded") - total("replaced")
+    return union_all(tallies).select(
+        F.lit(month).alias("load_month"),
+        inserted.alias("inserted"),
+        total("replaced").alias("replaced"),
+        total("quarantined").alias("quarantined"),
+        (total("stored") + inserted).alias("core_rows"),
     )
-    return counts
 
 
 def count_city_totals(warehouse: Warehouse) -> None:
     """Store each city's number of active vacancies, counted from all of core."""
     with warehouse.release() as release:
         core = Core(release.read)
-        totals = sql(
-            "SELECT city_name, count(*) AS total_before, count(*) AS total_after"
-            " FROM :vacancies GROUP BY city_name",
-            vacancies=core.with_city_name(core.active),
-        )
-        release.replace(CITY_TOTALS, totals)
+        totals = core.with_city_name(core.active).groupBy("city_name").agg(row_count("total_after"))
+        release.replace(CITY_TOTALS, totals.withColumn("total_before", F.col("total_after")))
+        release.progress.pop(_TOTALS_POSITION, None)
 
 
 def update_city_totals(warehouse: Warehouse) -> None:
@@ -111,33 +133,38 @@ def update_city_totals(warehouse: Warehouse) -> None:
 
     Call it before core takes those rows in, while core still holds the versions that they replace.
     """
-    release = warehouse.begin()
-    staged = _staged_after(release, _TOTALS_POSITION)
-    last_loaded_at = staged.selectExpr("max(loaded_at)").first()[0]
-    if last_loaded_at is None:
-        return
-    core = Core(release.read)
-    changes = accepted(validate(spread(staged)))
-    totals = sql(
-        """
-        WITH moves AS (
-            SELECT old.city_name AS old_city, coalesce(new.city, :unknown) AS new_city, count(*) AS n
-            FROM :changes AS new LEFT JOIN :active AS old USING (vacancy_id, source) GROUP BY ALL)
-        SELECT city_name, sum(total) AS total_before, sum(removed) AS removed, sum(added) AS added,
-               sum(total - removed + added) AS total_after
-        FROM (SELECT city_name, total_after, 0, 0 FROM :totals WHERE total_after > 0
-              UNION ALL SELECT stack(2, old_city, 0L, n, 0L, new_city, 0L, 0L, n) FROM moves)
-            AS entries(city_name, total, removed, added)
-        WHERE city_name IS NOT NULL GROUP BY city_name
-        """,
-        changes=changes,
-        active=core.with_city_name(core.active),
-        totals=release.read(CITY_TOTALS),
-        unknown=UNKNOWN,
+    with warehouse.release() as release:
+        staged = release.read(STAGING).where(_is_pending(release, _TOTALS_POSITION))
+        last_loaded_at = staged.agg(F.max("loaded_at")).first()[0]
+        if last_loaded_at is not None:
+            changes = accepted(validate(spread(staged)))
+            totals = _moved_totals(release.read(CITY_TOTALS), Core(release.read), changes, staged)
+            release.replace(CITY_TOTALS, totals)
+            release.progress[_TOTALS_POSITION] = last_loaded_at.isoformat()
+
+
+def _moved_totals(
+    totals: DataFrame, core: Core, changes: DataFrame, staged: DataFrame
+) -> DataFrame:
+    key = list(VACANCIES.key)
+    staged_keys = staged.withColumn("vacancy_id", F.col("vacancy_id").try_cast("bigint"))
+    replaceable = core.with_city_name(narrowed_to(core.active, staged_keys, *key))
+    moves = (
+        changes.select(*key, F.coalesce("city", F.lit(UNKNOWN)).alias("new_city"))
+        .join(replaceable.select(*key, F.col("city_name").alias("old_city")), key, "left")
+        .groupBy("old_city", "new_city")
+        .agg(row_count("moved"))
+        .selectExpr("stack(2, old_city, moved, 0L, new_city, 0L, moved)")
+        .toDF("city_name", "removed", "added")
+        .where("city_name IS NOT NULL")
+    )
+    before = totals.where("total_after > 0").selectExpr("city_name", "total_after AS total_before")
+    return (
+        union_all([before, moves])
+        .groupBy("city_name")
+        .agg(*(total(name).alias(name) for name in ("total_before", "removed", "added")))
+        .withColumn("total_after", F.expr("total_before - removed + added"))
     )
-    release.replace(CITY_TOTALS, totals)
-    release.progress[_TOTALS_POSITION] = last_loaded_at.isoformat()
-    release.publish()
 
 
 def core_incremental_refresh_query(spark: SparkSession, sf_dir: str) -> DataFrame:

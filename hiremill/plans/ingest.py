@@ -7,17 +7,24 @@ from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill.domain import FLAT_BOARD, LOOKBACK_DAYS, NESTED_BOARD, REPORT_DATE
-from hiremill.functions.text import slug
+from hiremill.functions.variants import json_line
 from hiremill.plans.staging import judge_board_load, stage_lines
-from hiremill.session import concurrently, materialize
-from hiremill.sources.feeds import PRUNED_POSTING, PRUNED_SCHEMA, FlatSearch, NestedSearch
-from hiremill.sources.lake import as_json_line, read_lines, scan_lines, write_lines
+from hiremill.scratch import materialize
+from hiremill.session import concurrently
+from hiremill.sources.feeds import (
+    PRUNED_SCHEMA,
+    FlatSearch,
+    NestedSearch,
+    pruned_posting,
+    query_slug,
+)
+from hiremill.sources.lake import read_lines, scan_lines, write_lines
 from hiremill.sources.tables import read_table, scratch_warehouse
-from hiremill.sql import listed, sql
-from hiremill.warehouse.runlog import LoadCounts, Run, logged_run
-from hiremill.warehouse.store import Release, Snapshot, Warehouse
+from hiremill.warehouse.runlog import Run, logged_run
+from hiremill.warehouse.store import LoadCounts, Release, Snapshot, Warehouse
 from hiremill.warehouse.tables import STAGING, Field, Table, counters, required
 
 # What the daily jobs search for, where, and how many hits they keep per title.
@@ -52,8 +59,8 @@ def land(
 ) -> None:
     """Write ``line`` as the source's files of that date, in place of any earlier attempt's."""
     folder = f"lake/files/write={release.new_write()}"
-    dated = sql("SELECT *, :source AS source, :ds AS ds FROM :rows", rows=lines, source=source, ds=ds)
-    write_lines(dated, f"{release.warehouse.root}/{folder}", order, *subfolders)
+    dated = lines.withColumns({"source": F.lit(source), "ds": F.lit(ds)})
+    write_lines(dated, f"{release.warehouse.root}/{folder}", [order], *subfolders)
     release.progress[f"landed/{source}/{ds}"] = folder
 
 
@@ -71,14 +78,13 @@ def ingest_flat_board(
 ) -> Ingested:
     """Ingest the pruned postings of the last ten days that name a salary in our countries."""
     since = run_date - timedelta(days=LOOKBACK_DAYS)
-    search = FlatSearch(titles, run_date, limit, COUNTRIES, posted_since=since)
-    hits = sql(
-        f"""
-        SELECT query_slug, position, CAST(id AS STRING) AS vacancy_id, job_title,
-               {as_json_line(PRUNED_POSTING)} AS line
-        FROM :found
-        """,
-        found=search.run(feed),
+    found = FlatSearch(titles, run_date, limit, COUNTRIES, posted_since=since).run(feed)
+    hits = found.select(
+        "query_slug",
+        "position",
+        F.col("id").cast("string").alias("vacancy_id"),
+        "job_title",
+        json_line(pruned_posting()).alias("line"),
     )
     return _land_and_stage(warehouse, FLAT_BOARD, run_date, hits, titles, since)
 
@@ -91,13 +97,13 @@ def ingest_nested_board(
     limit: int = NESTED_LIMIT,
 ) -> Ingested:
     """Ingest the newest postings of the board's main area, with all their fields."""
-    posting = f"struct({listed(f'`{column}`' for column in feed.columns)})"
-    hits = sql(
-        f"""
-        SELECT query_slug, position, id AS vacancy_id, name AS title, {as_json_line(posting)} AS line
-        FROM :found
-        """,
-        found=NestedSearch(titles, limit).run(feed),
+    found = NestedSearch(titles, limit).run(feed)
+    hits = found.select(
+        "query_slug",
+        "position",
+        F.col("id").alias("vacancy_id"),
+        F.col("name").alias("title"),
+        json_line(F.struct(*feed.columns)).alias("line"),
     )
     return _land_and_stage(warehouse, NESTED_BOARD, run_date, hits, titles, None)
 
@@ -113,21 +119,11 @@ def _land_and_stage(
     """Land first and stage from the files, so that the lake can always rebuild staging."""
     with logged_run(warehouse, "ingest", ds, source) as run:
         hits = materialize(hits)
-        manifest = sql(
-            f"""
-            SELECT :source AS source, :ds AS ds, query, count(position) AS record_count,
-                   :posted_since AS posted_since
-            FROM explode(array_distinct(array(:titles))) AS searches(query)
-            LEFT JOIN :hits ON query_slug = {slug("query")} GROUP BY query
-            """,
-            hits=hits,
-            source=source,
-            ds=ds,
-            titles=list(titles),
-            posted_since=posted_since,
+        partition = {"source": source, "ds": ds}
+        manifest = _hits_per_title(hits, titles).withColumns(
+            {"source": F.lit(source), "ds": F.lit(ds), "posted_since": F.lit(posted_since)}
         )
         with warehouse.release() as landing:
-            partition = {"source": source, "ds": ds}
             concurrently(
                 warehouse.spark,
                 lambda: land(landing, hits, source, ds, "position", "query_slug"),
@@ -137,25 +133,27 @@ def _land_and_stage(
             lines = read_lines(warehouse.spark, landed_folder(loading, source, ds), source, ds)
             counts = stage_lines(loading, lines)
         judge_board_load(run, counts, has_files=counts != LoadCounts())
-    flagged = sql(
-        """
-        SELECT hits.* EXCEPT (line), coalesce(is_new, false) AS is_new
-        FROM :hits AS hits
-        LEFT JOIN (SELECT vacancy_id AS staged_id, is_new FROM :staged WHERE is_new)
-        ON staged_id = vacancy_id
-        """,
-        hits=hits,
-        staged=loading.read_flagging_new(STAGING, since=loading.base),
+    added = loading.read_flagging_new(STAGING, since=loading.base).where("is_new")
+    flagged = hits.join(added.select("vacancy_id", "is_new"), "vacancy_id", "left")
+    is_new = F.isnotnull("is_new").alias("is_new")
+    return Ingested(run, flagged.select(*hits.drop("line").columns, is_new))
+
+
+def _hits_per_title(hits: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """Each ``query`` with its ``record_count``, also where that is 0."""
+    searches = (
+        F.struct(
+            F.lit(title).alias("query"),
+            F.count_if(F.col("query_slug") == query_slug(title)).alias("record_count"),
+        )
+        for title in dict.fromkeys(titles)
     )
-    return Ingested(run, flagged)
+    return hits.agg(F.array(*searches).alias("searches")).select(F.inline("searches"))
 
 
 def land_pruned_feed(warehouse: Warehouse, feed: DataFrame, run_date: date) -> str:
     """Land the whole flat feed, pruned, as the board's files of a date; return their folder."""
-    lines = sql(
-        f"SELECT id, {as_json_line(PRUNED_POSTING)} AS line FROM :feed",
-        feed=feed.dropDuplicates(["id"]),
-    )
+    lines = feed.dropDuplicates(["id"]).select("id", json_line(pruned_posting()).alias("line"))
     with warehouse.release() as release:
         land(release, lines, FLAT_BOARD, run_date, "id")
     return landed_folder(release, FLAT_BOARD, run_date)
@@ -178,13 +176,8 @@ def feed_prune_fields_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every flat posting as it reads after being pruned and landed."""
     feed = read_table(spark, sf_dir, "flat_feed")
     folder = land_pruned_feed(scratch_warehouse(spark, sf_dir), feed, REPORT_DATE)
-    return sql(
-        """
-        SELECT p.id, p.job_title, p.date_posted, p.remote, p.min_annual_salary_usd,
-               p.company_object, p.locations, p.technology_slugs, member_count
-        FROM (SELECT from_json(line, :shape) AS p, size(json_object_keys(line)) AS member_count
-              FROM :lines)
-        """,
-        lines=scan_lines(spark, folder),
-        shape=PRUNED_SCHEMA,
-    )
+    landed = scan_lines(spark, folder).withColumn("posting", F.from_json("line", PRUNED_SCHEMA))
+    scalars = ("id", "job_title", "date_posted", "remote", "min_annual_salary_usd")
+    nested = ("company_object", "locations", "technology_slugs")
+    member_count = F.size(F.json_object_keys("line")).alias("member_count")
+    return landed.select(*(f"posting.{name}" for name in scalars + nested), member_count)

@@ -11,17 +11,20 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from hiremill.domain import ALL_CITIES, REPORT_DATE
-from hiremill.functions.levels import remote_counts, seniority_counts
-from hiremill.functions.money import BOTH_BOUNDS, PAY, average, mean_midpoint
-from hiremill.operators.quantiles import exact_median
+from pyspark.sql import functions as F
+
+from hiremill.domain import ALL_CITIES, FLAT_LEVELS, REPORT_DATE
+from hiremill.functions.aggregates import row_count, total
+from hiremill.functions.dates import each_date, instant
+from hiremill.functions.levels import Levels, remote_counts, seniority_counts
+from hiremill.functions.money import average, both_bounds, mean, mean_midpoint, pay, range_sums
+from hiremill.operators.joins import union_all
+from hiremill.operators.quantiles import median_money
 from hiremill.session import concurrently
 from hiremill.sources.core import Core
 from hiremill.sources.tables import scratch_warehouse
-from hiremill.sql import listed, sql
-from hiremill.warehouse.runlog import LoadCounts, Run, run_job
-from hiremill.warehouse.store import Release, Snapshot, Warehouse
+from hiremill.warehouse.runlog import Run, run_job
+from hiremill.warehouse.store import LoadCounts, Release, Snapshot, Warehouse
 from hiremill.warehouse.tables import COMPANY_STATS, CORE, MARKET_DYNAMICS, SKILLS_STATS, Table
 
 COMPANY_WINDOW_DAYS = 90
@@ -29,22 +32,20 @@ COMPANY_WINDOW_DAYS = 90
 
 def skill_mentions(core: Core) -> DataFrame:
     """One row per active vacancy and link to a known skill, with skill and city names."""
-    return core.with_skill_name(core.with_city_name(core.active).join(core.links, "vacancy_id"))
+    return core.with_city_name(core.active).join(core.named_links, "vacancy_id")
 
 
-def skills_stats(core: Core, *stat_dates: date) -> DataFrame:
+def skills_stats(core: Core, *stat_dates: date, levels: Levels = FLAT_LEVELS) -> DataFrame:
     """Demand, salaries, seniority and remote counts per skill and city."""
     mentions = skill_mentions(core)
-    measures = sql(
-        f"""
-        SELECT skill_name, city_name, count(*) AS vacancy_count,
-               {average("salary_from_rub")} AS avg_salary_from,
-               {average("salary_to_rub")} AS avg_salary_to,
-               min(salary_from_rub) AS min_salary, max(salary_to_rub) AS max_salary,
-               {seniority_counts("count")}, {remote_counts("count")}
-        FROM :mentions GROUP BY skill_name, city_name
-        """,
-        mentions=mentions,
+    measures = mentions.groupBy("skill_name", "city_name").agg(
+        row_count("vacancy_count"),
+        average("salary_from_rub").alias("avg_salary_from"),
+        average("salary_to_rub").alias("avg_salary_to"),
+        F.min("salary_from_rub").alias("min_salary"),
+        F.max("salary_to_rub").alias("max_salary"),
+        *seniority_counts("count", levels),
+        *remote_counts("count"),
     )
     return _with_median_and_dates(SKILLS_STATS, measures, mentions, stat_dates)
 
@@ -55,62 +56,50 @@ def company_stats(core: Core, *stat_dates: date) -> DataFrame:
     Vacancies are summed per company and city before they meet the company dimension, so the
     largest employer joins as a few rows.
     """
-    cells = sql(
-        f"""
-        SELECT stat_date, company_id, city_id, count(*) AS vacancies, sum({BOTH_BOUNDS}) AS bounds,
-               count({BOTH_BOUNDS}) AS ranges, max(salary_to_rub) AS max_salary
-        FROM :active LATERAL VIEW explode(array_distinct(array(:dates))) AS stat_date
-        WHERE published_at >= CAST(:earliest AS TIMESTAMP_NTZ)
-          AND CAST(published_at AS DATE) >= stat_date - :days
-        GROUP BY ALL
-        """,
-        active=core.active,
-        dates=stat_dates,
-        days=COMPANY_WINDOW_DAYS,
-        earliest=min(stat_dates) - timedelta(days=COMPANY_WINDOW_DAYS),
+    earliest = min(stat_dates) - timedelta(days=COMPANY_WINDOW_DAYS)
+    cells = (
+        core.active.where(F.col("published_at") >= instant(earliest))
+        .withColumn("stat_date", each_date(*stat_dates))
+        .where(F.datediff("stat_date", "published_at") <= COMPANY_WINDOW_DAYS)
+        .groupBy("stat_date", "company_id", "city_id")
+        .agg(row_count("vacancies"), *range_sums(), F.max("salary_to_rub").alias("max_salary"))
     )
-    return sql(
-        f"""
-        SELECT stat_date, company_name, sum(vacancies) AS active_vacancies,
-               {mean_midpoint("sum(bounds)", "sum(ranges)")} AS avg_salary,
-               max(max_salary) AS max_salary, count(DISTINCT city_id) AS cities_count
-        FROM :cells GROUP BY stat_date, company_name
-        """,
-        cells=core.with_company_name(cells),
+    return (
+        core.with_company_name(cells)
+        .groupBy("stat_date", "company_name")
+        .agg(
+            F.sum("vacancies").alias("active_vacancies"),
+            mean_midpoint().alias("avg_salary"),
+            F.max("max_salary").alias("max_salary"),
+            F.count_distinct("city_id").alias("cities_count"),
+        )
     )
 
 
 def market_scopes(core: Core) -> DataFrame:
     """Each active vacancy twice: under its city (or 'no_city'), and under 'total'.
 
-    One more row of the total has a null ``source``, so that the total exists without vacancies.
+    One more row of the total has a null ``vacancy_id``, so that the total exists without vacancies.
     """
-    scoped = sql(
-        """
-        SELECT * EXCEPT (city_name),
-               stack(2, if(city_name IS NULL, 'no_city', 'city'), coalesce(city_name, :everywhere),
-                        'total', :everywhere) AS (scope, city_name)
-        FROM :vacancies
-        """,
-        vacancies=core.with_city_name(core.active, unmatched=None),
-        everywhere=ALL_CITIES,
+    everywhere, whole = F.lit(ALL_CITIES), F.lit("total")
+    own = F.when(F.isnull("city_name"), "no_city").otherwise("city")
+    scopes = F.stack(F.lit(2), own, F.coalesce("city_name", everywhere), whole, everywhere)
+    scoped = core.with_city_name(core.active, unmatched=None).select(
+        *core.active.columns, scopes.alias("scope", "city_name")
     )
-    total = scoped.sparkSession.sql("SELECT 'total' AS scope, ? AS city_name", [ALL_CITIES])
-    return scoped.unionByName(total, allowMissingColumns=True)
+    anchor = scoped.sparkSession.range(1, numPartitions=1).select(whole, everywhere)
+    return union_all([scoped, anchor.toDF("scope", "city_name")])
 
 
-def market_dynamics(core: Core, *stat_dates: date) -> DataFrame:
+def market_dynamics(core: Core, *stat_dates: date, levels: Levels = FLAT_LEVELS) -> DataFrame:
     """Vacancies, employers, salaries, remote and seniority counts per city and in total."""
     scoped = market_scopes(core)
-    measures = sql(
-        f"""
-        SELECT scope, city_name, count(source) AS total_vacancies,
-               count(DISTINCT company_id) AS active_companies,
-               {mean_midpoint(f"sum({BOTH_BOUNDS})", f"count({BOTH_BOUNDS})")} AS avg_salary,
-               {remote_counts("vacancies")}, {seniority_counts("vacancies")}
-        FROM :scoped GROUP BY scope, city_name
-        """,
-        scoped=scoped,
+    measures = scoped.groupBy("scope", "city_name").agg(
+        F.count("vacancy_id").alias("total_vacancies"),
+        F.count_distinct("company_id").alias("active_companies"),
+        mean(F.sum(both_bounds()), F.count(both_bounds()) * 2).alias("avg_salary"),
+        *remote_counts("vacancies"),
+        *seniority_counts("vacancies", levels),
     )
     return _with_median_and_dates(MARKET_DYNAMICS, measures, scoped, stat_dates)
 
@@ -118,16 +107,11 @@ def market_dynamics(core: Core, *stat_dates: date) -> DataFrame:
 def _with_median_and_dates(
     mart: Table, measures: DataFrame, vacancies: DataFrame, stat_dates: Sequence[date]
 ) -> DataFrame:
-    names = mart.key[1:]
-    return sql(
-        f"""
-        SELECT {listed(mart.columns)}
-        FROM :measures LEFT JOIN :medians USING ({listed(names)})
-        LATERAL VIEW explode(array_distinct(array(:dates))) AS stat_date
-        """,
-        measures=measures,
-        medians=exact_median(vacancies, names, PAY, "median_salary"),
-        dates=stat_dates,
+    names = list(mart.key[1:])
+    return (
+        measures.join(median_money(vacancies, names, pay(), "median_salary"), names, "left")
+        .withColumn("stat_date", each_date(*stat_dates))
+        .select(*mart.columns)
     )
 
 
@@ -136,6 +120,11 @@ BUILDERS = {
     COMPANY_STATS: company_stats,
     MARKET_DYNAMICS: market_dynamics,
 }
+_VACANCY_COUNTS = {
+    SKILLS_STATS: "vacancy_count",
+    COMPANY_STATS: "active_vacancies",
+    MARKET_DYNAMICS: "total_vacancies",
+}
 
 
 def replace_dates(release: Release, mart: Table, rows: DataFrame, dates: Sequence[date]) -> int:
@@ -162,17 +151,14 @@ def refresh_marts(warehouse: Warehouse, *stat_dates: date) -> Run:
 
 def published_marts(snapshot: Snapshot, stat_date: date) -> DataFrame:
     """Each mart's number of rows for a date, and the vacancies that they count."""
-    return sql(
-        """
-        SELECT mart, :stat_date AS stat_date, row_count, coalesce(vacancies, 0) AS vacancy_sum
-        FROM (SELECT 'skills_stats', count(*), sum(vacancy_count) FROM :skills_stats
-              UNION ALL SELECT 'company_stats', count(*), sum(active_vacancies) FROM :company_stats
-              UNION ALL
-              SELECT 'market_dynamics', count(*), sum(total_vacancies) FROM :market_dynamics)
-            AS totals(mart, row_count, vacancies)
-        """,
-        stat_date=stat_date,
-        **{mart.name: snapshot.read(mart, stat_date=stat_date) for mart in BUILDERS},
+    return union_all(
+        snapshot.read(mart, stat_date=stat_date).select(
+            F.lit(mart.name).alias("mart"),
+            F.lit(stat_date).alias("stat_date"),
+            row_count("row_count"),
+            total(vacancies).alias("vacancy_sum"),
+        )
+        for mart, vacancies in _VACANCY_COUNTS.items()
     )
 
 

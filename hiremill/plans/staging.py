@@ -7,21 +7,24 @@ extractions of neighbouring days does no harm.
 from __future__ import annotations
 
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill.domain import FLAT_BOARD, NESTED_BOARD, REPORT_DATE, SHEET
+from hiremill.functions.aggregates import row_count, sums
+from hiremill.functions.variants import json_line
 from hiremill.operators.ranking import first_per_key
 from hiremill.operators.sizing import spread
-from hiremill.session import cached, concurrently
-from hiremill.sources.lake import as_json_line, classify
+from hiremill.session import concurrently
+from hiremill.sources.lake import LANDING_ORDER, classify
 from hiremill.sources.payloads import with_fields
 from hiremill.sources.sheet import to_nested
 from hiremill.sources.tables import SCHEMAS, read_for_parsing, read_table, scratch_warehouse
-from hiremill.sql import literal, sql
-from hiremill.warehouse.runlog import LoadCounts, Run, logged_run, run_job
-from hiremill.warehouse.store import Release, Warehouse
+from hiremill.warehouse.runlog import Run, logged_run, run_job
+from hiremill.warehouse.store import LoadCounts, Release, Warehouse
 from hiremill.warehouse.tables import (
     REJECTED_SHEET_ROWS,
     STAGING,
@@ -35,6 +38,8 @@ from hiremill.warehouse.tables import (
 # narrow search may well find nothing; the nested board's always has hits.
 IS_STRICT = {FLAT_BOARD: False, NESTED_BOARD: True}
 
+_COUNTS = ("rows_written", "rows_skipped", "rows_failed")
+
 FILE_LOADS = Table(
     "lake",
     "file_loads",
@@ -42,62 +47,54 @@ FILE_LOADS = Table(
         required("ds", "DATE"),
         required("source", "STRING"),
         required("object_key", "STRING"),
-        *counters("rows_written", "rows_skipped", "rows_failed"),
+        *counters(*_COUNTS),
     ),
     partition_by=("ds",),
 )
 
 
 def stage_lines(release: Release, lines: DataFrame) -> LoadCounts:
-    """Stage the first record of each new posting, and quarantine the unreadable lines."""
-    with cached(classify(lines)) as classified:
-        return _stage_classified(release, classified)
-
-
-def _stage_classified(release: Release, classified: DataFrame) -> LoadCounts:
-    kinds = dict(classified.groupBy("kind").count().collect())
-    records, unreadable = kinds.get("record", 0), kinds.get("unreadable", 0)
-    payloads = sql(
-        """
-        SELECT coalesce(id, '') AS vacancy_id, source, ds, object_key, line_no, line AS raw_json
-        FROM :classified WHERE kind = 'record'
-        """,
-        classified=classified,
-    )
-    first_versions = first_per_key(payloads, STAGING.key, ["ds", "object_key", "line_no"])
-    rejected = classified.where("kind = 'unreadable'")
-    written, _ = concurrently(
-        release.spark,
-        lambda: release.append_absent(STAGING, first_versions, records),
-        lambda: release.append_absent(UNREADABLE_LINES, rejected, unreadable),
-    )
-    return LoadCounts(written, records - written, unreadable)
+    """Stage the first record of each new posting, and quarantine the unreadable lines.
+
+    The lines are scanned once for each of the two; that is cheaper than holding them in between.
+    """
+    classified = classify(lines)
+    payloads = classified.where("kind = 'record'").withColumnRenamed("line", "raw_json")
+    unreadable = classified.where("kind = 'unreadable'")
+    return _stage(release, payloads, LANDING_ORDER, UNREADABLE_LINES, unreadable)
 
 
 def stage_sheet(release: Release, sheet: DataFrame) -> LoadCounts:
-    """Stage the topmost row of each new id as a nested payload; quarantine rows without id or name."""
-    posting = """struct(id, name, published_at, employer, area, salary, experience, employment,
-                        schedule, key_skills)"""
-    payloads = sql(
-        f"""
-        SELECT id AS vacancy_id, :source AS source, row_no, {as_json_line(posting)} AS raw_json,
-               id IS NOT NULL AND name IS NOT NULL AS usable,
-               array_compact(array(if(id IS NULL, 'no_id', NULL), if(name IS NULL, 'no_name', NULL)))
-                   AS reasons
-        FROM :nested
-        """,
-        nested=to_nested(sheet),
-        source=SHEET,
+    """Stage each new id's topmost row as a nested payload; quarantine rows without id or name."""
+    postings = to_nested(sheet)
+    lacks = [F.when(F.isnull(cell), f"no_{cell}") for cell in ("id", "name")]
+    payloads = postings.withColumns(
+        {
+            "vacancy_id": F.col("id"),
+            "source": F.lit(SHEET),
+            "raw_json": json_line(F.struct(*postings.drop("row_no").columns)),
+            "reasons": F.array_compact(F.array(*lacks)),
+        }
     )
-    sizes = dict(payloads.groupBy("usable").count().collect())
-    usable, unusable = sizes.get(True, 0), sizes.get(False, 0)
-    topmost = first_per_key(payloads.where("usable").drop("reasons"), STAGING.key, ["row_no"])
-    written, _ = concurrently(
+    usable, unusable = payloads.where("size(reasons) = 0"), payloads.where("size(reasons) > 0")
+    return _stage(release, usable, ("row_no",), REJECTED_SHEET_ROWS, unusable)
+
+
+def _stage(
+    release: Release,
+    payloads: DataFrame,
+    order: tuple[str, ...],
+    quarantine: Table,
+    rejected: DataFrame,
+) -> LoadCounts:
+    payloads = payloads.select(*STAGING.key, *order, "raw_json")
+    first_versions = first_per_key(payloads, STAGING.key, order, copies=F.count("*"))
+    staged, failed = concurrently(
         release.spark,
-        lambda: release.append_absent(STAGING, topmost, usable),
-        lambda: release.append_absent(REJECTED_SHEET_ROWS, payloads.where("NOT usable"), unusable),
+        lambda: release.append_absent(STAGING, first_versions, "copies"),
+        lambda: release.append_absent(quarantine, rejected),
     )
-    return LoadCounts(written, usable - written, unusable)
+    return replace(staged, rows_failed=failed.rows_written + failed.rows_skipped)
 
 
 def judge_board_load(run: Run, counts: LoadCounts, has_files: bool) -> None:
@@ -129,38 +126,36 @@ def load_day(warehouse: Warehouse, lines: DataFrame, run_date: date) -> list[Run
             logs.enter_context(logged_run(warehouse, "stage_day", run_date, board))
             for board in IS_STRICT
         ]
-        of_the_day = classify(lines.where(f"ds = {literal(run_date)}"))
-        with warehouse.release() as release, cached(of_the_day) as classified:
-            _stage_classified(release, classified)
-            accounts = _file_accounts(release, classified)
+        of_the_day = lines.where(F.col("ds") == run_date)
+        with warehouse.release() as release:
+            stage_lines(release, of_the_day)
+            accounts = _file_accounts(release, of_the_day)
             release.replace_partitions(FILE_LOADS, accounts, [{"ds": run_date}])
-        totals = sql(
-            """
-            SELECT source, sum(rows_written), sum(rows_skipped), sum(rows_failed)
-            FROM :accounts WHERE source IN (:boards) GROUP BY source
-            """,
-            accounts=release.read(FILE_LOADS, ds=run_date),
-            boards=list(IS_STRICT),
+        totals = (
+            release.read(FILE_LOADS, ds=run_date)
+            .where(F.col("source").isin(*IS_STRICT))
+            .groupBy("source")
+            .agg(*sums(*_COUNTS))
         )
-        counts = {source: LoadCounts(*sums) for source, *sums in totals.collect()}
+        counts = {source: LoadCounts(*numbers) for source, *numbers in totals.collect()}
         for run in runs:
             judge_board_load(run, counts.get(run.source, LoadCounts()), run.source in counts)
     return runs
 
 
-def _file_accounts(release: Release, classified: DataFrame) -> DataFrame:
-    return sql(
-        """
-        SELECT ds, source, object_key, coalesce(written, 0) AS rows_written,
-               records - coalesce(written, 0) AS rows_skipped, rows_failed
-        FROM (SELECT ds, source, object_key, count_if(kind = 'record') AS records,
-                     count_if(kind = 'unreadable') AS rows_failed
-              FROM :classified GROUP BY ALL)
-        LEFT JOIN (SELECT source, object_key, count(*) AS written
-                   FROM :staged WHERE is_new GROUP BY ALL) USING (source, object_key)
-        """,
-        classified=classified,
-        staged=release.read_flagging_new(STAGING, since=release.base),
+def _file_accounts(release: Release, lines: DataFrame) -> DataFrame:
+    file = ["source", "object_key"]
+    staged = release.read_flagging_new(STAGING, since=release.base).where("is_new")
+    return (
+        classify(lines)
+        .groupBy("ds", *file)
+        .agg(
+            F.count_if(F.col("kind") == "record").alias("records"),
+            F.count_if(F.col("kind") == "unreadable").alias("rows_failed"),
+        )
+        .join(staged.groupBy(*file).agg(row_count("rows_written")), file, "left")
+        .fillna({"rows_written": 0})
+        .withColumn("rows_skipped", F.expr("records - rows_written"))
     )
 
 
@@ -170,9 +165,8 @@ def lake_to_staging_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     before = warehouse.snapshot()
     load_lake(warehouse, read_for_parsing(spark, sf_dir, "lake_lines"), REPORT_DATE)
     staged = spread(warehouse.snapshot().read_flagging_new(STAGING, before))
-    return sql(
-        "SELECT vacancy_id, source, title, is_new, object_key, line_no FROM :postings",
-        postings=with_fields(staged, "raw_json", "title"),
+    return with_fields(staged, "raw_json", "title").select(
+        "vacancy_id", "source", "title", "is_new", "object_key", "line_no"
     )
 
 
@@ -180,14 +174,8 @@ def lake_day_load_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The written, skipped and failed rows of each file of the report date."""
     warehouse = scratch_warehouse(spark, sf_dir, STAGING)
     load_day(warehouse, read_table(spark, sf_dir, "lake_lines"), REPORT_DATE)
-    return sql(
-        """
-        SELECT object_key, sum(rows_written) AS rows_written, sum(rows_skipped) AS rows_skipped,
-               sum(rows_failed) AS rows_failed, sum(rows_failed) = 0 AS success
-        FROM :accounts GROUP BY object_key
-        """,
-        accounts=warehouse.read(FILE_LOADS, ds=REPORT_DATE),
-    )
+    files = warehouse.read(FILE_LOADS, ds=REPORT_DATE).groupBy("object_key").agg(*sums(*_COUNTS))
+    return files.withColumn("success", F.col("rows_failed") == 0)
 
 
 def sheet_to_staging_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -195,13 +183,15 @@ def sheet_to_staging_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, sf_dir, STAGING)
     before = warehouse.snapshot()
     load_sheet(warehouse, read_table(spark, sf_dir, "sheet_rows"), REPORT_DATE)
-    return sql(
-        """
-        SELECT vacancy_id, p.name AS title, p.employer.name AS company, p.area.name AS city,
-               p.published_at, p.salary.`from` AS salary_from, p.salary.`to` AS salary_to,
-               p.salary.gross, p.key_skills.name AS skills
-        FROM (SELECT vacancy_id, from_json(raw_json, :shape) AS p FROM :staged WHERE is_new)
-        """,
-        staged=warehouse.snapshot().read_flagging_new(STAGING, before),
-        shape=SCHEMAS["nested_feed"],
+    added = warehouse.snapshot().read_flagging_new(STAGING, before).where("is_new")
+    return added.withColumn("posting", F.from_json("raw_json", SCHEMAS["nested_feed"])).selectExpr(
+        "vacancy_id",
+        "posting.name AS title",
+        "posting.employer.name AS company",
+        "posting.area.name AS city",
+        "posting.published_at",
+        "posting.salary.`from` AS salary_from",
+        "posting.salary.`to` AS salary_to",
+        "posting.salary.gross",
+        "posting.key_skills.name AS skills",
     )

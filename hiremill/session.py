@@ -1,19 +1,17 @@
-"""The Spark session, and ways to hold intermediate results that survive a lost executor."""
+"""The Spark session, and running independent actions side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Results don't depend on any of these; the jobs run in a session with Spark's defaults too.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -34,51 +32,6 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share, named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hiremill-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, keeping them in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that later plans know the true size of the rows."""
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors within the block; lost partitions are recomputed."""
-    rows.persist()
-    try:
-        # Dropping a temporary view evicts the plan behind it, so hand out a plan on top of it.
-        yield rows.where("true")
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail overlaps another's start."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -6,11 +6,11 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill.domain import UNKNOWN
 from hiremill.operators.joins import lookup
 from hiremill.sources.tables import read_table
-from hiremill.sql import sql
 from hiremill.warehouse.tables import CITIES, COMPANIES, SKILLS, VACANCIES, VACANCY_SKILLS, Table
 
 
@@ -55,33 +55,33 @@ class Core:
         """The vacancies known to be open."""
         return self.vacancies.where("is_active")
 
+    @cached_property
+    def named_links(self) -> DataFrame:
+        """The ``vacancy_id`` and ``skill_name`` of every link to a known skill.
+
+        A vacancy id has at most as many of these as there are skills, so it is no hot key.
+        """
+        known = lookup(self.links, self.skills, "skill_id", how="inner")
+        return known.select("vacancy_id", "skill_name")
+
     @cached_property
     def skill_sets(self) -> DataFrame:
-        """Each ``vacancy_id`` with each distinct ``skill_name`` that it is linked to.
+        """``named_links`` without repeats, which arise where two skill ids share a name.
 
         The links are shuffled once, by id, which serves both the distinct and a join to vacancies.
         """
-        named = self.with_skill_name(self.links.repartition("vacancy_id"))
-        return sql("SELECT DISTINCT vacancy_id, skill_name FROM :named", named=named)
+        return self.named_links.repartition("vacancy_id").distinct()
 
     def with_skills(self, vacancies: DataFrame) -> DataFrame:
         """One row for each of the vacancies and each distinct ``skill_name`` that it asks for."""
         return vacancies.join(self.skill_sets, "vacancy_id")
 
-    def with_skill_name(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``skill_id`` is known, with its ``skill_name``."""
-        return lookup(rows, self.skills, "skill_id", "inner")
-
     def with_company_name(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The rows with the ``company_name`` of their ``company_id``; by default only known ones."""
         names = self.companies.selectExpr("company_id", "name AS company_name")
-        return lookup(rows, names, "company_id", how)
+        return lookup(rows, names, "company_id", how=how)
 
     def with_city_name(self, rows: DataFrame, unmatched: str | None = UNKNOWN) -> DataFrame:
         """All the rows, with the ``city_name`` of their ``city_id`` or else ``unmatched``."""
-        return sql(
-            "SELECT * EXCEPT (city_name, region), coalesce(city_name, :unmatched) AS city_name"
-            " FROM :located",
-            located=lookup(rows, self.cities, "city_id"),
-            unmatched=unmatched,
-        )
+        located = lookup(rows, self.cities.drop("region"), "city_id")
+        return located.withColumn("city_name", F.coalesce("city_name", F.lit(unmatched)))

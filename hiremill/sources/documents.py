@@ -4,12 +4,14 @@ Such a file cannot be split, so one task writes or reads all of it, and it must
 Files are processed in parallel. Bulk data belongs in JSON lines (``hiremill.sources.lake``).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from hiremill.functions.variants import as_text, keep_last_repeated_member, quote_numbers
+from hiremill.functions.variants import as_text, quote_numbers
+from hiremill.operators.json_fields import keep_last_repeated_member
 from hiremill.sources.payloads import with_fields
-from hiremill.sql import small_table, sql
 from hiremill.warehouse.files import Folder
+from hiremill.warehouse.tables import no_rows
 
 _POSTINGS = "ARRAY<STRUCT<id VARIANT, job_title VARIANT, name VARIANT>>"
 
@@ -20,20 +22,20 @@ def write_documents(lines: DataFrame, folder: str) -> None:
     The array is streamed out a record per line, never built in memory. A file without records
     gives an empty array.
     """
-    pieces = sql(
-        """
-        SELECT object_key,
-               concat(if(lag(line_no) OVER file IS NULL, '[', ''),
-                      if(is_object AND count_if(is_object) OVER so_far > 1, ',', ''),
-                      if(is_object, line, ''),
-                      if(lead(line_no) OVER file IS NULL, ']', '')) AS value
-        FROM :parsed
-        WINDOW file AS (PARTITION BY object_key ORDER BY line_no),
-               so_far AS (PARTITION BY object_key ORDER BY line_no ROWS UNBOUNDED PRECEDING)
-        """,
-        parsed=with_fields(lines, "line"),
+    in_file = Window.partitionBy("object_key").orderBy("line_no")
+    is_record = F.col("is_object")
+    piece = F.concat_ws(
+        "",
+        F.when(F.lag("line_no").over(in_file).isNull(), "["),
+        F.when(is_record & (F.count_if(is_record).over(in_file) > 1), ","),
+        F.when(is_record, F.col("line")),
+        F.when(F.lead("line_no").over(in_file).isNull(), "]"),
     )
-    pieces.write.option("maxRecordsPerFile", 0).partitionBy("object_key").text(folder)
+    # A fixed number of tasks, because small files take time by their count and not their bytes.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_file = with_fields(lines, "line").repartition(tasks, "object_key")
+    writer = by_file.select("object_key", piece).write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("object_key").text(folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,16 +48,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     if Folder(spark, folder).last_matching("object_key=*"):
         documents = spark.read.schema(schema).text(folder, wholetext=True)
     else:
-        documents = small_table(spark, [], schema)
-    return sql(
-        f"""
-        SELECT coalesce(object_key, '') AS object_key, place + 1 AS position,
-               {as_text("posting.id")} AS vacancy_id,
-               coalesce({as_text("posting.job_title")}, {as_text("posting.name")}) AS title
-        FROM :documents
-        LATERAL VIEW posexplode(from_json({quote_numbers("value")}, :postings,
-                                          map('mode', 'FAILFAST'))) AS place, posting
-        """,
-        documents=documents,
-        postings=_POSTINGS,
+        documents = no_rows(spark, schema)
+    postings = F.from_json(quote_numbers("value"), _POSTINGS, {"mode": "FAILFAST"})
+    titles = (as_text(F.col("posting.job_title")), as_text(F.col("posting.name")))
+    return documents.select("object_key", F.posexplode(postings).alias("place", "posting")).select(
+        F.coalesce("object_key", F.lit("")).alias("object_key"),
+        (F.col("place") + 1).alias("position"),
+        as_text(F.col("posting.id")).alias("vacancy_id"),
+        F.coalesce(*titles).alias("title"),
     )

@@ -8,38 +8,61 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill.domain import FLAT_BOARD, MAX_AGE_DAYS, NESTED_BOARD, REPORT_DATE
-from hiremill.functions.text import slug
+from hiremill.functions.variants import json_line
+from hiremill.operators.joins import narrowed_to, union_all
 from hiremill.operators.ranking import top_per_group
-from hiremill.sources.lake import as_json_line
 from hiremill.sources.tables import read_table, read_tables
-from hiremill.sql import literal, sql
-
-# The 16 members of a flat posting that the warehouse keeps.
-PRUNED_SCHEMA = """
-    id BIGINT, job_title STRING, date_posted DATE, seniority STRING, remote BOOLEAN, hybrid BOOLEAN,
-    min_annual_salary DECIMAL(14,2), max_annual_salary DECIMAL(14,2),
-    min_annual_salary_usd DECIMAL(14,2), max_annual_salary_usd DECIMAL(14,2),
-    salary_currency STRING, company STRING, company_object STRUCT<name STRING, industry STRING>,
-    locations ARRAY<STRUCT<city STRING, country_code STRING, country_name STRING>>,
-    technology_slugs ARRAY<STRING>, employment_statuses ARRAY<STRING>"""
-
-# A flat feed row as a struct of that schema. Null structs and null list entries stay null.
-PRUNED_POSTING = """struct(
-    id, job_title, date_posted, seniority, remote, hybrid, min_annual_salary, max_annual_salary,
-    min_annual_salary_usd, max_annual_salary_usd, salary_currency, company,
-    if(company_object IS NULL, NULL,
-       struct(company_object.name, company_object.industry)) AS company_object,
-    transform(locations, place -> if(place IS NULL, NULL, named_struct(
-        'city', place.city, 'country_code', place.country_code,
-        'country_name', place.country_name))) AS locations,
-    technology_slugs, employment_statuses)"""
-
-_SALARY_USD = "coalesce(max_annual_salary_usd, min_annual_salary_usd)"
+
+# The 16 members of a flat posting that the warehouse keeps, with what it keeps of each.
+PRUNED_MEMBERS = {
+    "id": "BIGINT",
+    "job_title": "STRING",
+    "date_posted": "DATE",
+    "seniority": "STRING",
+    "remote": "BOOLEAN",
+    "hybrid": "BOOLEAN",
+    "min_annual_salary": "DECIMAL(14,2)",
+    "max_annual_salary": "DECIMAL(14,2)",
+    "min_annual_salary_usd": "DECIMAL(14,2)",
+    "max_annual_salary_usd": "DECIMAL(14,2)",
+    "salary_currency": "STRING",
+    "company": "STRING",
+    "company_object": "STRUCT<name STRING, industry STRING>",
+    "locations": "ARRAY<STRUCT<city STRING, country_code STRING, country_name STRING>>",
+    "technology_slugs": "ARRAY<STRING>",
+    "employment_statuses": "ARRAY<STRING>",
+}
+PRUNED_SCHEMA = ", ".join(f"{name} {kept}" for name, kept in PRUNED_MEMBERS.items())
+
+
+def pruned_posting() -> Column:
+    """A flat feed row as a struct of ``PRUNED_SCHEMA``. Null structs and list entries stay null."""
+
+    def keep(struct: Column, *names: str) -> Column:
+        return F.when(struct.isNotNull(), F.struct(*(struct[name].alias(name) for name in names)))
+
+    trimmed = {
+        "company_object": keep(F.col("company_object"), "name", "industry"),
+        "locations": F.transform(
+            "locations", lambda place: keep(place, "city", "country_code", "country_name")
+        ),
+    }
+    return F.struct(*(trimmed[n].alias(n) if n in trimmed else n for n in PRUNED_MEMBERS))
+
+
+def salary_usd() -> Column:
+    """The annual dollar amount by which a search judges a flat posting."""
+    return F.coalesce("max_annual_salary_usd", "min_annual_salary_usd")
+
+
+def query_slug(phrase: str) -> str:
+    """A search phrase as a file name: lower case, with underscores for spaces."""
+    return phrase.lower().replace(" ", "_")
 
 
 @dataclass(frozen=True)
@@ -67,15 +90,14 @@ class FlatSearch:
 
     def run(self, feed: DataFrame) -> DataFrame:
         """Each title's first ``limit`` postings, with ``query_slug`` and ``position``."""
-        tests = [
-            f"date_posted >= {literal(self.lower_bound)}",
-            f"{_SALARY_USD} >= {literal(self.min_salary_usd)}",
-            *_any_of("locations.country_code", self.countries),
-            *_any_of("technology_slugs", self.technologies),
-            *_equal(self.extra),
-        ]
-        order = "discovered_at DESC NULLS LAST, date_posted DESC"
-        return _search(feed, "job_title", self.titles, tests, order, self.limit)
+        feed = feed.where(F.col("date_posted") >= self.lower_bound)
+        feed = feed.where(salary_usd() >= self.min_salary_usd)
+        if self.countries:
+            feed = feed.where(F.arrays_overlap("locations.country_code", F.lit([*self.countries])))
+        if self.technologies:
+            feed = feed.where(F.arrays_overlap("technology_slugs", F.lit([*self.technologies])))
+        order = [F.desc_nulls_last("discovered_at"), F.desc("date_posted")]
+        return _search(feed, "job_title", self.titles, self.extra, order, self.limit)
 
 
 @dataclass(frozen=True)
@@ -90,73 +112,61 @@ class NestedSearch:
     def run(self, feed: DataFrame) -> DataFrame:
         """Each title's first ``limit`` postings, with ``query_slug`` and ``position``."""
         wanted = self.extra if self.area is None else {"area.id": self.area, **self.extra}
-        order = "published_at DESC NULLS LAST"
-        return _search(feed, "name", self.titles, _equal(wanted), order, self.limit)
-
-
-def _any_of(column: str, values: Sequence[str]) -> list[str]:
-    return [f"arrays_overlap({column}, array({literal(list(values))}))"] if values else []
-
-
-def _equal(wanted: Mapping[str, object]) -> list[str]:
-    def quoted(path: str) -> str:
-        return ".".join(f"`{step.replace('`', '``')}`" for step in path.split("."))
-
-    return [f"{quoted(path)} = {literal(value)}" for path, value in wanted.items()]
+        order = [F.desc_nulls_last("published_at")]
+        return _search(feed, "name", self.titles, wanted, order, self.limit)
 
 
 def _search(
-    feed: DataFrame, title: str, titles: Sequence[str], tests: list[str], order: str, limit: int
+    feed: DataFrame,
+    title: str,
+    phrases: Sequence[str],
+    wanted: Mapping[str, object],
+    order: list[Column],
+    limit: int,
 ) -> DataFrame:
-    """All the titles' searches in one scan of the feed."""
-    hits = sql(
-        f"""
-        SELECT * EXCEPT (phrase), {slug("phrase")} AS query_slug
-        FROM :feed LATERAL VIEW explode(array(:titles)) AS phrase
-        WHERE {" AND ".join([*tests, f"contains(lower({title}), lower(phrase))"])}
-        """,
-        feed=feed,
-        titles=list(titles),
+    """All the phrases' searches in one scan of the feed."""
+    if isinstance(phrases, str) or not phrases:
+        raise ValueError("a search needs a list of one or more titles")
+    for path, value in wanted.items():
+        feed = feed.where(F.col(path) == value)
+    lowered = F.lower(title)
+    slugs = F.array(*(F.when(lowered.contains(p.lower()), query_slug(p)) for p in phrases))
+    hits = (
+        feed.withColumn("query_slug", F.explode(slugs))
+        .where("query_slug IS NOT NULL")
+        .dropDuplicates(["query_slug", "id"])
     )
-    distinct = hits.dropDuplicates(["query_slug", "id"])
-    return top_per_group(distinct, ["query_slug"], order, limit, identity="id")
+    return top_per_group(hits, ["query_slug"], order, limit, identity="id")
 
 
 def fetch_details(wanted: DataFrame, nested_feed: DataFrame) -> DataFrame:
     """The nested board's current details of each wanted ``vacancy_id``; nulls where it is gone."""
-    return sql(
-        """
-        SELECT vacancy_id, id IS NOT NULL AS found, title, company, city, salary_from, currency,
-               skills
-        FROM :wanted LEFT JOIN (
-            SELECT id, any_value(name) AS title, any_value(employer.name) AS company,
-                   any_value(area.name) AS city, any_value(salary.`from`) AS salary_from,
-                   any_value(salary.currency) AS currency,
-                   filter(coalesce(any_value(key_skills.name), array()), skill -> skill <> '')
-                       AS skills
-            FROM :feed GROUP BY id) ON id = vacancy_id
-        """,
-        wanted=wanted.select("vacancy_id"),
-        feed=nested_feed,
+    details = nested_feed.selectExpr(
+        "id AS vacancy_id",
+        "true AS found",
+        "name AS title",
+        "employer.name AS company",
+        "area.name AS city",
+        "salary.`from` AS salary_from",
+        "salary.currency",
+        "filter(ifnull(key_skills.name, array()), skill -> skill <> '') AS skills",
     )
+    details = narrowed_to(details, wanted, "vacancy_id").dropDuplicates(["vacancy_id"])
+    return wanted.select("vacancy_id").join(details, "vacancy_id", "left").fillna({"found": False})
 
 
 def wrap_postings(feeds: Mapping[str, DataFrame], extracted_at: datetime) -> DataFrame:
     """The postings of feeds of any shapes in one table, each whole inside a JSON ``envelope``."""
-    wrapped = [
-        sql(
-            f"""
-            SELECT source, CAST(raw_data.id AS STRING) AS vacancy_id,
-                   {as_json_line("struct(source, extracted_at, raw_data)")} AS envelope
-            FROM (SELECT :source AS source, :moment AS extracted_at, struct(*) AS raw_data FROM :feed)
-            """,
-            feed=feed.dropDuplicates(["id"]),
-            source=source,
-            moment=extracted_at.isoformat(),
+
+    def wrap(name: str, feed: DataFrame) -> DataFrame:
+        source = F.lit(name).alias("source")
+        moment = F.lit(extracted_at.isoformat()).alias("extracted_at")
+        envelope = json_line(F.struct(source, moment, F.struct("*").alias("raw_data")))
+        return feed.dropDuplicates(["id"]).select(
+            source, F.col("id").cast("string").alias("vacancy_id"), envelope.alias("envelope")
         )
-        for source, feed in feeds.items()
-    ]
-    return reduce(DataFrame.union, wrapped)
+
+    return union_all(wrap(name, feed) for name, feed in feeds.items())
 
 
 def posting_search_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -168,33 +178,26 @@ def posting_search_query(spark: SparkSession, sf_dir: str) -> DataFrame:
         min_salary_usd=30_000,
         extra={"remote": True},
     )
-    return sql(
-        f"""
-        SELECT position, id, job_title, company, date_posted, discovered_at,
-               {_SALARY_USD} AS salary_usd
-        FROM :hits
-        """,
-        hits=search.run(read_table(spark, sf_dir, "flat_feed")),
-    )
+    shown = ["position", "id", "job_title", "company", "date_posted", "discovered_at"]
+    hits = search.run(read_table(spark, sf_dir, "flat_feed"))
+    return hits.select(*shown, salary_usd().alias("salary_usd"))
 
 
 def posting_lookup_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The board's current details of every staged nested-board posting."""
     staged, feed = read_tables(spark, sf_dir, "vacancies_raw", "nested_feed")
-    return fetch_details(staged.where(f"source = {literal(NESTED_BOARD)}"), feed)
+    return fetch_details(staged.where(F.col("source") == NESTED_BOARD), feed)
 
 
 def enveloped_source_union_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both boards' postings in envelopes, with title, company and size as a consumer reads them."""
     flat, nested = read_tables(spark, sf_dir, "flat_feed", "nested_feed")
     extracted_at = datetime.combine(REPORT_DATE, time(2))
-    return sql(
-        """
-        SELECT source, vacancy_id, envelope, coalesce(posting.job_title, posting.name) AS title,
-               coalesce(posting.company, from_json(posting.employer, 'name STRING').name) AS company,
-               size(posting) AS member_count
-        FROM (SELECT *, from_json(envelope, 'raw_data MAP<STRING, STRING>').raw_data AS posting
-              FROM :wrapped)
-        """,
-        wrapped=wrap_postings({FLAT_BOARD: flat, NESTED_BOARD: nested}, extracted_at),
+    wrapped = wrap_postings({FLAT_BOARD: flat, NESTED_BOARD: nested}, extracted_at)
+    members = F.from_json("envelope", "raw_data MAP<STRING, STRING>")["raw_data"]
+    return wrapped.withColumn("posting", members).selectExpr(
+        *wrapped.columns,
+        "coalesce(posting.job_title, posting.name) AS title",
+        "coalesce(posting.company, from_json(posting.employer, 'name STRING').name) AS company",
+        "size(posting) AS member_count",
     )

@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hiremill.functions.text import is_blank
 from hiremill.operators.joins import lookup
 from hiremill.operators.sizing import measured
-from hiremill.session import materialize
+from hiremill.scratch import materialize
 from hiremill.sources.payloads import with_fields
 from hiremill.sources.tables import read_table, scratch_warehouse
-from hiremill.sql import listed, small_table, sql
 from hiremill.warehouse.files import Folder
 from hiremill.warehouse.store import Warehouse
-from hiremill.warehouse.tables import UNREADABLE_LINES
+from hiremill.warehouse.tables import UNREADABLE_LINES, no_rows
+
+# The order in which lines count as having arrived.
+LANDING_ORDER = ("ds", "object_key", "line_no")
 
 _SCAN_SCHEMA = """
     object_key STRING, source STRING, ds DATE, landed_at TIMESTAMP_NTZ, line STRING,
@@ -27,52 +30,33 @@ _SCAN_SCHEMA = """
 
 
 def classify(lines: DataFrame, *fields: str) -> DataFrame:
-    """All lines, with their ``kind`` and, for records, their ``id`` and the named payload fields."""
-    return sql(
-        f"""
-        SELECT * EXCEPT (is_object),
-               CASE WHEN is_object THEN 'record' WHEN {is_blank("line")} THEN 'blank'
-                    ELSE 'unreadable' END AS kind
-        FROM :parsed
-        """,
-        parsed=with_fields(lines, "line", "id", *fields),
+    """All lines, with their ``kind``, the named payload fields and ``vacancy_id`` ('' if none)."""
+    kind = F.when(F.col("is_object"), "record").when(is_blank("line"), "blank")
+    return (
+        with_fields(lines, "line", "id", *fields)
+        .withColumns({"kind": kind.otherwise("unreadable"), "vacancy_id": F.expr("ifnull(id, '')")})
+        .drop("is_object", "id")
     )
 
 
 def records(lines: DataFrame, *fields: str) -> DataFrame:
-    """The records, with the named payload fields and their ``vacancy_id``: '' if they have none."""
-    return sql(
-        "SELECT * EXCEPT (is_object, id), coalesce(id, '') AS vacancy_id FROM :parsed"
-        " WHERE is_object",
-        parsed=with_fields(lines, "line", "id", *fields),
-    )
+    """The records, with the named payload fields and their ``vacancy_id`` ('' if none)."""
+    return classify(lines, *fields).where("kind = 'record'")
 
 
 def sightings(lines: DataFrame, *fields: str) -> DataFrame:
     """The records that identify a posting."""
-    return records(lines, *fields).where("vacancy_id <> ''")
-
+    return classify(lines, *fields).where("vacancy_id <> ''")
 
-def as_json_line(record: str) -> str:
-    """SQL for a struct as one line of JSON, with nulls written out and non-ASCII text as it is."""
-    return f"to_json({record}, map('ignoreNullFields', 'false'))"
 
-
-def write_lines(lines: DataFrame, folder: str, order: str, *subfolders: str) -> None:
+def write_lines(lines: DataFrame, folder: str, order: list[str], *subfolders: str) -> None:
     """Write ``line`` to a new folder as UTF-8 files, by source, date and any ``subfolders``.
 
     A large source and date is split over several files, each sorted by the ``order`` columns.
     """
     layout = ["source", "ds", *subfolders]
-    placed = sql(
-        f"""
-        SELECT line, {listed(layout)}
-        FROM (SELECT /*+ REBALANCE({listed(layout)}) */ * FROM :lines)
-        SORT BY {listed(layout)}, {order}
-        """,
-        lines=lines,
-    )
-    placed.write.partitionBy(*layout).text(folder, lineSep="\n")
+    placed = lines.hint("rebalance", *layout).sortWithinPartitions(*layout, *order)
+    placed.select("line", *layout).write.partitionBy(*layout).text(folder, lineSep="\n")
 
 
 def read_lines(
@@ -88,22 +72,19 @@ def scan_lines(
     """Like ``read_lines`` without ``line_no``, which saves a pass over the files."""
     dates = f"source=*/ds={ds or '*'}"
     if Folder(spark, folder).last_matching(dates) is None:
-        return small_table(spark, [], _SCAN_SCHEMA)
+        return no_rows(spark, _SCAN_SCHEMA)
     reader = spark.read.schema("value STRING, source STRING, ds DATE").option("basePath", folder)
-    return sql(
-        """
-        SELECT regexp_extract(_metadata.file_path, '.*/(source=.*)') AS object_key,
-               coalesce(source, '') AS source, ds,
-               convert_timezone('UTC', _metadata.file_modification_time) AS landed_at,
-               value AS line,
-               struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS _split,
-               monotonically_increasing_id() AS _place
-        FROM :files WHERE :source IS NULL OR source = :source
-        """,
-        files=reader.text(f"{folder}/{dates}" if ds else folder, lineSep="\n").select(
-            "*", "_metadata"
-        ),
-        source=source,
+    lines = reader.text(f"{folder}/{dates}" if ds else folder, lineSep="\n")
+    if source is not None:
+        lines = lines.where(F.col("source") == source)
+    return lines.selectExpr(
+        "regexp_extract(_metadata.file_path, '.*/(source=.*)') AS object_key",
+        "ifnull(source, '') AS source",
+        "ds",
+        "convert_timezone('UTC', _metadata.file_modification_time) AS landed_at",
+        "value AS line",
+        "struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS _split",
+        "monotonically_increasing_id() AS _place",
     )
 
 
@@ -112,33 +93,28 @@ def read_postings(
 ) -> DataFrame:
     """The id, title, company and skill count of each record; unreadable lines go to quarantine."""
     lines = scan_lines(warehouse.spark, folder, source, ds)
-    parsed = materialize(
-        sql(
-            "SELECT * EXCEPT (line), if(kind = 'unreadable', line, NULL) AS line FROM :classified",
-            classified=classify(lines, "title", "company", "skill_entries"),
-        )
-    )
+    is_unreadable = ~F.col("is_object") & ~is_blank("line")
+    parsed = with_fields(lines, "line", "id", "title", "company", "skill_entries")
+    parsed = materialize(parsed.withColumn("line", F.when(is_unreadable, F.col("line"))))
     with warehouse.release() as release:
-        release.upsert(UNREADABLE_LINES, _number_lines(parsed).where("kind = 'unreadable'"))
-    return parsed.where("kind = 'record'").selectExpr(
+        release.append_absent(UNREADABLE_LINES, _number_lines(parsed).where("line IS NOT NULL"))
+    return parsed.where("is_object").selectExpr(
         "source", "ds", "id AS vacancy_id", "title", "company", "skill_entries"
     )
 
 
 def _number_lines(stored: DataFrame) -> DataFrame:
     """Add ``line_no`` to a stored scan. Places run on within a split, so no line is shuffled."""
-    shifts = sql(
-        """
-        SELECT _split,
-               sum(lines) OVER (PARTITION BY _split.file ORDER BY _split.start) - last_place AS _shift
-        FROM (SELECT _split, count(*) AS lines, max(_place) AS last_place
-              FROM :stored GROUP BY _split)
-        """,
-        stored=stored,
+    in_file = Window.partitionBy("_split.file").orderBy("_split.start")
+    shifts = (
+        stored.groupBy("_split")
+        .agg(F.count("*").alias("lines"), F.max("_place").alias("last_place"))
+        .select("_split", (F.sum("lines").over(in_file) - F.col("last_place")).alias("_shift"))
     )
-    return sql(
-        "SELECT * EXCEPT (_split, _place, _shift), _place + _shift AS line_no FROM :shifted",
-        shifted=lookup(stored, measured(shifts), "_split"),
+    return (
+        lookup(stored, measured(shifts), "_split")
+        .withColumn("line_no", F.expr("_place + _shift"))
+        .drop("_split", "_place", "_shift")
     )
 
 
@@ -146,5 +122,5 @@ def ndjson_folder_scan_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the lake table to JSON-lines folders, and read the postings of those folders."""
     warehouse = scratch_warehouse(spark, sf_dir)
     folder = f"{warehouse.root}/export"
-    write_lines(read_table(spark, sf_dir, "lake_lines"), folder, "object_key, line_no")
+    write_lines(read_table(spark, sf_dir, "lake_lines"), folder, ["object_key", "line_no"])
     return read_postings(warehouse, folder)

@@ -7,21 +7,23 @@ is absent or null, its nested one. To take in a third shape, add its paths to ``
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from decimal import Decimal
+import operator
+from collections.abc import Callable, Iterable
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill.domain import RUB_RATES
-from hiremill.functions.money import monthly_salary, monthly_salary_rub
-from hiremill.functions.variants import as_flag, is_present
-from hiremill.operators.json_fields import JsonField, with_json_fields
+from hiremill.functions.money import Rates, monthly_salary, monthly_salary_rub
+from hiremill.functions.variants import as_flag, as_list, is_present
+from hiremill.operators.json_fields import JsonField, JsonReader, Members
 from hiremill.sources.tables import read_for_parsing
-from hiremill.sql import listed, literal, sql
 
-# Written forms of an amount given as text, of a flat date and of a nested time.
+# Written forms of an id that core can hold, an amount given as text, a flat date and a nested time.
+_CORE_ID_FORM = r"\A[1-9][0-9]{0,17}\z"
 _AMOUNT_FORM = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DATE_FORM = rf"\A({_DATE})\z"
 _TIME_FORM = rf"\A({_DATE}[T ]\d\d:\d\d:\d\d)(?:Z|[+-]\d\d:?\d\d)?\z"
 
@@ -51,160 +53,173 @@ AMOUNT_PATHS = {
 }
 
 
-def _first_text(*paths: str) -> JsonField:
-    """The first path that has text. Of a list, only the first entry counts."""
+def _text(*paths: str) -> JsonField:
+    return lambda payload: F.coalesce(*map(payload.text, paths))
 
-    def build(*texts: str) -> str:
-        heads = (f"get({text}, 0)" if "*" in path else text for path, text in zip(paths, texts))
-        return f"coalesce({listed(heads)})"
 
-    return JsonField(build, texts=paths)
+def _typed(read: Callable[[Column], Column], path: str) -> JsonField:
+    return lambda payload: read(payload.value(path))
 
 
-def _amount(value: str) -> str:
-    digits = f"regexp_extract(try_cast({value} AS STRING), {literal(_AMOUNT_FORM)}, 0)"
-    return (
-        f"CASE WHEN schema_of_variant({value}) IN ('STRING', 'BOOLEAN') "
-        f"THEN try_cast({digits} AS {_AMOUNT}) ELSE try_cast({value} AS {_AMOUNT}) END"
-    )
+def _given(*paths: str) -> JsonField:
+    """How many of the members are there and not null, readable or not."""
+    return lambda payload: _count(is_present(payload.value(path)) for path in paths)
 
 
-def _published(flat: str, nested: str) -> str:
-    """A date means midnight, and an offset is dropped, not applied."""
-    day = f"regexp_extract(try_cast({flat} AS STRING), {literal(_DATE_FORM)})"
-    time = f"regexp_extract(try_cast({nested} AS STRING), {literal(_TIME_FORM)})"
-    return f"try_cast(coalesce({day}, {time}) AS TIMESTAMP_NTZ)"
-
+def _count(tests: Iterable[Column]) -> Column:
+    return reduce(operator.add, (test.cast("int") for test in tests))
 
-def _skills(flat_names: str, nested_names: str, flat_member: str) -> str:
-    names = f"coalesce(if({is_present(flat_member)}, {flat_names}, {nested_names}), array())"
-    return f"array_except({names}, array('', NULL))"
 
+def _as_amount(value: Column) -> Column:
+    digits = F.regexp_extract(value.try_cast("string"), _AMOUNT_FORM, 0)
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(is_number, value.try_cast(_AMOUNT)).otherwise(digits.try_cast(_AMOUNT))
 
-def _skill_entries(*members: str) -> str:
-    sizes = listed(f"array_size(try_cast({member} AS ARRAY<VARIANT>))" for member in members)
-    return f"coalesce({sizes}, 0)"
 
+def _published(payload: Members) -> Column:
+    """A date means midnight, and an offset is dropped, not applied."""
+    day = F.regexp_extract(payload.value("date_posted").try_cast("string"), _DATE_FORM, 1)
+    time = F.regexp_extract(payload.value("published_at").try_cast("string"), _TIME_FORM, 1)
+    return F.coalesce(day, time).try_cast("timestamp_ntz")
+
+
+def _skills(payload: Members) -> Column:
+    """The distinct, non-empty skill names."""
+    is_flat = is_present(payload.value("technology_slugs"))
+    flat, nested = payload.texts("technology_slugs"), payload.texts("key_skills", "name")
+    names = F.coalesce(F.when(is_flat, flat).otherwise(nested), F.array())
+    return F.array_except(names, F.lit(["", None]))
+
+
+def _skill_entries(payload: Members) -> Column:
+    lists = (as_list(payload.value(path)) for path in ("technology_slugs", "key_skills"))
+    return F.coalesce(*map(F.array_size, lists), F.lit(0))
+
+
+def _remote_possible(payload: Members) -> Column:
+    return F.coalesce(as_flag(payload.value("remote")), payload.text("schedule.id") == "remote")
+
+
+FIELDS: dict[str, JsonField] = {
+    "id": _text("id"),
+    "title": _text("job_title", "name"),
+    "company": _text("company", "employer.name"),
+    "industry": _text("company_object.industry", "employer.industry"),
+    "city": _text("locations[0].city", "area.name"),
+    "region": _text("locations[0].state", "area.parent.name"),
+    "currency": _text("salary_currency", "salary.currency"),
+    "level": _text("seniority", "experience.id"),
+    "employment": _text("employment_statuses[0]", "employment.id"),
+    "schedule_id": _text("schedule.id"),
+    "skills": _skills,
+    "skill_entries": _skill_entries,
+    "published_at": _published,
+    "remote": _typed(as_flag, "remote"),
+    "hybrid": _typed(as_flag, "hybrid"),
+    "gross": _typed(as_flag, "salary.gross"),
+    "remote_possible": _remote_possible,
+    **{name: _typed(_as_amount, path) for name, path in AMOUNT_PATHS.items()},
+    "amounts_given": _given(*AMOUNT_PATHS.values()),
+    "flags_given": _given("remote", "hybrid"),
+    "dates_given": _given("date_posted", "published_at"),
+}
 
-def _remote_possible(schedule_id: str, remote: str) -> str:
-    return f"coalesce({as_flag(remote)}, {schedule_id} = 'remote')"
-
-
-def _bad_amount(*values: str) -> str:
-    return " OR ".join(f"({is_present(value)} AND {_amount(value)} IS NULL)" for value in values)
-
+# The fields that ``term_columns``, ``salary_columns`` and ``rules`` are computed from.
+TERM_FIELDS = ("level", "employment", "remote", "hybrid", "remote_possible", "published_at")
+SALARY_FIELDS = ("currency", *AMOUNT_PATHS)
+RULE_FIELDS = (
+    *("title", "skills", "remote", "hybrid", "published_at"),
+    *("amounts_given", "flags_given", "dates_given"),
+    *AMOUNT_PATHS,
+    *MAX_LENGTHS,
+)
 
-def _bad_flag(*values: str) -> str:
-    return " OR ".join(f"({is_present(value)} AND {as_flag(value)} IS NULL)" for value in values)
 
+def with_fields(rows: DataFrame, column: str, *names: str) -> DataFrame:
+    """Add ``is_object`` and the named ``FIELDS`` of the payloads in ``column``."""
+    return _reader(column, names)(rows)
 
-def _bad_date(flat: str, nested: str) -> str:
-    return f"({is_present(flat)} OR {is_present(nested)}) AND {_published(flat, nested)} IS NULL"
 
+@cache
+def _reader(column: str, names: tuple[str, ...]) -> JsonReader:
+    return JsonReader(column, {name: FIELDS[name] for name in names})
 
-FIELDS = {
-    "id": _first_text("id"),
-    "title": _first_text("job_title", "name"),
-    "company": _first_text("company", "employer.name"),
-    "industry": _first_text("company_object.industry", "employer.industry"),
-    "city": _first_text("locations.*.city", "area.name"),
-    "region": _first_text("locations.*.state", "area.parent.name"),
-    "currency": _first_text("salary_currency", "salary.currency"),
-    "level": _first_text("seniority", "experience.id"),
-    "employment": _first_text("employment_statuses.*", "employment.id"),
-    "schedule_id": _first_text("schedule.id"),
-    "skills": JsonField(
-        _skills, texts=("technology_slugs.*", "key_skills.*.name"), values=("technology_slugs",)
-    ),
-    "skill_entries": JsonField(_skill_entries, values=("technology_slugs", "key_skills")),
-    "published_at": JsonField(_published, values=("date_posted", "published_at")),
-    "remote": JsonField(as_flag, values=("remote",)),
-    "hybrid": JsonField(as_flag, values=("hybrid",)),
-    "gross": JsonField(as_flag, values=("salary.gross",)),
-    "remote_possible": JsonField(_remote_possible, texts=("schedule.id",), values=("remote",)),
-    **{name: JsonField(_amount, values=(path,)) for name, path in AMOUNT_PATHS.items()},
-    "bad_amount": JsonField(_bad_amount, values=tuple(AMOUNT_PATHS.values())),
-    "bad_flag": JsonField(_bad_flag, values=("remote", "hybrid")),
-    "bad_date": JsonField(_bad_date, values=("date_posted", "published_at")),
-}
 
-_CORE_ID_FORM = r"\A[1-9][0-9]{0,17}\z"
+def rules() -> dict[str, Column]:
+    """When a staged row breaks each rule. A value is malformed if it is given but unreadable."""
+    overlong = [F.length(field) > limit for field, limit in MAX_LENGTHS.items()]
+    overlong.append(F.exists("skills", lambda skill: F.length(skill) > MAX_SKILL_LENGTH))
+    return {
+        "bad_id": ~F.col("vacancy_id").rlike(_CORE_ID_FORM),
+        "no_title": F.isnull("title"),
+        "bad_amount": F.col("amounts_given") > _count(map(F.isnotnull, AMOUNT_PATHS)),
+        "bad_flag": F.col("flags_given") > _count(map(F.isnotnull, ("remote", "hybrid"))),
+        "bad_date": F.expr("dates_given > 0 AND published_at IS NULL"),
+        "too_long": reduce(operator.or_, overlong),
+    }
 
-# When a staged row breaks each rule.
-RULES = {
-    "bad_id": f"vacancy_id NOT RLIKE {literal(_CORE_ID_FORM)}",
-    "no_title": "title IS NULL",
-    "bad_amount": "bad_amount",
-    "bad_flag": "bad_flag",
-    "bad_date": "bad_date",
-    "too_long": " OR ".join(
-        [
-            *(f"length({field}) > {limit}" for field, limit in MAX_LENGTHS.items()),
-            f"exists(skills, skill -> length(skill) > {MAX_SKILL_LENGTH})",
-        ]
-    ),
-}
-_RULE_FIELDS = ("title", "bad_amount", "bad_flag", "bad_date", "skills", *MAX_LENGTHS)
 
-# Core reads the schedule from the flat flags alone and stores every salary as net. The nested
-# board's own codes are reported by ``analytics.market.harmonized_work_terms``.
-TERM_FIELDS = ("level", "employment", "remote", "hybrid", "remote_possible", "published_at")
-TERM_COLUMNS = """
-    level AS experience_level, employment AS employment_type,
-    CASE WHEN remote THEN 'remote' WHEN hybrid THEN 'hybrid' ELSE 'office' END AS schedule,
-    remote_possible, false AS salary_gross, published_at"""
+@cache
+def _broken_rules() -> Column:
+    verdicts = (F.when(is_broken, rule).otherwise("") for rule, is_broken in rules().items())
+    return F.array_remove(F.array(*verdicts), "")
 
-SALARY_FIELDS = ("currency", *AMOUNT_PATHS)
 
+def validate(staged: DataFrame, *names: str) -> DataFrame:
+    """Staged rows with the named fields, their ``broken_rules``, and whether they are ``loadable``."""
+    return (
+        with_fields(staged, "raw_json", *RULE_FIELDS, *names)
+        .withColumn("broken_rules", _broken_rules())
+        .withColumn("loadable", F.size("broken_rules") == 0)
+    )
 
-def salary_columns(rates: Mapping[str, Decimal]) -> str:
-    """Core's five salary columns, computed from ``SALARY_FIELDS``."""
-    lower = ("annual_from", "annual_usd_from", "monthly_from")
-    upper = ("annual_to", "annual_usd_to", "monthly_to")
-    return f"""
-        {monthly_salary(*lower)} AS salary_from, {monthly_salary(*upper)} AS salary_to,
-        currency AS salary_currency,
-        {monthly_salary_rub(*lower, "currency", rates)} AS salary_from_rub,
-        {monthly_salary_rub(*upper, "currency", rates)} AS salary_to_rub"""
 
+def loadable(staged: DataFrame, *names: str) -> DataFrame:
+    """The staged rows that core can hold, with ``RULE_FIELDS`` and the named fields."""
+    return validate(staged, *names).where("loadable")
 
-def with_fields(rows: DataFrame, column: str, *names: str) -> DataFrame:
-    """Add ``is_object`` and the named ``FIELDS`` of the payloads in ``column``."""
-    return with_json_fields(rows, column, {name: FIELDS[name] for name in names})
 
+def term_columns() -> list[Column]:
+    """Core's columns for the terms of work and the publication time.
 
-def validate(staged: DataFrame, *names: str) -> DataFrame:
-    """Staged rows with the named fields, the ``RULES`` they break, and whether core can hold them."""
-    broken = listed(f"if({test}, {literal(rule)}, NULL)" for rule, test in RULES.items())
-    return sql(
-        f"""
-        SELECT *, size(broken_rules) = 0 AS loadable
-        FROM (SELECT *, array_compact(array({broken})) AS broken_rules FROM :postings)
-        """,
-        postings=with_fields(staged, "raw_json", *_RULE_FIELDS, *names),
-    )
+    Core reads the schedule from the flat flags alone and stores every salary as net. The nested
+    board's own codes are reported by ``analytics.market.harmonized_work_terms``.
+    """
+    schedule = F.when(F.col("remote"), "remote").when(F.col("hybrid"), "hybrid").otherwise("office")
+    return [
+        F.col("level").alias("experience_level"),
+        F.col("employment").alias("employment_type"),
+        schedule.alias("schedule"),
+        F.col("remote_possible"),
+        F.lit(False).alias("salary_gross"),
+        F.col("published_at"),
+    ]
 
 
-def loadable(staged: DataFrame, *names: str) -> DataFrame:
-    """The staged rows that core can hold, with the named fields."""
-    return validate(staged, *names).where("loadable")
+def salary_columns(rates: Rates) -> list[Column]:
+    """Core's five salary columns."""
+    lower = ("annual_from", "annual_usd_from", "monthly_from")
+    upper = ("annual_to", "annual_usd_to", "monthly_to")
+    return [
+        monthly_salary(*lower).alias("salary_from"),
+        monthly_salary(*upper).alias("salary_to"),
+        F.col("currency").alias("salary_currency"),
+        monthly_salary_rub(*lower, "currency", rates).alias("salary_from_rub"),
+        monthly_salary_rub(*upper, "currency", rates).alias("salary_to_rub"),
+    ]
 
 
 def posting_fields(staged: DataFrame) -> DataFrame:
     """Each staged row's names, place, terms and publication time, whichever shape it has."""
     names = ("title", "company", "industry", "city", "region")
-    return sql(
-        f"SELECT vacancy_id, source, {listed(names)}, {TERM_COLUMNS} FROM :postings",
-        postings=with_fields(staged, "raw_json", *names, *TERM_FIELDS),
-    )
+    postings = with_fields(staged, "raw_json", *names, *TERM_FIELDS)
+    return postings.select("vacancy_id", "source", *names, *term_columns())
 
 
-def salary_in_rub(staged: DataFrame, rates: Mapping[str, Decimal] = RUB_RATES) -> DataFrame:
+def salary_in_rub(staged: DataFrame, rates: Rates = RUB_RATES) -> DataFrame:
     """Each staged row's monthly salary range, in its own currency and in roubles."""
-    return sql(
-        f"SELECT vacancy_id, source, {salary_columns(rates)} FROM :postings",
-        postings=with_fields(staged, "raw_json", *SALARY_FIELDS),
-    )
+    postings = with_fields(staged, "raw_json", *SALARY_FIELDS)
+    return postings.select("vacancy_id", "source", *salary_columns(rates))
 
 
 def posting_fields_query(spark: SparkSession, sf_dir: str) -> DataFrame:

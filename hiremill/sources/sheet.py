@@ -5,12 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill.functions.text import comma_separated, lenient_integer, says_true
-from hiremill.session import scratch_folder
+from hiremill.operators.joins import union_all
+from hiremill.scratch import scratch_folder
 from hiremill.sources.tables import SHEET_CELLS, read_table
-from hiremill.sql import listed, literal, sql
 
 # The columns that a sheet may leave out, and what each of their cells then reads as.
 OPTIONAL_CELLS = {
@@ -45,7 +46,7 @@ class MissingColumns(ValueError):
 def check_columns(columns: Collection[str]) -> None:
     """Refuse a sheet that lacks a required column."""
     if missing := [column for column in REQUIRED_COLUMNS if column not in columns]:
-        raise MissingColumns(f"the sheet lacks the required columns {listed(missing)}")
+        raise MissingColumns(f"the sheet lacks the required columns {', '.join(missing)}")
 
 
 def write_csv(sheet: DataFrame, folder: str) -> None:
@@ -58,7 +59,7 @@ def read_csv(spark: SparkSession, path: str, line_break: str = "\n") -> DataFram
     options = {**_CSV_DIALECT, "multiLine": True, "lineSep": line_break}
     header = spark.read.options(**options).csv(path).columns
     check_columns(header)
-    schema = listed(f"`{name}` {'BIGINT' if name == 'row_no' else 'STRING'}" for name in header)
+    schema = ", ".join(f"`{name}` {'BIGINT' if name == 'row_no' else 'STRING'}" for name in header)
     # Spark reads the text given as nullValue as null. It must be no cell's text, least of all "".
     return spark.read.options(**options).csv(
         path, schema, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST"
@@ -67,46 +68,53 @@ def read_csv(spark: SparkSession, path: str, line_break: str = "\n") -> DataFram
 
 def to_nested(sheet: DataFrame) -> DataFrame:
     """Every row as a posting in the nested board's shape, beside its ``row_no``."""
-    columns = sheet.columns
-    check_columns(columns)
-    defaults = [
-        f"CAST({literal(default)} AS STRING) AS {cell}"
+    check_columns(sheet.columns)
+    defaults = {
+        cell: F.lit(default).cast("string")
         for cell, default in OPTIONAL_CELLS.items()
-        if cell not in columns
-    ]
-    return sql(
-        f"""
-        SELECT row_no, id, name, published_at,
-               struct(employer_id AS id, employer_name AS name, employer_industry AS industry)
-                   AS employer,
-               struct(area_id AS id, area_name AS name,
-                      struct(area_parent_id AS id, area_parent_name AS name) AS parent) AS area,
-               struct({lenient_integer("salary_from")} AS `from`,
-                      {lenient_integer("salary_to")} AS `to`,
-                      salary_currency AS currency, {says_true("salary_gross")} AS gross) AS salary,
-               struct(experience_id AS id, experience_name AS name) AS experience,
-               struct(employment_id AS id, employment_name AS name) AS employment,
-               struct(schedule_id AS id, schedule_name AS name) AS schedule,
-               transform({comma_separated("key_skills")}, skill -> named_struct('name', skill))
-                   AS key_skills
-        FROM (SELECT {listed(["*", *defaults])} FROM :sheet)
-        """,
-        sheet=sheet,
+        if cell not in sheet.columns
+    }
+    salary = F.struct(
+        lenient_integer("salary_from").alias("from"),
+        lenient_integer("salary_to").alias("to"),
+        F.col("salary_currency").alias("currency"),
+        says_true("salary_gross").alias("gross"),
     )
+    skills = F.transform(comma_separated("key_skills"), lambda name: F.struct(name.alias("name")))
+    return sheet.withColumns(defaults).select(
+        "row_no",
+        "id",
+        "name",
+        "published_at",
+        _entity("employer", F.col("employer_industry").alias("industry")),
+        _entity("area", _entity("area_parent").alias("parent")),
+        salary.alias("salary"),
+        _entity("experience"),
+        _entity("employment"),
+        _entity("schedule"),
+        skills.alias("key_skills"),
+    )
+
+
+def _entity(name: str, *further: Column) -> Column:
+    """The cells ``<name>_id`` and ``<name>_name`` as a struct."""
+    members = (F.col(f"{name}_{member}").alias(member) for member in ("id", "name"))
+    return F.struct(*members, *further).alias(name)
 
 
 def optional_values(**layouts: DataFrame) -> DataFrame:
     """What each row of the named sheets loads as in the fields that a sheet may leave out."""
-    return sql(
-        " UNION ALL ".join(
-            f"""
-            SELECT {literal(layout)} AS layout, row_no, id, employer.industry, salary.currency,
-                   experience.id AS experience_id, schedule.id AS schedule_id,
-                   salary.`from` AS salary_from, salary.gross
-            FROM :{layout}"""
-            for layout in layouts
-        ),
-        **{layout: to_nested(sheet) for layout, sheet in layouts.items()},
+    postings = (to_nested(sheet).withColumn("layout", F.lit(n)) for n, sheet in layouts.items())
+    return union_all(postings).selectExpr(
+        "layout",
+        "row_no",
+        "id",
+        "employer.industry",
+        "salary.currency",
+        "experience.id AS experience_id",
+        "schedule.id AS schedule_id",
+        "salary.`from` AS salary_from",
+        "salary.gross",
     )
 
 
@@ -119,11 +127,8 @@ def sheet_csv_scan_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the spreadsheet to CSV, and read back its free-text cells and its count of blanks."""
     folder = scratch_folder(spark, "sheet")
     write_csv(read_table(spark, sf_dir, "sheet_rows"), folder)
-    return sql(
-        f"""
-        SELECT row_no, id, name, employer_name, employer_industry, salary_to, salary_currency,
-               key_skills, {" + ".join(f"int({cell} IS NULL)" for cell in SHEET_CELLS)} AS null_cells
-        FROM :sheet
-        """,
-        sheet=read_csv(spark, folder),
+    names = ["id", "name", "employer_name", "employer_industry"]
+    blanks = len(SHEET_CELLS) - F.size(F.array_compact(F.array(*SHEET_CELLS)))
+    return read_csv(spark, folder).select(
+        "row_no", *names, "salary_to", "salary_currency", "key_skills", blanks.alias("null_cells")
     )

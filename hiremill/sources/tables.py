@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.operators.sizing import spread
-from hiremill.session import scratch_folder
-from hiremill.sql import listed
+from hiremill.scratch import scratch_folder
 from hiremill.warehouse.runlog import LOAD_RUNS_SCHEMA
 from hiremill.warehouse.store import Warehouse, utc_now
 from hiremill.warehouse.tables import CORE, Table
@@ -44,7 +43,8 @@ SCHEMAS = {
         min_annual_salary_usd DECIMAL(14,2), max_annual_salary_usd DECIMAL(14,2),
         salary_currency STRING, company STRING,
         company_object STRUCT<name STRING, industry STRING, domain STRING, employee_count INT>,
-        locations ARRAY<STRUCT<city STRING, state STRING, country_code STRING, country_name STRING>>,
+        locations ARRAY<STRUCT<
+            city STRING, state STRING, country_code STRING, country_name STRING>>,
         technology_slugs ARRAY<STRING>, employment_statuses ARRAY<STRING>""",
     "nested_feed": """
         id STRING, name STRING, published_at STRING,
@@ -53,7 +53,7 @@ SCHEMAS = {
         salary STRUCT<`from` BIGINT, `to` BIGINT, currency STRING, gross BOOLEAN>,
         experience STRUCT<id STRING, name STRING>, employment STRUCT<id STRING, name STRING>,
         schedule STRUCT<id STRING, name STRING>, key_skills ARRAY<STRUCT<name STRING>>""",
-    "sheet_rows": listed(["row_no BIGINT", *(f"{cell} STRING" for cell in SHEET_CELLS)]),
+    "sheet_rows": ", ".join(["row_no BIGINT", *(f"{cell} STRING" for cell in SHEET_CELLS)]),
     "lake_lines": """
         object_key STRING, line_no BIGINT, source STRING, ds DATE, landed_at TIMESTAMP_NTZ,
         line STRING""",

@@ -16,8 +16,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from hiremill.operators.ranking import last_per_key
-from hiremill.sql import small_table
-from hiremill.warehouse.store import Release, Warehouse, utc_now
+from hiremill.warehouse.store import LoadCounts, Release, Warehouse, utc_now
+from hiremill.warehouse.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +31,6 @@ LOAD_RUNS_SCHEMA = """
 _SCHEMA = f"{LOAD_RUNS_SCHEMA}, job STRING, rows_skipped BIGINT"
 
 
-@dataclass(frozen=True)
-class LoadCounts:
-    """What a load did with its rows: stored them, found them stored already, or set them aside."""
-
-    rows_written: int = 0
-    rows_skipped: int = 0
-    rows_failed: int = 0
-
-
 @dataclass
 class Run:
     """One attempt of a job. The job fills in ``counts`` and may ``fail`` without raising."""
@@ -119,7 +110,7 @@ def run_job(
 def read_runs(warehouse: Warehouse) -> DataFrame:
     """One row per logged attempt, in its last known state."""
     if warehouse.folder.last_matching("_runs/*.json") is None:
-        return small_table(warehouse.spark, [], _SCHEMA)
+        return no_rows(warehouse.spark, _SCHEMA)
     entries = warehouse.spark.read.schema(_SCHEMA).json(f"{warehouse.root}/_runs/*.json")
     return last_per_key(entries, ["run_id"], ["finished_at"])
 

@@ -16,13 +16,13 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.operators.joins import absent_from, matching
-from hiremill.sql import listed, sql
+from hiremill.functions.aggregates import row_count, total
+from hiremill.operators.joins import narrowed_to, union_all
 from hiremill.warehouse.files import Folder
-from hiremill.warehouse.tables import DATA_TABLES, Table
+from hiremill.warehouse.tables import DATA_TABLES, Table, no_rows
 
 # Readers apply pending upserts with one anti join. This many of them trigger a rewrite.
 MAX_PENDING_UPSERTS = 16
@@ -34,9 +34,21 @@ class ConcurrentRelease(RuntimeError):
     """Another job published while this one ran. Nothing of this one is visible; run it again."""
 
 
+@dataclass(frozen=True)
+class LoadCounts:
+    """What a load did with its rows: stored them, found them stored already, or set them aside."""
+
+    rows_written: int = 0
+    rows_skipped: int = 0
+    rows_failed: int = 0
+
+
 @dataclass(frozen=True)
 class Part:
-    """A folder of a table's rows: one of its own writes, or Parquet files that it adopted."""
+    """A folder of a table's rows: one of its own writes, or Parquet files that it adopted.
+
+    An upsert also names the write that lists the keys whose older rows it ``replaces``.
+    """
 
     write: str = ""
     partition: str = ""
@@ -91,16 +103,14 @@ class Warehouse:
 
     def create_tables(self, tables: Iterable[Table] = DATA_TABLES) -> list[str]:
         """Create the tables that don't exist yet, empty, and return their paths."""
-        draft = self.begin()
-        absent = [table for table in tables if table.path not in draft.parts]
-        for table in absent:
-            draft.set_parts(table, [])
-        if absent:
-            draft.publish()
+        with self.release() as release:
+            absent = [table for table in tables if table.path not in release.parts]
+            for table in absent:
+                release.set_parts(table, [])
         return [table.path for table in absent]
 
     def adopt(self, locations: Mapping[Table, str]) -> None:
-        """Start empty tables from existing Parquet data, which is read in place and never changed."""
+        """Start empty tables from existing Parquet data, which is read in place, never changed."""
         with self.release() as release:
             for table, location in locations.items():
                 if table.partition_by:
@@ -133,58 +143,53 @@ class Snapshot:
         if not set(partition) <= set(table.partition_by):
             raise ValueError(f"{table.path} is partitioned by {table.partition_by}")
         parts = [part for part in self.parts_of(table) if part.within([partition])]
-        return self._current(table, parts, listed(table.columns))
+        return self._current(table, parts).selectExpr(*table.columns)
 
     def read_flagging_new(self, table: Table, since: Snapshot) -> DataFrame:
         """The table with ``is_new``, which is true for rows written after an earlier snapshot."""
         is_new = f"write >= '{_release_label(since.number + 1)}' AS is_new"
-        return self._current(table, self.parts_of(table), listed([*table.columns, is_new]))
+        return self._current(table, self.parts_of(table)).selectExpr(*table.columns, is_new)
 
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """``table_name`` and ``row_count`` of each of the tables."""
-        tables = list(tables)
-        counts = " UNION ALL ".join(
-            f"SELECT '{table.name}' AS table_name, count(*) AS row_count FROM :table_{place}"
-            for place, table in enumerate(tables)
+        return union_all(
+            self.read(table).select(F.lit(table.name).alias("table_name"), row_count("row_count"))
+            for table in tables
         )
-        return sql(counts, **{f"table_{n}": self.read(table) for n, table in enumerate(tables)})
 
     def register_views(self, tables: Iterable[Table] = DATA_TABLES) -> None:
         """Offer the tables to ``spark.sql`` as views named like ``core_vacancies``."""
         for table in tables:
             self.read(table).createOrReplaceTempView(f"{table.layer}_{table.name}")
 
-    def _current(self, table: Table, parts: list[Part], columns: str) -> DataFrame:
-        """``columns`` of the parts' rows, less the rows that a later upsert replaced."""
-        stored = listed(table.columns)
-        frames, branches = {}, []
+    def _current(self, table: Table, parts: list[Part]) -> DataFrame:
+        """The parts' rows with their ``write``, less the rows that a later upsert replaced."""
+        frames = []
         if adopted := [part.adopted for part in parts if part.adopted]:
-            frames["adopted"] = self.spark.read.schema(table.schema).parquet(*adopted)
-            branches.append(f"SELECT {stored}, '' AS write FROM :adopted")
-        own = [f"write={part.write}/{part.partition}" for part in parts if part.write]
-        if own or not adopted:
-            frames["own"] = self._scan(table, own)
-            branches.append(f"SELECT {stored}, write FROM :own")
-        statement = f"SELECT {columns} FROM ({' UNION ALL '.join(branches)}) AS stored"
-        if key_lists := [f"write={part.replaces}" for part in parts if part.replaces]:
-            frames["replaced"] = self._scan(table, key_lists)
-            same = " AND ".join(f"stored.{column} = later.{column}" for column in table.key)
-            statement += f" ANTI JOIN :replaced AS later ON {same} AND stored.write < later.write"
-        return sql(statement, **frames)
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = f"{table.schema}, write STRING"
-        if not folders:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+            files = self.spark.read.schema(table.schema).parquet(*adopted)
+            frames.append(files.withColumn("write", F.lit("")))
+        if own := [f"{part.write}/{part.partition}" for part in parts if part.write]:
+            frames.append(self._scan(table, own))
+        if not frames:
+            return no_rows(self.spark, f"{table.schema}, write STRING")
+        stored = union_all(frames)
+        if key_lists := [part.replaces for part in parts if part.replaces]:
+            later = self._scan(table, key_lists).alias("later")
+            same_key = [F.expr(f"stored.{column} = later.{column}") for column in table.key]
+            is_replaced = [*same_key, F.expr("stored.write < later.write")]
+            return stored.alias("stored").join(later, is_replaced, "left_anti")
+        return stored
+
+    def _scan(self, table: Table, writes: list[str]) -> DataFrame:
         base = f"{self.warehouse.root}/{table.path}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(f"{table.schema}, write STRING").option("basePath", base)
+        return reader.parquet(*(f"{base}/write={write}" for write in writes))
 
 
 class Release(Snapshot):
     """The next release while a job writes it. It reads its own writes; nobody else does.
 
-    Different tables may be written from different threads. Each write returns its row count.
+    Different tables may be written from different threads.
     """
 
     def __init__(self, base: Snapshot) -> None:
@@ -200,22 +205,30 @@ class Release(Snapshot):
         self._writes = itertools.count()
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows to the table."""
+        """Add rows to the table, and return how many."""
         parts, count = self._write(table, rows)
         self.set_parts(table, self.parts_of(table) + parts)
         return count
 
-    def append_absent(self, table: Table, rows: DataFrame, at_most: int) -> int:
-        """Add those of ``at_most`` rows whose key the table lacks. Stored rows never change."""
-        if not at_most:
-            return 0
-        if self.parts_of(table):
-            stored = matching(self.read(table), rows, table.key, at_most)
-            rows = absent_from(rows, stored, table.key)
-        return self.append(table, rows)
+    def append_absent(
+        self, table: Table, rows: DataFrame, copies: Column | str | None = None
+    ) -> LoadCounts:
+        """Add the rows, one per key, whose key the table lacks. Stored rows never change.
+
+        A row that stands for several ``copies`` of its key counts the others as skipped.
+        """
+        stored = narrowed_to(self.read(table).select(*table.key), rows, *table.key)
+        offered = Observation()
+        absent = (
+            rows.join(stored.withColumn("_stored", F.lit(True)), list(table.key), "left")
+            .observe(offered, total(F.lit(1) if copies is None else copies).alias("rows"))
+            .where("_stored IS NULL")
+        )
+        written = self.append(table, absent)
+        return LoadCounts(written, offered.get["rows"] - written)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table, and return their number."""
         parts, count = self._write(table, rows)
         self.set_parts(table, parts)
         return count
@@ -225,7 +238,9 @@ class Release(Snapshot):
     ) -> int:
         """Make ``rows`` the whole content of the partitions, leaving the others alone."""
         partitions = list(partitions)
-        parts, count = self._write(table, rows, many_partitions=len(partitions) > 1)
+        if len(partitions) > 1:
+            rows = table.clustered(rows)
+        parts, count = self._write(table, rows)
         if strays := [part.partition for part in parts if not part.within(partitions)]:
             raise ValueError(f"{table.path}: rows outside the replaced partitions: {strays}")
         kept = [part for part in self.parts_of(table) if not part.within(partitions)]
@@ -235,34 +250,30 @@ class Release(Snapshot):
     def merge(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Rewrite the table with ``rows`` in place of the stored rows that have their keys.
 
-        ``keys`` names the keys to replace where some of them get no new row.
+        ``keys`` names the keys to replace, where some of them get no new row.
         """
-        rows = table.conform(rows, self.load_time)
-        merged = sql(
-            f"""
-            SELECT {listed(table.columns)} FROM :stored ANTI JOIN :keys USING ({listed(table.key)})
-            UNION ALL SELECT * FROM :rows
-            """,
-            stored=self.read(table),
-            keys=rows if keys is None else keys,
-            rows=rows,
-        )
-        self.replace(table, merged)
-
-    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Like ``merge``, but write only the new rows: for batches much smaller than the table."""
-        stored = self.parts_of(table)
-        if table.partition_by or sum(bool(p.replaces) for p in stored) >= MAX_PENDING_UPSERTS:
-            self.merge(table, rows, keys)
-        elif not stored:
-            self.append(table, rows)
-        else:
-            # The keys are written first, so that they hide older rows but not the new ones.
-            key_list, key_count = self._save(table, keys) if keys is not None else ("", 0)
-            parts, _ = self._write(table, rows)
+        keys = (rows if keys is None else keys).select(*table.key)
+        kept = self.read(table).join(keys, list(table.key), "left_anti")
+        self.replace(table, kept.unionByName(table.conform(rows, self.load_time)))
+
+    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> int:
+        """Like ``merge``, but write only the new rows, and return their number.
+
+        It suits batches much smaller than the table. ``keys`` must include those of ``rows``.
+        """
+        if table.partition_by:
+            raise ValueError(f"{table.path} is partitioned; replace its partitions instead")
+        if sum(bool(part.replaces) for part in self.parts_of(table)) >= MAX_PENDING_UPSERTS:
+            self.compact(table)
+        if not self.parts_of(table):
+            return self.append(table, rows)
+        # The keys are written first, so that they hide older rows but not the new ones.
+        key_list, key_count = ("", 0) if keys is None else self._save(table, keys.select(*table.key))
+        parts, count = self._write(table, rows)
+        if count or key_count:
             write = parts[0].write if parts else ""
-            if write or key_count:
-                self.set_parts(table, [*stored, Part(write, replaces=key_list or write)])
+            self.set_parts(table, [*self.parts_of(table), Part(write, replaces=key_list or write)])
+        return count
 
     def compact(self, table: Table) -> int:
         """Rewrite a table that many small loads have left in many folders."""
@@ -278,7 +289,9 @@ class Release(Snapshot):
         self.parts[table.path] = parts
 
     def publish(self) -> None:
-        """Make all writes and progress notes visible at once."""
+        """Make all writes and progress notes visible at once. With no change, nothing happens."""
+        if (self.parts, self.progress) == (self.base.parts, self.base.progress):
+            return
         state = {
             "number": self.number,
             "progress": self.progress,
@@ -294,14 +307,8 @@ class Release(Snapshot):
         except FileExistsError as error:
             raise ConcurrentRelease(f"release {self.number} was published meanwhile") from error
 
-    def _write(
-        self, table: Table, rows: DataFrame, many_partitions: bool = True
-    ) -> tuple[list[Part], int]:
-        rows = table.conform(rows, self.load_time)
-        if table.partition_by and many_partitions:
-            # A few files of even size per partition, in place of one per task and partition.
-            rows = rows.hint("rebalance", *table.partition_by)
-        write, count = self._save(table, rows)
+    def _write(self, table: Table, rows: DataFrame) -> tuple[list[Part], int]:
+        write, count = self._save(table, table.conform(rows, self.load_time))
         if not table.partition_by:
             return [Part(write)] if count else [], count
         folder = f"{table.path}/write={write}/"
@@ -311,7 +318,7 @@ class Release(Snapshot):
 
     def _save(self, table: Table, rows: DataFrame) -> tuple[str, int]:
         write, observed = self.new_write(), Observation()
-        rows = rows.observe(observed, F.expr("count(1) AS rows"))
+        rows = rows.observe(observed, row_count("rows"))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.sort_by)
         folder = f"{self.warehouse.root}/{table.path}/write={write}"

@@ -5,14 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.domain import ALL_CITIES
-from hiremill.functions.dates import month_number
 from hiremill.functions.money import MONEY
-from hiremill.sql import listed, literal, sql
 
-LOAD_TIME = ":load_time"
+# As a default, it stands for the time of the load that writes the row.
+LOAD_TIME = "load time"
 
 
 @dataclass(frozen=True)
@@ -49,7 +48,7 @@ class Table:
     @property
     def schema(self) -> str:
         """The columns as DDL."""
-        return listed(f"{field.name} {field.type}" for field in self.fields)
+        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
     def conform(self, rows: DataFrame, load_time: datetime) -> DataFrame:
         """``rows`` with exactly this table's columns and types, as an INSERT would store them.
@@ -61,14 +60,24 @@ class Table:
 
         def stored(field: Field) -> str:
             value = field.name if field.name in supplied else field.default
+            if value == LOAD_TIME:
+                value = f"'{load_time.isoformat()}'"
             value = f"CAST({value} AS {field.type})"
             if field.required:
-                refusal = literal(f"{self.path}: {field.name} must not be null")
-                value = f"coalesce({value}, raise_error({refusal}))"
+                refusal = f"{self.path}: {field.name} must not be null"
+                value = f"coalesce({value}, raise_error('{refusal}'))"
             return f"{value} AS {field.name}"
 
-        columns = listed(map(stored, self.fields))
-        return sql(f"SELECT {columns} FROM :rows", rows=rows, load_time=load_time)
+        return rows.selectExpr(*map(stored, self.fields))
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` arranged to give each partition a few even files, not one from every task."""
+        return rows.hint("rebalance", *self.partition_by)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)
 
 
 def required(name: str, type: str, default: str = "NULL") -> Field:
@@ -93,7 +102,7 @@ def amounts(*names: str) -> tuple[Field, ...]:
 
 _SOURCE = required("source", "STRING", "'source_error'")
 _STAT_DATE = required("stat_date", "DATE")
-_CITY_NAME = required("city_name", "STRING", literal(ALL_CITIES))
+_CITY_NAME = required("city_name", "STRING", f"'{ALL_CITIES}'")
 
 STAGING = Table(
     "staging",
@@ -209,7 +218,7 @@ def _serving_copy(source: Table) -> Table:
         source.name,
         (
             *(replace(field, required=field.name == "stat_date") for field in fields),
-            required("stat_month", "INT", month_number("stat_date")),
+            required("stat_month", "INT", "year(stat_date) * 100 + month(stat_date)"),
             stamp("loaded_at"),
         ),
         source.key,
