@@ -1,6 +1,6 @@
 """Names, codes and rates that several jobs share."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 FLAT_BOARD = "flat_board"
@@ -35,3 +35,7 @@ LOOKBACK_DAYS = 10
 
 # Days after publication for which a posting counts as current.
 MAX_AGE_DAYS = 30
+
+# The sources that must have loaded within the window before the transform starts, by column label.
+GATING_SOURCES = {"flat": FLAT_BOARD, "sheet": SHEET}
+READINESS_WINDOW = timedelta(minutes=15)

@@ -67,7 +67,7 @@ def _extreme_per_key(
     order: Sequence[str],
     totals: dict[str, Column],
 ) -> DataFrame:
-    others = [column for column in rows.columns if column not in {*key, *order}]
+    others = [column for column in rows.columns if column not in {*key, *order, *totals}]
     picked = rows.groupBy(*key).agg(
         pick(F.struct(*order, *others)).alias("_row"),
         *(total.alias(name) for name, total in totals.items()),

@@ -27,13 +27,15 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy work per row, such as JSON parsing.
 
     Compressed files of a few megabytes are read by one task each, however long their rows take.
-    An input whose splits fill the cluster anyway is not shuffled.
+    An input whose splits fill the cluster anyway is not shuffled. A stream has no size of its
+    own, and is judged by the files that it is ``sized_like``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES <= estimated_bytes(rows) < cores * _FILLS_A_CORE_BYTES:
+    size = estimated_bytes(rows if sized_like is None else sized_like)
+    if _WORTH_SPREADING_BYTES <= size < cores * _FILLS_A_CORE_BYTES:
         return rows.repartition(cores)
     return rows

@@ -31,7 +31,7 @@ Partition = Mapping[str, object]
 
 
 class ConcurrentRelease(RuntimeError):
-    """Another job published while this one ran. Nothing of this one is visible; run it again."""
+    """Another job changed the same tables meanwhile. Nothing of this one is visible; rerun it."""
 
 
 @dataclass(frozen=True)
@@ -147,8 +147,10 @@ class Snapshot:
 
     def read_flagging_new(self, table: Table, since: Snapshot) -> DataFrame:
         """The table with ``is_new``, which is true for rows written after an earlier snapshot."""
-        is_new = f"write >= '{_release_label(since.number + 1)}' AS is_new"
-        return self._current(table, self.parts_of(table)).selectExpr(*table.columns, is_new)
+        parts = self.parts_of(table)
+        new_writes = {part.write for part in set(parts) - set(since.parts_of(table)) if part.write}
+        flagged = self._current(table, parts).withColumn("is_new", F.col("write").isin(new_writes))
+        return flagged.selectExpr(*table.columns, "is_new")
 
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """``table_name`` and ``row_count`` of each of the tables."""
@@ -289,23 +291,28 @@ class Release(Snapshot):
         self.parts[table.path] = parts
 
     def publish(self) -> None:
-        """Make all writes and progress notes visible at once. With no change, nothing happens."""
+        """Make all writes and progress notes visible at once.
+
+        What other jobs published in the meantime is kept, provided that it touched other tables.
+        """
         if (self.parts, self.progress) == (self.base.parts, self.base.progress):
             return
+        latest = self.warehouse.snapshot()
+        parts = _carried_over(self.parts, self.base.parts, latest.parts)
         state = {
-            "number": self.number,
-            "progress": self.progress,
-            "definitions": self.definitions,
+            "number": latest.number + 1,
+            "progress": _carried_over(self.progress, self.base.progress, latest.progress),
+            "definitions": latest.definitions | self.definitions,
             "parts": {
-                path: [{k: v for k, v in asdict(part).items() if v} for part in parts]
-                for path, parts in self.parts.items()
+                path: [{k: v for k, v in asdict(part).items() if v} for part in listed]
+                for path, listed in parts.items()
             },
         }
-        name = f"_releases/{_release_label(self.number)}.json"
+        name = f"_releases/{_release_label(latest.number + 1)}.json"
         try:
             self.warehouse.folder.add(name, json.dumps(state, indent=1))
         except FileExistsError as error:
-            raise ConcurrentRelease(f"release {self.number} was published meanwhile") from error
+            raise ConcurrentRelease(f"{name} was published at the same moment") from error
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[Part], int]:
         write, count = self._save(table, table.conform(rows, self.load_time))
@@ -326,5 +333,14 @@ class Release(Snapshot):
         return write, observed.get["rows"]
 
 
+def _carried_over(own: dict, base: dict, latest: dict) -> dict:
+    """``latest`` with the changes that led from ``base`` to ``own``."""
+    changed = {name for name in own.keys() | base.keys() if own.get(name) != base.get(name)}
+    if contested := sorted(name for name in changed if latest.get(name) != base.get(name)):
+        raise ConcurrentRelease(f"another job changed {', '.join(contested)} meanwhile")
+    kept = {name: value for name, value in latest.items() if name not in changed}
+    return kept | {name: value for name, value in own.items() if name in changed}
+
+
 def _release_label(number: int) -> str:
     return f"{number:010d}"
