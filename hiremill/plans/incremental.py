@@ -12,9 +12,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.domain import UNKNOWN
+from hiremill.domain import RUB_RATES, UNKNOWN
 from hiremill.functions.aggregates import row_count, total
 from hiremill.functions.dates import instant, period_start
+from hiremill.functions.money import Rates
 from hiremill.operators.joins import matching, narrowed_to, union_all
 from hiremill.operators.sizing import spread
 from hiremill.plans.core import (
@@ -65,7 +66,9 @@ def _is_pending(snapshot: Snapshot, position: str) -> Column:
     return F.col("loaded_at") > instant(datetime.fromisoformat(snapshot.progress[position]))
 
 
-def refresh_core_incrementally(warehouse: Warehouse, max_batches: int | None = None) -> list[Run]:
+def refresh_core_incrementally(
+    warehouse: Warehouse, max_batches: int | None = None, rates: Rates = RUB_RATES
+) -> list[Run]:
     """Upsert what was staged since the last call, one batch per month of ``loaded_at``.
 
     The dimensions gain all pending names first. Then each batch is published on its own, and
@@ -76,7 +79,7 @@ def refresh_core_incrementally(warehouse: Warehouse, max_batches: int | None = N
     if _CORE_POSITION in snapshot.progress:
         # An applied row comes along if another source has now staged its id: they share links.
         staged = matching(staged, staged.where(is_pending), "vacancy_id")
-    with scratch_table(prepare(spread(staged))) as prepared:
+    with scratch_table(prepare(spread(staged), rates)) as prepared:
         pending = prepared.where(is_pending)
         with warehouse.release() as release:
             extend_dimensions(release, accepted(pending), COMPANY, CITY, SKILL)

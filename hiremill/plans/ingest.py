@@ -21,7 +21,7 @@ from hiremill.sources.feeds import (
     pruned_posting,
     query_slug,
 )
-from hiremill.sources.lake import read_lines, scan_lines, write_lines
+from hiremill.sources.lake import number_lines, read_lines, scan_lines, scan_paths, write_lines
 from hiremill.sources.tables import read_table, scratch_warehouse
 from hiremill.warehouse.runlog import Run, logged_run
 from hiremill.warehouse.store import LoadCounts, Release, Snapshot, Warehouse
@@ -33,6 +33,8 @@ COUNTRIES = ("RU", "DE", "NL", "PL", "CZ")
 FLAT_LIMIT = 10
 NESTED_LIMIT = 500
 
+_FILES = "lake/files"
+
 SEARCH_MANIFEST = Table(
     "lake",
     "searches",
@@ -58,7 +60,7 @@ def land(
     release: Release, lines: DataFrame, source: str, ds: date, order: str, *subfolders: str
 ) -> None:
     """Write ``line`` as the source's files of that date, in place of any earlier attempt's."""
-    folder = f"lake/files/write={release.new_write()}"
+    folder = f"{_FILES}/write={release.new_write()}"
     dated = lines.withColumns({"source": F.lit(source), "ds": F.lit(ds)})
     write_lines(dated, f"{release.warehouse.root}/{folder}", [order], *subfolders)
     release.progress[f"landed/{source}/{ds}"] = folder
@@ -69,6 +71,13 @@ def landed_folder(snapshot: Snapshot, source: str, ds: date) -> str:
     return f"{snapshot.warehouse.root}/{snapshot.progress[f'landed/{source}/{ds}']}"
 
 
+def landed_lines(snapshot: Snapshot) -> DataFrame:
+    """All that the jobs have landed, less replaced attempts, with the columns of ``lake_lines``."""
+    root = snapshot.warehouse.root
+    folders = [f"{root}/{at}" for note, at in snapshot.progress.items() if note.startswith("landed/")]
+    return number_lines(materialize(scan_paths(snapshot.spark, f"{root}/{_FILES}", folders)))
+
+
 def ingest_flat_board(
     warehouse: Warehouse,
     feed: DataFrame,

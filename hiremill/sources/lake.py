@@ -63,7 +63,7 @@ def read_lines(
     spark: SparkSession, folder: str, source: str | None = None, ds: date | None = None
 ) -> DataFrame:
     """A lake folder, or one source and date of it, with the columns of ``lake_lines``."""
-    return _number_lines(materialize(scan_lines(spark, folder, source, ds)))
+    return number_lines(materialize(scan_lines(spark, folder, source, ds)))
 
 
 def scan_lines(
@@ -72,9 +72,18 @@ def scan_lines(
     """Like ``read_lines`` without ``line_no``, which saves a pass over the files."""
     dates = f"source=*/ds={ds or '*'}"
     if Folder(spark, folder).last_matching(dates) is None:
+        return scan_paths(spark, folder, [])
+    return scan_paths(spark, folder, [f"{folder}/{dates}" if ds else folder], source)
+
+
+def scan_paths(
+    spark: SparkSession, base: str, paths: list[str], source: str | None = None
+) -> DataFrame:
+    """The lines under some paths of a folder, below which the source and date are spelled out."""
+    if not paths:
         return no_rows(spark, _SCAN_SCHEMA)
-    reader = spark.read.schema("value STRING, source STRING, ds DATE").option("basePath", folder)
-    lines = reader.text(f"{folder}/{dates}" if ds else folder, lineSep="\n")
+    reader = spark.read.schema("value STRING, source STRING, ds DATE").option("basePath", base)
+    lines = reader.text(paths, lineSep="\n")
     if source is not None:
         lines = lines.where(F.col("source") == source)
     return lines.selectExpr(
@@ -97,13 +106,13 @@ def read_postings(
     parsed = with_fields(lines, "line", "id", "title", "company", "skill_entries")
     parsed = materialize(parsed.withColumn("line", F.when(is_unreadable, F.col("line"))))
     with warehouse.release() as release:
-        release.append_absent(UNREADABLE_LINES, _number_lines(parsed).where("line IS NOT NULL"))
+        release.append_absent(UNREADABLE_LINES, number_lines(parsed).where("line IS NOT NULL"))
     return parsed.where("is_object").selectExpr(
         "source", "ds", "id AS vacancy_id", "title", "company", "skill_entries"
     )
 
 
-def _number_lines(stored: DataFrame) -> DataFrame:
+def number_lines(stored: DataFrame) -> DataFrame:
     """Add ``line_no`` to a stored scan. Places run on within a split, so no line is shuffled."""
     in_file = Window.partitionBy("_split.file").orderBy("_split.start")
     shifts = (
