@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.functions.aggregates import leader, row_count, total
+from hiremill.functions.aggregates import leader, row_count
 from hiremill.functions.text import company_key, skill_key
 from hiremill.operators.graphs import component_roots
-from hiremill.operators.joins import lookup, union_all
+from hiremill.operators.joins import lookup
 from hiremill.operators.sizing import measured
 from hiremill.scratch import materialize
 from hiremill.sources.core import Core
@@ -33,17 +33,12 @@ def company_name_variants(core: Core) -> DataFrame:
 
 def skill_spellings(core: Core) -> DataFrame:
     """Each ``skill_key`` with its spellings, its main one, and the vacancy ids that ask for any."""
-    skills = core.skills.withColumn("skill_key", skill_key("skill_name"))
-    links = lookup(core.links, skills, "skill_id", how="inner").repartition("vacancy_id")
-    # Ids are counted per spelling and, with a null spelling, per key; one shuffle serves both.
-    demand = links.groupingSets(
-        [["skill_key", "skill_name", "vacancy_id"], ["skill_key", "vacancy_id"]],
-        *("skill_key", "skill_name", "vacancy_id"),
-    ).agg(F.lit(1).alias("ids"))
-    return (
-        union_all([demand, skills])
-        .groupBy("skill_key", "skill_name")
-        .agg(total("ids").alias("ids"))
+    spellings = core.skills.select("skill_name", skill_key("skill_name").alias("skill_key"))
+    per_spelling = core.skill_sets.groupBy("skill_name").agg(row_count("ids"))
+    merged = materialize(
+        spellings.distinct()
+        .join(per_spelling, "skill_name", "left")
+        .fillna({"ids": 0})
         .groupBy("skill_key")
         .agg(
             F.sort_array(F.collect_list("skill_name")).alias("spellings"),
@@ -51,6 +46,19 @@ def skill_spellings(core: Core) -> DataFrame:
             leader("skill_name", "ids").alias("main_name"),
         )
     )
+    # Only the links of skills with several spellings can name an id twice, and need a distinct.
+    rivals = merged.where("size(spellings) > 1")
+    rivals = rivals.select("skill_key", F.explode("spellings").alias("skill_name"))
+    recounted = (
+        lookup(core.named_links, rivals, "skill_name", how="inner")
+        .groupBy("skill_key")
+        .agg(F.count_distinct("vacancy_id").alias("recounted"))
+    )
+    return (
+        merged.join(recounted, "skill_key", "left")
+        .withColumn("vacancy_ids", F.coalesce("recounted", "vacancy_ids"))
+        .drop("recounted")
+    )
 
 
 def employer_identities(mentions: DataFrame) -> DataFrame:

@@ -36,11 +36,6 @@ def mean(total: Column, count: Column) -> Column:
     return to_cents(F.try_divide(total.cast("DECIMAL(22,2)"), count))
 
 
-def average(amount: Column | str) -> Column:
-    """Aggregate: the exact mean of the non-null amounts."""
-    return mean(F.sum(amount), F.count(amount))
-
-
 def range_sums() -> list[Column]:
     """Aggregates ``bounds`` and ``ranges``: what ``mean_midpoint`` needs of a set of vacancies."""
     bounds = both_bounds()

@@ -24,17 +24,9 @@ def is_present(value: Column) -> Column:
     return F.isnotnull(value) & ~F.is_variant_null(value)
 
 
-def as_text(value: Column, spelling: Column | None = None) -> Column:
-    """A string, boolean or number as text; null for an object or a list.
-
-    Parsing forgets how numbers like 7.50, 1e3 or -0 were written. ``spelling`` supplies their
-    text, and is evaluated for such numbers only.
-    """
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
-    reading = F.when(kind == "STRING", text).when(text.isNull() | kind.contains("<"), None)
-    if spelling is not None:
-        reading = reading.when(kind.startswith("D") | (text == "0"), spelling)
-    return reading.otherwise(text)
+def as_text(value: Column) -> Column:
+    """A string, boolean or number as text; null for an object or a list."""
+    return F.when(~F.schema_of_variant(value).contains("<"), value.try_cast("string"))
 
 
 def as_flag(value: Column) -> Column:
@@ -42,11 +34,6 @@ def as_flag(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
-def as_list(value: Column) -> Column:
-    """The entries of a JSON list; null for anything else."""
-    return value.try_cast("array<variant>")
-
-
 def json_type(value: Column | str) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'."""
     names = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))

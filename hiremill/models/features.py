@@ -1,13 +1,16 @@
 """What the models see of a vacancy: a set of text terms, such as ``senior`` or ``city_id=7``."""
 
+from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.functions.dates import instant
 from hiremill.functions.text import words
+from hiremill.scratch import scratch_table
 
 # The ready-made queries learn from what was published before this day, and predict the rest.
 TRAINING_END = date(2026, 5, 1)
@@ -24,8 +27,12 @@ def terms(*columns: str) -> Column:
     return F.concat(words("title"), F.array(*values))
 
 
-def term_vectorizer(vocabulary_size: int) -> CountVectorizer:
-    """Turns ``terms`` into ``features``: a 1 for each of the commonest terms that is there."""
-    return CountVectorizer(
+def fit_on_terms(
+    learner: Estimator, examples: DataFrame, columns: Sequence[str], vocabulary_size: int
+) -> PipelineModel:
+    """Fit to each example's ``label`` and ``weight``, and to which of the commonest terms it has."""
+    vectorizer = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=vocabulary_size, binary=True
     )
+    with scratch_table(examples.select(terms(*columns).alias("terms"), "label", "weight")) as stored:
+        return Pipeline(stages=[vectorizer, learner]).fit(stored)

@@ -10,13 +10,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremill.functions.aggregates import row_count
 from hiremill.functions.money import pay
-from hiremill.models.features import TRAINING_END, published_before, term_vectorizer, terms
+from hiremill.models.features import TRAINING_END, fit_on_terms, published_before, terms
 from hiremill.sources.tables import read_table
 
 PAY_FACTORS = ("source", "experience_level", "city_id", "employment_type", "schedule")
@@ -46,11 +47,13 @@ class SalaryModel:
         lowest, highest = bounds or [math.log(FALLBACK_PAY)] * 2
         if lowest == highest:
             return cls(None, lowest, highest)
-        label = _between(F.col("label"), lowest, highest)
-        examples = paid.select(terms(*PAY_FACTORS).alias("terms"), label.alias("label"))
-        ridge = LinearRegression(solver="normal", regParam=1 / size, standardization=False)
-        steps = Pipeline(stages=[term_vectorizer(VOCABULARY_SIZE), ridge])
-        return cls(steps.fit(examples), lowest, highest)
+        # Alike vacancies make one example, weighted by their number; the fit is the same.
+        label = F.avg(_between(F.col("label"), lowest, highest)).alias("label")
+        alike = paid.groupBy("title", *PAY_FACTORS).agg(label, row_count("weight"))
+        ridge = LinearRegression(
+            solver="normal", regParam=1 / size, standardization=False, weightCol="weight"
+        )
+        return cls(fit_on_terms(ridge, alike, PAY_FACTORS, VOCABULARY_SIZE), lowest, highest)
 
     def predict(self, vacancies: DataFrame) -> DataFrame:
         """The vacancies with ``predicted_pay``, which none of their salary columns enters."""

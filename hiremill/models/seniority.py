@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.domain import FLAT_LEVELS
+from hiremill.functions.aggregates import row_count
 from hiremill.functions.levels import seniority
 from hiremill.functions.money import pay
-from hiremill.models.features import TRAINING_END, published_before, term_vectorizer, terms
+from hiremill.models.features import TRAINING_END, fit_on_terms, published_before, terms
 from hiremill.sources.tables import read_table
 
 VOCABULARY_SIZE = 16_384
@@ -42,22 +43,22 @@ class SeniorityModel:
         if len(buckets) == 1:
             return cls(None, buckets)
         class_number = F.array_position(F.lit(buckets), F.col("label")) - 1
-        examples = _with_terms(labelled).select("terms", class_number.alias("label"))
-        steps = Pipeline(stages=[term_vectorizer(VOCABULARY_SIZE), NaiveBayes()])
-        return cls(steps.fit(examples), buckets)
+        alike = labelled.groupBy("title", _pay_band(), class_number.alias("label"))
+        examples, learner = alike.agg(row_count("weight")), NaiveBayes(weightCol="weight")
+        return cls(fit_on_terms(learner, examples, ["pay_band"], VOCABULARY_SIZE), buckets)
 
     def predict(self, vacancies: DataFrame) -> DataFrame:
         """The vacancies with their ``predicted`` bucket, which their level code doesn't enter."""
         if self.classifier is None:
             return vacancies.withColumn("predicted", F.lit(self.buckets[0]))
         bucket = F.lit(self.buckets)[F.col("prediction").cast("int")]
-        scored = self.classifier.transform(_with_terms(vacancies))
+        described = vacancies.select("*", _pay_band()).withColumn("terms", terms("pay_band"))
+        scored = self.classifier.transform(described)
         return scored.select(*vacancies.columns, bucket.alias("predicted"))
 
 
-def _with_terms(vacancies: DataFrame) -> DataFrame:
-    banded = vacancies.withColumn("pay_band", F.floor(F.log(PAY_BAND_RATIO, pay())))
-    return banded.withColumn("terms", terms("pay_band"))
+def _pay_band() -> Column:
+    return F.floor(F.log(PAY_BAND_RATIO, pay())).alias("pay_band")
 
 
 def seniority_model_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -63,12 +63,14 @@ def learn_suggestions(core: Core, training: DataFrame, count: int = SUGGESTIONS)
 
 def suggest_skills(vacancies: DataFrame, model: DataFrame) -> DataFrame:
     """Each vacancy's suggestions by ``position``, from its title alone."""
-    key = ["vacancy_id", "source"]
+    per_title = (
+        lookup(_with_terms(vacancies.select("title").distinct()), model, "term", how="inner")
+        .groupBy("title")
+        .agg(F.max(F.struct("expected_hits", "skills"))["skills"].alias("skills"))
+    )
     return (
-        lookup(_with_terms(vacancies.select(*key, "title")), model, "term", how="inner")
-        .groupBy(*key)
-        .agg(F.max(F.struct("expected_hits", "skills")).alias("best"))
-        .select(*key, F.posexplode("best.skills").alias("position", "skill_name"))
+        lookup(vacancies, materialize(per_title), "title", how="inner")
+        .select("vacancy_id", "source", F.posexplode("skills").alias("position", "skill_name"))
         .withColumn("position", F.col("position") + 1)
     )
 

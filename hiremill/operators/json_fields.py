@@ -1,73 +1,77 @@
-"""Typed columns out of a column of JSON objects, with each object parsed once.
+"""Typed columns out of a column of JSON objects.
 
-Only the members that a field asks for are decoded, each as a VARIANT, so a member of an unexpected
-type costs a row none of its other values.
+Every row is parsed once, with a schema of just the wanted members. That quick reading can't be
+trusted for a few: it gives up on a member of the wrong shape, prints an object as if it were text,
+and respells numbers such as 7.50 or 1e3. Only those rows are parsed again, as a VARIANT, which
+is exact but several times as slow to read from.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.functions.variants import as_list, as_text, quote_numbers
+from hiremill.functions.variants import as_flag, as_text, is_present, quote_numbers
 
-# Spark's parser stops after the first JSON value and ignores what follows. So a text is parsed as
-# ``{"<seal>": [<text>, {"<seal>": 1}]}``: only exactly one value leaves the seal in second place.
+# Spark's parsers stop after the first JSON value and ignore what follows. So a text is parsed as
+# the start of a list, followed by this seal. Only exactly one value leaves it in second place.
 _SEAL = f"s{uuid.uuid4().hex[:16]}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_QUICK = f"get(_quick.{_SEAL}, 0)"
+_QUICK_IS_WHOLE = (
+    f"_quick.broken IS NULL AND {_QUICK} IS NOT NULL"
+    f" AND get(_quick.{_SEAL}, 1)['{_SEAL}'] IS NOT NULL"
+)
 
 
-class Members:
-    """The members of a row's JSON object, by paths like ``area.name`` or ``locations[0].city``.
+@dataclass(frozen=True)
+class Reading:
+    """A way to read a member: ``quickly`` once parsed as ``quick_type``, or ``exactly`` as a VARIANT.
 
-    A path that leads nowhere gives null.
+    A row whose member the parser refuses as ``quick_type`` is read exactly.
     """
 
-    def __init__(self, column: str) -> None:
-        self._column = column
-        self.names: set[str] = set()
-        self.text_paths: list[str] = []
-        self.value_paths: list[str] = []
+    name: str
+    quick_type: str | None
+    exactly: Callable[[Column], Column]
+    quickly: Callable[[Column], Column] = lambda member: member
 
-    def value(self, path: str) -> Column:
-        """The member as a VARIANT."""
-        return F.col(f"_value_{self._place(self.value_paths, path)}")
 
-    def text(self, path: str) -> Column:
-        """A string as it is, a number or boolean as written, and null for anything else."""
-        return F.expr(f"_texts[{self._place(self.text_paths, path)}]")
+# A string as it is, a number or boolean as written, and null for anything else.
+TEXT = Reading("text", "string", as_text)
+# JSON true or false, and null for anything else.
+FLAG = Reading("flag", "boolean", as_flag)
+# Whether a member that is also read in another way is there and not null, readable or not.
+GIVEN = Reading("given", None, is_present, F.isnotnull)
 
-    def texts(self, path: str, member: str | None = None) -> Column:
-        """The ``text`` of each entry of a list, or of that ``member`` of each; null if no list."""
-        step = f".{member}" if member else ""
 
-        def read(entry: Column, place: Column) -> Column:
-            return as_text(entry, self.spelling(F.format_string(f"$.{path}[%d]{step}", place)))
+class Members:
+    """The members of a row's JSON object, by paths like ``area.name`` or ``locations[0].city``.
 
-        if member:
-            entries = self.value(path).try_cast(f"array<struct<`{member}`: variant>>")[member]
-        else:
-            entries = as_list(self.value(path))
-        return F.transform(entries, read)
+    A path that leads nowhere gives null.
+    """
 
-    def spelling(self, json_path: Column) -> Column:
-        """How the number at a path was written. It parses the row anew, so use it sparingly."""
-        quoted = F.try_parse_json(quote_numbers(self._column))
-        return F.try_variant_get(quoted, json_path, "string")
+    def __init__(self) -> None:
+        self.paths: dict[Reading, list[str]] = defaultdict(list)
+        self.list_paths: list[str] = []
 
-    def _place(self, paths: list[str], path: str) -> int:
-        self.names.add(_split(path)[0])
-        if path not in paths:
-            paths.append(path)
-        return paths.index(path)
+    def read(self, reading: Reading, path: str) -> Column:
+        """The member at the path."""
+        return F.expr(f"_{reading.name}[{_place(self.paths[reading], path)}]")
+
+    def texts(self, path: str) -> Column:
+        """The ``TEXT`` of each entry at a path like ``tags[*]`` or ``tags[*].name``, if a list."""
+        return F.col(f"_list_{_place(self.list_paths, path)}")
 
 
 JsonField = Callable[[Members], Column]
@@ -80,29 +84,27 @@ class JsonReader:
     """
 
     def __init__(self, column: str, fields: Mapping[str, JsonField]) -> None:
-        members = Members(column)
-        self._column = column
+        members = Members()
         self._fields = {name: build(members) for name, build in fields.items()}
-        self._fields["is_object"] = F.isnotnull("_object")
-        self._members = {
-            f"_value_{place}": _value(path) for place, path in enumerate(members.value_paths)
-        }
-        if members.text_paths:
-            paths = F.lit([f"$.{path}" for path in members.text_paths])
-            self._members["_texts"] = F.transform(
-                F.array(*map(_value, members.text_paths)),
-                lambda value, place: as_text(value, members.spelling(paths[place])),
-            )
-        typed = ", ".join(f"`{name}`: variant" for name in [*sorted(members.names), _SEAL])
-        self._shape = f"struct<{typed}>"
+        self._fields["is_object"] = F.col("_is_object")
+        leaves = {_SEAL: "int", **dict.fromkeys(members.list_paths, TEXT.quick_type)}
+        for reading, paths in members.paths.items():
+            if reading.quick_type:
+                leaves |= dict.fromkeys(paths, reading.quick_type)
+        self._quick = _parse_quickly(column, _shape(leaves))
+        is_doubtful = _is_doubtful([*members.paths.get(TEXT, ()), *members.list_paths])
+        self._exact = F.when(is_doubtful, _parse_exactly(column))
+        self._members = _member_columns(members)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        parsed = _with_object(rows, self._column, self._shape)
+        keep_last_repeated_member(rows.sparkSession)
         # The closing one-row generator keeps later filters above the parse. Pushed below it, they
         # would parse the text again for every field that they mention.
         fields = f"inline(array(struct({', '.join(self._fields)})))"
         return (
-            parsed.withColumns(self._members)
+            rows.withColumn("_quick", self._quick)
+            .withColumn("_exact", self._exact)
+            .withColumns(self._members)
             .withColumns(self._fields)
             .selectExpr(*(f"`{name}`" for name in rows.columns if name not in self._fields), fields)
         )
@@ -110,14 +112,18 @@ class JsonReader:
 
 def with_all_members(rows: DataFrame, column: str) -> DataFrame:
     """Add ``members``: each top-level ``key`` and VARIANT ``value``; null if there is no object."""
-    names, entries = F.map_keys("_object"), F.map_entries("_object")
+    keep_last_repeated_member(rows.sparkSession)
+    names, entries = F.map_keys(F.expr(_QUICK)), F.map_entries(F.expr(_QUICK))
     last_of_each_name = F.filter(
         entries,
         lambda entry, place: ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry.key),
     )
-    repeats_a_name = F.size(F.array_distinct(names)) < F.size(names)
-    members = F.when(repeats_a_name, last_of_each_name).otherwise(entries)
-    parsed = _with_object(rows, column, "map<string, variant>")
+    members = (
+        F.when(~F.expr(_QUICK_IS_WHOLE), None)
+        .when(F.size(F.array_distinct(names)) < F.size(names), last_of_each_name)
+        .otherwise(entries)
+    )
+    parsed = rows.withColumn("_quick", _parse_quickly(column, "map<string, variant>"))
     return parsed.select(*rows.columns, F.explode(F.array(members)).alias("members"))
 
 
@@ -126,23 +132,84 @@ def keep_last_repeated_member(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _with_object(rows: DataFrame, column: str, shape: str) -> DataFrame:
-    keep_last_repeated_member(rows.sparkSession)
+def _parse_quickly(column: str, shape: str) -> Column:
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), column, F.lit(f',{{"{_SEAL}":1}}]}}'))
-    parsed = F.from_json(sealed, f"{_SEAL} array<{shape}>, broken string", _STRICT)
-    values = f"_parsed.{_SEAL}"
-    is_intact = f"_parsed.broken IS NULL AND get({values}, 1)['{_SEAL}'] IS NOT NULL"
-    return rows.withColumn("_parsed", parsed).selectExpr(
-        "*", f"if({is_intact}, get({values}, 0), NULL) AS _object"
-    )
+    return F.from_json(sealed, f"{_SEAL} array<{shape}>, broken string", _STRICT)
+
+
+def _is_doubtful(text_paths: list[str]) -> Column:
+    """Whether the quick reading failed, or any of its texts may be an object, list or fraction."""
+    lines = F.concat_ws("\n", F.lit(""), *map(_quick_member, text_paths), F.lit(""))
+    doubtful = ~F.expr(_QUICK_IS_WHOLE) | (lines.contains(".") & lines.rlike(r"\n-?\d+\.\d"))
+    for sign in ("\n{", "\n[", "\n0\n", 'Infinity"'):
+        doubtful |= lines.contains(sign)
+    return doubtful
 
 
-def _split(path: str) -> tuple[str, str]:
-    """A path's top-level member, and the steps below it."""
-    return re.fullmatch(r"([^.\[]+)(.*)", path).groups()
+def _parse_exactly(column: str) -> Column:
+    """The list of the object, the seal, and the object with its numbers quoted; else null."""
+    sealed = F.concat(F.lit("["), column, F.lit(f',"{_SEAL}",'), quote_numbers(column), F.lit("]"))
+    parsed = F.when(F.col(column).rlike(r"\A\s*\{"), F.try_parse_json(sealed))
+    intact = F.filter(F.array(parsed), lambda it: F.try_variant_get(it, "$[1]", "string") == _SEAL)
+    return F.get(intact, 0)
 
 
-def _value(path: str) -> Column:
-    name, steps = _split(path)
-    member = F.col(f"_object.`{name}`")
-    return F.try_variant_get(member, f"${steps}", "variant") if steps else member
+def _member_columns(members: Members) -> dict[str, Column]:
+    is_exact, is_whole = F.isnotnull("_exact"), F.expr(_QUICK_IS_WHOLE)
+
+    def either(exact: Column, quick: Column) -> Column:
+        return F.when(is_exact, exact).when(is_whole, quick)
+
+    def read_all(reading: Reading, paths: list[str]) -> Column:
+        places = F.lit([f"$[{2 if reading is TEXT else 0}].{path}" for path in paths])
+        return either(
+            F.transform(places, lambda at: reading.exactly(F.variant_get("_exact", at, "variant"))),
+            F.array(*(reading.quickly(_quick_member(path)) for path in paths)),
+        )
+
+    def read_list(path: str) -> Column:
+        to_list, _, to_text = path.partition("[*]")
+        entries = F.try_variant_get("_exact", f"$[2].{to_list}", "array<variant>")
+        texts = F.transform(entries, lambda it: as_text(F.variant_get(it, f"${to_text}", "variant")))
+        return either(texts, _quick_member(path))
+
+    return {
+        "_is_object": is_exact | is_whole,
+        **{f"_{reading.name}": read_all(reading, paths) for reading, paths in members.paths.items()},
+        **{f"_list_{place}": read_list(path) for place, path in enumerate(members.list_paths)},
+    }
+
+
+def _steps(path: str) -> list[str]:
+    return re.findall(r"\[[0-9*]+\]|[^.\[]+", path)
+
+
+def _quick_member(path: str) -> Column:
+    member = _QUICK
+    for step in _steps(path):
+        if not step.startswith("["):
+            member = f"{member}.`{step}`"
+        elif step != "[*]":
+            member = f"get({member}, {step[1:-1]})"
+    return F.expr(member)
+
+
+def _shape(leaves: Mapping[str, str]) -> str:
+    """The Spark type that has the given type at the end of each path, and nothing else."""
+    if "" in leaves:
+        if len(leaves) > 1:
+            raise ValueError("a member can't be read both whole and in parts")
+        return leaves[""]
+    below = defaultdict(dict)
+    for path, leaf in leaves.items():
+        step, *rest = _steps(path)
+        below["[]" if step.startswith("[") else step][".".join(rest)] = leaf
+    if "[]" in below:
+        return f"array<{_shape(below['[]'])}>"
+    return f"struct<{', '.join(f'`{name}`: {_shape(inner)}' for name, inner in below.items())}>"
+
+
+def _place(paths: list[str], path: str) -> int:
+    if path not in paths:
+        paths.append(path)
+    return paths.index(path)

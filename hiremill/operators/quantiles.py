@@ -1,9 +1,9 @@
 """Exact quantiles, for groups of any size.
 
 Spark's own ``percentile`` gathers a group's values in one task's memory and works in floating
-point. Here rows are counted per distinct value and per band of neighbouring values. The band
-counts show which bands hold the wanted ranks, and only those bands are sorted. No task sees more
-of a group than its list of bands, or the distinct values of the few wanted ones.
+point. Here a first pass counts the rows per band of neighbouring values, which shows the bands that
+hold the wanted ranks. A second pass counts the distinct values of just those bands. Both passes
+aggregate before they shuffle, and only their counts are ever sorted.
 """
 
 from __future__ import annotations
@@ -14,72 +14,76 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremill.functions.money import to_cents
+from hiremill.operators.joins import lookup
+from hiremill.operators.sizing import measured
+from hiremill.scratch import materialize
 
 # A band of money holds at most a million distinct amounts.
 MONEY_BAND = 10_000
 
 
-def exact_percentiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: Column,
-    percents: Mapping[str, int],
-    weight: str | None = None,
-    band_width: float = MONEY_BAND,
-) -> DataFrame:
-    """Per group, ``value_count`` and one unrounded column for each of the whole ``percents``.
+class Distribution:
+    """How a ``value`` is distributed in each group. Making one takes the first pass.
 
-    With a group's n non-null values sorted and numbered from 0, percentile p lies at position
-    p/100 * (n - 1), between neighbours in proportion. A row counts ``weight`` times. Groups
-    without a value have no row; nulls in the group columns form groups like any other value.
+    A row counts ``weight`` times. Nulls in the group columns form groups like any other value.
+    ``bands`` also has any ``partials``, further aggregates over all rows that the pass can take
+    along for the caller to add up.
     """
-    counted = (
-        rows.where(value.isNotNull())
-        .groupBy(*group, value.alias("_value"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_n"))
-        .withColumn("_band", F.floor(F.col("_value").cast("double") / band_width))
-    )
-    wanted = _wanted_bands(counted, group, percents)
-    same_band = [F.expr(f"counted.{name} <=> wanted.{name}") for name in [*group, "_band"]]
-    in_order = Window.partitionBy(*group).orderBy("_value")
-    return (
-        counted.alias("counted")
-        .join(wanted.alias("wanted"), same_band)
-        .select("counted.*", "_skipped", "_total")
-        .withColumn("_below", F.expr("_skipped - _n") + F.sum("_n").over(in_order))
-        .groupBy(*group)
-        .agg(
-            F.max("_total").alias("value_count"),
-            *(
-                F.expr(f"sum(_value * (CAST({_share(percent)} AS DECIMAL(3)) * 0.01))").alias(name)
-                for name, percent in percents.items()
-            ),
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        group: Sequence[str],
+        value: Column,
+        weight: str | None = None,
+        band_width: float = MONEY_BAND,
+        partials: Sequence[Column] = (),
+    ) -> None:
+        self._group = list(group)
+        self._count = (F.sum(weight) if weight else F.count("*")).alias("_n")
+        self._rows = rows.withColumns(
+            {"_value": value, "_band": F.floor(value.cast("double") / band_width)}
+        )
+        self.bands = materialize(self._rows.groupBy(*group, "_band").agg(self._count, *partials))
+
+    def percentiles(self, percents: Mapping[str, int]) -> DataFrame:
+        """Per group with any value: ``value_count``, and each of the whole ``percents``, unrounded.
+
+        With the n non-null values sorted and numbered from 0, percentile p lies at position
+        p/100 * (n - 1), between neighbours in proportion.
+        """
+        # As a struct, the key matches on nulls too.
+        cell = F.struct(*self._group, "_band").alias("_cell")
+        wanted = measured(self._wanted_bands(percents).select(cell, "_skipped", "_total"))
+        in_order = Window.partitionBy(*self._group).orderBy("_value")
+        results = (
+            F.expr(f"sum(_value * (CAST({_share(percent)} AS DECIMAL(3)) * 0.01))").alias(name)
+            for name, percent in percents.items()
+        )
+        return (
+            lookup(self._rows.select("*", cell), wanted, "_cell", how="inner")
+            .groupBy(*self._group, "_value", "_skipped", "_total")
+            .agg(self._count)
+            .withColumn("_below", F.expr("_skipped - _n") + F.sum("_n").over(in_order))
+            .groupBy(*self._group)
+            .agg(F.max("_total").alias("value_count"), *results)
+        )
+
+    def median_money(self, name: str) -> DataFrame:
+        """Per group, the median in cents: for an even count, the mean of the middle two."""
+        return self.percentiles({name: 50}).select(*self._group, to_cents(F.col(name)).alias(name))
+
+    def _wanted_bands(self, percents: Mapping[str, int]) -> DataFrame:
+        """The bands that hold a wanted rank, with the count ``_skipped`` in the others below."""
+        in_order = Window.partitionBy(*self._group).orderBy("_band")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        below = F.sum("_n").over(in_order) - F.col("_n")
+        return (
+            self.bands.where("_band IS NOT NULL")
+            .withColumns({"_below": below, "_total": F.sum("_n").over(whole)})
+            .where(" OR ".join(f"{_share(percent)} > 0" for percent in percents.values()))
+            .withColumn("_skipped", F.col("_below") - below)
         )
-    )
-
-
-def median_money(
-    rows: DataFrame, group: Sequence[str], amount: Column, name: str, weight: str | None = None
-) -> DataFrame:
-    """Per group, the median amount in cents: for an even count, the mean of the middle two."""
-    medians = exact_percentiles(rows, group, amount, {name: 50}, weight)
-    return medians.select(*group, to_cents(F.col(name)).alias(name))
-
-
-def _wanted_bands(
-    counted: DataFrame, group: Sequence[str], percents: Mapping[str, int]
-) -> DataFrame:
-    """The bands that hold a wanted rank, with the count ``_skipped`` in the other bands below."""
-    in_order = Window.partitionBy(*group).orderBy("_band")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    below = F.sum("_n").over(in_order) - F.col("_n")
-    return (
-        counted.groupBy(*group, "_band")
-        .agg(F.sum("_n").alias("_n"))
-        .withColumns({"_below": below, "_total": F.sum("_n").over(whole)})
-        .where(" OR ".join(f"{_share(percent)} > 0" for percent in percents.values()))
-        .select(*group, "_band", "_total", (F.col("_below") - below).alias("_skipped"))
-    )
 
 
 def _share(percent: int) -> str:

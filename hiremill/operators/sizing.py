@@ -1,15 +1,19 @@
 """Decisions that depend on how large an input is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hiremill.scratch import materialize
 
 # The most stored bytes that are ever broadcast.
 BROADCAST_BYTES = 16 << 20
 
-# Inputs between these sizes, in total and per core, gain from being spread before parsing.
+# Below this size an input is parsed sooner than it is dealt out.
 _WORTH_SPREADING_BYTES = 256 << 10
-_FILLS_A_CORE_BYTES = 16 << 20
+
+# By default, Spark gives a scan task no less and no more than these many bytes of files.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_LARGEST_SPLIT_BYTES = 128 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,14 +32,16 @@ def measured(summary: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a small input out to all cores ahead of heavy work per row, such as JSON parsing.
+    """Deal a scan out to all cores ahead of heavy work per row, if it would leave most of them idle.
 
-    Compressed files of a few megabytes are read by one task each, however long their rows take.
-    An input whose splits fill the cluster anyway is not shuffled. A stream has no size of its
-    own, and is judged by the files that it is ``sized_like``.
+    A small file or a large row group is read by one task, however long its rows take to parse.
+    A stream has no size of its own, and is judged by the files that it is ``sized_like``.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows if sized_like is None else sized_like)
-    if _WORTH_SPREADING_BYTES <= size < cores * _FILLS_A_CORE_BYTES:
-        return rows.repartition(cores)
-    return rows
+    files = rows if sized_like is None else sized_like
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(files)
+    if not _WORTH_SPREADING_BYTES <= size < cores * _LARGEST_SPLIT_BYTES:
+        return rows
+    busy = size / _SMALLEST_SPLIT_BYTES
+    if busy > cores / 2:
+        busy = files.select(F.spark_partition_id()).distinct().count()
+    return rows if busy > cores / 2 else rows.repartition(cores)

@@ -16,7 +16,8 @@ from hiremill.domain import REPORT_DATE
 from hiremill.functions.aggregates import row_count, sums
 from hiremill.functions.dates import days_between, each_date, instant, month_ends
 from hiremill.functions.money import mean_midpoint, pay, range_sums
-from hiremill.operators.quantiles import median_money
+from hiremill.operators.quantiles import Distribution
+from hiremill.operators.sizing import measured
 from hiremill.plans.marts import COMPANY_WINDOW_DAYS, replace_dates, skill_mentions
 from hiremill.sources.core import Core
 from hiremill.sources.tables import scratch_warehouse
@@ -91,12 +92,11 @@ def skill_history(core: Core, dates: Sequence[date]) -> DataFrame:
 def market_history(core: Core, dates: Sequence[date]) -> DataFrame:
     """Active vacancies, employers and median pay per city, among those published by each date."""
     vacancies = _counted_from(core.with_city_name(core.active), "published_at", dates)
-    pay_counts = vacancies.groupBy("city_name", "counts_from", pay().alias("pay")).count()
+    per_amount = vacancies.groupBy("city_name", "counts_from", pay().alias("pay"))
+    pay_counts = measured(per_amount.count())
     key = ["stat_date", "city_name"]
-    medians = median_money(
-        _on_each_date(pay_counts, dates), key, F.col("pay"), "median_salary", weight="count"
-    )
-    return _city_counts(vacancies, dates).join(medians, key, "left")
+    salaries = Distribution(_on_each_date(pay_counts, dates), key, F.col("pay"), weight="count")
+    return _city_counts(vacancies, dates).join(salaries.median_money("median_salary"), key, "left")
 
 
 def company_history(core: Core, dates: Sequence[date]) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.domain import ALL_CITIES, FLAT_LEVELS, REPORT_DATE
-from hiremill.functions.aggregates import row_count, total
+from hiremill.functions.aggregates import row_count, sums, total
 from hiremill.functions.dates import each_date, instant
 from hiremill.functions.levels import Levels, remote_counts, seniority_counts
-from hiremill.functions.money import average, both_bounds, mean, mean_midpoint, pay, range_sums
+from hiremill.functions.money import both_bounds, mean, mean_midpoint, pay, range_sums
 from hiremill.operators.joins import union_all
-from hiremill.operators.quantiles import median_money
+from hiremill.operators.quantiles import Distribution
 from hiremill.session import concurrently
 from hiremill.sources.core import Core
 from hiremill.sources.tables import scratch_warehouse
@@ -37,17 +37,24 @@ def skill_mentions(core: Core) -> DataFrame:
 
 def skills_stats(core: Core, *stat_dates: date, levels: Levels = FLAT_LEVELS) -> DataFrame:
     """Demand, salaries, seniority and remote counts per skill and city."""
-    mentions = skill_mentions(core)
-    measures = mentions.groupBy("skill_name", "city_name").agg(
-        row_count("vacancy_count"),
-        average("salary_from_rub").alias("avg_salary_from"),
-        average("salary_to_rub").alias("avg_salary_to"),
+    counts = [row_count("vacancy_count"), *seniority_counts("count", levels), *remote_counts("count")]
+    partials = [
+        *counts,
+        *(F.sum(f"salary_{bound}_rub").alias(f"sum_{bound}") for bound in ("from", "to")),
+        *(F.count(f"salary_{bound}_rub").alias(f"with_{bound}") for bound in ("from", "to")),
         F.min("salary_from_rub").alias("min_salary"),
         F.max("salary_to_rub").alias("max_salary"),
-        *seniority_counts("count", levels),
-        *remote_counts("count"),
+    ]
+    group = ["skill_name", "city_name"]
+    salaries = Distribution(skill_mentions(core), group, pay(), partials=partials)
+    measures = salaries.bands.groupBy(*group).agg(
+        *sums(*(name for name in SKILLS_STATS.columns if name.endswith("_count"))),
+        mean(F.sum("sum_from"), F.sum("with_from")).alias("avg_salary_from"),
+        mean(F.sum("sum_to"), F.sum("with_to")).alias("avg_salary_to"),
+        F.min("min_salary").alias("min_salary"),
+        F.max("max_salary").alias("max_salary"),
     )
-    return _with_median_and_dates(SKILLS_STATS, measures, mentions, stat_dates)
+    return _with_median_and_dates(SKILLS_STATS, measures, salaries, stat_dates)
 
 
 def company_stats(core: Core, *stat_dates: date) -> DataFrame:
@@ -101,15 +108,15 @@ def market_dynamics(core: Core, *stat_dates: date, levels: Levels = FLAT_LEVELS)
         *remote_counts("vacancies"),
         *seniority_counts("vacancies", levels),
     )
-    return _with_median_and_dates(MARKET_DYNAMICS, measures, scoped, stat_dates)
+    salaries = Distribution(scoped, ["scope", "city_name"], pay())
+    return _with_median_and_dates(MARKET_DYNAMICS, measures, salaries, stat_dates)
 
 
 def _with_median_and_dates(
-    mart: Table, measures: DataFrame, vacancies: DataFrame, stat_dates: Sequence[date]
+    mart: Table, measures: DataFrame, salaries: Distribution, stat_dates: Sequence[date]
 ) -> DataFrame:
-    names = list(mart.key[1:])
     return (
-        measures.join(median_money(vacancies, names, pay(), "median_salary"), names, "left")
+        measures.join(salaries.median_money("median_salary"), list(mart.key[1:]), "left")
         .withColumn("stat_date", each_date(*stat_dates))
         .select(*mart.columns)
     )

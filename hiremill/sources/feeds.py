@@ -162,11 +162,11 @@ def wrap_postings(feeds: Mapping[str, DataFrame], extracted_at: datetime) -> Dat
         source = F.lit(name).alias("source")
         moment = F.lit(extracted_at.isoformat()).alias("extracted_at")
         envelope = json_line(F.struct(source, moment, F.struct("*").alias("raw_data")))
-        return feed.dropDuplicates(["id"]).select(
-            source, F.col("id").cast("string").alias("vacancy_id"), envelope.alias("envelope")
-        )
+        vacancy_id = F.col("id").cast("string").alias("vacancy_id")
+        return feed.select(source, vacancy_id, envelope.alias("envelope"))
 
-    return union_all(wrap(name, feed) for name, feed in feeds.items())
+    wrapped = union_all(wrap(name, feed) for name, feed in feeds.items())
+    return wrapped.dropDuplicates(["source", "vacancy_id"])
 
 
 def posting_search_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ is absent or null, its nested one. To take in a third shape, add its paths to ``
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +16,15 @@ from pyspark.sql import functions as F
 
 from hiremill.domain import RUB_RATES
 from hiremill.functions.money import Rates, monthly_salary, monthly_salary_rub
-from hiremill.functions.variants import as_flag, as_list, is_present
-from hiremill.operators.json_fields import JsonField, JsonReader, Members
+from hiremill.operators.json_fields import (
+    FLAG,
+    GIVEN,
+    TEXT,
+    JsonField,
+    JsonReader,
+    Members,
+    Reading,
+)
 from hiremill.sources.tables import read_for_parsing
 
 # Written forms of an id that core can hold, an amount given as text, a flat date and a nested time.
@@ -42,7 +49,8 @@ MAX_LENGTHS = {
 }
 MAX_SKILL_LENGTH = 100
 
-# Where each shape keeps its salary bounds.
+# Where each shape keeps its skills and its salary bounds.
+SKILL_PATHS = ("technology_slugs[*]", "key_skills[*].name")
 AMOUNT_PATHS = {
     "annual_from": "min_annual_salary",
     "annual_to": "max_annual_salary",
@@ -53,84 +61,91 @@ AMOUNT_PATHS = {
 }
 
 
-def _text(*paths: str) -> JsonField:
-    return lambda payload: F.coalesce(*map(payload.text, paths))
+def _as_amount(value: Column) -> Column:
+    digits = F.regexp_extract(value.try_cast("string"), _AMOUNT_FORM, 0)
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(is_number, value.try_cast(_AMOUNT)).otherwise(digits.try_cast(_AMOUNT))
 
 
-def _typed(read: Callable[[Column], Column], path: str) -> JsonField:
-    return lambda payload: read(payload.value(path))
+# A number, of which at least 15 significant digits count, or digits given as text.
+AMOUNT = Reading("amount", "double", _as_amount, lambda number: number.try_cast(_AMOUNT))
 
 
-def _given(*paths: str) -> JsonField:
-    """How many of the members are there and not null, readable or not."""
-    return lambda payload: _count(is_present(payload.value(path)) for path in paths)
+def _first(reading: Reading, *paths: str) -> JsonField:
+    return lambda payload: F.coalesce(*(payload.read(reading, path) for path in paths))
 
 
-def _count(tests: Iterable[Column]) -> Column:
-    return reduce(operator.add, (test.cast("int") for test in tests))
+def _any_malformed(reading: Reading, *paths: str) -> JsonField:
+    """Whether any of the members is there and not null, yet can't be read."""
+    return lambda payload: _any(
+        payload.read(GIVEN, path) & payload.read(reading, path).isNull() for path in paths
+    )
 
 
-def _as_amount(value: Column) -> Column:
-    digits = F.regexp_extract(value.try_cast("string"), _AMOUNT_FORM, 0)
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, value.try_cast(_AMOUNT)).otherwise(digits.try_cast(_AMOUNT))
+def _any(tests: Iterable[Column]) -> Column:
+    return reduce(operator.or_, tests)
 
 
 def _published(payload: Members) -> Column:
     """A date means midnight, and an offset is dropped, not applied."""
-    day = F.regexp_extract(payload.value("date_posted").try_cast("string"), _DATE_FORM, 1)
-    time = F.regexp_extract(payload.value("published_at").try_cast("string"), _TIME_FORM, 1)
-    return F.coalesce(day, time).try_cast("timestamp_ntz")
+    day = F.regexp_extract(payload.read(TEXT, "date_posted"), _DATE_FORM, 1)
+    time = F.regexp_extract(payload.read(TEXT, "published_at"), _TIME_FORM, 1)
+    return F.when(payload.read(GIVEN, "date_posted"), day).otherwise(time).try_cast("timestamp_ntz")
 
 
 def _skills(payload: Members) -> Column:
     """The distinct, non-empty skill names."""
-    is_flat = is_present(payload.value("technology_slugs"))
-    flat, nested = payload.texts("technology_slugs"), payload.texts("key_skills", "name")
-    names = F.coalesce(F.when(is_flat, flat).otherwise(nested), F.array())
-    return F.array_except(names, F.lit(["", None]))
+    flat, nested = map(payload.texts, SKILL_PATHS)
+    names = F.when(payload.read(GIVEN, "technology_slugs"), flat).otherwise(nested)
+    return F.array_except(F.coalesce(names, F.array()), F.lit(["", None]))
 
 
 def _skill_entries(payload: Members) -> Column:
-    lists = (as_list(payload.value(path)) for path in ("technology_slugs", "key_skills"))
-    return F.coalesce(*map(F.array_size, lists), F.lit(0))
+    return F.coalesce(*(F.array_size(payload.texts(path)) for path in SKILL_PATHS), F.lit(0))
 
 
 def _remote_possible(payload: Members) -> Column:
-    return F.coalesce(as_flag(payload.value("remote")), payload.text("schedule.id") == "remote")
+    return F.coalesce(payload.read(FLAG, "remote"), payload.read(TEXT, "schedule.id") == "remote")
+
+
+def _is_dated(payload: Members) -> Column:
+    return payload.read(GIVEN, "date_posted") | payload.read(GIVEN, "published_at")
 
 
 FIELDS: dict[str, JsonField] = {
-    "id": _text("id"),
-    "title": _text("job_title", "name"),
-    "company": _text("company", "employer.name"),
-    "industry": _text("company_object.industry", "employer.industry"),
-    "city": _text("locations[0].city", "area.name"),
-    "region": _text("locations[0].state", "area.parent.name"),
-    "currency": _text("salary_currency", "salary.currency"),
-    "level": _text("seniority", "experience.id"),
-    "employment": _text("employment_statuses[0]", "employment.id"),
-    "schedule_id": _text("schedule.id"),
+    "id": _first(TEXT, "id"),
+    "title": _first(TEXT, "job_title", "name"),
+    "company": _first(TEXT, "company", "employer.name"),
+    "industry": _first(TEXT, "company_object.industry", "employer.industry"),
+    "city": _first(TEXT, "locations[0].city", "area.name"),
+    "region": _first(TEXT, "locations[0].state", "area.parent.name"),
+    "currency": _first(TEXT, "salary_currency", "salary.currency"),
+    "level": _first(TEXT, "seniority", "experience.id"),
+    "employment": _first(TEXT, "employment_statuses[0]", "employment.id"),
+    "schedule_id": _first(TEXT, "schedule.id"),
     "skills": _skills,
     "skill_entries": _skill_entries,
     "published_at": _published,
-    "remote": _typed(as_flag, "remote"),
-    "hybrid": _typed(as_flag, "hybrid"),
-    "gross": _typed(as_flag, "salary.gross"),
+    "remote": _first(FLAG, "remote"),
+    "hybrid": _first(FLAG, "hybrid"),
+    "gross": _first(FLAG, "salary.gross"),
     "remote_possible": _remote_possible,
-    **{name: _typed(_as_amount, path) for name, path in AMOUNT_PATHS.items()},
-    "amounts_given": _given(*AMOUNT_PATHS.values()),
-    "flags_given": _given("remote", "hybrid"),
-    "dates_given": _given("date_posted", "published_at"),
+    **{name: _first(AMOUNT, path) for name, path in AMOUNT_PATHS.items()},
+    "has_bad_amount": _any_malformed(AMOUNT, *AMOUNT_PATHS.values()),
+    "has_bad_flag": _any_malformed(FLAG, "remote", "hybrid"),
+    "is_dated": _is_dated,
 }
 
 # The fields that ``term_columns``, ``salary_columns`` and ``rules`` are computed from.
 TERM_FIELDS = ("level", "employment", "remote", "hybrid", "remote_possible", "published_at")
 SALARY_FIELDS = ("currency", *AMOUNT_PATHS)
 RULE_FIELDS = (
-    *("title", "skills", "remote", "hybrid", "published_at"),
-    *("amounts_given", "flags_given", "dates_given"),
-    *AMOUNT_PATHS,
+    "title",
+    "skills",
+    "published_at",
+    "is_dated",
+    "has_bad_amount",
+    "has_bad_flag",
     *MAX_LENGTHS,
 )
 
@@ -146,16 +161,16 @@ def _reader(column: str, names: tuple[str, ...]) -> JsonReader:
 
 
 def rules() -> dict[str, Column]:
-    """When a staged row breaks each rule. A value is malformed if it is given but unreadable."""
+    """When a staged row breaks each rule."""
     overlong = [F.length(field) > limit for field, limit in MAX_LENGTHS.items()]
     overlong.append(F.exists("skills", lambda skill: F.length(skill) > MAX_SKILL_LENGTH))
     return {
         "bad_id": ~F.col("vacancy_id").rlike(_CORE_ID_FORM),
         "no_title": F.isnull("title"),
-        "bad_amount": F.col("amounts_given") > _count(map(F.isnotnull, AMOUNT_PATHS)),
-        "bad_flag": F.col("flags_given") > _count(map(F.isnotnull, ("remote", "hybrid"))),
-        "bad_date": F.expr("dates_given > 0 AND published_at IS NULL"),
-        "too_long": reduce(operator.or_, overlong),
+        "bad_amount": F.col("has_bad_amount"),
+        "bad_flag": F.col("has_bad_flag"),
+        "bad_date": F.col("is_dated") & F.isnull("published_at"),
+        "too_long": _any(overlong),
     }
 
 

@@ -1,6 +1,8 @@
 """Comparing results, from Spark or DuckDB, as bags of plain Python rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from functools import cache
 
 import duckdb
@@ -56,3 +58,10 @@ def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def plan_of(result):
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
