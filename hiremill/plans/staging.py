@@ -19,7 +19,7 @@ from hiremill.functions.variants import json_line
 from hiremill.operators.ranking import first_per_key
 from hiremill.operators.sizing import spread
 from hiremill.session import concurrently
-from hiremill.sources.lake import LANDING_ORDER, classify
+from hiremill.sources.lake import LANDING_ORDER, classify, records
 from hiremill.sources.payloads import with_fields
 from hiremill.sources.sheet import to_nested
 from hiremill.sources.tables import SCHEMAS, read_for_parsing, read_table, scratch_warehouse
@@ -58,17 +58,22 @@ def stage_lines(release: Release, lines: DataFrame) -> LoadCounts:
 
     The lines are scanned once for each of the two; that is cheaper than holding them in between.
     """
-    classified = classify(lines)
-    payloads = classified.where("kind = 'record'").withColumnRenamed("line", "raw_json")
-    unreadable = classified.where("kind = 'unreadable'")
+    payloads = records(lines).withColumnRenamed("line", "raw_json")
+    unreadable = classify(lines).where("kind = 'unreadable'")
     return _stage(release, payloads, LANDING_ORDER, UNREADABLE_LINES, unreadable)
 
 
 def stage_sheet(release: Release, sheet: DataFrame) -> LoadCounts:
     """Stage each new id's topmost row as a nested payload; quarantine rows without id or name."""
+    is_usable = F.isnotnull("id") & F.isnotnull("name")
+    usable, unusable = (_sheet_payloads(sheet.where(test)) for test in (is_usable, ~is_usable))
+    return _stage(release, usable, ("row_no",), REJECTED_SHEET_ROWS, unusable)
+
+
+def _sheet_payloads(sheet: DataFrame) -> DataFrame:
     postings = to_nested(sheet)
     lacks = [F.when(F.isnull(cell), f"no_{cell}") for cell in ("id", "name")]
-    payloads = postings.withColumns(
+    return postings.withColumns(
         {
             "vacancy_id": F.col("id"),
             "source": F.lit(SHEET),
@@ -76,8 +81,6 @@ def stage_sheet(release: Release, sheet: DataFrame) -> LoadCounts:
             "reasons": F.array_compact(F.array(*lacks)),
         }
     )
-    usable, unusable = payloads.where("size(reasons) = 0"), payloads.where("size(reasons) > 0")
-    return _stage(release, usable, ("row_no",), REJECTED_SHEET_ROWS, unusable)
 
 
 def _stage(

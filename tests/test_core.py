@@ -37,9 +37,11 @@ def test_a_full_a_repeated_and_a_resumed_incremental_load_agree(spark, awkward):
     assert core_rows(warehouse) == loaded
 
     stopped = scratch_warehouse(spark, awkward, STAGING, *CORE)
-    assert len(incremental.refresh_core_incrementally(stopped, max_batches=1)) == 1
+    first, *later = sorted({row.loaded_at.month for row in stopped.read(STAGING).collect()})
+    (run,) = incremental.refresh_core_incrementally(stopped, max_batches=1)
+    assert run.ds.month == first
     resumed = Warehouse(spark, stopped.root)
-    assert len(incremental.refresh_core_incrementally(resumed)) == 2
+    assert [run.ds.month for run in incremental.refresh_core_incrementally(resumed)] == later
     assert incremental.refresh_core_incrementally(resumed) == []
     assert core_rows(resumed) == loaded
 
