@@ -30,9 +30,9 @@ def employer_skill_rank(
         .groupBy(F.col("company_id").alias("left"), F.col("skill_id").alias("right"))
         .agg(row_count("weight"))
     )
-    companies, skills = bipartite_pagerank(edges, steps, damping)
-    ranked = companies.select(F.lit("company"), "*").union(skills.select(F.lit("skill"), "*"))
-    return ranked.toDF("kind", "node_id", "score")
+    return bipartite_pagerank(edges, steps, damping).selectExpr(
+        "if(side = 'left', 'company', 'skill') AS kind", "node AS node_id", "score"
+    )
 
 
 def skill_communities(core: Core) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hiremill.domain import REPORT_DATE
 from hiremill.functions.aggregates import row_count
 from hiremill.functions.dates import interval, seconds_between, time_slice
 from hiremill.functions.money import to_cents
@@ -14,8 +15,12 @@ from hiremill.functions.text import title_key
 from hiremill.operators.joins import lookup
 from hiremill.operators.sequences import sessions, versions, with_lookback_slices
 from hiremill.operators.sizing import measured
+from hiremill.plans.marts import market_dynamics
+from hiremill.scratch import materialize
+from hiremill.sources.core import Core
 from hiremill.sources.lake import sightings
 from hiremill.sources.tables import read_for_parsing, read_table
+from hiremill.warehouse.tables import VACANCIES
 
 # Vacancies that agree on these describe the same job.
 JOB = ("company_id", "city_id", "title_key")
@@ -58,11 +63,11 @@ def cross_board_duplicates(vacancies: DataFrame, reach: timedelta = TWIN_REACH)
     moment = [*JOB, "published_at", "source"]
     postings = jobs.groupBy(*moment).agg(F.max("vacancy_id").alias("last_id"))
     in_order = Window.partitionBy(*JOB, "slice").orderBy("published_at", "source")
-    before = F.col("before")
+    changes_source = F.col("before.source") != F.col("source")
     twins = (
         with_lookback_slices(postings, "published_at", reach, length=2 * reach)
         .withColumn("before", F.lag(F.struct("published_at", "source", "last_id")).over(in_order))
-        .withColumn("twin", F.max(F.when(before["source"] != F.col("source"), before)).over(in_order))
+        .withColumn("twin", F.max(F.when(changes_source, F.col("before"))).over(in_order))
         .where(~F.col("is_echo") & (F.expr("published_at - twin.published_at") <= interval(reach)))
         .select(*moment, "twin")
     )
@@ -75,6 +80,12 @@ def cross_board_duplicates(vacancies: DataFrame, reach: timedelta = TWIN_REACH)
     )
 
 
+def without_duplicates(core: Core) -> Core:
+    """Core's active vacancies, less those that repeat an active one of another source."""
+    twins = materialize(cross_board_duplicates(core.active).select(*VACANCIES.key))
+    return core.with_vacancies(core.active.join(twins, list(VACANCIES.key), "left_anti"))
+
+
 def repost_chains(vacancies: DataFrame, gap: timedelta = REPOST_GAP) -> DataFrame:
     """Each run of two or more postings of a job that no pause longer than ``gap`` interrupts."""
     # One span per source and slice, so that merging them gathers only a few lists of sources.
@@ -106,6 +117,11 @@ def cross_board_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cross_board_duplicates(read_table(spark, sf_dir, "vacancies"))
 
 
+def market_dynamics_deduplicated_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The market mart of the report date, counting a job that several boards carry only once."""
+    return market_dynamics(without_duplicates(Core.from_folder(spark, sf_dir)), REPORT_DATE)
+
+
 def repost_chains_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The jobs that were reposted within 30 days, and how long each stayed on offer."""
     return repost_chains(read_table(spark, sf_dir, "vacancies"))

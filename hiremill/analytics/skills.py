@@ -30,7 +30,8 @@ def top_skills_by_city(core: Core, limit: int = 10) -> DataFrame:
     vacancies = core.with_city_name(core.active)
     demand = core.with_skills(vacancies).groupBy("city_name", "skill_name").count()
     top = top_per_group(demand, ["city_name"], [F.desc("count")], limit, identity="skill_name")
-    return top.join(vacancies.groupBy("city_name").agg(row_count("in_city")), "city_name").selectExpr(
+    per_city = vacancies.groupBy("city_name").agg(row_count("in_city"))
+    return top.join(per_city, "city_name").selectExpr(
         "city_name", "position", "skill_name", "count AS vacancy_count", "count / in_city AS share"
     )
 
@@ -89,7 +90,8 @@ def skill_pairs(core: Core) -> DataFrame:
     baskets, basket_count = skill_baskets(core)
     singles, pairs = frequent_sets(baskets, min_weight=1, max_size=2)
     skill = F.struct(F.col("name"), F.col("weight").alias("count"))
-    skills = named(singles.withColumn("name", F.col("item_1")), core, "name").select("item_1", skill)
+    singles = named(singles.withColumn("name", F.col("item_1")), core, "name")
+    skills = singles.select("item_1", skill)
     for item in item_columns(2):
         pairs = lookup(pairs, skills.toDF(item, f"of_{item}"), item)
     a, b = F.least("of_item_1", "of_item_2"), F.greatest("of_item_1", "of_item_2")

@@ -2,7 +2,7 @@
 WITH seen AS (
     SELECT source, vacancy_id, ds, title,
            coalesce(amounts[1], amounts[3])::DECIMAL(12, 2) AS lower_amount,
-           row_number() OVER (PARTITION BY source, vacancy_id ORDER BY ds, object_key, line_no) AS n,
+           row_number() OVER (PARTITION BY source, id ORDER BY ds, object_key, line_no) AS n,
            count(*) OVER (PARTITION BY source, vacancy_id) AS records
     FROM classified_lines WHERE id <> ''),
 starts AS (

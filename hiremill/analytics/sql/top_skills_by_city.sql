@@ -1,6 +1,7 @@
 -- uses: vacancy_details, skill_sets
 SELECT city_name,
-       row_number() OVER (PARTITION BY city_name ORDER BY count(*) DESC, skill_name)::INT AS position,
+       row_number() OVER (PARTITION BY city_name ORDER BY count(*) DESC, skill_name)::INT
+           AS position,
        skill_name, count(*) AS vacancy_count, count(*) / max(in_city) AS share
 FROM (SELECT *, count(*) OVER (PARTITION BY city_name) AS in_city
       FROM vacancy_details WHERE is_active)

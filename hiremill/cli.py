@@ -20,10 +20,21 @@ import hiremill
 from hiremill.domain import RUB_RATES
 from hiremill.functions.dates import days_between, month_ends
 from hiremill.operators.sizing import spread
-from hiremill.plans import core, daily, facts, history, incremental, ingest, maintenance, marts, staging
+from hiremill.plans import (
+    core,
+    daily,
+    facts,
+    history,
+    incremental,
+    ingest,
+    maintenance,
+    marts,
+    staging,
+)
 from hiremill.quality.lake import write_manifest
 from hiremill.quality.runs import gate_is_open
 from hiremill.quality.staging import screen_staging
+from hiremill.scratch import tidying_up
 from hiremill.session import build_session
 from hiremill.sources.lake import read_lines
 from hiremill.sources.sheet import read_csv
@@ -58,7 +69,7 @@ def _rate(text: str) -> tuple[str, Decimal]:
 _OPTIONS = {
     "--adopt": {"help": "folder of <table>.parquet files that staging and core start from"},
     "--feed": {"required": True, "help": "the board's feed, as Parquet"},
-    "--lake": {"help": "a .parquet table of lines or a JSON-lines folder; default: what was landed"},
+    "--lake": {"help": "a .parquet table of lines or a JSON-lines folder; default: all landed"},
     "--sheet": {"required": True, "help": "the spreadsheet, as .parquet or as CSV"},
     "--rates": {"nargs": "+", "type": _rate, "default": [], "metavar": "CODE=RUB"},
     "--strict": {"action": "store_true", "help": "fail if any row breaks a rule"},
@@ -280,14 +291,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hiremill").setLevel(logging.INFO)
     spark = build_session(args.master)
-    if args.name != "query":
+    with tidying_up(spark):
+        if args.name == "query":
+            _run_query(spark, args)
+            return 0
         return 0 if _succeeded(args.command(Warehouse(spark, args.warehouse), args)) else 1
+
+
+def _run_query(spark: SparkSession, args: Namespace) -> None:
     result = ready_made_queries()[args.query](spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
-    return 0
 
 
 def _succeeded(outcome: Outcome) -> bool:

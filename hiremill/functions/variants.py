@@ -19,6 +19,11 @@ def quote_numbers(text: Column | str) -> Column:
     return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
 
 
+def may_be_respelled(value: Column) -> Column:
+    """Whether the value is a number that can print unlike it was written: 7.50, 1e3 or -0."""
+    return F.schema_of_variant(value).startswith("D") | (value.try_cast("string") == "0")
+
+
 def is_present(value: Column) -> Column:
     """Whether the member exists and is not JSON null."""
     return F.isnotnull(value) & ~F.is_variant_null(value)

@@ -30,9 +30,10 @@ def terms(*columns: str) -> Column:
 def fit_on_terms(
     learner: Estimator, examples: DataFrame, columns: Sequence[str], vocabulary_size: int
 ) -> PipelineModel:
-    """Fit to each example's ``label`` and ``weight``, and to which of the commonest terms it has."""
+    """Fit to each example's ``label`` and ``weight``, and to which common terms it has."""
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=vocabulary_size, binary=True
     )
-    with scratch_table(examples.select(terms(*columns).alias("terms"), "label", "weight")) as stored:
+    described = examples.select(terms(*columns).alias("terms"), "label", "weight")
+    with scratch_table(described) as stored:
         return Pipeline(stages=[vectorizer, learner]).fit(stored)

@@ -23,7 +23,7 @@ FORECAST_WEEKS = 4
 def demand_forecast(
     core: Core, as_of: date, history: int = HISTORY_WEEKS, ahead: int = FORECAST_WEEKS
 ) -> DataFrame:
-    """Each skill's forecast for the week of ``as_of`` and those after, from the full weeks before."""
+    """Each skill's forecast from the week of ``as_of`` on, fitted to the full weeks before."""
     if history < 2:
         raise ValueError("a line needs at least two weeks of history")
     end = as_of - timedelta(days=as_of.weekday())

@@ -32,14 +32,17 @@ def skill_segments(links: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
     )
     if not totals["vacancies"]:
         return profiles.select("vacancy_id", "skill_count", F.lit(0).alias("segment"))
-    vectors = HashingTF(inputCol="slots", outputCol="features", numFeatures=SKILL_SLOTS, binary=True)
+    vectors = HashingTF(
+        inputCol="slots", outputCol="features", numFeatures=SKILL_SLOTS, binary=True
+    )
     k_means = KMeans(
         k=segments, maxIter=MAX_ITERATIONS, seed=seed, weightCol="count", predictionCol="segment"
     )
     # Sorted, so that the seeded start doesn't depend on the ids or the order of the links.
     with scratch_table(profiles.groupBy("slots").count().sortWithinPartitions("slots")) as points:
         model = k_means.fit(vectors.transform(points))
-    return model.transform(vectors.transform(profiles)).select("vacancy_id", "skill_count", "segment")
+    segmented = model.transform(vectors.transform(profiles))
+    return segmented.select("vacancy_id", "skill_count", "segment")
 
 
 def skill_profile_segments_query(spark: SparkSession, sf_dir: str) -> DataFrame:

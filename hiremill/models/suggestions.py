@@ -28,7 +28,7 @@ _ANY_TITLE = ""
 
 
 def learn_suggestions(core: Core, training: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
-    """Each ``term`` with its ``count`` likeliest ``skills``, best first, and their summed chances."""
+    """Each ``term`` with its ``count`` likeliest ``skills``, best first, and ``expected_hits``."""
     # A vacancy counts once under each of its skills, and once under the null skill for itself.
     per_title = (
         union_all([core.with_skills(training), training])
@@ -45,7 +45,7 @@ def learn_suggestions(core: Core, training: DataFrame, count: int = SUGGESTIONS)
         "skill_name", (F.col("vacancies") / F.lit(totals["vacancies"])).alias("overall")
     )
     # Of the skills never seen with a term, only the commonest few can be among its likeliest.
-    commonest = [row.skill_name for row in rates.orderBy(F.desc("overall"), "skill_name").take(count)]
+    commonest = [name for name, _ in rates.orderBy(F.desc("overall"), "skill_name").take(count)]
     unseen = sizes.select("term", F.explode(F.lit(commonest).cast("array<string>")), F.lit(0))
     candidates = seen.union(unseen).groupBy("term", "skill_name").agg(*sums("vacancies"))
     chance = (F.col("vacancies") + PRIOR_VACANCIES * F.col("overall")) / (

@@ -6,15 +6,18 @@ is written to the shared folder, and a lost executor sets the work back by one s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiremill.functions.aggregates import total
 from hiremill.operators.joins import lookup
 from hiremill.operators.sizing import fits_broadcast
 from hiremill.scratch import materialize, materialize_with_totals
 
 # PageRank writes its scores out after this many trips to the large side and back.
-_TRIPS_PER_CUT = 4
+_TRIPS_PER_CUT = 5
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -54,8 +57,8 @@ def _are_stars(edges: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
-def bipartite_pagerank(edges: DataFrame, steps: int, damping: float) -> tuple[DataFrame, DataFrame]:
-    """The ``score`` of each ``left`` and of each ``right`` node after exactly ``steps`` steps.
+def bipartite_pagerank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
+    """The ``score`` of each ``node`` of either ``side`` after exactly ``steps`` steps.
 
     ``edges`` has one undirected, weighted edge per row: ``left``, ``right``, ``weight``. All nodes
     start equal and move simultaneously. A side's scores depend only on the other side's of the step
@@ -67,36 +70,18 @@ def bipartite_pagerank(edges: DataFrame, steps: int, damping: float) -> tuple[Da
     if steps < 2:
         raise ValueError("PageRank takes at least two steps")
     edges = materialize(edges)
-    lefts, rights = (
-        materialize_with_totals(
-            edges.groupBy(side).agg(F.sum("weight").alias("strength")), nodes=F.count("*")
-        )
-        for side in ("left", "right")
-    )
-    start = 1 / max(lefts[1]["nodes"] + rights[1]["nodes"], 1)
-    is_narrow = fits_broadcast(rights[0])
+    rights, totals = materialize_with_totals(_strengths(edges, "right"), nodes=F.count("*"))
+    is_narrow = fits_broadcast(rights)
     if is_narrow:
         edges = edges.repartition("left").sortWithinPartitions("left").persist()
-
-    def received(score: str) -> Column:
-        return F.expr(f"sum({score} * weight / strength)") * damping + (1 - damping) * start
-
-    sums = [received("earlier"), received("later"), F.sum("weight")]
-
-    def send(scores: DataFrame, sender: str, receiver: str) -> DataFrame:
-        if not is_narrow:
-            flows = lookup(edges, materialize(scores), sender, how="inner")
-        elif sender == "right":
-            flows = edges.join(F.broadcast(scores), "right")
-        else:
-            flows = edges.join(scores.hint("merge"), "left")
-        return flows.groupBy(receiver).agg(*sums).toDF(receiver, "earlier", "later", "strength")
-
     try:
-        left = lefts[0].withColumns({"earlier": F.lit(start), "later": F.lit(start)})
+        lefts = _strengths(edges, "left")
+        start = 1 / max(lefts.count() + totals["nodes"], 1)
+        send = partial(_send_scores, edges, is_narrow, damping, start)
+        left = lefts.withColumns({"earlier": F.lit(start), "later": F.lit(start)})
         right = send(left, "left", "right").withColumn("earlier", F.lit(start))
-        for trip in range(steps // 2):
-            if (steps // 2 - 1 - trip) % _TRIPS_PER_CUT == 0:
+        for trips_left in reversed(range(steps // 2)):
+            if trips_left % _TRIPS_PER_CUT == 0:
                 right = materialize(right)
             left = send(right, "right", "left")
             right = send(left, "left", "right")
@@ -105,31 +90,53 @@ def bipartite_pagerank(edges: DataFrame, steps: int, damping: float) -> tuple[Da
             left, on_left, on_right = send(right, "right", "left"), "earlier", "later"
         else:
             on_left, on_right = "later", "earlier"
-        return (
-            materialize(left.select("left", F.col(on_left).alias("score"))),
-            materialize(right.select("right", F.col(on_right).alias("score"))),
-        )
+        scores = left.selectExpr("'left' AS side", "left AS node", f"{on_left} AS score")
+        return materialize(scores.union(right.select(F.lit("right"), "right", on_right)))
     finally:
         edges.unpersist()
 
 
+def _strengths(edges: DataFrame, node: str) -> DataFrame:
+    return edges.groupBy(node).agg(F.sum("weight").alias("strength"))
+
+
+def _send_scores(
+    edges: DataFrame,
+    is_narrow: bool,
+    damping: float,
+    start: float,
+    scores: DataFrame,
+    sender: str,
+    receiver: str,
+) -> DataFrame:
+    """The receiving side's two scores, each one step on from the sending side's."""
+    if not is_narrow:
+        flows = lookup(edges, materialize(scores), sender, how="inner")
+    elif sender == "right":
+        flows = edges.join(F.broadcast(scores), "right")
+    else:
+        flows = edges.join(scores.hint("merge"), "left")
+    received = (
+        (F.expr(f"sum({score} * weight / strength)") * damping + (1 - damping) * start).alias(score)
+        for score in ("earlier", "later")
+    )
+    return flows.groupBy(receiver).agg(*received, F.sum("weight").alias("strength"))
+
+
 def modularity_communities(
-    edges: DataFrame, max_passes: int = 20, settled_share: float = 0.99
+    edges: DataFrame, max_passes: int = 20, tolerance: float = 0.002
 ) -> DataFrame:
     """Each ``node`` with its ``community``, its ``strength``, and the weight it has ``inside``.
 
     ``edges`` has one undirected edge per row: two nodes and a ``weight``. All nodes start alone.
     In each pass they move to the neighbouring community that raises modularity most (Barber and
-    Clark, 2009), until ``settled_share`` of them are content.
+    Clark, 2009), until all moves together promise less than ``tolerance``.
     """
     a, b = edges.drop("weight").columns
     arcs = edges.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS (node, neighbour)", "weight")
     arcs = materialize(arcs)
-    members, totals = materialize_with_totals(
-        arcs.groupBy("node").agg(F.col("node").alias("community"), F.sum("weight").alias("strength")),
-        nodes=F.count("*"),
-        volume=F.sum("strength"),
-    )
+    alone = _strengths(arcs, "node").withColumn("community", F.col("node"))
+    members, totals = materialize_with_totals(alone, volume=total("strength"))
     # A weightless arc to itself keeps a node's own community among its choices.
     arcs = arcs.union(members.select("node", "node", F.lit(0)))
     for number in range(max_passes):
@@ -140,10 +147,10 @@ def modularity_communities(
             "node",
             F.when(waits, F.col("own")).otherwise(F.col("best")).alias("community"),
             "strength",
-            F.expr("own = best").alias("is_content"),
+            "gain",
         )
-        members, mood = materialize_with_totals(moved, content=F.count_if("is_content"))
-        if mood["content"] >= settled_share * totals["nodes"]:
+        members, promised = materialize_with_totals(moved, gain=total("gain"))
+        if 2 * promised["gain"] <= tolerance * totals["volume"]:
             break
     ties = _ties_to_communities(arcs, members).where("community = own")
     return ties.select("node", "community", "strength", F.col("weight").alias("inside"))
@@ -160,14 +167,15 @@ def _ties_to_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _best_communities(
-    arcs: DataFrame, members: DataFrame, total_volume: int | None, only_larger: bool
+    arcs: DataFrame, members: DataFrame, total_volume: int, only_larger: bool
 ) -> DataFrame:
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     options = lookup(_ties_to_communities(arcs, members), volumes, "community")
     if only_larger:
         options = options.where("volume >= strength")
     by_chance = F.expr("double(strength) * (volume - if(community = own, strength, 0))")
-    gain = F.col("weight") - by_chance / F.lit(total_volume)
-    preference = F.struct(gain, F.expr("community = own"), "community")
-    best = F.max(preference)["community"].alias("best")
-    return options.groupBy("node", "own", "strength").agg(best)
+    surplus, is_own = F.col("weight") - by_chance / total_volume, F.expr("community = own")
+    return options.groupBy("node", "own", "strength").agg(
+        F.max(F.struct(surplus, is_own, "community"))["community"].alias("best"),
+        (F.max(surplus) - F.max(F.when(is_own, surplus))).alias("gain"),
+    )

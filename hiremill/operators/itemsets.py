@@ -16,7 +16,7 @@ from hiremill.scratch import materialize, materialize_with_totals
 
 
 def distinct_baskets(rows: DataFrame, basket: str, item: str) -> tuple[DataFrame, int]:
-    """Each distinct set of ``items`` with its baskets' count as ``weight``; and all baskets' count."""
+    """Each distinct set of ``items``, its ``weight`` in baskets; and the number of all baskets."""
     baskets = rows.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
     weighted = baskets.groupBy("items").agg(row_count("weight"))
     stored, totals = materialize_with_totals(weighted, baskets=total("weight"))

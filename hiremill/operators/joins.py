@@ -48,12 +48,10 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
 
     A small batch sends the hashes of its keys to the scan, so a large table is never shuffled.
     """
-    if fits_broadcast(stored):
+    if fits_broadcast(stored.select(*key)) or not fits_broadcast(batch):
         return stored
     digest = _digest(stored, key)
     wanted = batch.select(digest.alias("_digest")).distinct()
-    if not fits_broadcast(wanted):
-        return stored
     return stored.join(F.broadcast(wanted), digest == F.col("_digest"), "left_semi")
 
 
@@ -69,4 +67,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def _digest(rows: DataFrame, key: Iterable[str]) -> Column:
     """A hash of the key that both sides of a join agree on, whatever their exact types."""
-    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key))
+    types = dict(rows.dtypes)
+    return F.xxhash64(*(F.col(name).cast(types[name]) for name in key))

@@ -36,7 +36,7 @@ _QUICK_IS_WHOLE = (
 
 @dataclass(frozen=True)
 class Reading:
-    """A way to read a member: ``quickly`` once parsed as ``quick_type``, or ``exactly`` as a VARIANT.
+    """A way to read a member: ``quickly`` from a ``quick_type``, or ``exactly`` from a VARIANT.
 
     A row whose member the parser refuses as ``quick_type`` is read exactly.
     """
@@ -168,14 +168,14 @@ def _member_columns(members: Members) -> dict[str, Column]:
         )
 
     def read_list(path: str) -> Column:
-        to_list, _, to_text = path.partition("[*]")
+        to_list, _, below = path.partition("[*]")
         entries = F.try_variant_get("_exact", f"$[2].{to_list}", "array<variant>")
-        texts = F.transform(entries, lambda it: as_text(F.variant_get(it, f"${to_text}", "variant")))
+        texts = F.transform(entries, lambda it: as_text(F.variant_get(it, f"${below}", "variant")))
         return either(texts, _quick_member(path))
 
     return {
         "_is_object": is_exact | is_whole,
-        **{f"_{reading.name}": read_all(reading, paths) for reading, paths in members.paths.items()},
+        **{f"_{way.name}": read_all(way, paths) for way, paths in members.paths.items()},
         **{f"_list_{place}": read_list(path) for place, path in enumerate(members.list_paths)},
     }
 

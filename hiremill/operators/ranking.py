@@ -31,7 +31,7 @@ def last_per_key(
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], limit: int, identity: str
 ) -> DataFrame:
-    """Each group's first ``limit`` rows by ``order``, then ``identity``, with their ``position``."""
+    """Each group's first ``limit`` rows by ``order``, then ``identity``, with a ``position``."""
 
     def best(candidates: DataFrame, *within: Column | str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*within).orderBy(*order, identity))

@@ -32,7 +32,7 @@ def measured(summary: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan out to all cores ahead of heavy work per row, if it would leave most of them idle.
+    """Deal a scan out to all cores ahead of heavy work per row, if most would otherwise idle.
 
     A small file or a large row group is read by one task, however long its rows take to parse.
     A stream has no size of its own, and is judged by the files that it is ``sized_like``.

@@ -18,14 +18,7 @@ from hiremill.functions.dates import instant, period_start
 from hiremill.functions.money import Rates
 from hiremill.operators.joins import matching, narrowed_to, union_all
 from hiremill.operators.sizing import spread
-from hiremill.plans.core import (
-    accepted,
-    extend_dimensions,
-    link_rows,
-    prepare,
-    quarantine,
-    vacancy_rows,
-)
+from hiremill.plans.core import accepted, extend_dimensions, prepare, quarantine, vacancy_rows
 from hiremill.plans.dimensions import CITY, COMPANY, SKILL
 from hiremill.scratch import scratch_table
 from hiremill.session import concurrently
@@ -37,6 +30,7 @@ from hiremill.warehouse.store import LoadCounts, Release, Snapshot, Warehouse
 from hiremill.warehouse.tables import (
     CITIES,
     CORE,
+    REJECTED_POSTINGS,
     STAGING,
     VACANCIES,
     VACANCY_SKILLS,
@@ -75,32 +69,52 @@ def refresh_core_incrementally(
     accounted for in ``CORE_BATCHES``.
     """
     snapshot = warehouse.snapshot()
-    staged, is_pending = snapshot.read(STAGING), _is_pending(snapshot, _CORE_POSITION)
-    if _CORE_POSITION in snapshot.progress:
-        # An applied row comes along if another source has now staged its id: they share links.
-        staged = matching(staged, staged.where(is_pending), "vacancy_id")
-    with scratch_table(prepare(spread(staged), rates)) as prepared:
-        pending = prepared.where(is_pending)
+    pending = snapshot.read(STAGING).where(_is_pending(snapshot, _CORE_POSITION))
+    with (
+        scratch_table(prepare(spread(pending), rates)) as prepared,
+        scratch_table(_links_from_other_sources(snapshot, prepared)) as shared_links,
+    ):
         with warehouse.release() as release:
-            extend_dimensions(release, accepted(pending), COMPANY, CITY, SKILL)
-        months = pending.groupBy(period_start("loaded_at", "month")).agg(F.max("loaded_at"))
+            extend_dimensions(release, accepted(prepared), COMPANY, CITY, SKILL)
+        months = prepared.groupBy(period_start("loaded_at", "month")).agg(F.max("loaded_at"))
+        apply = partial(_apply_batch, prepared, shared_links)
         return [
-            run_job(warehouse, "core_batch", end.date(), partial(_apply_batch, prepared, month, end))
-            for month, end in sorted(months.collect())[:max_batches]
+            run_job(warehouse, "core_batch", end.date(), partial(apply, end))
+            for _, end in sorted(months.collect())[:max_batches]
         ]
 
 
-def _apply_batch(prepared: DataFrame, month: date, end: datetime, release: Release) -> LoadCounts:
+def _links_from_other_sources(snapshot: Snapshot, prepared: DataFrame) -> DataFrame:
+    """The links that pending ids owe to staged rows of earlier calls, and must therefore keep."""
+    applied = snapshot.read(STAGING).where(~_is_pending(snapshot, _CORE_POSITION))
+    namesakes = (
+        matching(applied, prepared, "vacancy_id")
+        .join(snapshot.read(REJECTED_POSTINGS), list(STAGING.key), "left_anti")
+        .select(F.col("vacancy_id").try_cast("bigint"))
+    )
+    links = narrowed_to(snapshot.read(VACANCY_SKILLS), accepted(prepared), "vacancy_id")
+    return links.join(namesakes, "vacancy_id", "left_semi")
+
+
+def _apply_batch(
+    prepared: DataFrame, shared_links: DataFrame, end: datetime, release: Release
+) -> LoadCounts:
     so_far = prepared.where(F.col("loaded_at") <= instant(end))
     batch = so_far.where(_is_pending(release, _CORE_POSITION))
     postings = accepted(batch)
-    sharing_links = accepted(so_far).join(postings, "vacancy_id", "left_semi")
+
+    def replace_links() -> int:
+        listed = SKILL.with_ids(release, accepted(so_far)).select(*shared_links.columns)
+        pooled = listed.union(shared_links).join(postings, "vacancy_id", "left_semi")
+        return release.upsert(VACANCY_SKILLS, pooled.distinct(), keys=postings)
+
+    entry = _account(release.read(VACANCIES), batch, end.date().replace(day=1))
     written, failed, *_ = concurrently(
         release.spark,
         lambda: release.upsert(VACANCIES, vacancy_rows(release, postings)),
         lambda: quarantine(release, batch),
-        lambda: release.upsert(VACANCY_SKILLS, link_rows(release, sharing_links), keys=postings),
-        lambda: release.append(CORE_BATCHES, _account(release.base.read(VACANCIES), batch, month)),
+        lambda: release.append(CORE_BATCHES, entry),
+        replace_links,
     )
     release.progress[_CORE_POSITION] = end.isoformat()
     return LoadCounts(rows_written=written, rows_failed=failed)
@@ -139,19 +153,18 @@ def update_city_totals(warehouse: Warehouse) -> None:
     with warehouse.release() as release:
         staged = release.read(STAGING).where(_is_pending(release, _TOTALS_POSITION))
         last_loaded_at = staged.agg(F.max("loaded_at")).first()[0]
-        if last_loaded_at is not None:
-            changes = accepted(validate(spread(staged)))
-            totals = _moved_totals(release.read(CITY_TOTALS), Core(release.read), changes, staged)
+        if last_loaded_at is None:
+            return
+        placed = accepted(validate(spread(staged))).select(*VACANCIES.key, "city")
+        with scratch_table(placed) as changes:
+            totals = _moved_totals(release.read(CITY_TOTALS), Core(release.read), changes)
             release.replace(CITY_TOTALS, totals)
-            release.progress[_TOTALS_POSITION] = last_loaded_at.isoformat()
+        release.progress[_TOTALS_POSITION] = last_loaded_at.isoformat()
 
 
-def _moved_totals(
-    totals: DataFrame, core: Core, changes: DataFrame, staged: DataFrame
-) -> DataFrame:
+def _moved_totals(totals: DataFrame, core: Core, changes: DataFrame) -> DataFrame:
     key = list(VACANCIES.key)
-    staged_keys = staged.withColumn("vacancy_id", F.col("vacancy_id").try_cast("bigint"))
-    replaceable = core.with_city_name(narrowed_to(core.active, staged_keys, *key))
+    replaceable = core.with_city_name(narrowed_to(core.active, changes, *key))
     moves = (
         changes.select(*key, F.coalesce("city", F.lit(UNKNOWN)).alias("new_city"))
         .join(replaceable.select(*key, F.col("city_name").alias("old_city")), key, "left")

@@ -74,7 +74,8 @@ def landed_folder(snapshot: Snapshot, source: str, ds: date) -> str:
 def landed_lines(snapshot: Snapshot) -> DataFrame:
     """All that the jobs have landed, less replaced attempts, with the columns of ``lake_lines``."""
     root = snapshot.warehouse.root
-    folders = [f"{root}/{at}" for note, at in snapshot.progress.items() if note.startswith("landed/")]
+    notes = snapshot.progress.items()
+    folders = [f"{root}/{folder}" for note, folder in notes if note.startswith("landed/")]
     return number_lines(materialize(scan_paths(snapshot.spark, f"{root}/{_FILES}", folders)))
 
 

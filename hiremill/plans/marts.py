@@ -36,10 +36,14 @@ def skill_mentions(core: Core) -> DataFrame:
 
 
 def skills_stats(core: Core, *stat_dates: date, levels: Levels = FLAT_LEVELS) -> DataFrame:
-    """Demand, salaries, seniority and remote counts per skill and city."""
-    counts = [row_count("vacancy_count"), *seniority_counts("count", levels), *remote_counts("count")]
+    """Demand, salaries, seniority and remote counts per skill and city.
+
+    The median's first pass takes the other measures along, which saves them a join to the links.
+    """
     partials = [
-        *counts,
+        row_count("vacancy_count"),
+        *seniority_counts("count", levels),
+        *remote_counts("count"),
         *(F.sum(f"salary_{bound}_rub").alias(f"sum_{bound}") for bound in ("from", "to")),
         *(F.count(f"salary_{bound}_rub").alias(f"with_{bound}") for bound in ("from", "to")),
         F.min("salary_from_rub").alias("min_salary"),

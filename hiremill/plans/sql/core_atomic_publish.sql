@@ -5,5 +5,6 @@ FROM (VALUES
     ('cities', (SELECT count(*) FROM cities), (SELECT count(*) FROM dim_cities)),
     ('skills', (SELECT count(*) FROM skills), (SELECT count(*) FROM dim_skills)),
     ('vacancies', (SELECT count(*) FROM vacancies), (SELECT count(*) FROM refreshed_vacancies)),
-    ('vacancy_skills', (SELECT count(*) FROM vacancy_skills), (SELECT count(*) FROM refreshed_links))
+    ('vacancy_skills', (SELECT count(*) FROM vacancy_skills),
+     (SELECT count(*) FROM refreshed_links))
 ) AS counts(table_name, rows_before, rows_after)

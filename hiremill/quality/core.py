@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremill.domain import RUB_RATES
 from hiremill.functions.aggregates import row_count, total
+from hiremill.functions.money import Rates
 from hiremill.operators.joins import union_all
+from hiremill.plans.core import accepted, prepare
 from hiremill.sources.core import Core
 from hiremill.sources.payloads import MAX_LENGTHS, MAX_SKILL_LENGTH
+from hiremill.sources.tables import read_for_parsing, read_table, scratch_warehouse
+from hiremill.warehouse.tables import CORE, STAGING, VACANCIES
+
+# The columns that should identify a row of each table.
+ROW_KEYS = {
+    **dict.fromkeys(("flat_feed", "nested_feed", "sheet_rows"), ("id",)),
+    **{table.name: table.key for table in (STAGING, *CORE)},
+    "vacancy_skills": ("vacancy_id", "skill_id"),
+}
+
+_CHANGES = ("filled", "cleared", "changed")
 
 
 def integrity_audit(core: Core) -> DataFrame:
@@ -70,6 +86,78 @@ def id_collisions(core: Core) -> DataFrame:
     )
 
 
+def repeated_keys(keyed_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For tables cut down to their key columns: how far each is from one row per key."""
+
+    def audit(name: str, keys: DataFrame) -> DataFrame:
+        return (
+            keys.groupBy(*keys.columns)
+            .count()
+            .select(
+                F.lit(name).alias("table_name"),
+                F.lit(", ".join(keys.columns)).alias("key_columns"),
+                total("count").alias("row_count"),
+                row_count("distinct_keys"),
+                F.count_if(F.col("count") > 1).alias("repeated_keys"),
+                F.max("count").alias("most_copies"),
+            )
+        )
+
+    return union_all(audit(name, keys) for name, keys in keyed_tables.items())
+
+
+def transform_preview(core: Core, staged: DataFrame, rates: Rates = RUB_RATES) -> DataFrame:
+    """A dry run: per source and column, what the transform would do to the stored vacancies.
+
+    Of the ``replaced`` vacancies, ``filled`` gain a value, ``cleared`` lose theirs, and ``changed``
+    get another one.
+    """
+    key = list(VACANCIES.key)
+    named = core.with_city_name(core.with_company_name(core.vacancies, "left"), unmatched=None)
+    incoming = (
+        accepted(prepare(staged, rates))
+        .withColumnsRenamed({"company": "company_name", "city": "city_name"})
+        .withColumn("is_active", F.lit(True))
+    )
+    compared = sorted(set(named.columns) & set(incoming.columns) - set(key))
+
+    def fate(column: str) -> Column:
+        old, new = F.col(f"old.{column}"), F.col(f"new.{column}")
+        outcome = F.when(old.eqNullSafe(new), "kept").when(old.isNull(), "filled")
+        return outcome.when(new.isNull(), "cleared").otherwise("changed").alias(column)
+
+    def rows_that_are(outcome: str) -> Column:
+        return total(F.when(F.col("fate") == outcome, F.col("count"))).alias(outcome)
+
+    return (
+        named.alias("old")
+        .join(incoming.alias("new"), key)
+        .groupBy("source", *map(fate, compared))
+        .count()
+        .unpivot(["source", "count"], compared, "column_name", "fate")
+        .groupBy("source", "column_name")
+        .agg(F.sum("count").alias("replaced"), *map(rows_that_are, _CHANGES))
+    )
+
+
+def core_row_counts_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of rows in each of the five core tables."""
+    return scratch_warehouse(spark, sf_dir, *CORE).snapshot().row_counts(CORE).orderBy("table_name")
+
+
+def key_uniqueness_audit_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often the feeds, the sheet, staging and core each repeat a key."""
+    return repeated_keys(
+        {name: read_table(spark, sf_dir, name).select(*key) for name, key in ROW_KEYS.items()}
+    )
+
+
+def transform_preview_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored values that loading staging would fill, clear or change."""
+    staged = read_for_parsing(spark, sf_dir, "vacancies_raw")
+    return transform_preview(Core.from_folder(spark, sf_dir), staged)
+
+
 def core_integrity_audit_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Core's dangling references, repeated and overlong names, and doubtful values."""
     return integrity_audit(Core.from_folder(spark, sf_dir))

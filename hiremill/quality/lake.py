@@ -33,7 +33,8 @@ FILE_MANIFEST = Table(
         required("object_key", "STRING"),
         required("source", "STRING"),
         required("ds", "DATE"),
-        *counters("line_count", *(f"{kind}_count" for kind in _KINDS), "distinct_ids", "byte_count"),
+        *counters("line_count", "record_count", "blank_count", "unreadable_count"),
+        *counters("distinct_ids", "byte_count"),
         required("landed_at", "TIMESTAMP_NTZ"),
     ),
     key=("object_key", "source", "ds"),
@@ -72,7 +73,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         with_all_members(lines, "line")
         .where("members IS NOT NULL")
         .select("source", "ds", F.posexplode_outer("members").alias("place", "entry"))
-        .groupBy("source", F.col("entry.key").alias("member"), json_type("entry.value").alias("type"))
+        .withColumns({"member": F.col("entry.key"), "json_type": json_type("entry.value")})
+        .groupBy("source", "member", "json_type")
         .agg(
             row_count("records"),
             F.count_if(opens_record).alias("opened"),
@@ -82,7 +84,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
     per_source = seen.groupBy("source").agg(F.sum("opened").alias("all_records"))
     return lookup(seen.where("member IS NOT NULL"), per_source, "source").selectExpr(
-        *("source", "member", "type AS json_type", "records"),
+        *("source", "member", "json_type", "records"),
         *("records / all_records AS share", "first_ds", "last_ds"),
     )
 
@@ -102,9 +104,10 @@ def batch_duplicates(
         .groupBy("object_key", batch_no, *STAGING.key)
         .agg(row_count("copies"))
     )
+    staged_keys = staged.selectExpr(*STAGING.key, "true AS is_staged")
     is_new = F.isnull("is_staged")
     return (
-        batch_keys.join(staged.selectExpr(*STAGING.key, "true AS is_staged"), [*STAGING.key], "left")
+        batch_keys.join(staged_keys, list(STAGING.key), "left")
         .groupBy("object_key", "batch_no")
         .agg(
             F.sum("copies").alias("records"),

@@ -42,7 +42,8 @@ def source_freshness(
 ) -> DataFrame:
     """Each source's last success up to ``now``, whether it is recent, and the failures since."""
     has_started = F.col("started_at") <= instant(now)
-    success = F.when(has_started & (F.col("run_state") == "success"), F.struct("started_at", "run_id"))
+    has_succeeded = has_started & (F.col("run_state") == "success")
+    success = F.when(has_succeeded, F.struct("started_at", "run_id"))
     latest = measured(runs.groupBy("source").agg(F.max(success).alias("last")))
     failures = (
         lookup(runs.where(has_started & (F.col("run_state") == "failed")), latest, "source")

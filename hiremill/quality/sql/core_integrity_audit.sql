@@ -3,7 +3,8 @@ FROM vacancies ANTI JOIN companies USING (company_id)
 UNION ALL SELECT 'unknown_city', count(city_id) FROM vacancies ANTI JOIN cities USING (city_id)
 UNION ALL SELECT 'link_without_vacancy', count(*)
 FROM vacancy_skills ANTI JOIN vacancies USING (vacancy_id)
-UNION ALL SELECT 'link_without_skill', count(*) FROM vacancy_skills ANTI JOIN skills USING (skill_id)
+UNION ALL SELECT 'link_without_skill', count(*)
+FROM vacancy_skills ANTI JOIN skills USING (skill_id)
 UNION ALL SELECT 'repeated_company_name', count(*)
 FROM (SELECT 1 FROM companies GROUP BY name HAVING count(*) > 1)
 UNION ALL SELECT 'repeated_city_name', count(*)

@@ -1,4 +1,4 @@
-"""Checks of the staged payloads: what core can't hold, what disagrees, and what is left unfilled."""
+"""Checks of the staged payloads: what core can't hold, what disagrees, and what is unfilled."""
 
 from __future__ import annotations
 

@@ -10,6 +10,9 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# The folders that this process has named and not yet removed. No other path is ever removed.
+_own_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, named by ``spark.checkpoint.dir``.
@@ -32,7 +35,9 @@ def _process_folder() -> tempfile.TemporaryDirectory:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,8 +63,24 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _store(rows, own_folder)
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        _remove(spark, {own_folder})
+
+
+@contextmanager
+def tidying_up(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, all scratch folders made during it. Wrap a whole program in it."""
+    earlier = set(_own_folders)
+    try:
+        yield
+    finally:
+        _remove(spark, _own_folders - earlier)
+
+
+def _remove(spark: SparkSession, folders: set[str]) -> None:
+    for folder in folders & _own_folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _own_folders.discard(folder)
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,10 @@ class Core:
         """The core tables of an input folder."""
         return cls(lambda table: read_table(spark, folder, table.name))
 
+    def with_vacancies(self, vacancies: DataFrame) -> Core:
+        """The same links and dimensions around other vacancies, such as a selection of these."""
+        return Core(lambda table: vacancies if table is VACANCIES else self._read(table))
+
     @cached_property
     def vacancies(self) -> DataFrame:
         """One row per vacancy id and source."""
@@ -79,7 +83,7 @@ class Core:
         return vacancies.join(self.skill_sets, "vacancy_id")
 
     def with_company_name(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows with the ``company_name`` of their ``company_id``; by default only known ones."""
+        """The rows with their company's ``company_name``; by default only those of known ones."""
         names = self.companies.selectExpr("company_id", "name AS company_name")
         return lookup(rows, names, "company_id", how=how)
 

@@ -4,10 +4,10 @@ Such a file cannot be split, so one task writes or reads all of it, and it must
 Files are processed in parallel. Bulk data belongs in JSON lines (``hiremill.sources.lake``).
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hiremill.functions.variants import as_text, quote_numbers
+from hiremill.functions.variants import as_text, may_be_respelled, quote_numbers
 from hiremill.operators.json_fields import keep_last_repeated_member
 from hiremill.sources.payloads import with_fields
 from hiremill.warehouse.files import Folder
@@ -49,7 +49,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         documents = spark.read.schema(schema).text(folder, wholetext=True)
     else:
         documents = no_rows(spark, schema)
-    postings = F.from_json(quote_numbers("value"), _POSTINGS, {"mode": "FAILFAST"})
+    documents = documents.withColumn("postings", _parse(F.col("value")))
+    # Only a document with a number that parsing may respell is parsed again, with numbers quoted.
+    members = F.concat("postings.id", "postings.job_title", "postings.name")
+    postings = F.when(F.exists(members, may_be_respelled), _parse(quote_numbers("value")))
+    postings = postings.otherwise(F.col("postings"))
     titles = (as_text(F.col("posting.job_title")), as_text(F.col("posting.name")))
     return documents.select("object_key", F.posexplode(postings).alias("place", "posting")).select(
         F.coalesce("object_key", F.lit("")).alias("object_key"),
@@ -57,3 +61,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         as_text(F.col("posting.id")).alias("vacancy_id"),
         F.coalesce(*titles).alias("title"),
     )
+
+
+def _parse(document: Column) -> Column:
+    return F.from_json(document, _POSTINGS, {"mode": "FAILFAST"})

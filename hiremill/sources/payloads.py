@@ -181,7 +181,7 @@ def _broken_rules() -> Column:
 
 
 def validate(staged: DataFrame, *names: str) -> DataFrame:
-    """Staged rows with the named fields, their ``broken_rules``, and whether they are ``loadable``."""
+    """Staged rows with the named fields, their ``broken_rules``, and if they are ``loadable``."""
     return (
         with_fields(staged, "raw_json", *RULE_FIELDS, *names)
         .withColumn("broken_rules", _broken_rules())

@@ -22,7 +22,9 @@ _CITY_DAY = ("published_on", "city_name")
 _CITY_DAY_FIELDS = (required("published_on", "DATE"), required("city_name", "STRING"))
 _MARKET_COUNTS = ("postings", "employers", "remote_count", "office_count")
 
-DAILY_MARKET = Table("live", "daily_market", (*_CITY_DAY_FIELDS, *counters(*_MARKET_COUNTS)), _CITY_DAY)
+DAILY_MARKET = Table(
+    "live", "daily_market", (*_CITY_DAY_FIELDS, *counters(*_MARKET_COUNTS)), key=_CITY_DAY
+)
 # Who has been counted in ``DAILY_MARKET.employers`` already.
 DAILY_EMPLOYERS = Table(
     "live",
@@ -103,7 +105,7 @@ def source_readiness(runs: DataFrame) -> StreamJob:
 
 
 def _keeping(table: Table, windowed: DataFrame) -> StreamJob:
-    """Upsert the windows that a batch changes. Their state grows with the calendar, not the rows."""
+    """Upsert the windows that a batch changes. Their state grows with the calendar, not by row."""
     return StreamJob(
         table.name,
         windowed.withColumn("period_start", F.col("window.start")),

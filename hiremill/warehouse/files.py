@@ -37,7 +37,7 @@ class Folder:
             stream.close()
 
     def add(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+        """Make a file appear whole or not at all. Raises ``FileExistsError`` if it exists."""
         target = self._path(name)
         draft = self._new_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)

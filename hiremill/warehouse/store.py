@@ -270,7 +270,9 @@ class Release(Snapshot):
         if not self.parts_of(table):
             return self.append(table, rows)
         # The keys are written first, so that they hide older rows but not the new ones.
-        key_list, key_count = ("", 0) if keys is None else self._save(table, keys.select(*table.key))
+        key_list, key_count = "", 0
+        if keys is not None:
+            key_list, key_count = self._save(table, keys.select(*table.key))
         parts, count = self._write(table, rows)
         if count or key_count:
             write = parts[0].write if parts else ""

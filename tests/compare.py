@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections import Counter
 from contextlib import redirect_stdout
 from functools import cache
 
@@ -60,6 +61,22 @@ def _same(got, wanted):
     return got == wanted
 
 
+def pagerank_in_python(edges, steps, sides):
+    """Rows of side, node and score, by a plain loop over both directions of every edge."""
+    arcs = [((sides[0], left), (sides[1], right), weight) for left, right, weight in edges]
+    arcs += [(b, a, weight) for a, b, weight in arcs]
+    strength = Counter()
+    for node, _, weight in arcs:
+        strength[node] += weight
+    scores = dict.fromkeys(strength, 1 / len(strength))
+    for _ in range(steps):
+        following = dict.fromkeys(strength, 0.15 / len(strength))
+        for sender, receiver, weight in arcs:
+            following[receiver] += 0.85 * scores[sender] * weight / strength[sender]
+        scores = following
+    return [(*node, score) for node, score in scores.items()]
+
+
 def plan_of(result):
     """The physical plan, as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

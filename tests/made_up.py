@@ -23,7 +23,10 @@ TITLES = ("Data Engineer", " data engineer ", "ML ENGINEER / Data Analyst", "И
 COMPANIES = ("Acme", "Acme", '"ACME"  LLC', "acme ltd", "LLC", "Ёж ООО", "ёж", "Émile", "Emile")
 CITIES = ("Aston", "Aston", "aston", "Unknown", "All Cities", "Бор")
 SKILLS = ("etl", "etl", "Etl", "data-modeling", "Data  Modeling", "streaming", "c++", "🐍", "ﬁ", "_")
-AMOUNTS = (None, None, "0", "-5.01", "0.01", "25000", "8333.33", "8333.34", "125000", "9999999999.99")
+AMOUNTS = (
+    *(None, None, "0", "-5.01", "0.01", "25000"),
+    *("8333.33", "8333.34", "125000", "9999999999.99"),
+)
 TIMES = (
     None,
     datetime(1969, 12, 31, 23, 59, 59, 500000),
@@ -164,7 +167,7 @@ def _flat_posting(dice, number):
 def _flat_feed_row(dice, number):
     return {
         **_flat_posting(dice, number),
-        "date_posted": dice.choice([None, *(DAY - timedelta(days=n) for n in (0, 0, 10, 11, 30, 31))]),
+        "date_posted": dice.choice([None, *(DAY - timedelta(n) for n in (0, 0, 10, 11, 30, 31))]),
         "discovered_at": dice.choice(TIMES[:3]),
         "description": 'line one\nline "two"',
     }
@@ -240,13 +243,15 @@ def _sheet_row(dice, row_no):
 
 def _run(dice, run_id):
     started_at = datetime(2026, 6, 30, 1) + timedelta(minutes=5 * dice.randrange(24))
+    ends = [started_at + timedelta(minutes=minutes) for minutes in (0, 15, 40)]
+    states = ["success", "success", "failed", "running"]
     return {
         "run_id": run_id,
         "source": dice.choice([*SOURCES, "flat_board"]) if run_id else "retired_board",
         "ds": DAY - timedelta(days=dice.randrange(12)),
         "started_at": started_at - timedelta(microseconds=dice.choice([0, 0, 1])),
-        "finished_at": dice.choice([None, *(started_at + timedelta(minutes=m) for m in (0, 15, 40))]),
-        "run_state": dice.choice(["success", "success", "failed", "running"]) if run_id else "failed",
+        "finished_at": dice.choice([None, *ends]),
+        "run_state": dice.choice(states) if run_id else "failed",
         "task_state": dice.choice([None, "success", "success", "failed", "skipped", "queued"]),
         "rows_written": dice.choice([None, 0, 70]),
         "rows_failed": dice.choice([None, 0, 0, 0, 2]),

@@ -29,7 +29,7 @@ def test_a_full_a_repeated_and_a_resumed_incremental_load_agree(spark, awkward):
     counts = refresh_core(warehouse, DAY)
     loaded = core_rows(warehouse)
     assert counts == {name: len(rows) for name, rows in loaded.items()}
-    fixed = [name for name in VACANCIES.columns if name not in (*LOAD_TIMES, "company_id", "city_id")]
+    fixed = sorted(set(VACANCIES.columns) - {*LOAD_TIMES, "company_id", "city_id"})
     expected = duck(awkward).sql(duckdb_sql("refreshed_vacancies"))
     assert_same_rows(warehouse.read(VACANCIES), expected, *fixed)
 

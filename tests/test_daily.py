@@ -38,7 +38,8 @@ def after_the_day(awkward):
 def test_the_daily_chain_publishes_the_expected_marts_and_facts(spark, awkward, after_the_day):
     warehouse = scratch_warehouse(spark, awkward, STAGING, *CORE)
     for _ in range(2):
-        runs = daily.run_daily(warehouse, *read_tables(spark, awkward, "lake_lines", "sheet_rows"), DAY)
+        lines, sheet = read_tables(spark, awkward, "lake_lines", "sheet_rows")
+        runs = daily.run_daily(warehouse, lines, sheet, DAY)
         assert [run.job for run in runs] == ["stage_lake", "stage_sheet", "core", "marts", "facts"]
         for mart in MARTS:
             expected = after_the_day.sql(f"FROM {mart.name}")

@@ -73,7 +73,7 @@ def test_employers_per_period(spark, folder):
 def test_frequent_titles(spark, folder):
     counts = exactly(folder, "SELECT title_key, count(*) FROM vacancy_details GROUP BY ALL", 1)
     total = sum(count for (count,) in counts.values())
-    for title, estimate, reported in estimates.frequent_titles_approx_query(spark, folder).collect():
+    for title, estimate, reported in rows_of(estimates.frequent_titles_approx_query(spark, folder)):
         (count,) = counts.pop((title,))
         assert count >= 0.004 * total and abs(estimate - count) <= 0.001 * total
         assert reported == total
@@ -81,15 +81,14 @@ def test_frequent_titles(spark, folder):
 
 
 def test_frequent_titles_among_more_titles_than_the_sketch_tracks(spark):
-    title = "CASE WHEN id % 200 = 0 THEN ' Common' WHEN id % 260 = 1 THEN 'rarer' ELSE string(id) END"
+    title = "if(id % 200 = 0, ' Common', if(id % 260 = 1, 'rarer', string(id)))"
     vacancies = spark.range(200_000).selectExpr(f"{title} AS title")
     ((key, estimate, _),) = rows_of(estimates.frequent_titles(vacancies))
     assert key == "common" and abs(estimate - 1000) <= 200
 
 
 def test_market_estimates_of_a_group_far_larger_than_the_sketches(spark, empty):
-    core = Core.from_folder(spark, empty)
-    core.vacancies = spark.range(300_000).selectExpr(
+    vacancies = spark.range(300_000).selectExpr(
         "id AS vacancy_id",
         "id DIV 2 AS company_id",
         "1L AS city_id",
@@ -97,6 +96,7 @@ def test_market_estimates_of_a_group_far_larger_than_the_sketches(spark, empty):
         "CAST(id AS DECIMAL(12,2)) AS salary_from_rub",
         "CAST(NULL AS DECIMAL(12,2)) AS salary_to_rub",
     )
+    core = Core.from_folder(spark, empty).with_vacancies(vacancies)
     total = estimates.market_estimates(core).where("scope = 'total'").first()
     assert_near_count(total.active_companies, 150_000)
     assert_near_quantile(total.median_salary, range(300_000), 0.5)

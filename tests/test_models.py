@@ -22,9 +22,10 @@ def fetch(folder, statement):
 
 
 def test_estimated_pay_is_closer_than_the_training_median(spark, sample):
-    ((median,),) = fetch(sample, f"SELECT median({PAY}) FROM vacancies WHERE {BEFORE} AND {PAY} > 0")
+    training = f"FROM vacancies WHERE {BEFORE} AND {PAY} > 0"
+    ((median,),) = fetch(sample, f"SELECT median({PAY}) {training}")
     paid = salary.salary_model_query(spark, sample).where("actual_pay > 0").collect()
-    error = statistics.mean(abs(math.log(row.predicted_pay / float(row.actual_pay))) for row in paid)
+    error = statistics.mean(abs(math.log(r.predicted_pay / float(r.actual_pay))) for r in paid)
     assert error <= 0.8 * statistics.mean(abs(math.log(median / row.actual_pay)) for row in paid)
 
 
@@ -43,7 +44,7 @@ def test_seniority_is_named_rightly_when_training_lacks_a_bucket(spark):
 
 def test_suggestions_hit_more_often_than_the_commonest_skills(spark, sample):
     asked = "FROM vacancies JOIN vacancy_skills USING (vacancy_id) JOIN skills USING (skill_id)"
-    training = Counter(name for (name,) in fetch(sample, f"SELECT skill_name {asked} WHERE {BEFORE}"))
+    training = Counter(row[0] for row in fetch(sample, f"SELECT skill_name {asked} WHERE {BEFORE}"))
     commonest = dict(training.most_common(5))
     truth = set(fetch(sample, f"SELECT vacancy_id, source, skill_name {asked} WHERE {SINCE}"))
     suggested = suggestions.skill_suggestions_query(spark, sample).drop("position")
@@ -54,7 +55,7 @@ def test_segments_are_tighter_than_the_whole_market(spark, sample):
     skills = dict(fetch(sample, "SELECT vacancy_id, list(skill_id) FROM vacancy_skills GROUP BY 1"))
     every_skill = sorted({skill for listed in skills.values() for skill in listed})
     members, segment_of = defaultdict(list), {}
-    for vacancy_id, count, segment in segments.skill_profile_segments_query(spark, sample).collect():
+    for vacancy_id, count, segment in rows_of(segments.skill_profile_segments_query(spark, sample)):
         listed = skills.pop(vacancy_id)
         assert count == len(listed) and segment_of.setdefault(frozenset(listed), segment) == segment
         members[segment].append(np.isin(every_skill, listed))
@@ -74,7 +75,8 @@ def test_every_due_vacancy_gets_a_usable_prediction(spark, request, tables):
     pay = salary.salary_model_query(spark, folder).where("predicted_pay BETWEEN 1e-9 AND 1e12")
     assert_same_rows(pay.select(key), recent)
 
-    untrained = f"SELECT vacancy_id, source FROM vacancies WHERE ({BEFORE} AND {LABELLED}) IS NOT TRUE"
+    is_example = f"({BEFORE} AND {LABELLED})"
+    untrained = f"SELECT vacancy_id, source FROM vacancies WHERE {is_example} IS NOT TRUE"
     levels = seniority.seniority_model_query(spark, folder)
     levels = levels.where("predicted IN ('junior', 'middle', 'senior')")
     assert_same_rows(levels.select(key), fetch(folder, untrained))
@@ -97,7 +99,8 @@ def test_held_out_pay_levels_and_links_do_not_reach_the_models(spark, awkward, t
                 trained.add(vacancy["vacancy_id"])
             else:
                 vacancy.update(changes)
-        tables["vacancy_skills"] = [s for s in tables["vacancy_skills"] if s["vacancy_id"] in trained]
+        links = tables["vacancy_skills"]
+        tables["vacancy_skills"] = [link for link in links if link["vacancy_id"] in trained]
         return write_tables(tmp_path_factory.mktemp("altered"), tables)
 
     for query, prediction, folder in (

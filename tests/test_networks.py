@@ -5,20 +5,19 @@ import random
 import pytest
 
 from hiremill.analytics import networks
-from tests.compare import assert_same_rows, duck, rows_of
+from tests.compare import assert_same_rows, duck, pagerank_in_python, rows_of
 from tests.made_up import write_tables
-from tests.test_operators import pagerank_in_python
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_ranks_equal_twenty_plain_steps(spark, request, tables):
     folder = request.getfixturevalue(tables)
     edges = duck(folder).sql(
-        """SELECT company_id, skill_id, count(*) FROM vacancies JOIN vacancy_skills USING (vacancy_id)
+        """SELECT company_id, skill_id, count(*)
+           FROM vacancies JOIN vacancy_skills USING (vacancy_id)
            WHERE is_active AND company_id IS NOT NULL GROUP BY ALL"""
     )
-    scores = pagerank_in_python(edges.fetchall(), steps=20)
-    expected = [(("company", "skill")[side], node, score) for (side, node), score in scores.items()]
+    expected = pagerank_in_python(edges.fetchall(), steps=20, sides=("company", "skill"))
     assert_same_rows(networks.employer_skill_rank_query(spark, folder), expected)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hiremill.operators import graphs, itemsets, joins, ranking, sequences, sizing
 from hiremill.operators.quantiles import Distribution
 from hiremill.scratch import materialize
-from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.compare import assert_same_rows, pagerank_in_python, plan_of, rows_of
 from tests.made_up import frame
 
 START = datetime(2026, 3, 29, 1, 30)
@@ -109,7 +109,8 @@ def test_sessions_merge_overlapping_and_nearby_spans(spark, dice):
     def timed(key, first, last, count=1):
         return key, START + timedelta(minutes=first), START + timedelta(minutes=last), count
 
-    rows = frame(spark, "k INT, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ, n INT", (timed(*s) for s in spans))
+    schema = "k INT, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ, n INT"
+    rows = frame(spark, schema, [timed(*span) for span in spans])
     merged = sequences.sessions(rows, ["k"], "a", "b", timedelta(minutes=10), n=F.sum("n"))
     assert_same_rows(merged, [timed(*session) for session in expected])
 
@@ -142,7 +143,8 @@ def test_versions_are_stitched_across_blocks(spark, dice):
     for key, history in itertools.groupby(rows, key=lambda row: row[0]):
         runs = [list(run) for _, run in itertools.groupby(history, key=lambda row: row[4])]
         for number, (run, following) in enumerate(itertools.zip_longest(runs, runs[1:]), 1):
-            expected.append((key, number, run[0][4], run[0][1], following and following[0][1], len(run)))
+            valid_to = following and following[0][1]
+            expected.append((key, number, run[0][4], run[0][1], valid_to, len(run)))
     history = frame(spark, "k INT, day INT, file INT, place INT, content STRING", rows)
     found = sequences.versions(history, ["k"], ["day", "file"], "place", ["content"])
     assert_same_rows(found, expected)
@@ -167,29 +169,13 @@ def test_components_of_long_chains_and_a_hub(spark, dice):
     assert_same_rows(roots, [(node, root) for node, root in expected if node != root])
 
 
-def pagerank_in_python(edges, steps):
-    arcs = [((0, left), (1, right), weight) for left, right, weight in edges]
-    arcs += [(b, a, weight) for a, b, weight in arcs]
-    strength = Counter()
-    for node, _, weight in arcs:
-        strength[node] += weight
-    scores = dict.fromkeys(strength, 1 / len(strength))
-    for _ in range(steps):
-        following = dict.fromkeys(strength, 0.15 / len(strength))
-        for sender, receiver, weight in arcs:
-            following[receiver] += 0.85 * scores[sender] * weight / strength[sender]
-        scores = following
-    return scores
-
-
 @pytest.mark.parametrize("steps", [2, 3])
 def test_pagerank_takes_exactly_the_given_steps(spark, dice, either_size, steps):
     pairs = {(dice.randrange(15), right) for right in hot_keys(dice, 40)}
     edges = [(left, right, dice.randrange(1, 9)) for left, right in pairs]
-    expected = pagerank_in_python(edges, steps)
-    sides = graphs.bipartite_pagerank(frame(spark, "left INT, right INT, weight INT", edges), steps, 0.85)
-    for place, scores in enumerate(sides):
-        assert_same_rows(scores, [(n, s) for (side, n), s in expected.items() if side == place])
+    expected = pagerank_in_python(edges, steps, sides=("left", "right"))
+    graph = frame(spark, "left INT, right INT, weight INT", edges)
+    assert_same_rows(graphs.bipartite_pagerank(graph, steps, 0.85), expected)
 
 
 def test_communities_are_the_planted_cliques(spark):

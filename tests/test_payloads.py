@@ -65,7 +65,8 @@ def text(*values):
 
 
 def amount(value):
-    if isinstance(value, Number) or isinstance(value, str) and re.fullmatch(r"-?\d+(\.\d+)?", value):
+    is_digits = isinstance(value, str) and re.fullmatch(r"-?\d+(\.\d+)?", value)
+    if isinstance(value, Number) or is_digits:
         return Decimal(value) if abs(Decimal(value)) < 100_000_000 else None
     return None
 
@@ -75,7 +76,8 @@ def published(payload):
     form = r"(.{10}[T ]\d\d:\d\d:\d\d)(Z|[+-]\d\d:?\d\d)?" if flat is None else r"(\d{4}-\d\d-\d\d)"
     found = re.fullmatch(form, text(payload.get("published_at") if flat is None else flat) or "")
     try:
-        return found and datetime.strptime((found[1].replace(" ", "T") + "T00:00:00")[:19], "%Y-%m-%dT%X")
+        written = found and (found[1].replace(" ", "T") + "T00:00:00")[:19]
+        return written and datetime.strptime(written, "%Y-%m-%dT%H:%M:%S")
     except ValueError:
         return None
 
@@ -130,7 +132,8 @@ def test_only_exactly_one_valid_object_is_a_record(spark):
         "record": ["{}", ' {"id": 1}\t\r', '{"id": {"a": 1, "a": 2}}', '{"broken": 1, "id": 1.0}'],
         "blank": ["", "  ", "\t\u00a0\u2003"],
         "unreadable": [
-            *('{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', '{"id": 1}]', '{"id": 1}}'),
+            *('{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}'),
+            *('{"id": 1}]', '{"id": 1}}'),
             *('{"id": 1}],"more":[{"id": 2}', '{"id": 1', '{"id": "1', '{"id": 1,}', "{'id': 1}"),
             *('{"id": 01}', '{"x": NaN}', '{"x": tru}', '{"x": "\\q"}', '{"x": "\t"}', "{id: 1}"),
             *('{"id": 1} // note', "[{}]", "null", "42", '"{}"', "\ufeff{}", '{"x": [1}', '{"x":'),
@@ -175,7 +178,8 @@ def test_rates_are_a_parameter_and_need_the_dollar(spark):
 
 
 def test_drift_counts_the_last_of_a_repeated_member_and_empty_records(spark):
-    lines = ['{"a": 1, "b": "2", "a": [1], "A": null}', "{}", '{"a": 1e400}', '{"a": [], "": {}}', "x"]
+    repeating = '{"a": 1, "b": "2", "a": [1], "A": null}'
+    lines = [repeating, "{}", '{"a": 1e400}', '{"a": [], "": {}}', "x"]
     drift = schema_drift(table(spark, "lake_lines", lake_file("f", lines)))
     assert_same_rows(
         drift.select("member", "json_type", "share"),

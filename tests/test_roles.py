@@ -6,7 +6,11 @@ from tests.compare import assert_same_rows, rows_of
 from tests.made_up import frame
 
 TITLES = {
-    "data engineer": ["Data Engineer", " SENIOR ИНЖЕНЕР ДАННЫХ (Maps)", "Lead data-engineer / Analyst"],
+    "data engineer": [
+        "Data Engineer",
+        " SENIOR ИНЖЕНЕР ДАННЫХ (Maps)",
+        "Lead data-engineer / Analyst",
+    ],
     "ml engineer": ["Machine Learning Engineer 🚀 apply now", "Инженер моделей", "Jr ML Engineer"],
     "database administrator": ["DBA", "Администратор баз данных", "Middle Database Administrator"],
     "c++ developer": ["C++ Developer", "Разработчик C++", "Apply now, " * 500 + "c++  dev"],

@@ -43,7 +43,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, warehouse, tmp_pa
 
 
 def test_documents_are_valid_json_and_keep_the_order_of_their_records(spark, tmp_path):
-    lines = lake_file("a/b.json", ["oops", '{"id": 7.50, "name": "x"}', "", {"job_title": "1.0, é"}])
+    texts = ["oops", '{"id": 7.50, "name": "x"}', "", {"job_title": "1.0, é"}]
+    lines = lake_file("a/b.json", texts)
     lines += lake_file("empty.json", ["42"])
     documents.write_documents(table(spark, "lake_lines", lines[::-1]), str(tmp_path / "docs"))
     sizes = [len(json.loads(file.read_text())) for file in (tmp_path / "docs").glob("*/*.txt")]

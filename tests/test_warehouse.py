@@ -109,7 +109,8 @@ def test_the_run_log_keeps_every_attempt_and_feeds_the_reports(warehouse):
         states = rows_of(read_runs(warehouse), "run_state")
     assert states == [("failed",), ("running",), ("success",)]
     totals = load_metrics(read_runs(warehouse)).first()
-    assert (totals.runs, totals.failed_runs, totals.rows_written, totals.rows_failed) == (3, 1, 5, 1)
+    assert (totals.runs, totals.failed_runs) == (3, 1)
+    assert (totals.rows_written, totals.rows_failed) == (5, 1)
     assert totals.last_error.startswith("ZeroDivisionError")
 
 
@@ -120,6 +121,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert not file.parent.exists() and file.parent.parent.exists()
 
 
+def test_tidying_up_removes_only_what_was_made_meanwhile(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.tidying_up(spark):
+        file = Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+    assert not file.exists() and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
