@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremill.domain import REPORT_DATE
-from hiremill.functions.aggregates import row_count
-from hiremill.functions.dates import interval, seconds_between, time_slice
+from hiremill.functions.dates import interval, seconds_between
 from hiremill.functions.money import to_cents
 from hiremill.functions.text import title_key
 from hiremill.operators.joins import lookup
@@ -88,18 +87,14 @@ def without_duplicates(core: Core) -> Core:
 
 def repost_chains(vacancies: DataFrame, gap: timedelta = REPOST_GAP) -> DataFrame:
     """Each run of two or more postings of a job that no pause longer than ``gap`` interrupts."""
-    # One span per source and slice, so that merging them gathers only a few lists of sources.
-    spans = (
-        _with_job(vacancies)
-        .groupBy(*JOB, time_slice(F.col("published_at"), gap), "source")
-        .agg(
-            F.min("published_at").alias("first_at"),
-            F.max("published_at").alias("last_at"),
-            row_count("postings"),
-            F.array("source").alias("sources"),
-        )
+    spans = _with_job(vacancies).selectExpr(
+        *JOB,
+        "published_at AS first_at",
+        "published_at AS last_at",
+        "1 AS postings",
+        "array(source) AS sources",
     )
-    sources = F.array_distinct(F.flatten(F.collect_list("sources")))
+    sources = F.array_distinct(F.flatten(F.collect_set("sources")))
     chains = sessions(
         spans, JOB, "first_at", "last_at", gap, postings=F.sum("postings"), sources=sources
     )

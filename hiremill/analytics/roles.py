@@ -17,7 +17,7 @@ from hiremill.functions.aggregates import row_count, total
 from hiremill.functions.levels import remote_counts, seniority_counts
 from hiremill.functions.money import pay
 from hiremill.operators.joins import lookup
-from hiremill.operators.quantiles import Distribution
+from hiremill.operators.quantiles import median_money
 from hiremill.operators.sizing import measured
 from hiremill.scratch import materialize, materialize_with_totals
 from hiremill.sources.tables import read_table
@@ -124,8 +124,7 @@ def role_stats(vacancies: DataFrame) -> DataFrame:
         *remote_counts("vacancies"),
         *seniority_counts("vacancies", ALL_LEVELS),
     )
-    medians = Distribution(active, ["role"], pay()).median_money("median_salary")
-    return measures.join(medians, "role", "left")
+    return measures.join(median_money(active, ["role"], pay(), "median_salary"), "role")
 
 
 def title_role_grouping_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from hiremill.domain import UNKNOWN
 from hiremill.functions.aggregates import total
 from hiremill.functions.money import pay, to_cents
 from hiremill.operators.joins import lookup
-from hiremill.operators.quantiles import Distribution
-from hiremill.scratch import materialize
+from hiremill.operators.quantiles import exact_percentiles
+from hiremill.operators.sizing import measured
 from hiremill.sources.core import Core
 from hiremill.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def salary_percentiles(core: Core) -> DataFrame:
     """The ``PERCENTILES`` of the active vacancies' pay per city and experience level."""
     group = ["city_name", "experience_level"]
     vacancies = core.with_city_name(core.active).fillna({"experience_level": UNKNOWN})
-    return Distribution(vacancies, group, pay()).percentiles(PERCENTILES).select(
+    return exact_percentiles(vacancies.where(pay().isNotNull()), group, pay(), PERCENTILES).select(
         *group,
         F.col("value_count").alias("vacancy_count"),
         *(to_cents(F.col(name)).alias(name) for name in PERCENTILES),
@@ -60,8 +60,8 @@ def with_peer_median(vacancies: DataFrame, *peers_share: str) -> DataFrame:
     """The paid vacancies with ``pay`` and the unrounded ``peer_median``; null matches null."""
     paid = vacancies.withColumns({"pay": pay(), "peers": F.struct(*peers_share)})
     paid = paid.where("pay IS NOT NULL")
-    medians = Distribution(paid, peers_share, F.col("pay")).percentiles({"peer_median": 50})
-    medians = materialize(medians.select(F.struct(*peers_share).alias("peers"), "peer_median"))
+    medians = exact_percentiles(paid, peers_share, F.col("pay"), {"peer_median": 50})
+    medians = measured(medians.select(F.struct(*peers_share).alias("peers"), "peer_median"))
     return lookup(paid, medians, "peers").drop("peers")
 
 
@@ -82,8 +82,9 @@ def skill_premium(core: Core) -> DataFrame:
     rated = with_peer_median(core.active.where(pay() > 0), "city_id", "experience_level")
     ratios = rated.selectExpr("vacancy_id", "double(pay) / double(peer_median) AS ratio")
     per_skill = core.with_skills(ratios)
-    premiums = Distribution(per_skill, ["skill_name"], F.col("ratio"), band_width=_RATIO_BAND)
-    medians = premiums.percentiles({"median_ratio": 50})
+    medians = exact_percentiles(
+        per_skill, ["skill_name"], F.col("ratio"), {"median_ratio": 50}, band_width=_RATIO_BAND
+    )
     return medians.withColumnRenamed("value_count", "vacancy_count")
 
 

@@ -17,6 +17,7 @@ from hiremill.operators.joins import lookup, union_all
 from hiremill.operators.ranking import top_per_group
 from hiremill.operators.sizing import measured
 from hiremill.plans.marts import skills_stats
+from hiremill.scratch import materialize
 from hiremill.sources.core import Core
 
 # A bundle is frequent if it is in this share of the baskets, and in this many.
@@ -91,7 +92,7 @@ def skill_pairs(core: Core) -> DataFrame:
     singles, pairs = frequent_sets(baskets, min_weight=1, max_size=2)
     skill = F.struct(F.col("name"), F.col("weight").alias("count"))
     singles = named(singles.withColumn("name", F.col("item_1")), core, "name")
-    skills = singles.select("item_1", skill)
+    skills = materialize(singles.select("item_1", skill.alias("skill")))
     for item in item_columns(2):
         pairs = lookup(pairs, skills.toDF(item, f"of_{item}"), item)
     a, b = F.least("of_item_1", "of_item_2"), F.greatest("of_item_1", "of_item_2")

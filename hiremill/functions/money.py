@@ -17,11 +17,6 @@ def pay() -> Column:
     return F.coalesce("salary_from_rub", "salary_to_rub")
 
 
-def both_bounds() -> Column:
-    """Twice the middle of a vacancy's salary range; null unless it has both bounds."""
-    return F.expr("salary_from_rub + salary_to_rub")
-
-
 def to_cents(amount: Column) -> Column:
     """The amount as stored money; null if it is too large to store."""
     return amount.try_cast(MONEY)
@@ -38,7 +33,7 @@ def mean(total: Column, count: Column) -> Column:
 
 def range_sums() -> list[Column]:
     """Aggregates ``bounds`` and ``ranges``: what ``mean_midpoint`` needs of a set of vacancies."""
-    bounds = both_bounds()
+    bounds = F.expr("salary_from_rub + salary_to_rub")
     return [F.sum(bounds).alias("bounds"), F.count(bounds).alias("ranges")]
 
 

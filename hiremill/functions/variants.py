@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_WHOLE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # JSON's names for the types of ``schema_of_variant``, by their first letters. Others are numbers.
 _JSON_TYPES = {"ST": "string", "VO": "null", "BO": "boolean", "AR": "array", "OB": "object"}
@@ -11,7 +12,7 @@ _JSON_TYPES = {"ST": "string", "VO": "null", "BO": "boolean", "AR": "array", "OB
 
 def json_line(record: Column) -> Column:
     """A struct as one line of JSON, with nulls written out and non-ASCII text as it is."""
-    return F.to_json(record, {"ignoreNullFields": "false"})
+    return F.to_json(record, {"ignoreNullFields": "false", "timestampNTZFormat": _WHOLE_TIME})
 
 
 def quote_numbers(text: Column | str) -> Column:

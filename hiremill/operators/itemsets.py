@@ -34,19 +34,20 @@ def frequent_sets(baskets: DataFrame, min_weight: int, max_size: int) -> list[Da
     Each table has the ``item_columns`` of its size, and ``weight``.
     """
     levels: list[DataFrame] = []
+    prunes = min_weight > 1
     grown = spread(baskets).withColumn("_used", F.lit(0))
     for size in range(1, max_size + 1):
         members = item_columns(size)
         later_items = F.slice("items", F.col("_used") + 1, F.size("items") - F.col("_used"))
         grown = grown.select("*", F.posexplode(later_items).alias("_step", members[-1]))
         grown = grown.withColumn("_used", F.expr("_used + _step + 1")).drop("_step")
-        if levels:
+        if levels and prunes:
             # A set can only be frequent if it also is without its first item.
             endings = levels[-1].drop("weight").toDF(*members[1:])
             grown = lookup(grown, endings, *members[1:], how="left_semi")
         counted = grown.groupBy(*members).agg(F.sum("weight").alias("weight"))
         frequent = counted.where(F.col("weight") >= min_weight)
-        if size < max_size:
+        if size < max_size and prunes:
             frequent = materialize(frequent)
             grown = lookup(grown, frequent.drop("weight"), *members, how="left_semi")
         levels.append(frequent)

@@ -48,7 +48,7 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
 
     A small batch sends the hashes of its keys to the scan, so a large table is never shuffled.
     """
-    if fits_broadcast(stored.select(*key)) or not fits_broadcast(batch):
+    if fits_broadcast(stored) or not fits_broadcast(batch):
         return stored
     digest = _digest(stored, key)
     wanted = batch.select(digest.alias("_digest")).distinct()

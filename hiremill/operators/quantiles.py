@@ -3,7 +3,8 @@
 Spark's own ``percentile`` gathers a group's values in one task's memory and works in floating
 point. Here a first pass counts the rows per band of neighbouring values, which shows the bands that
 hold the wanted ranks. A second pass counts the distinct values of just those bands. Both passes
-aggregate before they shuffle, and only their counts are ever sorted.
+aggregate before they shuffle, and only their counts are ever sorted. An input of a few megabytes
+needs no narrowing down, and skips the first pass.
 """
 
 from __future__ import annotations
@@ -13,77 +14,93 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremill.functions.aggregates import total
 from hiremill.functions.money import to_cents
-from hiremill.operators.joins import lookup
-from hiremill.operators.sizing import measured
+from hiremill.operators.joins import lookup, union_all
+from hiremill.operators.sizing import measured, reads_little
 from hiremill.scratch import materialize
 
 # A band of money holds at most a million distinct amounts.
 MONEY_BAND = 10_000
 
 
-class Distribution:
-    """How a ``value`` is distributed in each group. Making one takes the first pass.
-
-    A row counts ``weight`` times. Nulls in the group columns form groups like any other value.
-    ``bands`` also has any ``partials``, further aggregates over all rows that the pass can take
-    along for the caller to add up.
+def exact_percentiles(
+    rows: DataFrame,
+    group: Sequence[str],
+    value: Column,
+    percents: Mapping[str, int],
+    weight: str | None = None,
+    band_width: float = MONEY_BAND,
+    partials: Sequence[Column] = (),
+    measures: Sequence[Column] = (),
+) -> DataFrame:
+    """Per group: ``value_count``, and each of the whole ``percents``, unrounded.
+
+    With the n non-null values sorted and numbered from 0, percentile p lies at position
+    p/100 * (n - 1), between neighbours in proportion. A row counts ``weight`` times. Nulls in the
+    group columns form groups like any other value.
+
+    Further aggregates can ride along instead of taking a pass of their own: ``partials`` are
+    computed over parts of a group, and ``measures`` combine those into columns of the result.
     """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        group: Sequence[str],
-        value: Column,
-        weight: str | None = None,
-        band_width: float = MONEY_BAND,
-        partials: Sequence[Column] = (),
-    ) -> None:
-        self._group = list(group)
-        self._count = (F.sum(weight) if weight else F.count("*")).alias("_n")
-        self._rows = rows.withColumns(
-            {"_value": value, "_band": F.floor(value.cast("double") / band_width)}
-        )
-        self.bands = materialize(self._rows.groupBy(*group, "_band").agg(self._count, *partials))
-
-    def percentiles(self, percents: Mapping[str, int]) -> DataFrame:
-        """Per group with any value: ``value_count``, and each of the whole ``percents``, unrounded.
-
-        With the n non-null values sorted and numbered from 0, percentile p lies at position
-        p/100 * (n - 1), between neighbours in proportion.
-        """
-        # As a struct, the key matches on nulls too.
-        cell = F.struct(*self._group, "_band").alias("_cell")
-        wanted = measured(self._wanted_bands(percents).select(cell, "_skipped", "_total"))
-        in_order = Window.partitionBy(*self._group).orderBy("_value")
-        results = (
-            F.expr(f"sum(_value * (CAST({_share(percent)} AS DECIMAL(3)) * 0.01))").alias(name)
-            for name, percent in percents.items()
-        )
-        return (
-            lookup(self._rows.select("*", cell), wanted, "_cell", how="inner")
-            .groupBy(*self._group, "_value", "_skipped", "_total")
-            .agg(self._count)
-            .withColumn("_below", F.expr("_skipped - _n") + F.sum("_n").over(in_order))
-            .groupBy(*self._group)
-            .agg(F.max("_total").alias("value_count"), *results)
-        )
-
-    def median_money(self, name: str) -> DataFrame:
-        """Per group, the median in cents: for an even count, the mean of the middle two."""
-        return self.percentiles({name: 50}).select(*self._group, to_cents(F.col(name)).alias(name))
-
-    def _wanted_bands(self, percents: Mapping[str, int]) -> DataFrame:
-        """The bands that hold a wanted rank, with the count ``_skipped`` in the others below."""
-        in_order = Window.partitionBy(*self._group).orderBy("_band")
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        below = F.sum("_n").over(in_order) - F.col("_n")
-        return (
-            self.bands.where("_band IS NOT NULL")
-            .withColumns({"_below": below, "_total": F.sum("_n").over(whole)})
-            .where(" OR ".join(f"{_share(percent)} > 0" for percent in percents.values()))
-            .withColumn("_skipped", F.col("_below") - below)
-        )
+    rows = rows.withColumn("_value", value)
+    count = total(F.when(F.isnotnull("_value"), F.col(weight) if weight else 1)).alias("_n")
+    if reads_little(rows):
+        counted = _with_ranks(rows.groupBy(*group, "_value").agg(count, *partials), group, "_value")
+    else:
+        rows = rows.withColumn("_band", F.floor(F.col("_value").cast("double") / band_width))
+        bands = materialize(rows.groupBy(*group, "_band").agg(count, *partials))
+        wanted = _wanted_bands(bands, group, percents)
+        counted = union_all([_values_within(wanted, rows, group, count), bands])
+    results = (
+        F.expr(f"sum(_value * (CAST(nullif({_share(p)}, 0) AS DECIMAL(3)) * 0.01))").alias(name)
+        for name, p in percents.items()
+    )
+    value_count = F.coalesce(F.max("_total"), F.lit(0)).alias("value_count")
+    return counted.groupBy(*group).agg(value_count, *results, *measures)
+
+
+def median_money(
+    rows: DataFrame, group: Sequence[str], amount: Column, name: str, **options: object
+) -> DataFrame:
+    """Per group, the median in cents. The ``options`` are those of ``exact_percentiles``."""
+    medians = exact_percentiles(rows, group, amount, {name: 50}, **options)
+    return medians.withColumn(name, to_cents(F.col(name))).drop("value_count")
+
+
+def _with_ranks(counted: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Add the group's count ``_below`` each row's ``_n``, and its ``_total``."""
+    in_order = Window.partitionBy(*group).orderBy(order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counted.withColumns({"_below": _below(group, order), "_total": F.sum("_n").over(whole)})
+
+
+def _below(group: Sequence[str], order: str) -> Column:
+    return F.sum("_n").over(Window.partitionBy(*group).orderBy(order)) - F.col("_n")
+
+
+def _wanted_bands(bands: DataFrame, group: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+    """The bands that hold a wanted rank, with the count ``_skipped`` in the other bands below."""
+    return (
+        _with_ranks(bands, group, "_band")
+        .where(" OR ".join(f"{_share(percent)} > 0" for percent in percents.values()))
+        .withColumn("_skipped", F.col("_below") - _below(group, "_band"))
+    )
+
+
+def _values_within(
+    wanted: DataFrame, rows: DataFrame, group: Sequence[str], count: Column
+) -> DataFrame:
+    """The distinct values of the wanted bands, ranked as among all of their group's."""
+    # As a struct, the key matches on nulls too.
+    cell = F.struct(*group, "_band").alias("_cell")
+    offsets = measured(wanted.select(cell, "_skipped", "_total"))
+    return (
+        lookup(rows.select("*", cell), offsets, "_cell", how="inner")
+        .groupBy(*group, "_value", "_skipped", "_total")
+        .agg(count)
+        .withColumn("_below", F.col("_skipped") + _below(group, "_value"))
+    )
 
 
 def _share(percent: int) -> str:

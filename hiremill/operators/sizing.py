@@ -26,6 +26,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= BROADCAST_BYTES
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the tables behind ``rows`` together are no larger than a broadcast may be."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
+    return sum(sizes) <= BROADCAST_BYTES
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """A summary of large input, stored if need be, so that its true size decides how it joins."""
     return summary if fits_broadcast(summary) else materialize(summary)

@@ -16,7 +16,7 @@ from hiremill.domain import REPORT_DATE
 from hiremill.functions.aggregates import row_count, sums
 from hiremill.functions.dates import days_between, each_date, instant, month_ends
 from hiremill.functions.money import mean_midpoint, pay, range_sums
-from hiremill.operators.quantiles import Distribution
+from hiremill.operators.quantiles import median_money
 from hiremill.operators.sizing import measured
 from hiremill.plans.marts import COMPANY_WINDOW_DAYS, replace_dates, skill_mentions
 from hiremill.sources.core import Core
@@ -95,8 +95,9 @@ def market_history(core: Core, dates: Sequence[date]) -> DataFrame:
     per_amount = vacancies.groupBy("city_name", "counts_from", pay().alias("pay"))
     pay_counts = measured(per_amount.count())
     key = ["stat_date", "city_name"]
-    salaries = Distribution(_on_each_date(pay_counts, dates), key, F.col("pay"), weight="count")
-    return _city_counts(vacancies, dates).join(salaries.median_money("median_salary"), key, "left")
+    dated = _on_each_date(pay_counts, dates)
+    medians = median_money(dated, key, F.col("pay"), "median_salary", weight="count")
+    return _city_counts(vacancies, dates).join(medians, key)
 
 
 def company_history(core: Core, dates: Sequence[date]) -> DataFrame:

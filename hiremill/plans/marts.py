@@ -10,16 +10,16 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.domain import ALL_CITIES, FLAT_LEVELS, REPORT_DATE
 from hiremill.functions.aggregates import row_count, sums, total
 from hiremill.functions.dates import each_date, instant
 from hiremill.functions.levels import Levels, remote_counts, seniority_counts
-from hiremill.functions.money import both_bounds, mean, mean_midpoint, pay, range_sums
+from hiremill.functions.money import mean, mean_midpoint, pay, range_sums
 from hiremill.operators.joins import union_all
-from hiremill.operators.quantiles import Distribution
+from hiremill.operators.quantiles import median_money
 from hiremill.session import concurrently
 from hiremill.sources.core import Core
 from hiremill.sources.tables import scratch_warehouse
@@ -36,10 +36,7 @@ def skill_mentions(core: Core) -> DataFrame:
 
 
 def skills_stats(core: Core, *stat_dates: date, levels: Levels = FLAT_LEVELS) -> DataFrame:
-    """Demand, salaries, seniority and remote counts per skill and city.
-
-    The median's first pass takes the other measures along, which saves them a join to the links.
-    """
+    """Demand, salaries, seniority and remote counts per skill and city."""
     partials = [
         row_count("vacancy_count"),
         *seniority_counts("count", levels),
@@ -49,16 +46,15 @@ def skills_stats(core: Core, *stat_dates: date, levels: Levels = FLAT_LEVELS) ->
         F.min("salary_from_rub").alias("min_salary"),
         F.max("salary_to_rub").alias("max_salary"),
     ]
-    group = ["skill_name", "city_name"]
-    salaries = Distribution(skill_mentions(core), group, pay(), partials=partials)
-    measures = salaries.bands.groupBy(*group).agg(
+    measures = [
         *sums(*(name for name in SKILLS_STATS.columns if name.endswith("_count"))),
         mean(F.sum("sum_from"), F.sum("with_from")).alias("avg_salary_from"),
         mean(F.sum("sum_to"), F.sum("with_to")).alias("avg_salary_to"),
         F.min("min_salary").alias("min_salary"),
         F.max("max_salary").alias("max_salary"),
-    )
-    return _with_median_and_dates(SKILLS_STATS, measures, salaries, stat_dates)
+    ]
+    rows = _with_median(SKILLS_STATS, skill_mentions(core), partials, measures)
+    return _dated(SKILLS_STATS, rows, stat_dates)
 
 
 def company_stats(core: Core, *stat_dates: date) -> DataFrame:
@@ -105,27 +101,35 @@ def market_scopes(core: Core) -> DataFrame:
 def market_dynamics(core: Core, *stat_dates: date, levels: Levels = FLAT_LEVELS) -> DataFrame:
     """Vacancies, employers, salaries, remote and seniority counts per city and in total."""
     scoped = market_scopes(core)
-    measures = scoped.groupBy("scope", "city_name").agg(
+    partials = [
         F.count("vacancy_id").alias("total_vacancies"),
-        F.count_distinct("company_id").alias("active_companies"),
-        mean(F.sum(both_bounds()), F.count(both_bounds()) * 2).alias("avg_salary"),
         *remote_counts("vacancies"),
         *seniority_counts("vacancies", levels),
-    )
-    salaries = Distribution(scoped, ["scope", "city_name"], pay())
-    return _with_median_and_dates(MARKET_DYNAMICS, measures, salaries, stat_dates)
+        *range_sums(),
+    ]
+    measures = [
+        *sums(*(name for name in MARKET_DYNAMICS.columns if name.endswith("_vacancies"))),
+        mean_midpoint().alias("avg_salary"),
+    ]
+    scope = ["scope", "city_name"]
+    employers = scoped.groupBy(scope).agg(F.count_distinct("company_id").alias("active_companies"))
+    rows = _with_median(MARKET_DYNAMICS, scoped, partials, measures).join(employers, scope)
+    return _dated(MARKET_DYNAMICS, rows, stat_dates)
 
 
-def _with_median_and_dates(
-    mart: Table, measures: DataFrame, salaries: Distribution, stat_dates: Sequence[date]
+def _with_median(
+    mart: Table, vacancies: DataFrame, partials: list[Column], measures: list[Column]
 ) -> DataFrame:
-    return (
-        measures.join(salaries.median_money("median_salary"), list(mart.key[1:]), "left")
-        .withColumn("stat_date", each_date(*stat_dates))
-        .select(*mart.columns)
+    """The mart's groups with their median pay, and the measures that its passes take along."""
+    return median_money(
+        vacancies, mart.key[1:], pay(), "median_salary", partials=partials, measures=measures
     )
 
 
+def _dated(mart: Table, rows: DataFrame, stat_dates: Sequence[date]) -> DataFrame:
+    return rows.withColumn("stat_date", each_date(*stat_dates)).select(*mart.columns)
+
+
 BUILDERS = {
     SKILLS_STATS: skills_stats,
     COMPANY_STATS: company_stats,

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hiremill.domain import RUB_RATES
 from hiremill.functions.aggregates import row_count, total
 from hiremill.functions.money import Rates
-from hiremill.operators.joins import union_all
+from hiremill.operators.joins import matching, union_all
+from hiremill.operators.sizing import measured
 from hiremill.plans.core import accepted, prepare
 from hiremill.sources.core import Core
 from hiremill.sources.payloads import MAX_LENGTHS, MAX_SKILL_LENGTH
@@ -70,17 +71,17 @@ def id_collisions(core: Core) -> DataFrame:
 
     An id has one vacancy per source at most, so its group is no larger than the list of sources.
     """
-    shared = (
-        core.vacancies.groupBy("vacancy_id")
+    sources_per_id = core.vacancies.groupBy("vacancy_id").count()
+    shared = measured(sources_per_id.where("count > 1").drop("count"))
+    vacancies = matching(core.vacancies, shared, "vacancy_id")
+    links = matching(core.links, shared, "vacancy_id")
+    return (
+        vacancies.groupBy("vacancy_id")
         .agg(
             F.sort_array(F.collect_set("source")).alias("sources"),
             F.size(F.collect_set("title")).cast("bigint").alias("title_count"),
         )
-        .where(F.size("sources") > 1)
-    )
-    links = core.links.groupBy("vacancy_id").agg(row_count("link_count"))
-    return (
-        shared.join(links, "vacancy_id", "left")
+        .join(links.groupBy("vacancy_id").agg(row_count("link_count")), "vacancy_id", "left")
         .fillna({"link_count": 0})
         .withColumn("extra_pairs", F.expr("link_count * (size(sources) - 1)"))
     )

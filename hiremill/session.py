@@ -16,6 +16,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches are kept per city or skill; by default, Spark would sort beyond 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Batches and iterations repeat their plans, and can then reuse the generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # These two only add start-up time: to each JVM, and to each column expression.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

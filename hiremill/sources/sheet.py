@@ -34,6 +34,7 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -54,8 +55,10 @@ def write_csv(sheet: DataFrame, folder: str) -> None:
     sheet.write.options(**_CSV_DIALECT).csv(folder, lineSep="\n", nullValue="", emptyValue='""')
 
 
-def read_csv(spark: SparkSession, path: str, line_break: str = "\n") -> DataFrame:
-    """Read an exported sheet, every cell as text. All files must have the same header."""
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an exported sheet, every cell as text. All files must have the same header line."""
+    first_line = spark.read.text(path, lineSep="\n").first()
+    line_break = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
     options = {**_CSV_DIALECT, "multiLine": True, "lineSep": line_break}
     header = spark.read.options(**options).csv(path).columns
     check_columns(header)

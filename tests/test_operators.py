@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiremill.operators import graphs, itemsets, joins, ranking, sequences, sizing
-from hiremill.operators.quantiles import Distribution
+from hiremill.operators.quantiles import exact_percentiles
 from hiremill.scratch import materialize
 from tests.compare import assert_same_rows, pagerank_in_python, plan_of, rows_of
 from tests.made_up import frame
@@ -50,7 +50,7 @@ def test_a_small_batch_narrows_a_large_table_without_losing_matches(spark, monke
 
 
 @pytest.mark.parametrize("band_width", [0.02, 7, 10_000])
-def test_percentiles_are_exact(spark, dice, band_width):
+def test_percentiles_are_exact(spark, dice, either_size, band_width):
     values = [None, *(Decimal(dice.randrange(-3000, 9000)) / 100 for _ in range(40))]
     rows = [(key or None, dice.choice(values), dice.randrange(1, 4)) for key in hot_keys(dice, 150)]
     percents = {f"p{p}": p for p in (0, 10, 33, 50, 99, 100)}
@@ -63,13 +63,12 @@ def test_percentiles_are_exact(spark, dice, band_width):
         return ordered[rank] + (ordered[rank + bool(rest)] - ordered[rank]) * rest / 100
 
     weighted = frame(spark, "k INT, v DECIMAL(12,2), w INT", [*rows, (9, None, 1)])
-    assert_same_rows(
-        Distribution(weighted, ["k"], F.col("v"), "w", band_width).percentiles(percents),
-        [
-            (key, len(group), *(percentile(sorted(group), p) for p in percents.values()))
-            for key, group in groups.items()
-        ],
-    )
+    expected = [
+        (key, len(group), *(percentile(sorted(group), p) for p in percents.values()))
+        for key, group in groups.items()
+    ]
+    found = exact_percentiles(weighted, ["k"], F.col("v"), percents, "w", band_width)
+    assert_same_rows(found, [*expected, (9, 0, *[None] * len(percents))])
 
 
 @pytest.mark.parametrize("limit", [3, 1200])

@@ -4,13 +4,14 @@ The postings and broken lines here are made up for the tests.
 """
 
 import json
+import random
 from datetime import timedelta
 
 import pytest
 
 from hiremill.sources import documents, lake, sheet
 from hiremill.sources.feeds import FlatSearch, NestedSearch, enveloped_source_union_query
-from hiremill.sources.tables import read_table
+from hiremill.sources.tables import SHEET_CELLS, read_table
 from hiremill.warehouse.tables import UNREADABLE_LINES
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import DAY, lake_file, table
@@ -61,6 +62,29 @@ def test_every_cell_survives_csv(spark, awkward, tmp_path):
     assert_same_rows(sheet.read_csv(spark, str(tmp_path / "csv")), rows)
 
 
+def test_random_mixes_of_special_characters_survive_csv(spark, tmp_path):
+    dice = random.Random(6)
+
+    def cell():
+        return "".join(dice.choices('",\\\n\r\t \0#\ufeff\u2028a😀', k=dice.randrange(4)))
+
+    cells = [{"row_no": n, **{name: cell() for name in SHEET_CELLS}} for n in range(500)]
+    rows = table(spark, "sheet_rows", cells)
+    sheet.write_csv(rows, str(tmp_path / "csv"))
+    assert_same_rows(sheet.read_csv(spark, str(tmp_path / "csv")), rows)
+
+
+def test_a_spreadsheet_programs_export_is_read(spark, tmp_path):
+    header = ",".join(sheet.REQUIRED_COLUMNS)
+    exported = f'\ufeff{header}\r\n1,7,"two\nlines",,,,,,,,"etl, sql"\r\n2,8,b,,,,,,,,sql\r\n'
+    (tmp_path / "sheet.csv").write_bytes(exported.encode())
+    read = sheet.read_csv(spark, str(tmp_path / "sheet.csv"))
+    assert rows_of(read, "row_no", "name", "key_skills") == [
+        (1, "two\nlines", "etl, sql"),
+        (2, "b", "sql"),
+    ]
+
+
 def test_a_sheet_without_a_required_column_is_refused(spark, awkward, tmp_path):
     rows = read_table(spark, awkward, "sheet_rows").drop("area_name")
     sheet.write_csv(rows, str(tmp_path / "csv"))
