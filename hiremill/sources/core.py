@@ -70,12 +70,10 @@ class Core:
 
     @cached_property
     def skill_sets(self) -> DataFrame:
-        """``named_links`` without repeats, which arise where two skill ids share a name.
+        """``named_links`` without repeats, from skill ids that share a name or links stored twice.
 
-        If any do, the links are shuffled by id, which serves the distinct and a join to vacancies.
+        The links are shuffled once, by id, which serves both the distinct and a join to vacancies.
         """
-        if self.skills.groupBy("skill_name").count().where("count > 1").isEmpty():
-            return self.named_links
         return self.named_links.repartition("vacancy_id").distinct()
 
     def with_skills(self, vacancies: DataFrame) -> DataFrame:

@@ -88,6 +88,7 @@ def awkward_tables(seed=7):
     dice = random.Random(seed)
     keys = [(number, source) for number in range(1, 90) for source in SOURCES]
     links = {(dice.randrange(1, 100), dice.randrange(len(SKILLS) + 1)) for _ in range(700)}
+    links = sorted(links) + sorted(links)[::20]
     flat_feed = [_flat_feed_row(dice, number) for number in range(1, 150)]
     nested_feed = [_nested_posting(dice, str(number)) for number in range(1, 70)]
     return {
@@ -97,7 +98,7 @@ def awkward_tables(seed=7):
         "lake_lines": _lake(dice),
         "vacancies_raw": _staging(dice, dice.sample(keys, 70)),
         "vacancies": [_vacancy(dice, *key) for key in dice.sample(keys, 220)],
-        "vacancy_skills": [{"vacancy_id": v, "skill_id": s} for v, s in sorted(links) if v % 9],
+        "vacancy_skills": [{"vacancy_id": v, "skill_id": s} for v, s in links if v % 9],
         "companies": [
             {"company_id": n, "name": name, "industry": _attribute(dice), "created_at": NOON}
             for n, name in enumerate([*COMPANIES, "x" * 201])

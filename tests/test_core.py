@@ -46,6 +46,15 @@ def test_a_full_a_repeated_and_a_resumed_incremental_load_agree(spark, awkward):
     assert core_rows(resumed) == loaded
 
 
+def test_a_link_stored_twice_is_one_skill_of_its_vacancy(spark):
+    stored = {
+        "skills": [{"skill_id": 1, "skill_name": "etl"}],
+        "vacancy_skills": [{"vacancy_id": 7, "skill_id": 1}] * 2,
+    }
+    core = Core(lambda wanted: table(spark, wanted.name, stored[wanted.name]))
+    assert rows_of(core.skill_sets) == [(7, "etl")]
+
+
 def test_new_ids_stay_unique_when_hashes_clash(spark, warehouse, monkeypatch):
     monkeypatch.setattr(dimensions, "ID_MASK", 31)
     postings = frame(spark, "skills ARRAY<STRING>", [[list("abcdefghijkl")]])
