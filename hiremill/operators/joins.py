@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.operators.sizing import fits_broadcast
+from hiremill.scratch import materialize_with_totals
 
 # A key outside the commonest 4096 holds less than 1/4096 of the rows, and is joined unsplit.
 HOT_KEYS = 4096
@@ -24,13 +25,17 @@ def lookup(rows: DataFrame, dimension: DataFrame, *key: str, how: str = "left")
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(key), how)
     digest = _digest(rows, key)
-    hot = (
+    # Stored, so that both sides see one list, and so that a chain of lookups stays a short plan.
+    hot, totals = materialize_with_totals(
         rows.groupBy(digest.alias("_digest"))
         .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_ways"))
         .where("_ways > 1")
         .orderBy(F.desc("_ways"), "_digest")
-        .limit(HOT_KEYS)
+        .limit(HOT_KEYS),
+        keys=F.count("*"),
     )
+    if not totals["keys"]:
+        return rows.join(dimension, list(key), how)
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -20,7 +20,7 @@ OPEN_IDS = {"dim_companies": "company_id", "dim_cities": "city_id", "dim_skills"
 SIZE_DEPENDENT = (
     *("core_refresh", "skills_stats", "lake_to_staging", "cross_board_duplicates"),
     *("salary_outliers", "skill_pairs", "company_name_variants", "transform_gate"),
-    *("market_dynamics", "skill_salary_premium"),
+    *("market_dynamics", "skill_salary_premium", "skill_bundles"),
 )
 
 
