@@ -66,6 +66,10 @@ def _rate(text: str) -> tuple[str, Decimal]:
         raise argparse.ArgumentTypeError(f"{text!r} is not of the form EUR=95.5") from None
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 _OPTIONS = {
     "--adopt": {"help": "folder of <table>.parquet files that staging and core start from"},
     "--feed": {"required": True, "help": "the board's feed, as Parquet"},
@@ -78,8 +82,9 @@ _OPTIONS = {
     "--retry-delay": {"type": float, "default": 60, "metavar": "SECONDS"},
     "--since": {"type": date.fromisoformat, "required": True, "help": "first date to rebuild"},
     "--month-ends": {"action": "store_true", "help": "rebuild only the last day of each month"},
-    "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
-    "--every": {"type": float, "metavar": "SECONDS", "help": "keep running; default: catch up"},
+    "--inbox": {"required": True, "help": "folder in which the files arrive"},
+    "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running; default: catch up"},
+    "--keep": {"type": int, "default": 50, "metavar": "RELEASES"},
     "history": {"choices": HISTORIES},
     "job": {"choices": STREAMS},
 }
@@ -241,13 +246,26 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
                 release.compact(table)
 
 
+@_command("--keep")
+def superseded(warehouse: Warehouse, args: Namespace) -> None:
+    """Print the folders that the last releases no longer use, for a retention job to remove."""
+    for folder in warehouse.superseded_folders(args.keep):
+        print(folder)
+
+
 @_command("job", "--inbox", "--every")
 def stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Start or resume a streaming job."""
+    """Start or resume a streaming job over arriving Parquet files."""
     define, table = STREAMS[args.job]
-    every = None if args.every is None else timedelta(seconds=args.every)
     job = define(read_arrivals(warehouse.spark, args.inbox, table))
-    job.start(warehouse, every).awaitTermination()
+    job.start(warehouse, args.every).awaitTermination()
+
+
+@_command("--inbox", "--every")
+def stream_lake(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage JSON-lines files as they land in a lake folder."""
+    job = loads.lake_folder_to_staging(warehouse.spark, args.inbox)
+    job.start(warehouse, args.every).awaitTermination()
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

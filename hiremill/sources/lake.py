@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hiremill.functions.text import is_blank
 from hiremill.operators.joins import lookup
@@ -24,6 +25,7 @@ from hiremill.warehouse.tables import UNREADABLE_LINES, no_rows
 # The order in which lines count as having arrived.
 LANDING_ORDER = ("ds", "object_key", "line_no")
 
+_FILE_SCHEMA = "value STRING, source STRING, ds DATE"
 _SCAN_SCHEMA = """
     object_key STRING, source STRING, ds DATE, landed_at TIMESTAMP_NTZ, line STRING,
     _split STRUCT<file STRING, start BIGINT>, _place BIGINT"""
@@ -82,21 +84,33 @@ def scan_paths(
     """The lines under some paths of a folder, below which the source and date are spelled out."""
     if not paths:
         return no_rows(spark, _SCAN_SCHEMA)
-    reader = spark.read.schema("value STRING, source STRING, ds DATE").option("basePath", base)
-    lines = reader.text(paths, lineSep="\n")
+    lines = spark.read.schema(_FILE_SCHEMA).option("basePath", base).text(paths, lineSep="\n")
     if source is not None:
         lines = lines.where(F.col("source") == source)
-    return lines.selectExpr(
+    return with_places(_described(lines))
+
+
+def stream_lines(reader: DataStreamReader, folder: str) -> DataFrame:
+    """The lines of the files that arrive in a lake folder. Number each batch ``with_places``."""
+    return _described(reader.schema(_FILE_SCHEMA).text(folder, lineSep="\n"))
+
+
+def _described(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
         "regexp_extract(_metadata.file_path, '.*/(source=.*)') AS object_key",
         "ifnull(source, '') AS source",
         "ds",
         "convert_timezone('UTC', _metadata.file_modification_time) AS landed_at",
         "value AS line",
         "struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS _split",
-        "monotonically_increasing_id() AS _place",
     )
 
 
+def with_places(scanned: DataFrame) -> DataFrame:
+    """Note the order in which lines come out of their files, before anything shuffles them."""
+    return scanned.withColumn("_place", F.monotonically_increasing_id())
+
+
 def read_postings(
     warehouse: Warehouse, folder: str, source: str | None = None, ds: date | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from hiremill.operators.joins import matching
 from hiremill.operators.json_fields import keep_last_repeated_member
@@ -28,15 +28,19 @@ from hiremill.warehouse.tables import Table
 BATCH_BYTES_PER_CORE = 1 << 30
 
 
+def bounded_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader whose micro-batches are limited in files, or else in bytes."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+
+
 def read_arrivals(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive under ``path`` as a stream with an input table's schema."""
-    if files_per_batch:
-        limit = {"maxFilesPerTrigger": files_per_batch}
-    else:
-        limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(path)
+    return bounded_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

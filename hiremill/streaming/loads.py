@@ -11,8 +11,9 @@ from hiremill.plans.dimensions import CITY, COMPANY
 from hiremill.plans.staging import stage_lines
 from hiremill.scratch import scratch_table
 from hiremill.session import concurrently
+from hiremill.sources.lake import number_lines, stream_lines, with_places
 from hiremill.sources.tables import scratch_warehouse
-from hiremill.streaming.jobs import StreamJob, stream_table
+from hiremill.streaming.jobs import StreamJob, bounded_reader, stream_table
 from hiremill.warehouse.store import LoadCounts, Release
 from hiremill.warehouse.tables import CITIES, COMPANIES, VACANCIES
 
@@ -22,6 +23,16 @@ def lake_to_staging(lines: DataFrame) -> StreamJob:
     return StreamJob("staging", lines, stage_lines)
 
 
+def lake_folder_to_staging(spark: SparkSession, folder: str) -> StreamJob:
+    """Like ``lake_to_staging``, straight from the JSON-lines files that land in a lake folder."""
+
+    def apply(release: Release, batch: DataFrame) -> LoadCounts:
+        with scratch_table(with_places(batch)) as scanned:
+            return stage_lines(release, number_lines(scanned))
+
+    return StreamJob("lake_folder", stream_lines(bounded_reader(spark), folder), apply)
+
+
 def core_upsert(staged: DataFrame) -> StreamJob:
     """Upsert staged rows into the vacancy table, adding their companies and cities.
 

@@ -80,9 +80,17 @@ class Warehouse:
     def snapshot(self) -> Snapshot:
         """All tables as of the latest release. Later releases don't change what it reads."""
         latest = self.folder.last_matching("_releases/*.json")
-        if latest is None:
-            return Snapshot(self, 0, {}, {}, {})
-        state = json.loads(self.folder.read(latest))
+        return self._load(latest) if latest else Snapshot(self, 0, {}, {}, {})
+
+    def superseded_folders(self, releases_kept: int) -> list[str]:
+        """The written folders that only releases before the last few use; none is removed here."""
+        if releases_kept < 1:
+            raise ValueError("the latest release is always kept")
+        used = [self._load(name).folders() for name in self.folder.matching("_releases/*.json")]
+        return sorted(set().union(*used[:-releases_kept]).difference(*used[-releases_kept:]))
+
+    def _load(self, name: str) -> Snapshot:
+        state = json.loads(self.folder.read(name))
         parts = {path: [Part(**part) for part in found] for path, found in state["parts"].items()}
         return Snapshot(self, state["number"], state["definitions"], parts, state["progress"])
 
@@ -138,6 +146,16 @@ class Snapshot:
         """The table's folders, oldest first."""
         return self.parts.get(table.path, [])
 
+    def folders(self) -> set[str]:
+        """The warehouse's own folders that any table reads from."""
+        return {
+            f"{self.warehouse.root}/{path}/write={write}"
+            for path, parts in self.parts.items()
+            for part in parts
+            for write in (part.write, part.replaces)
+            if write
+        }
+
     def read(self, table: Table, **partition: object) -> DataFrame:
         """The table, or one partition of it without touching the others' files."""
         if not set(partition) <= set(table.partition_by):

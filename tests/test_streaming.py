@@ -1,6 +1,7 @@
 """The streaming jobs give the same tables however rows arrive, and across stops."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ from hiremill.sources.tables import scratch_warehouse, table_path
 from hiremill.streaming import counts, loads, postings
 from hiremill.streaming.jobs import read_arrivals
 from hiremill.warehouse.runlog import read_runs
-from hiremill.warehouse.tables import CORE, STAGING, VACANCIES
-from tests.compare import assert_same_rows, duck
+from hiremill.warehouse.tables import CORE, STAGING, UNREADABLE_LINES, VACANCIES
+from tests.compare import assert_same_rows, duck, rows_of
+from tests.made_up import DAY
 
 JOBS = {
     "lake_to_staging": (loads.lake_to_staging, "lake_lines", STAGING),
@@ -58,6 +60,26 @@ def test_shuffled_batches_a_stop_and_a_replay_give_the_batch_result(spark, awkwa
     assert read_runs(warehouse).count() == 3
 
 
+def test_a_running_job_stages_files_as_they_land_in_a_lake_folder(spark, warehouse, tmp_path):
+    # Made-up files: the second repeats a posting and has a broken line.
+    files = {"2026-06-29": '{"id": 1}', "2026-06-30": '{"id": "1"}\ncut\n{"id": 2}'}
+    lake = tmp_path / "lake"
+    lake.mkdir()
+    query = loads.lake_folder_to_staging(spark, str(lake)).start(warehouse, timedelta(seconds=0.2))
+    try:
+        for ds, text in files.items():
+            folder = lake / "source=flat_board" / f"ds={ds}"
+            folder.mkdir(parents=True)
+            (folder / "_arriving").write_text(text)
+            (folder / "_arriving").rename(folder / "search.json")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    staged = rows_of(warehouse.read(STAGING), "source", "raw_json", "line_no")
+    assert staged == [("flat_board", '{"id": 1}', 1), ("flat_board", '{"id": 2}', 3)]
+    assert rows_of(warehouse.read(UNREADABLE_LINES), "ds", "line_no") == [(DAY, 2)]
+
+
 def test_a_checkpoint_that_is_behind_its_tables_is_refused(spark, warehouse, tmp_path):
     job = loads.lake_to_staging(read_arrivals(spark, str(tmp_path), "lake_lines"))
     with warehouse.release() as release:

@@ -83,6 +83,19 @@ def test_upserts_hide_older_rows_and_are_compacted(warehouse, notes, monkeypatch
     assert len(warehouse.snapshot().parts_of(NOTES)) == 3
 
 
+def test_superseded_folders_are_those_that_no_kept_release_reads(warehouse, notes):
+    folders = []
+    for version in "abc":
+        with warehouse.release() as release:
+            release.replace(NOTES, notes((1, version)))
+            release.append(MEMOS, notes((1, version)))
+        folders += [folder for folder in release.folders() if NOTES.path in folder]
+    warehouse.begin().replace(NOTES, notes((1, "still being written")))
+    assert warehouse.superseded_folders(releases_kept=1) == folders[:2]
+    assert warehouse.superseded_folders(releases_kept=3) == []
+    assert all(Path(folder).is_dir() for folder in folders)
+
+
 def test_appending_absent_keys_counts_written_and_skipped_rows(warehouse, notes):
     with warehouse.release() as release:
         assert release.append_absent(NOTES, notes((1, "first"))) == LoadCounts(1, 0)
