@@ -108,27 +108,26 @@ def _apply_batch(
         pooled = listed.union(shared_links).join(postings, "vacancy_id", "left_semi")
         return release.upsert(VACANCY_SKILLS, pooled.distinct(), keys=postings)
 
-    entry = _account(release.read(VACANCIES), batch, end.date().replace(day=1))
     written, failed, *_ = concurrently(
         release.spark,
         lambda: release.upsert(VACANCIES, vacancy_rows(release, postings)),
         lambda: quarantine(release, batch),
-        lambda: release.append(CORE_BATCHES, entry),
+        lambda: release.append(CORE_BATCHES, _account(release.base, batch, end.date())),
         replace_links,
     )
     release.progress[_CORE_POSITION] = end.isoformat()
     return LoadCounts(rows_written=written, rows_failed=failed)
 
 
-def _account(stored: DataFrame, batch: DataFrame, month: date) -> DataFrame:
+def _account(before: Snapshot, batch: DataFrame, day: date) -> DataFrame:
     tallies = [
-        stored.selectExpr("1 AS stored"),
+        before.read(VACANCIES).selectExpr("1 AS stored"),
         batch.selectExpr("int(loadable) AS loaded", "int(NOT loadable) AS quarantined"),
-        matching(stored, accepted(batch), *VACANCIES.key).selectExpr("1 AS replaced"),
+        before.read_matching(VACANCIES, accepted(batch)).selectExpr("1 AS replaced"),
     ]
     inserted = total("loaded") - total("replaced")
     return union_all(tallies).select(
-        F.lit(month).alias("load_month"),
+        F.lit(day.replace(day=1)).alias("load_month"),
         inserted.alias("inserted"),
         total("replaced").alias("replaced"),
         total("quarantined").alias("quarantined"),

@@ -66,7 +66,8 @@ def stage_lines(release: Release, lines: DataFrame) -> LoadCounts:
 def stage_sheet(release: Release, sheet: DataFrame) -> LoadCounts:
     """Stage each new id's topmost row as a nested payload; quarantine rows without id or name."""
     is_usable = F.isnotnull("id") & F.isnotnull("name")
-    usable, unusable = (_sheet_payloads(sheet.where(test)) for test in (is_usable, ~is_usable))
+    usable = _sheet_payloads(spread(sheet.where(is_usable)))
+    unusable = _sheet_payloads(sheet.where(~is_usable))
     return _stage(release, usable, ("row_no",), REJECTED_SHEET_ROWS, unusable)
 
 

@@ -15,7 +15,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from hiremill.operators.joins import matching
 from hiremill.operators.json_fields import keep_last_repeated_member
 from hiremill.operators.sizing import spread
 from hiremill.scratch import scratch_table
@@ -108,5 +107,5 @@ def fold_into(
     if not release.parts_of(table):
         return LoadCounts(release.append(table, news))
     with scratch_table(news) as news:
-        touched = matching(release.read(table), news, *table.key)
+        touched = release.read_matching(table, news)
         return LoadCounts(release.upsert(table, combine(news.unionByName(touched))))

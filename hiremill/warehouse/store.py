@@ -163,6 +163,11 @@ class Snapshot:
         parts = [part for part in self.parts_of(table) if part.within([partition])]
         return self._current(table, parts).selectExpr(*table.columns)
 
+    def read_matching(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The table's rows whose key is in the batch. For a small batch, it is only scanned."""
+        near = self._current(table, self.parts_of(table), batch).selectExpr(*table.columns)
+        return near.join(batch.select(*table.key), list(table.key), "left_semi")
+
     def read_flagging_new(self, table: Table, since: Snapshot) -> DataFrame:
         """The table with ``is_new``, which is true for rows written after an earlier snapshot."""
         parts = self.parts_of(table)
@@ -182,7 +187,9 @@ class Snapshot:
         for table in tables:
             self.read(table).createOrReplaceTempView(f"{table.layer}_{table.name}")
 
-    def _current(self, table: Table, parts: list[Part]) -> DataFrame:
+    def _current(
+        self, table: Table, parts: list[Part], batch: DataFrame | None = None
+    ) -> DataFrame:
         """The parts' rows with their ``write``, less the rows that a later upsert replaced."""
         frames = []
         if adopted := [part.adopted for part in parts if part.adopted]:
@@ -193,6 +200,8 @@ class Snapshot:
         if not frames:
             return no_rows(self.spark, f"{table.schema}, write STRING")
         stored = union_all(frames)
+        if batch is not None:
+            stored = narrowed_to(stored, batch, *table.key)
         if key_lists := [part.replaces for part in parts if part.replaces]:
             later = self._scan(table, key_lists).alias("later")
             same_key = [F.expr(f"stored.{column} = later.{column}") for column in table.key]

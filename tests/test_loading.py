@@ -9,6 +9,7 @@ from datetime import timedelta
 import pytest
 
 from hiremill.plans import ingest, staging
+from hiremill.quality.lake import batch_duplicates
 from hiremill.quality.staging import SCREENED, RulesBroken, screen_staging
 from hiremill.sources.feeds import PRUNED_MEMBERS
 from hiremill.sources.tables import read_table, scratch_warehouse
@@ -20,7 +21,7 @@ from hiremill.warehouse.tables import (
     UNREADABLE_LINES,
 )
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import DAY, lake_file, table
+from tests.made_up import DAY, lake_file, staged_row, table
 
 
 def test_a_second_ingest_replaces_its_files_and_stages_nothing(spark, sample, warehouse):
@@ -77,6 +78,18 @@ def test_sheet_rows_without_id_or_name_are_quarantined_once(spark, warehouse):
     assert rejected == [(0, ("no_name",)), (3, ("no_id", "no_name"))]
 
 
+def test_a_long_file_is_cut_into_batches_of_records_not_lines(spark):
+    ids = [*range(999), 0, *range(999, 1999), 1998, 5, 5]
+    lines = [line for number in ids for line in ({"id": number}, "")]
+    staged = table(spark, "vacancies_raw", [staged_row(5, {})])
+    batches = batch_duplicates(table(spark, "lake_lines", lake_file("f", lines)), staged)
+    assert rows_of(batches) == [
+        ("f", 1, 1000, 998, 1, True),
+        ("f", 2, 1000, 1000, 0, False),
+        ("f", 3, 3, 1, 0, False),
+    ]
+
+
 def test_screening_splits_staging_or_strictly_refuses_it(spark, awkward):
     warehouse = scratch_warehouse(spark, awkward, STAGING)
     with pytest.raises(RulesBroken, match="bad_id"):

@@ -49,6 +49,16 @@ def test_a_small_batch_narrows_a_large_table_without_losing_matches(spark, monke
     assert rows_of(joins.narrowed_to(stored, batch, "k", "side")) == [(4, 0), (7, 1)]
 
 
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
+    def noise(rows, files):
+        return materialize(spark.range(rows, numPartitions=files).selectExpr("xxhash64(id) AS n"))
+
+    cores = spark.sparkContext.defaultParallelism
+    tiny, one_file, many_files = noise(10, 1), noise(50_000, 1), noise(600_000 * cores, cores)
+    assert sizing.spread(tiny) is tiny and sizing.spread(many_files) is many_files
+    assert f"RoundRobinPartitioning({cores})" in plan_of(sizing.spread(one_file)) or cores == 1
+
+
 @pytest.mark.parametrize("band_width", [0.02, 7, 10_000])
 def test_percentiles_are_exact(spark, dice, either_size, band_width):
     values = [None, *(Decimal(dice.randrange(-3000, 9000)) / 100 for _ in range(40))]

@@ -22,7 +22,8 @@ SCALARS = (
     *("true", "false", '"true"', "7", "0", "-0", "7.50", "1e3", "1E400", "12345678901234567890"),
     *('"120000.50"', '"1e3"', '"+5"', "99999999.99", "100000000", "-100000000", '"3.50"'),
     *('"2026-06-30"', '"2026-02-30"', '"2026-06-30T23:59:59-03:00"', '"2026-06-30 24:00:00"'),
-    *('"2026-06-30T10:00"', '"0000-01-01"', "{}", "[]", '{"a": 1, "a": 2}', f'"{"ж" * 41}"'),
+    *('"2026-06-30T10:00"', '"0000-01-01"', "{}", "[]", '{"a": 1, "a": 2}'),
+    *(f'"{"😀" * length}"' for length in (40, 41, 101, 201)),
 )
 SHAPE = {
     **dict.fromkeys(("id", "job_title", "name", "company", "salary_currency", "seniority")),
@@ -67,7 +68,7 @@ def text(*values):
 def amount(value):
     is_digits = isinstance(value, str) and re.fullmatch(r"-?\d+(\.\d+)?", value)
     if isinstance(value, Number) or is_digits:
-        return Decimal(value) if abs(Decimal(value)) < 100_000_000 else None
+        return Decimal(value) if abs(float(value)) < 100_000_000 else None
     return None
 
 
@@ -82,12 +83,31 @@ def published(payload):
         return None
 
 
+def parsed(line):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(line, parse_int=Number, parse_float=Number, parse_constant=refuse)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def damaged(dice, line):
+    """The line with a stretch of it cut out, or replaced by a stray character."""
+    start = dice.randrange(len(line))
+    stray = dice.choice(["", *'{}[]",:\\ 1.e-X'])
+    return line[:start] + stray + line[start + dice.choice([0, 1, 1, 5, len(line)]) :]
+
+
 def read_in_python(line):
-    p = json.loads(line, parse_int=Number, parse_float=Number)
+    p = parsed(line) or {}
     listed = p.get("technology_slugs")
     if listed is None and isinstance(p.get("key_skills"), list):
         listed = [at(entry, "name") for entry in p["key_skills"]]
     fields = {
+        "is_object": parsed(line) is not None,
         "id": text(p.get("id")),
         "title": text(p.get("job_title"), p.get("name")),
         "company": text(p.get("company"), at(p, "employer", "name")),
@@ -102,12 +122,20 @@ def read_in_python(line):
     }
     amounts = (p.get("min_annual_salary"), at(p, "salary", "from"))
     is_dated = p.get("date_posted") is not None or p.get("published_at") is not None
+    industry = text(at(p, "company_object", "industry"), at(p, "employer", "industry"))
+    level = text(p.get("seniority"), at(p, "experience", "id"))
+    limits = {
+        200: [fields["company"], industry],
+        100: [fields["region"], level, *fields["skills"]],
+        40: [fields["city"]],
+        6: [fields["currency"]],
+    }
     verdicts = {
         "no_title": fields["title"] is None,
         "bad_amount": any(value is not None and amount(value) is None for value in amounts),
         "bad_flag": any(not isinstance(p.get(flag), bool | None) for flag in ("remote", "hybrid")),
         "bad_date": is_dated and fields["published_at"] is None,
-        "too_long": len(fields["city"] or "") > 40 or len(fields["currency"] or "") > 6,
+        "too_long": any(len(one or "") > most for most, some in limits.items() for one in some),
     }
     return {**fields, "broken_rules": [rule for rule, is_broken in verdicts.items() if is_broken]}
 
@@ -119,6 +147,7 @@ def staging(spark, *texts):
 def test_fields_and_rules_match_a_python_reading_of_random_payloads(spark):
     dice = random.Random(1)
     lines = [random_json(dice, SHAPE, 0) for _ in range(5000)]
+    lines += [damaged(dice, line) for line in lines]
     read = payloads.validate(staging(spark, *lines), "id", "remote", "annual_from", "monthly_from")
     rows = read.collect()
     assert len(rows) == len(lines)

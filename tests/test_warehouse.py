@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from hiremill import scratch
+from hiremill.operators import sizing
 from hiremill.quality.runs import load_metrics
 from hiremill.warehouse import store
 from hiremill.warehouse.runlog import logged_run, read_runs, run_job
 from hiremill.warehouse.store import ConcurrentRelease, LoadCounts
 from hiremill.warehouse.tables import DATA_TABLES, STAGING, VACANCIES, Field, Table, required
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.made_up import DAY, frame
 
 FIELDS = (required("k", "INT"), Field("v", "STRING", default="'unset'"))
@@ -83,6 +84,18 @@ def test_upserts_hide_older_rows_and_are_compacted(warehouse, notes, monkeypatch
     assert len(warehouse.snapshot().parts_of(NOTES)) == 3
 
 
+def test_a_batch_reads_the_current_rows_of_its_keys_from_a_large_table(
+    spark, warehouse, notes, monkeypatch
+):
+    with warehouse.release() as release:
+        release.append(NOTES, spark.range(100_000).toDF("k"))
+        release.upsert(NOTES, notes((1, "new"), (3, "new")))
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
+    found = release.read_matching(NOTES, notes((1, None), (2, None), (-1, None)))
+    assert rows_of(found) == [(1, "new"), (2, "unset")]
+    assert "xxhash64" in plan_of(found)
+
+
 def test_superseded_folders_are_those_that_no_kept_release_reads(warehouse, notes):
     folders = []
     for version in "abc":
