@@ -275,7 +275,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name.removesuffix("_query"): function
         for module in modules
         for name, function in vars(importlib.import_module(module.name)).items()
-        if name.endswith("_query")
+        if name.endswith("_query") and not name.startswith("_")
     }
 
 

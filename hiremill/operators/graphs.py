@@ -19,6 +19,9 @@ from hiremill.scratch import materialize, materialize_with_totals
 # PageRank writes its scores out after this many trips to the large side and back.
 _TRIPS_PER_CUT = 5
 
+# The most nodes whose scores it broadcasts anew in every trip.
+_BROADCAST_NODES = 200_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each ``node`` with the smallest ``root`` that it reaches.
@@ -71,7 +74,7 @@ def bipartite_pagerank(edges: DataFrame, steps: int, damping: float) -> DataFram
         raise ValueError("PageRank takes at least two steps")
     edges = materialize(edges)
     rights, totals = materialize_with_totals(_strengths(edges, "right"), nodes=F.count("*"))
-    is_narrow = fits_broadcast(rights)
+    is_narrow = totals["nodes"] <= _BROADCAST_NODES and fits_broadcast(rights)
     if is_narrow:
         edges = edges.repartition("left").sortWithinPartitions("left").persist()
     try:
