@@ -17,7 +17,7 @@ from hiremill.operators.sizing import fits_broadcast
 from hiremill.scratch import materialize, materialize_with_totals
 
 # PageRank writes its scores out after this many trips to the large side and back.
-_TRIPS_PER_CUT = 5
+_TRIPS_PER_CUT = 3
 
 # The most nodes whose scores it broadcasts anew in every trip.
 _BROADCAST_NODES = 200_000
