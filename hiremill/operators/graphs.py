@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hiremill.functions.aggregates import total
 from hiremill.operators.joins import lookup
-from hiremill.operators.sizing import fits_broadcast
+from hiremill.operators.sizing import is_small
 from hiremill.scratch import materialize, materialize_with_totals
 
 # PageRank writes its scores out after this many trips to the large side and back.
@@ -74,7 +74,7 @@ def bipartite_pagerank(edges: DataFrame, steps: int, damping: float) -> DataFram
         raise ValueError("PageRank takes at least two steps")
     edges = materialize(edges)
     rights, totals = materialize_with_totals(_strengths(edges, "right"), nodes=F.count("*"))
-    is_narrow = totals["nodes"] <= _BROADCAST_NODES and fits_broadcast(rights)
+    is_narrow = totals["nodes"] <= _BROADCAST_NODES and is_small(rights)
     if is_narrow:
         edges = edges.repartition("left").sortWithinPartitions("left").persist()
     try:

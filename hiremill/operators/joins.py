@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.operators.sizing import fits_broadcast
+from hiremill.operators.sizing import is_small
 from hiremill.scratch import materialize_with_totals
 
 # A key outside the commonest 4096 holds less than 1/4096 of the rows, and is joined unsplit.
@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, *key: str, how: str = "left")
     A small dimension is broadcast. With a large one, the commonest keys of ``rows``, null among
     them, are salted in proportion to their counts, and only their dimension rows are repeated.
     """
-    if fits_broadcast(dimension):
+    if is_small(dimension):
         return rows.join(F.broadcast(dimension), list(key), how)
     digest = _digest(rows, key)
     # Stored, so that both sides see one list, and so that a chain of lookups stays a short plan.
@@ -53,7 +53,7 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
 
     A small batch sends the hashes of its keys to the scan, so a large table is never shuffled.
     """
-    if fits_broadcast(stored) or not fits_broadcast(batch):
+    if is_small(stored) or not is_small(batch):
         return stored
     digest = _digest(stored, key)
     wanted = batch.select(digest.alias("_digest")).distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hiremill.functions.aggregates import total
 from hiremill.functions.money import to_cents
 from hiremill.operators.joins import lookup, union_all
-from hiremill.operators.sizing import measured, reads_little
+from hiremill.operators.sizing import is_small, measured
 from hiremill.scratch import materialize
 
 # A band of money holds at most a million distinct amounts.
@@ -45,7 +45,7 @@ def exact_percentiles(
     """
     rows = rows.withColumn("_value", value)
     count = total(F.when(F.isnotnull("_value"), F.col(weight) if weight else 1)).alias("_n")
-    if reads_little(rows):
+    if is_small(rows):
         counted = _with_ranks(rows.groupBy(*group, "_value").agg(count, *partials), group, "_value")
     else:
         rows = rows.withColumn("_band", F.floor(F.col("_value").cast("double") / band_width))

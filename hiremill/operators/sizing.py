@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hiremill.scratch import materialize
 
-# The most stored bytes that are ever broadcast.
+# Nothing is broadcast that comes from more stored bytes than these.
 BROADCAST_BYTES = 16 << 20
 
 # Below this size an input is parsed sooner than it is dealt out.
@@ -16,26 +16,20 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _LARGEST_SPLIT_BYTES = 128 << 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size of ``rows``: measured for files, and inflated after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a stored table, or a projection or summary of one, is small enough to broadcast."""
-    return estimated_bytes(rows) <= BROADCAST_BYTES
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all the tables that ``rows`` come from, before any filter or pruning."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all the tables behind ``rows`` together are no larger than a broadcast may be."""
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
-    return sum(sizes) <= BROADCAST_BYTES
+def is_small(rows: DataFrame) -> bool:
+    """Whether stored tables are small enough to broadcast them, or a part or summary of them."""
+    return input_bytes(rows) <= BROADCAST_BYTES
 
 
 def measured(summary: DataFrame) -> DataFrame:
     """A summary of large input, stored if need be, so that its true size decides how it joins."""
-    return summary if fits_broadcast(summary) else materialize(summary)
+    return summary if is_small(summary) else materialize(summary)
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
@@ -45,7 +39,7 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     A stream has no size of its own, and is judged by the files that it is ``sized_like``.
     """
     files = rows if sized_like is None else sized_like
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(files)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(files)
     if not _WORTH_SPREADING_BYTES <= size < cores * _LARGEST_SPLIT_BYTES:
         return rows
     busy = size / _SMALLEST_SPLIT_BYTES
