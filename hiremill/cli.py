@@ -16,7 +16,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-import hiremill
+from hiremill import analytics, models, plans, quality, sources, streaming
 from hiremill.domain import RUB_RATES
 from hiremill.functions.dates import days_between, month_ends
 from hiremill.operators.sizing import spread
@@ -269,11 +269,11 @@ def stream_lake(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The library's ``<name>_query`` functions by name."""
-    modules = pkgutil.walk_packages(hiremill.__path__, "hiremill.")
+    """The ``<name>_query`` functions on job postings, by name."""
     return {
         name.removesuffix("_query"): function
-        for module in modules
+        for package in (analytics, models, plans, quality, sources, streaming)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in vars(importlib.import_module(module.name)).items()
         if name.endswith("_query") and not name.startswith("_")
     }

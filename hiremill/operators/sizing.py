@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from hiremill.scratch import materialize
 
-# Nothing is broadcast that comes from more stored bytes than these.
-BROADCAST_BYTES = 16 << 20
-
 # Below this size an input is parsed sooner than it is dealt out.
 _WORTH_SPREADING_BYTES = 256 << 10
 
@@ -23,8 +20,12 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether stored tables are small enough to broadcast them, or a part or summary of them."""
-    return input_bytes(rows) <= BROADCAST_BYTES
+    """Whether stored tables are small enough to broadcast them, or a part or summary of them.
+
+    The bound is the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def measured(summary: DataFrame) -> DataFrame:

@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hiremill.session import session_setting
+
 # The folders that this process has named and not yet removed. No other path is ever removed.
 _own_folders: set[str] = set()
 
+# Of those, the ones named by the innermost running step that ``keeps_only_result``.
+_step_folders: ContextVar[set[str]] = ContextVar("step_folders")
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+P = ParamSpec("P")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, named by ``spark.checkpoint.dir``.
@@ -37,6 +48,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     _own_folders.add(folder)
+    _step_folders.get(set()).add(folder)
     return folder
 
 
@@ -66,6 +78,28 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
         _remove(spark, {own_folder})
 
 
+def keeps_only_result(step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a step store what it returns, and then free the disk that it used on the way there.
+
+    The step's first argument is a DataFrame. Its scratch tables are removed when it ends, and each
+    of its shuffles as soon as the table that the shuffle fed is written.
+    """
+
+    @wraps(step)
+    def stored(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = args[0].sparkSession
+        result_folder, made = scratch_folder(spark, "table"), set()
+        outer_step = _step_folders.set(made)
+        try:
+            with session_setting(spark, _SHUFFLE_CLEANUP, "true"):
+                return _store(step(*args, **kwargs), result_folder)
+        finally:
+            _step_folders.reset(outer_step)
+            _remove(spark, made)
+
+    return stored
+
+
 @contextmanager
 def tidying_up(spark: SparkSession) -> Iterator[None]:
     """Remove, after the block, all scratch folders made during it. Wrap a whole program in it."""

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from hiremill.operators import joins, sizing
-from hiremill.session import build_session
+from hiremill.operators import joins
+from hiremill.session import build_session, session_setting
 from hiremill.warehouse.store import Warehouse
 from tests.made_up import awkward_tables, write_tables
 
@@ -47,8 +47,13 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     """Makes every job take the way that it takes on large tables with hot keys."""
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+@pytest.fixture
+def little_is_small(spark):
+    """Makes a table of more than a few rows count as large."""
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10000"):
+        yield

@@ -42,10 +42,9 @@ def test_a_salted_lookup_equals_a_plain_join(spark, dice, nothing_is_small, how)
     assert_same_rows(looked_up, rows.join(dimension, "k", how))
 
 
-def test_a_small_batch_narrows_a_large_table_without_losing_matches(spark, monkeypatch):
+def test_a_small_batch_narrows_a_large_table_without_losing_matches(spark, little_is_small):
     stored = materialize(spark.range(100_000).selectExpr("id AS k", "id % 2 AS side"))
     batch = frame(spark, "k INT, side INT", [(4, 0), (5, 0), (7, 1)])
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
     assert rows_of(joins.narrowed_to(stored, batch, "k", "side")) == [(4, 0), (7, 1)]
 
 

@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 
 from hiremill import scratch
-from hiremill.operators import sizing
 from hiremill.quality.runs import load_metrics
 from hiremill.warehouse import store
 from hiremill.warehouse.runlog import logged_run, read_runs, run_job
@@ -85,12 +84,11 @@ def test_upserts_hide_older_rows_and_are_compacted(warehouse, notes, monkeypatch
 
 
 def test_a_batch_reads_the_current_rows_of_its_keys_from_a_large_table(
-    spark, warehouse, notes, monkeypatch
+    spark, warehouse, notes, little_is_small
 ):
     with warehouse.release() as release:
         release.append(NOTES, spark.range(100_000).toDF("k"))
         release.upsert(NOTES, notes((1, "new"), (3, "new")))
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
     found = release.read_matching(NOTES, notes((1, None), (2, None), (-1, None)))
     assert rows_of(found) == [(1, "new"), (2, "unset")]
     assert "xxhash64" in plan_of(found)
@@ -158,3 +156,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_step_keeps_its_result_and_removes_only_its_own_scratch_tables(spark):
+    @scratch.keeps_only_result
+    def doubled(rows):
+        return scratch.materialize(rows.union(rows))
+
+    earlier = scratch.materialize(spark.range(3))
+    before = set(Path(scratch.shared_folder(spark)).iterdir())
+    assert doubled(earlier).count() == 6 and earlier.count() == 3
+    assert len(set(Path(scratch.shared_folder(spark)).iterdir()) - before) == 1
