@@ -22,7 +22,8 @@ HISTOGRAM_TOP = 1_000_000
 # Pay this many times above or below the peers' median is an outlier.
 OUTLIER_FACTOR = 5
 
-_RATIO_BAND = 0.005
+# Ratios crowd between 0 and 3, so a band holds about a hundred-thousandth of the distinct ones.
+_RATIO_BAND = 0.00001
 
 
 def salary_percentiles(core: Core) -> DataFrame:
@@ -61,8 +62,8 @@ def with_peer_median(vacancies: DataFrame, *peers_share: str) -> DataFrame:
     paid = vacancies.withColumns({"pay": pay(), "peers": F.struct(*peers_share)})
     paid = paid.where("pay IS NOT NULL")
     medians = exact_percentiles(paid, peers_share, F.col("pay"), {"peer_median": 50})
-    medians = measured(medians.select(F.struct(*peers_share).alias("peers"), "peer_median"))
-    return lookup(paid, medians, "peers").drop("peers")
+    medians = measured(medians.withColumn("peers", F.struct(*peers_share)).drop(*peers_share))
+    return lookup(paid, medians, "peers", counts="value_count").drop("peers", "value_count")
 
 
 def salary_outliers(vacancies: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:

@@ -8,7 +8,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hiremill.domain import REPORT_DATE
 from hiremill.functions.aggregates import leader, row_count
 from hiremill.functions.dates import period_start
 from hiremill.functions.money import mean
@@ -16,7 +15,7 @@ from hiremill.operators.itemsets import distinct_baskets, frequent_sets, item_co
 from hiremill.operators.joins import lookup, union_all
 from hiremill.operators.ranking import top_per_group
 from hiremill.operators.sizing import measured
-from hiremill.plans.marts import skills_stats
+from hiremill.plans.marts import skill_totals
 from hiremill.scratch import materialize
 from hiremill.sources.core import Core
 
@@ -139,7 +138,7 @@ def skill_demand_trend_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def skill_dashboard_rollup_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report date's skill mart, rolled up to one line per skill."""
-    return dashboard_rollup(skills_stats(Core.from_folder(spark, sf_dir), REPORT_DATE))
+    return dashboard_rollup(skill_totals(Core.from_folder(spark, sf_dir)))
 
 
 def skill_pairs_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Exact quantiles, for groups of any size.
 
 Spark's own ``percentile`` gathers a group's values in one task's memory and works in floating
-point. Here a first pass counts the rows per band of neighbouring values, which shows the bands that
-hold the wanted ranks. A second pass counts the distinct values of just those bands. Both passes
-aggregate before they shuffle, and only their counts are ever sorted. An input of a few megabytes
-needs no narrowing down, and skips the first pass.
+point. Here the rows are read once, to count each group's distinct values. Those stored counts are
+summed per band of neighbouring values, which shows the bands that hold the wanted ranks, and only
+the values of those bands are sorted.
 """
 
 from __future__ import annotations
@@ -16,8 +15,7 @@ from pyspark.sql import functions as F
 
 from hiremill.functions.aggregates import total
 from hiremill.functions.money import to_cents
-from hiremill.operators.joins import lookup, union_all
-from hiremill.operators.sizing import is_small, measured
+from hiremill.operators.joins import union_all
 from hiremill.scratch import materialize
 
 # A band of money holds at most a million distinct amounts.
@@ -45,13 +43,10 @@ def exact_percentiles(
     """
     rows = rows.withColumn("_value", value)
     count = total(F.when(F.isnotnull("_value"), F.col(weight) if weight else 1)).alias("_n")
-    if is_small(rows):
-        counted = _with_ranks(rows.groupBy(*group, "_value").agg(count, *partials), group, "_value")
-    else:
-        rows = rows.withColumn("_band", F.floor(F.col("_value").cast("double") / band_width))
-        bands = materialize(rows.groupBy(*group, "_band").agg(count, *partials))
-        wanted = _wanted_bands(bands, group, percents)
-        counted = union_all([_values_within(wanted, rows, group, count), bands])
+    band = F.floor(F.col("_value").cast("double") / band_width)
+    counts = rows.groupBy(*group, "_value").agg(count, *partials)
+    counts = materialize(counts.withColumn("_band", band))
+    counted = union_all([_ranked_values(counts, group, percents), counts])
     results = (
         F.expr(f"sum(_value * (CAST(nullif({_share(p)}, 0) AS DECIMAL(3)) * 0.01))").alias(name)
         for name, p in percents.items()
@@ -68,39 +63,26 @@ def median_money(
     return medians.withColumn(name, to_cents(F.col(name))).drop("value_count")
 
 
-def _with_ranks(counted: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """Add the group's count ``_below`` each row's ``_n``, and its ``_total``."""
-    in_order = Window.partitionBy(*group).orderBy(order)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counted.withColumns({"_below": _below(group, order), "_total": F.sum("_n").over(whole)})
-
-
-def _below(group: Sequence[str], order: str) -> Column:
-    return F.sum("_n").over(Window.partitionBy(*group).orderBy(order)) - F.col("_n")
-
-
-def _wanted_bands(bands: DataFrame, group: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
-    """The bands that hold a wanted rank, with the count ``_skipped`` in the other bands below."""
-    return (
-        _with_ranks(bands, group, "_band")
-        .where(" OR ".join(f"{_share(percent)} > 0" for percent in percents.values()))
-        .withColumn("_skipped", F.col("_below") - _below(group, "_band"))
-    )
+def _ranked_values(
+    counts: DataFrame, group: Sequence[str], percents: Mapping[str, int]
+) -> DataFrame:
+    """The values in the bands that hold a wanted rank, with the count ``_below`` and ``_total``."""
 
+    def below(order: str, *within: str) -> Column:
+        return F.sum("_n").over(Window.partitionBy(*within).orderBy(order)) - F.col("_n")
 
-def _values_within(
-    wanted: DataFrame, rows: DataFrame, group: Sequence[str], count: Column
-) -> DataFrame:
-    """The distinct values of the wanted bands, ranked as among all of their group's."""
     # As a struct, the key matches on nulls too.
     cell = F.struct(*group, "_band").alias("_cell")
-    offsets = measured(wanted.select(cell, "_skipped", "_total"))
-    return (
-        lookup(rows.select("*", cell), offsets, "_cell", how="inner")
-        .groupBy(*group, "_value", "_skipped", "_total")
-        .agg(count)
-        .withColumn("_below", F.col("_skipped") + _below(group, "_value"))
+    wanted = (
+        counts.groupBy(*group, "_band")
+        .agg(F.sum("_n").alias("_n"))
+        .withColumn("_below", below("_band", *group))
+        .withColumn("_total", F.sum("_n").over(Window.partitionBy(*group)))
+        .where(" OR ".join(f"{_share(percent)} > 0" for percent in percents.values()))
+        .select(cell, "_below", "_total")
     )
+    values = counts.select(cell, *group, "_value", "_n").join(wanted.hint("merge"), "_cell")
+    return values.withColumn("_below", F.col("_below") + below("_value", "_cell"))
 
 
 def _share(percent: int) -> str:

@@ -37,6 +37,19 @@ def skill_mentions(core: Core) -> DataFrame:
 
 def skills_stats(core: Core, *stat_dates: date, levels: Levels = FLAT_LEVELS) -> DataFrame:
     """Demand, salaries, seniority and remote counts per skill and city."""
+    rows = _with_median(SKILLS_STATS, skill_mentions(core), *_skill_aggregates(levels))
+    return _dated(SKILLS_STATS, rows, stat_dates)
+
+
+def skill_totals(core: Core, levels: Levels = FLAT_LEVELS) -> DataFrame:
+    """``skills_stats`` without date and median, which makes it one plain aggregate."""
+    partials, measures = _skill_aggregates(levels)
+    group = SKILLS_STATS.key[1:]
+    return skill_mentions(core).groupBy(*group).agg(*partials).groupBy(*group).agg(*measures)
+
+
+def _skill_aggregates(levels: Levels) -> tuple[list[Column], list[Column]]:
+    """The skill mart's aggregates over a part of a group, and those that combine the parts."""
     partials = [
         row_count("vacancy_count"),
         *seniority_counts("count", levels),
@@ -53,8 +66,7 @@ def skills_stats(core: Core, *stat_dates: date, levels: Levels = FLAT_LEVELS) ->
         F.min("min_salary").alias("min_salary"),
         F.max("max_salary").alias("max_salary"),
     ]
-    rows = _with_median(SKILLS_STATS, skill_mentions(core), partials, measures)
-    return _dated(SKILLS_STATS, rows, stat_dates)
+    return partials, measures
 
 
 def company_stats(core: Core, *stat_dates: date) -> DataFrame:

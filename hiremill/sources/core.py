@@ -1,4 +1,8 @@
-"""The five core tables as one value, with the joins that most analyses start from."""
+"""The five core tables as one value, with the joins that most analyses start from.
+
+Cities and skills don't grow with the postings, so they are joined plainly, and Spark broadcasts
+them after its own check of their size. Companies do grow, and go through ``lookup``.
+"""
 
 from __future__ import annotations
 
@@ -65,8 +69,7 @@ class Core:
 
         A vacancy id has at most as many of these as there are skills, so it is no hot key.
         """
-        known = lookup(self.links, self.skills, "skill_id", how="inner")
-        return known.select("vacancy_id", "skill_name")
+        return self.links.join(self.skills, "skill_id").select("vacancy_id", "skill_name")
 
     @cached_property
     def skill_sets(self) -> DataFrame:
@@ -87,5 +90,5 @@ class Core:
 
     def with_city_name(self, rows: DataFrame, unmatched: str | None = UNKNOWN) -> DataFrame:
         """All the rows, with the ``city_name`` of their ``city_id`` or else ``unmatched``."""
-        located = lookup(rows, self.cities.drop("region"), "city_id")
+        located = rows.join(self.cities.drop("region"), "city_id", "left")
         return located.withColumn("city_name", F.coalesce("city_name", F.lit(unmatched)))
