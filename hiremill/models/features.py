@@ -1,16 +1,18 @@
-"""What the models see of a vacancy: a set of text terms, such as ``senior`` or ``city_id=7``."""
+"""What the models see of a vacancy: a set of text terms, such as ``senior`` or ``city_id=7``.
+
+What a model knows of each term is a table, and scoring is a join, so no vocabulary is too large.
+"""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremill.functions.aggregates import total
 from hiremill.functions.dates import instant
 from hiremill.functions.text import words
-from hiremill.scratch import scratch_table
+from hiremill.operators.joins import lookup
+from hiremill.operators.sizing import measured
 
 # The ready-made queries learn from what was published before this day, and predict the rest.
 TRAINING_END = date(2026, 5, 1)
@@ -21,19 +23,23 @@ def published_before(day: date) -> Column:
     return F.col("published_at") < instant(day)
 
 
-def terms(*columns: str) -> Column:
-    """All words of the title, and ``<column>=<value>`` for each of the columns."""
+def each_term(*columns: str) -> Column:
+    """A row for each ``term``: the title's distinct words, and ``<column>=<value>`` per column."""
     values = (F.concat_ws("", F.lit(f"{column}="), column) for column in columns)
-    return F.concat(words("title"), F.array(*values))
+    return F.explode(F.array_union(words("title"), F.array(*values))).alias("term")
+
 
+def with_term_sums(rows: DataFrame, scores: DataFrame, *columns: str) -> DataFrame:
+    """The rows, with each score summed over their terms. A term that ``scores`` lacks adds 0.
 
-def fit_on_terms(
-    learner: Estimator, examples: DataFrame, columns: Sequence[str], vocabulary_size: int
-) -> PipelineModel:
-    """Fit to each example's ``label`` and ``weight``, and to which common terms it has."""
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=vocabulary_size, binary=True
+    Rows with the same title and ``columns`` are scored once.
+    """
+    profile = F.md5(F.to_json(F.struct("title", *columns))).alias("_profile")
+    terms = rows.groupBy("title", *columns).agg(F.count("*").alias("_rows")).select(profile, "*")
+    sums = (
+        lookup(terms.select("_profile", "_rows", each_term(*columns)), scores, "term")
+        .groupBy("_profile", "_rows")
+        .agg(*(total(name).alias(name) for name in scores.drop("term").columns))
     )
-    described = examples.select(terms(*columns).alias("terms"), "label", "weight")
-    with scratch_table(described) as stored:
-        return Pipeline(stages=[vectorizer, learner]).fit(stored)
+    scored = lookup(rows.select("*", profile), measured(sums), "_profile", counts="_rows")
+    return scored.drop("_profile", "_rows")

@@ -1,8 +1,8 @@
 """Estimating a vacancy's monthly pay, so that postings without a salary get one.
 
 Pay is modelled as a product of factors, one for each word of the title, the level, the city and
-the terms of work. That is a ridge regression of its logarithm, which Spark solves from sums
-gathered in one pass over the training rows.
+the terms of work. A term's effect is the mean log pay of its vacancies, less that of all. Terms
+overlap in what they tell, so a regression then weighs the summed effects of each column.
 """
 
 from __future__ import annotations
@@ -10,18 +10,20 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.functions.aggregates import row_count
+from hiremill.functions.aggregates import row_count, total
 from hiremill.functions.money import pay
-from hiremill.models.features import TRAINING_END, fit_on_terms, published_before, terms
+from hiremill.models.features import TRAINING_END, each_term, published_before, with_term_sums
+from hiremill.scratch import materialize
 from hiremill.sources.tables import read_table
 
 PAY_FACTORS = ("source", "experience_level", "city_id", "employment_type", "schedule")
-VOCABULARY_SIZE = 2048
+
+# Every term counts this many vacancies of average pay beside its own, which tempers rare terms.
+PRIOR_VACANCIES = 10
 
 # This share of the pay at either end is pulled in, so that absurd amounts don't bend the fit.
 TAIL_SHARE = 0.01
@@ -29,39 +31,52 @@ TAIL_SHARE = 0.01
 # The estimate, in roubles, of a model that had nothing to learn from.
 FALLBACK_PAY = 100_000
 
+_EFFECTS = {f"_{column}_effect": column for column in ("title", *PAY_FACTORS)}
+
 
 @dataclass(frozen=True)
 class SalaryModel:
-    """A fitted regression, and the range of log pay that its estimates keep to."""
+    """The terms' ``effects``, and the expression that turns their sums into an ``estimate``."""
 
-    regression: PipelineModel | None
-    lowest: float
-    highest: float
+    effects: DataFrame
+    estimate: Column
 
     @classmethod
     def fit(cls, vacancies: DataFrame) -> SalaryModel:
         """Learn from those of the vacancies that have a pay above 0."""
         paid = vacancies.where(pay() > 0).withColumn("label", F.log(pay()))
         tails = F.percentile_approx("label", [TAIL_SHARE, 1 - TAIL_SHARE])
-        size, bounds = paid.agg(F.count("*"), tails).first()
-        lowest, highest = bounds or [math.log(FALLBACK_PAY)] * 2
-        if lowest == highest:
-            return cls(None, lowest, highest)
+        usual, bounds = paid.agg(F.avg("label"), tails).first()
+        usual, lowest, highest = (usual, *bounds) if bounds else [math.log(FALLBACK_PAY)] * 3
         # Alike vacancies make one example, weighted by their number; the fit is the same.
-        label = F.avg(_between(F.col("label"), lowest, highest)).alias("label")
-        alike = paid.groupBy("title", *PAY_FACTORS).agg(label, row_count("weight"))
-        ridge = LinearRegression(
-            solver="normal", regParam=1 / size, standardization=False, weightCol="weight"
-        )
-        return cls(fit_on_terms(ridge, alike, PAY_FACTORS, VOCABULARY_SIZE), lowest, highest)
+        excess = F.sum(_between(F.col("label"), lowest, highest) - usual).alias("excess")
+        alike = materialize(paid.groupBy("title", *PAY_FACTORS).agg(excess, row_count("weight")))
+        effects = materialize(_term_effects(alike))
+        log_pay = usual + _regression(with_term_sums(alike, effects, *PAY_FACTORS))
+        return cls(effects, F.exp(_between(log_pay, lowest, highest)))
 
     def predict(self, vacancies: DataFrame) -> DataFrame:
         """The vacancies with ``predicted_pay``, which none of their salary columns enters."""
-        if self.regression is None:
-            return vacancies.withColumn("predicted_pay", F.lit(math.exp(self.lowest)))
-        scored = self.regression.transform(vacancies.withColumn("terms", terms(*PAY_FACTORS)))
-        estimate = F.exp(_between(F.col("prediction"), self.lowest, self.highest))
-        return scored.select(*vacancies.columns, estimate.alias("predicted_pay"))
+        scored = with_term_sums(vacancies, self.effects, *PAY_FACTORS)
+        return scored.select(*vacancies.columns, self.estimate.alias("predicted_pay"))
+
+
+def _term_effects(examples: DataFrame) -> DataFrame:
+    """Each ``term`` with its effect, under the name for the column that the term comes from."""
+    effect = F.sum("excess") / (F.sum("weight") + PRIOR_VACANCIES)
+    origin = F.expr("if(contains(term, '='), split_part(term, '=', 1), 'title')")
+    effects = (F.when(origin == column, effect).alias(name) for name, column in _EFFECTS.items())
+    return examples.select("*", each_term(*PAY_FACTORS)).groupBy("term").agg(*effects)
+
+
+def _regression(examples: DataFrame) -> Column:
+    """The weighted sum of the effects that comes closest to the examples' excess log pay."""
+    inputs = [F.lit(1.0), *map(F.col, _EFFECTS)]
+    against = [*(value * F.col("weight") for value in inputs), F.col("excess")]
+    products = (F.array(*(total(a * b) for b in against)) for a in inputs)
+    sums = np.array(examples.agg(*products).first())
+    weights = np.linalg.solve(sums[:, :-1] + 0.01 * np.eye(len(inputs)), sums[:, -1])
+    return sum(weight * value for weight, value in zip(weights.tolist(), inputs))
 
 
 def _between(value: Column, lowest: float, highest: float) -> Column:

@@ -3,46 +3,58 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.functions.aggregates import row_count
-from hiremill.scratch import materialize_with_totals, scratch_table
+from hiremill.operators.graphs import NotConverged
+from hiremill.scratch import materialize, scratch_table
 from hiremill.sources.tables import read_table
 
 SEGMENTS = 10
-MAX_ITERATIONS = 10
 
-# Skills are hashed to this many slots, which bounds a profile and a centre however many there are.
-SKILL_SLOTS = 16_384
+# The clustering ends when no centre moves further. Two profiles lie at least 1 apart.
+TOLERANCE = 0.01
 
 
-def skill_segments(links: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
-    """Each linked ``vacancy_id`` with its ``skill_count`` and its ``segment``.
+def with_profiles(links: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each ``vacancy_id`` with ``skill_count`` and ``skills``; and all skills, one per feature.
 
-    Equal profiles are clustered as one weighted point, so they always share a segment.
+    The skill dimension bounds that list, a profile and a centre.
     """
-    slot = F.pmod(F.hash("skill_id"), F.lit(SKILL_SLOTS))
-    profiles, totals = materialize_with_totals(
+    skill = F.col("skill_id").cast("string")
+    profiles = materialize(
         links.groupBy("vacancy_id").agg(
-            row_count("skill_count"), F.sort_array(F.collect_set(slot)).alias("slots")
-        ),
-        vacancies=F.count("*"),
+            row_count("skill_count"), F.sort_array(F.collect_set(skill)).alias("skills")
+        )
     )
-    if not totals["vacancies"]:
+    every_skill = profiles.select(F.explode("skills")).distinct().collect()
+    return profiles, sorted(name for (name,) in every_skill)
+
+
+def skill_segments(
+    links: DataFrame, segments: int = SEGMENTS, seed: int = 0, max_iterations: int = 500
+) -> DataFrame:
+    """Each linked ``vacancy_id`` with its ``skill_count`` and its ``segment``.
+
+    Equal profiles are clustered as one weighted point, so they always share a segment. Centres that
+    haven't settled before ``max_iterations`` raise an error.
+    """
+    profiles, every_skill = with_profiles(links)
+    if not every_skill:
         return profiles.select("vacancy_id", "skill_count", F.lit(0).alias("segment"))
-    vectors = HashingTF(
-        inputCol="slots", outputCol="features", numFeatures=SKILL_SLOTS, binary=True
-    )
+    vectors = CountVectorizerModel.from_vocabulary(every_skill, "skills", "features")
     k_means = KMeans(
-        k=segments, maxIter=MAX_ITERATIONS, seed=seed, weightCol="count", predictionCol="segment"
+        k=segments, tol=TOLERANCE, maxIter=max_iterations, seed=seed, weightCol="count"
     )
     # Sorted, so that the seeded start doesn't depend on the ids or the order of the links.
-    with scratch_table(profiles.groupBy("slots").count().sortWithinPartitions("slots")) as points:
+    with scratch_table(profiles.groupBy("skills").count().sortWithinPartitions("skills")) as points:
         model = k_means.fit(vectors.transform(points))
+    if model.summary.numIter >= max_iterations:
+        raise NotConverged(f"the segments still move after {max_iterations} iterations")
     segmented = model.transform(vectors.transform(profiles))
-    return segmented.select("vacancy_id", "skill_count", "segment")
+    return segmented.selectExpr("vacancy_id", "skill_count", "prediction AS segment")
 
 
 def skill_profile_segments_query(spark: SparkSession, sf_dir: str) -> DataFrame:

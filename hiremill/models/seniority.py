@@ -6,55 +6,58 @@ only counts, so training is an aggregation and takes no iterations.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.domain import FLAT_LEVELS
-from hiremill.functions.aggregates import row_count
+from hiremill.functions.aggregates import total
 from hiremill.functions.levels import seniority
 from hiremill.functions.money import pay
-from hiremill.models.features import TRAINING_END, fit_on_terms, published_before, terms
+from hiremill.models.features import TRAINING_END, each_term, published_before, with_term_sums
+from hiremill.scratch import materialize_with_totals
 from hiremill.sources.tables import read_table
 
-VOCABULARY_SIZE = 16_384
-
 # Each band of pay starts at this multiple of the one below.
 PAY_BAND_RATIO = 1.25
 
-# The guess of a model that had nothing to learn from.
-FALLBACK_BUCKET = "middle"
+# Of equally likely buckets the first wins, so it is the guess of a model that learnt nothing.
+BUCKETS = ("middle", "junior", "senior")
 
 
 @dataclass(frozen=True)
 class SeniorityModel:
-    """A fitted classifier, and the buckets that its classes stand for."""
+    """Per bucket, the log-likelihood of each ``term``, and the bucket's own log-frequency."""
 
-    classifier: PipelineModel | None
-    buckets: list[str]
+    likelihoods: DataFrame
+    priors: dict[str, float]
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> SeniorityModel:
-        """Learn from vacancies that have their bucket in ``label``."""
-        buckets = sorted(labelled.agg(F.collect_set("label")).first()[0]) or [FALLBACK_BUCKET]
-        if len(buckets) == 1:
-            return cls(None, buckets)
-        class_number = F.array_position(F.lit(buckets), F.col("label")) - 1
-        alike = labelled.groupBy("title", _pay_band(), class_number.alias("label"))
-        examples, learner = alike.agg(row_count("weight")), NaiveBayes(weightCol="weight")
-        return cls(fit_on_terms(learner, examples, ["pay_band"], VOCABULARY_SIZE), buckets)
+        """Learn from vacancies that have one of the ``BUCKETS`` in ``label``."""
+        uses = (total(F.when(F.col("label") == b, F.col("count"))).alias(b) for b in BUCKETS)
+        alike = labelled.groupBy("title", _pay_band(), "label").count()
+        # Every vacancy has exactly one band, so the bands' counts add up to the vacancies'.
+        is_band = F.col("term").startswith("pay_band=")
+        counts, totals = materialize_with_totals(
+            alike.select("label", "count", each_term("pay_band")).groupBy("term").agg(*uses),
+            terms=F.count("*"),
+            **{b: total(b) for b in BUCKETS},
+            **{f"{b}_vacancies": total(F.when(is_band, F.col(b))) for b in BUCKETS},
+        )
+        shares = {b: (F.col(b) + 1) / max(totals[b] + totals["terms"], 1) for b in BUCKETS}
+        likelihoods = counts.select("term", *(F.log(shares[b]).alias(f"_{b}") for b in BUCKETS))
+        priors = {b: math.log(size) for b in BUCKETS if (size := totals[f"{b}_vacancies"])}
+        return cls(likelihoods, priors or {BUCKETS[0]: 0.0})
 
     def predict(self, vacancies: DataFrame) -> DataFrame:
         """The vacancies with their ``predicted`` bucket, which their level code doesn't enter."""
-        if self.classifier is None:
-            return vacancies.withColumn("predicted", F.lit(self.buckets[0]))
-        bucket = F.lit(self.buckets)[F.col("prediction").cast("int")]
-        described = vacancies.select("*", _pay_band()).withColumn("terms", terms("pay_band"))
-        scored = self.classifier.transform(described)
-        return scored.select(*vacancies.columns, bucket.alias("predicted"))
+        odds = F.array(*(F.col(f"_{bucket}") + prior for bucket, prior in self.priors.items()))
+        best = F.array_position(odds, F.array_max(odds)).cast("int") - 1
+        scored = with_term_sums(vacancies.select("*", _pay_band()), self.likelihoods, "pay_band")
+        return scored.select(*vacancies.columns, F.lit(list(self.priors))[best].alias("predicted"))
 
 
 def _pay_band() -> Column:

@@ -23,6 +23,10 @@ _TRIPS_PER_CUT = 3
 _BROADCAST_NODES = 200_000
 
 
+class NotConverged(RuntimeError):
+    """An iteration reached its safety limit before its tolerance."""
+
+
 def component_roots(links: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each ``node`` with the smallest ``root`` that it reaches.
 
@@ -127,13 +131,14 @@ def _send_scores(
 
 
 def modularity_communities(
-    edges: DataFrame, max_passes: int = 20, tolerance: float = 0.002
+    edges: DataFrame, max_passes: int = 200, tolerance: float = 0.002
 ) -> DataFrame:
     """Each ``node`` with its ``community``, its ``strength``, and the weight it has ``inside``.
 
     ``edges`` has one undirected edge per row: two nodes and a ``weight``. All nodes start alone.
     In each pass they move to the neighbouring community that raises modularity most (Barber and
-    Clark, 2009), until all moves together promise less than ``tolerance``.
+    Clark, 2009), until all moves together promise less than ``tolerance``. If that takes more than
+    ``max_passes``, there is no result but an error.
     """
     a, b = edges.drop("weight").columns
     arcs = edges.selectExpr(f"stack(2, {a}, {b}, {b}, {a}) AS (node, neighbour)", "weight")
@@ -155,6 +160,8 @@ def modularity_communities(
         members, promised = materialize_with_totals(moved, gain=total("gain"))
         if 2 * promised["gain"] <= tolerance * totals["volume"]:
             break
+    else:
+        raise NotConverged(f"the communities still move after {max_passes} passes")
     ties = _ties_to_communities(arcs, members).where("community = own")
     return ties.select("node", "community", "strength", F.col("weight").alias("inside"))
 

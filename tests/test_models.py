@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiremill.models import salary, segments, seniority, suggestions
+from hiremill.operators.graphs import NotConverged
 from tests.compare import assert_same_rows, duck, rows_of
-from tests.made_up import awkward_tables, table, write_tables
+from tests.made_up import awkward_tables, frame, table, write_tables
 
 BEFORE, SINCE = "published_at < '2026-05-01'", "published_at >= '2026-05-01'"
 PAY = "coalesce(salary_from_rub, salary_to_rub)"
@@ -110,3 +111,26 @@ def test_held_out_pay_levels_and_links_do_not_reach_the_models(spark, awkward, t
     ):
         columns = ("vacancy_id", "source", prediction)
         assert_same_rows(query(spark, folder), query(spark, awkward), *columns)
+
+
+def test_a_rare_term_counts_among_very_many_commoner_ones(spark):
+    def vacancy(title, amount, label):
+        return title, amount, None, label, *[None] * len(salary.PAY_FACTORS)
+
+    wordy = [" ".join(f"w{row}x{n}" for n in range(25)) for row in range(1000)]
+    rows = [vacancy(title, 50_000 + n, seniority.BUCKETS[n % 3]) for n, title in enumerate(wordy)]
+    factors = ", ".join(f"{name} STRING" for name in salary.PAY_FACTORS)
+    schema = f"title STRING, salary_from_rub INT, salary_to_rub INT, label STRING, {factors}"
+    known = frame(spark, schema, rows * 4 + [vacancy("zeppelin", 51_000, "junior")] * 3)
+    asked = frame(spark, schema, [vacancy(title, None, None) for title in ("unseen", "zeppelin")])
+    plain, rare = salary.SalaryModel.fit(known).predict(asked).orderBy("title").collect()
+    assert rare.predicted_pay > plain.predicted_pay
+    buckets = rows_of(seniority.SeniorityModel.fit(known).predict(asked), "title", "predicted")
+    assert buckets == [("unseen", "middle"), ("zeppelin", "junior")]
+
+
+def test_every_skill_is_a_feature_of_its_own_and_unsettled_segments_are_refused(spark):
+    links = spark.range(20_000).selectExpr("id % 500 AS vacancy_id", "id AS skill_id")
+    assert len(segments.with_profiles(links)[1]) == 20_000
+    with pytest.raises(NotConverged):
+        segments.skill_segments(links.where("skill_id < 1000"), max_iterations=1)

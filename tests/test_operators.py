@@ -193,3 +193,9 @@ def test_communities_are_the_planted_cliques(spark):
     found = graphs.modularity_communities(frame(spark, "a INT, b INT, weight BIGINT", edges))
     members = found.groupBy("community").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert_same_rows(members.select("nodes"), [[list(nodes)] for nodes in [*cliques, (30, 31)]])
+
+
+def test_communities_that_still_move_are_refused(spark):
+    ring = spark.range(30).selectExpr("id AS a", "(id + 1) % 30 AS b", "1 AS weight")
+    with pytest.raises(graphs.NotConverged):
+        graphs.modularity_communities(ring, max_passes=1)
