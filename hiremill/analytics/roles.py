@@ -1,130 +1,117 @@
 """Job roles, read from free-text titles in English and Russian.
 
 A role is an occupation and the speciality named next to it: before it in English ("Data Engineer"),
-after it in Russian ("Инженер данных"). Specialities are not listed in advance; any that enough
-vacancies name makes a role. Of several roles in one title, the first counts.
+after it in Russian ("Инженер данных"). Words are looked up by their stems in a glossary, which is a
+table that callers may extend or replace. A role depends on its title and the glossary alone.
 """
 
 from __future__ import annotations
 
-import math
+import csv
+import json
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.domain import ALL_LEVELS
-from hiremill.functions.aggregates import row_count, total
+from hiremill.functions.aggregates import row_count
 from hiremill.functions.levels import remote_counts, seniority_counts
 from hiremill.functions.money import pay
+from hiremill.functions.text import words
 from hiremill.operators.joins import lookup
 from hiremill.operators.quantiles import median_money
-from hiremill.operators.sizing import measured
-from hiremill.scratch import materialize, materialize_with_totals
+from hiremill.scratch import materialize
 from hiremill.sources.tables import read_table
 
 OTHER = "other"
 
-# A speciality makes a role if this share of the vacancies, and at least this many, name it.
-ROLE_SHARE = 0.0005
-ROLE_MIN_VACANCIES = 3
-
-OCCUPATIONS = (
-    *("engineer", "analyst", "developer", "scientist", "administrator"),
-    *("architect", "manager", "designer", "consultant", "specialist"),
-)
-
-# English words and the patterns of their synonyms and Russian forms, applied in this order.
-GLOSSARY = {
-    "qa engineer": "тестировщик|tester",
-    "research scientist": "исследователь|researcher",
-    "database administrator": "dba",
-    "engineer": "инженер",
-    "analyst": "аналитик",
-    "developer": "разработчик|программист|programmer|dev",
-    "administrator": "администратор|admin",
-    "architect": "архитектор",
-    "manager": "менеджер",
-    "designer": "дизайнер",
-    "consultant": "консультант",
-    "specialist": "специалист",
-    "database": "баз данных|баз|бд|db",
-    "data": "данных|данным|дата",
-    "ml": r"machine learning|машинно\w+ обучени\w|моделей",
-    "analytics": "аналитики|аналитике",
-    "backend": "back end|бэкенд|сервисов",
-    "frontend": "front end|фронтенд",
-    "platform": r"платформ\w*",
-    "product": r"продукт\w*",
-    "qa": r"quality assurance|тестировани\w",
-}
-
-# Words for a grade or a way of working, and fillers. They say nothing about the role.
-IGNORED_WORDS = (
-    *("intern", "trainee", "junior", "jr", "middle", "mid", "senior", "sr", "lead", "principal"),
-    *("staff", "chief", "remote", "of", "стажер", "младший", "старший", "ведущий", "главный", "по"),
-)
-
-_WORD = r"[\w+#]+"
-_ROLE = rf"(?U)(?:(?<![\w+#])({_WORD}+) +)?\b({'|'.join(OCCUPATIONS)})\b(?: +({_WORD}))?"
-
-
-def in_plain_english(title: Column | str) -> Column:
-    """The title in lower case and the glossary's words, without grades and fillers."""
-    text = F.regexp_replace(F.lower(title), r"(?U)\s+|(?<=\w)[-_](?=\w)", " ")
-    for word, forms in {"": "|".join(IGNORED_WORDS), **GLOSSARY}.items():
-        text = F.regexp_replace(text, rf"(?U)\b(?:{forms})\b", word)
-    return text
-
-
-def title_roles(
-    vacancies: DataFrame, share: float = ROLE_SHARE, min_vacancies: int = ROLE_MIN_VACANCIES
-) -> DataFrame:
-    """Each distinct ``title`` with its ``role`` and ``occupation``.
-
-    A title with a rare speciality, or none, has its occupation as its role. Without a known
-    occupation, both are 'other'.
+# The endings of Russian nouns and adjectives, and the English plural.
+_ENDING = r"(?U)(?<=\w{3})(?:ами|ями|[ое]го|[ое]му|[ыи]ми|[ое]в|[аяоеыи][мх]|[аяоеыиуюйь]{1,3}|s)\b"
+
+# At most this many other words stand between an occupation and its speciality.
+_WIDEST_GAP = 1
+
+
+def standard_glossary(spark: SparkSession) -> DataFrame:
+    """Rows of ``forms``, each of one or two words, and their ``speciality`` or ``occupation``.
+
+    A row with both, like DevOps, implies its occupation where a title names no other.
+    """
+    text = resources.files(__package__).joinpath("role_glossary.csv").read_text(encoding="utf-8")
+    rows = [
+        {name: value or None for name, value in row.items()} | {"forms": row["forms"].split("|")}
+        for row in csv.DictReader(text.splitlines())
+    ]
+    schema = "ARRAY<STRUCT<forms ARRAY<STRING>, speciality STRING, occupation STRING>>"
+    listed = F.from_json(F.lit(json.dumps(rows)), schema)
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def _stems(text: str) -> Column:
+    return words(F.regexp_replace(F.translate(F.lower(text), "ё_", "е "), _ENDING, ""))
+
+
+def title_roles(vacancies: DataFrame, glossary: DataFrame | None = None) -> DataFrame:
+    """Each distinct ``title`` with its ``role``, its ``occupation`` and its ``vacancy_count``.
+
+    Of several occupations the first counts. A title without a known speciality has its occupation
+    as its role. Without a known occupation, both are 'other'.
     """
-    before, occupation, after = (
-        F.nullif(F.regexp_extract("plain", _ROLE, part), F.lit("")) for part in (1, 2, 3)
+    glossary = standard_glossary(vacancies.sparkSession) if glossary is None else glossary
+    entries = glossary.withColumn("form", F.explode("forms")).select(
+        F.array_join(_stems("form"), " ").alias("phrase"), "speciality", "occupation"
     )
-    titles, totals = materialize_with_totals(
-        vacancies.groupBy("title")
-        .count()
-        .withColumn("plain", in_plain_english("title"))
-        .select(
-            "title",
-            "count",
-            F.concat(F.coalesce(before, after), F.lit(" "), occupation).alias("phrase"),
-            F.coalesce(occupation, F.lit(OTHER)).alias("occupation"),
-        ),
-        vacancies=total("count"),
+    titles = vacancies.groupBy("title").agg(row_count("vacancy_count"))
+    titles = materialize(titles.withColumn("key", F.md5("title")))
+    phrases = titles.select("key", _stems("title").alias("stems")).selectExpr(
+        "key",
+        """inline(flatten(transform(stems, (stem, i) -> array(
+            struct(stem AS phrase, i AS first, i AS last),
+            struct(stem || ' ' || get(stems, i + 1) AS phrase, i AS first, i + 1 AS last)))))""",
     )
-    common = (
-        titles.groupBy("phrase")
-        .agg(F.sum("count").alias("vacancies"))
-        .where(F.col("vacancies") >= max(math.ceil(share * totals["vacancies"]), min_vacancies))
-        .selectExpr("phrase", "phrase AS role")
+    meaning = F.expr("""struct(speciality IS NOT NULL AS implied, first, last, speciality,
+        occupation)""")
+    read = (
+        phrases.join(entries, "phrase")
+        .groupBy("key")
+        .agg(
+            F.min(F.when(F.isnotnull("occupation"), meaning)).alias("head"),
+            F.collect_list(F.when(F.isnotnull("speciality"), meaning)).alias("specialities"),
+        )
     )
-    return lookup(titles, measured(common), "phrase").select(
-        "title", F.coalesce("role", "occupation").alias("role"), "occupation"
+    occupation = F.coalesce("head.occupation", F.lit(OTHER))
+    role = F.concat_ws(" ", F.coalesce("head.speciality", _nearest_speciality()), occupation)
+    return titles.join(read, "key", "left").select(
+        "title", role.alias("role"), occupation.alias("occupation"), "vacancy_count"
     )
 
 
-def with_roles(vacancies: DataFrame) -> DataFrame:
+def _nearest_speciality() -> Column:
+    """The speciality closest to the ``head``; then the earlier, then the longer phrase."""
+    ranked = F.expr("""transform(specialities, it -> struct(
+        greatest(head.first - it.last, it.first - head.last) - 1 AS gap,
+        it.first AS first, -it.last AS longer, it.speciality AS speciality))""")
+    return F.array_min(F.filter(ranked, lambda it: it["gap"].between(0, _WIDEST_GAP)))["speciality"]
+
+
+def with_roles(vacancies: DataFrame, glossary: DataFrame | None = None) -> DataFrame:
     """The vacancies with ``role`` and ``occupation``. Each distinct title is read only once."""
-    return lookup(vacancies, materialize(title_roles(vacancies)), "title")
+    roles = materialize(title_roles(vacancies, glossary))
+    return lookup(vacancies, roles, "title", counts="vacancy_count").drop("vacancy_count")
 
 
 def role_stats(vacancies: DataFrame) -> DataFrame:
     """The market mart's measures per role, with the seniority codes of both boards."""
-    active = with_roles(vacancies).where("is_active")
+    measured = ("company_id", "remote_possible", "schedule", "experience_level", pay().alias("pay"))
+    active = materialize(with_roles(vacancies.where("is_active")).select("role", *measured))
     measures = active.groupBy("role").agg(
         row_count("total_vacancies"),
         F.count_distinct("company_id").alias("active_companies"),
         *remote_counts("vacancies"),
         *seniority_counts("vacancies", ALL_LEVELS),
     )
-    return measures.join(median_money(active, ["role"], pay(), "median_salary"), "role")
+    return measures.join(median_money(active, ["role"], F.col("pay"), "median_salary"), "role")
 
 
 def title_role_grouping_query(spark: SparkSession, sf_dir: str) -> DataFrame:

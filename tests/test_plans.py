@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from hiremill.analytics import market, postings, salaries, skills
+from hiremill import scratch
+from hiremill.analytics import market, postings, roles, salaries, skills
 from hiremill.plans import marts
 from hiremill.plans.core import accepted, prepare
 from hiremill.quality import runs
@@ -13,6 +14,35 @@ from hiremill.sources.tables import read_table
 from tests.compare import plan_of
 
 
+@pytest.fixture
+def plans_at_scale(spark, awkward, nothing_is_small, monkeypatch):
+    """Gives the plans of a query and of all tables that it stores, with broadcasts off."""
+    plans, store = [], scratch._store
+
+    def recording(rows, folder):
+        plans.append(plan_of(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    return lambda query: plan_of(query(spark, awkward)) + "".join(plans)
+
+
+@pytest.mark.parametrize(
+    ("query", "vacancy_scans", "link_scans"),
+    [
+        (marts.skills_stats_query, 1, 1),
+        (skills.skill_dashboard_rollup_query, 1, 1),
+        (salaries.skill_salary_premium_query, 2, 1),
+        (roles.role_stats_query, 2, 0),
+    ],
+)
+def test_large_tables_are_not_read_again(plans_at_scale, query, vacancy_scans, link_scans):
+    plans = plans_at_scale(query)
+    assert plans.count("/vacancies.parquet]") == vacancy_scans
+    assert plans.count("/vacancy_skills.parquet]") == link_scans
+    assert not re.findall("CartesianProduct|NestedLoop|EvalPython|SinglePartition", plans)
+
+
 @pytest.mark.parametrize(
     "query",
     [

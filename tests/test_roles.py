@@ -1,9 +1,11 @@
 """Titles in both languages meet in the same roles. The titles here are made up for the tests."""
 
+from decimal import Decimal
+
 from hiremill.analytics import roles
 from hiremill.plans.marts import market_dynamics_query
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import frame
+from tests.made_up import frame, table
 
 TITLES = {
     "data engineer": [
@@ -14,6 +16,14 @@ TITLES = {
     "ml engineer": ["Machine Learning Engineer 🚀 apply now", "Инженер моделей", "Jr ML Engineer"],
     "database administrator": ["DBA", "Администратор баз данных", "Middle Database Administrator"],
     "c++ developer": ["C++ Developer", "Разработчик C++", "Apply now, " * 500 + "c++  dev"],
+    "business analyst": ["Business Analysts", "Бизнес-аналитик", "Ищем бизнес-аналитика"],
+    "system analyst": ["Systems Analyst", "Системный аналитик", "Помощник системного аналитика"],
+    "project manager": ["Project Manager", "Менеджер проектов", "Руководитель проекта"],
+    "product manager": ["Product Owner", "Менеджер по продукту"],
+    "sales manager": ["Head of Sales", "Менеджер по продажам"],
+    "devops engineer": ["DevOps", "Инженер DevOps"],
+    "reliability engineer": ["SRE", "Site Reliability Engineer", "Инженер по надёжности"],
+    "mobile developer": ["Mobile App Developer", "Разработчик мобильных приложений"],
     "engineer": ["Senior Engineer", "Zeppelin Engineer"],
     "other": ["", "Engineering", "Barista"],
 }
@@ -37,3 +47,32 @@ def test_role_counts_add_up_to_the_markets(spark, awkward):
     by_role = roles.role_stats_query(spark, awkward).groupBy().sum(*columns)
     total = market_dynamics_query(spark, awkward).where("scope = 'total'")
     assert rows_of(by_role) == rows_of(total, *columns)
+
+
+def test_a_rare_title_keeps_its_role_among_many_others_and_a_glossary_can_be_extended(spark):
+    titles = spark.range(50_000).selectExpr("if(id = 0, 'Инженер дирижаблей', 'Analyst') AS title")
+    own = frame(spark, "f ARRAY<STRING>, s STRING, o STRING", [(["дирижабль"], "airship", None)])
+    grouped = roles.title_roles(titles, roles.standard_glossary(spark).union(own))
+    assert rows_of(grouped, "role", "vacancy_count") == [
+        ("airship engineer", 1),
+        ("analyst", 49_999),
+    ]
+
+
+def test_a_role_s_employers_and_median_pay(spark):
+    rows = [
+        ("Data Engineer", 1, "100.00", True),
+        ("Инженер данных", 1, "200.01", True),
+        ("Data Engineer", 2, None, True),
+        ("Data Engineer", 3, "900.00", False),
+        ("Barista", None, None, True),
+    ]
+    vacancies = [
+        dict(title=title, company_id=company, salary_to_rub=pay and Decimal(pay), is_active=on)
+        for title, company, pay, on in rows
+    ]
+    stats = roles.role_stats(table(spark, "vacancies", vacancies))
+    assert rows_of(stats, "role", "total_vacancies", "active_companies", "median_salary") == [
+        ("data engineer", 3, 2, Decimal("150.01")),
+        ("other", 1, 0, None),
+    ]
