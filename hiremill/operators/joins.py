@@ -15,6 +15,9 @@ from hiremill.scratch import materialize_with_totals
 HOT_KEYS = 4096
 ROWS_PER_TASK = 1_000_000
 
+# A broadcast bitmap has at most this many rows of 64 bits, however many keys it stands for.
+BITMAP_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, *key: str, how: str = "left", counts: str | None = None
@@ -56,13 +59,17 @@ def lookup(
 def narrowed_to(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """``stored``, ready to be joined to ``batch``: it keeps at least the rows that can match.
 
-    A small batch sends the hashes of its keys to the scan, so a large table is never shuffled.
+    The batch sends a bitmap of its keys' hashes to the scan, so little of a large table is
+    shuffled: beside the matches, about 1.5% of it for each million keys in the batch.
     """
-    if is_small(stored) or not is_small(batch):
+    if is_small(stored):
         return stored
     digest = _digest(stored, key)
-    wanted = batch.select(digest.alias("_digest")).distinct()
-    return stored.join(F.broadcast(wanted), digest == F.col("_digest"), "left_semi")
+    word = F.shiftright(digest, 6).bitwiseAND(BITMAP_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return stored.join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
 def matching(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:

@@ -4,6 +4,8 @@ Every row is parsed once, with a schema of just the wanted members. That quick r
 trusted for a few: it gives up on a member of the wrong shape, prints an object as if it were text,
 and respells numbers such as 7.50 or 1e3. Only those rows are parsed again, as a VARIANT, which
 is exact but several times as slow to read from.
+
+An object may repeat a member only in a session that has ``session.REQUIRED_SETTINGS``.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.functions.variants import as_flag, as_text, is_present, quote_numbers
@@ -38,21 +40,23 @@ _QUICK_IS_WHOLE = (
 class Reading:
     """A way to read a member: ``quickly`` from a ``quick_type``, or ``exactly`` from a VARIANT.
 
-    A row whose member the parser refuses as ``quick_type`` is read exactly.
+    ``exactly`` gets the member twice: as it is, and with a number quoted as written. A row is
+    read exactly if the parser refuses its member as ``quick_type``, or its text matches ``unless``.
     """
 
     name: str
     quick_type: str | None
-    exactly: Callable[[Column], Column]
+    exactly: Callable[[Column, Column], Column]
     quickly: Callable[[Column], Column] = lambda member: member
+    unless: str | None = None
 
 
 # A string as it is, a number or boolean as written, and null for anything else.
-TEXT = Reading("text", "string", as_text)
+TEXT = Reading("text", "string", lambda member, written: as_text(written))
 # JSON true or false, and null for anything else.
-FLAG = Reading("flag", "boolean", as_flag)
+FLAG = Reading("flag", "boolean", lambda member, written: as_flag(member))
 # Whether a member that is also read in another way is there and not null, readable or not.
-GIVEN = Reading("given", None, is_present, F.isnotnull)
+GIVEN = Reading("given", None, lambda member, written: is_present(member), F.isnotnull)
 
 
 class Members:
@@ -93,11 +97,12 @@ class JsonReader:
                 leaves |= dict.fromkeys(paths, reading.quick_type)
         self._quick = _parse_quickly(column, _shape(leaves))
         is_doubtful = _is_doubtful([*members.paths.get(TEXT, ()), *members.list_paths])
+        for pattern in filter(None, (reading.unless for reading in members.paths)):
+            is_doubtful |= F.col(column).rlike(pattern)
         self._exact = F.when(is_doubtful, _parse_exactly(column))
         self._members = _member_columns(members)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        keep_last_repeated_member(rows.sparkSession)
         # The closing one-row generator keeps later filters above the parse. Pushed below it, they
         # would parse the text again for every field that they mention.
         fields = f"inline(array(struct({', '.join(self._fields)})))"
@@ -112,7 +117,6 @@ class JsonReader:
 
 def with_all_members(rows: DataFrame, column: str) -> DataFrame:
     """Add ``members``: each top-level ``key`` and VARIANT ``value``; null if there is no object."""
-    keep_last_repeated_member(rows.sparkSession)
     names, entries = F.map_keys(F.expr(_QUICK)), F.map_entries(F.expr(_QUICK))
     last_of_each_name = F.filter(
         entries,
@@ -127,11 +131,6 @@ def with_all_members(rows: DataFrame, column: str) -> DataFrame:
     return parsed.select(*rows.columns, F.explode(F.array(members)).alias("members"))
 
 
-def keep_last_repeated_member(spark: SparkSession) -> None:
-    """Have the session read an object that repeats a member, which it refuses by default."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _parse_quickly(column: str, shape: str) -> Column:
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), column, F.lit(f',{{"{_SEAL}":1}}]}}'))
     return F.from_json(sealed, f"{_SEAL} array<{shape}>, broken string", _STRICT)
@@ -161,9 +160,12 @@ def _member_columns(members: Members) -> dict[str, Column]:
         return F.when(is_exact, exact).when(is_whole, quick)
 
     def read_all(reading: Reading, paths: list[str]) -> Column:
-        places = F.lit([f"$[{2 if reading is TEXT else 0}].{path}" for path in paths])
+        def exactly(path: Column) -> Column:
+            places = (F.concat(F.lit(f"$[{copy}]."), path) for copy in (0, 2))
+            return reading.exactly(*(F.variant_get("_exact", at, "variant") for at in places))
+
         return either(
-            F.transform(places, lambda at: reading.exactly(F.variant_get("_exact", at, "variant"))),
+            F.transform(F.lit(paths), exactly),
             F.array(*(reading.quickly(_quick_member(path)) for path in paths)),
         )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -71,12 +72,17 @@ def landed_folder(snapshot: Snapshot, source: str, ds: date) -> str:
     return f"{snapshot.warehouse.root}/{snapshot.progress[f'landed/{source}/{ds}']}"
 
 
-def landed_lines(snapshot: Snapshot) -> DataFrame:
-    """All that the jobs have landed, less replaced attempts, with the columns of ``lake_lines``."""
+def scan_landed(snapshot: Snapshot, ds: date | None = None) -> DataFrame:
+    """What the jobs landed on a date, or on all, less replaced attempts; see ``scan_lines``."""
     root = snapshot.warehouse.root
-    notes = snapshot.progress.items()
-    folders = [f"{root}/{folder}" for note, folder in notes if note.startswith("landed/")]
-    return number_lines(materialize(scan_paths(snapshot.spark, f"{root}/{_FILES}", folders)))
+    notes = fnmatch.filter(snapshot.progress, f"landed/*/{ds or '*'}")
+    folders = [f"{root}/{snapshot.progress[note]}" for note in notes]
+    return scan_paths(snapshot.spark, f"{root}/{_FILES}", folders)
+
+
+def landed_lines(snapshot: Snapshot, ds: date | None = None) -> DataFrame:
+    """``scan_landed`` with the columns of ``lake_lines``."""
+    return number_lines(materialize(scan_landed(snapshot, ds)))
 
 
 def ingest_flat_board(

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Of a JSON member that an object repeats, the last counts. By default, Spark refuses the object.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Results don't depend on any of these; the jobs run in a session with Spark's defaults too.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,7 +38,14 @@ def build_session(
     builder = SparkSession.builder.appName("hiremill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return prepared(builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """The session, given the ``REQUIRED_SETTINGS``. Opening a warehouse or an input does that."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

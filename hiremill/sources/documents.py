@@ -1,4 +1,4 @@
-"""Files that each hold one whole JSON document: an array of postings.
+"""Files that each hold one whole JSON document: a posting, or an array of them.
 
 Such a file cannot be split, so one task writes or reads all of it, and it must stay below 2 GB.
 Files are processed in parallel. Bulk data belongs in JSON lines (``hiremill.sources.lake``).
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremill.functions.variants import as_text, may_be_respelled, quote_numbers
-from hiremill.operators.json_fields import keep_last_repeated_member
+from hiremill.session import prepared
 from hiremill.sources.payloads import with_fields
 from hiremill.warehouse.files import Folder
 from hiremill.warehouse.tables import no_rows
@@ -39,16 +39,21 @@ def write_documents(lines: DataFrame, folder: str) -> None:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per array element of each document: its file, position, id and title.
+    """One row per posting of each document below a path: its file, position, id and title.
 
-    A document that is no array of objects fails the read; nothing of it is skipped silently.
+    A file is named by its path from there on or, in a folder that ``write_documents`` made, by its
+    original name. A missing path, and a document that is neither an object nor an array of them,
+    fail the read; nothing is skipped silently.
     """
-    keep_last_repeated_member(spark)
-    schema = "value STRING, object_key STRING"
-    if Folder(spark, folder).last_matching("object_key=*"):
+    files, schema = Folder(prepared(spark), folder), "value STRING, object_key STRING"
+    object_key, names = files.path_within(), files.data_names("*")
+    if not names and not files.is_file("."):
+        documents = no_rows(spark, schema)
+    elif names and all(name.startswith("object_key=") for name in names):
         documents = spark.read.schema(schema).text(folder, wholetext=True)
     else:
-        documents = no_rows(spark, schema)
+        documents = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+        documents = documents.withColumn("object_key", object_key)
     documents = documents.withColumn("postings", _parse(F.col("value")))
     # Only a document with a number that parsing may respell is parsed again, with numbers quoted.
     members = F.concat("postings.id", "postings.job_title", "postings.name")

@@ -1,14 +1,17 @@
 """The lake: JSON-lines files as the boards delivered them, in folders by source and date.
 
+Folders are named ``<source>/<date>`` or, as the jobs write them, ``source=<source>/ds=<date>``.
+
 A line is a *record* if it holds exactly one valid JSON object, *blank* if it is all white space,
 and *unreadable* otherwise.
 """
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -71,11 +74,27 @@ def read_lines(
 def scan_lines(
     spark: SparkSession, folder: str, source: str | None = None, ds: date | None = None
 ) -> DataFrame:
-    """Like ``read_lines`` without ``line_no``, which saves a pass over the files."""
-    dates = f"source=*/ds={ds or '*'}"
-    if Folder(spark, folder).last_matching(dates) is None:
-        return scan_paths(spark, folder, [])
-    return scan_paths(spark, folder, [f"{folder}/{dates}" if ds else folder], source)
+    """Like ``read_lines`` without ``line_no``, which saves a pass over the files.
+
+    Only the files of the wanted source and date are opened. A folder that is missing, or holds
+    anything outside its layout, raises an error.
+    """
+    lake = Folder(spark, folder)
+    object_key, days = lake.path_within(), lake.data_names("*/*")
+    is_labelled = any(day.startswith("source=") for day in days)
+    layout = r"source=(.*)/ds=(.*)" if is_labelled else r"(.*)/(\d{4}-\d\d-\d\d)"
+    found = {day: re.fullmatch(layout, day) for day in days}
+    strays = [name for name in (".", *lake.data_names("*")) if lake.is_file(name)]
+    if strays := strays + [day for day in days if not found[day]]:
+        raise ValueError(f"{folder} holds {strays[0]}, which is no folder of a source and date")
+    paths = [f"{lake.root}/{day}" for day in days if ds is None or found[day][2] == str(ds)]
+    if is_labelled or not paths:
+        return scan_paths(spark, folder, paths, source)
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    steps = F.split(object_key, "/")
+    text = text.withColumns({"source": steps[0], "ds": steps[1].cast("date")})
+    text = text if source is None else text.where(F.col("source") == source)
+    return with_places(_described(text, object_key))
 
 
 def scan_paths(
@@ -95,9 +114,11 @@ def stream_lines(reader: DataStreamReader, folder: str) -> DataFrame:
     return _described(reader.schema(_FILE_SCHEMA).text(folder, lineSep="\n"))
 
 
-def _described(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "regexp_extract(_metadata.file_path, '.*/(source=.*)') AS object_key",
+def _described(text: DataFrame, object_key: Column | None = None) -> DataFrame:
+    if object_key is None:
+        object_key = F.regexp_extract("_metadata.file_path", ".*/(source=.*)", 1)
+    return text.withColumn("object_key", object_key).selectExpr(
+        "object_key",
         "ifnull(source, '') AS source",
         "ds",
         "convert_timezone('UTC', _metadata.file_modification_time) AS landed_at",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hiremill.domain import RUB_RATES
 from hiremill.functions.money import Rates, monthly_salary, monthly_salary_rub
+from hiremill.functions.variants import as_text
 from hiremill.operators.json_fields import (
     FLAG,
     GIVEN,
@@ -61,18 +62,27 @@ AMOUNT_PATHS = {
 }
 
 
-def _as_amount(value: Column) -> Column:
-    digits = F.regexp_extract(value.try_cast("string"), _AMOUNT_FORM, 0)
+def _as_amount(value: Column, written: Column) -> Column:
+    """Decimals beyond the eighteenth are cut off; rounding them could round an amount twice."""
+    text = as_text(written)
     is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, value.try_cast(_AMOUNT)).otherwise(digits.try_cast(_AMOUNT))
+    digits = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+\z", "$1")
+    return F.when(is_number | text.rlike(_AMOUNT_FORM), digits.try_cast(_AMOUNT))
 
 
-# A number, of which at least 15 significant digits count, or digits given as text.
-AMOUNT = Reading("amount", "double", _as_amount, lambda number: number.try_cast(_AMOUNT))
+# A number, or digits given as text. A double holds 15 digits exactly, so more are read as written.
+AMOUNT = Reading(
+    "amount", "double", _as_amount, lambda number: number.try_cast(_AMOUNT), r":\s*-?[0-9.]{16}"
+)
 
 
-def _first(reading: Reading, *paths: str) -> JsonField:
-    return lambda payload: F.coalesce(*(payload.read(reading, path) for path in paths))
+def _first(reading: Reading, path: str, fallback: str | None = None) -> JsonField:
+    """The member at ``path``. Only if that is absent or null, the one at ``fallback``."""
+    if fallback is None:
+        return lambda payload: payload.read(reading, path)
+    return lambda payload: F.when(payload.read(GIVEN, path), payload.read(reading, path)).otherwise(
+        payload.read(reading, fallback)
+    )
 
 
 def _any_malformed(reading: Reading, *paths: str) -> JsonField:

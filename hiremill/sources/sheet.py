@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from hiremill.functions.text import comma_separated, lenient_integer, says_true
 from hiremill.operators.joins import union_all
-from hiremill.scratch import scratch_folder
+from hiremill.operators.ranking import with_row_numbers
+from hiremill.scratch import materialize, scratch_folder
 from hiremill.sources.tables import SHEET_CELLS, read_table
 
 # The columns that a sheet may leave out, and what each of their cells then reads as.
@@ -61,12 +62,23 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     line_break = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
     options = {**_CSV_DIALECT, "multiLine": True, "lineSep": line_break}
     header = spark.read.options(**options).csv(path).columns
-    check_columns(header)
+    check_columns([*header, "row_no"])
     schema = ", ".join(f"`{name}` {'BIGINT' if name == 'row_no' else 'STRING'}" for name in header)
     # Spark reads the text given as nullValue as null. It must be no cell's text, least of all "".
-    return spark.read.options(**options).csv(
+    cells = spark.read.options(**options).csv(
         path, schema, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST"
     )
+    return numbered(cells)
+
+
+def numbered(scan: DataFrame) -> DataFrame:
+    """A scan of a sheet's files, with ``row_no``: its own, or else the rows' order in the files."""
+    if "row_no" in scan.columns:
+        return scan
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
+    placed = materialize(scan.select("*", split, F.monotonically_increasing_id().alias("_place")))
+    rows = with_row_numbers(placed, [], F.col("_split"), "_place", "row_no")
+    return rows.drop("_block", "_split", "_place")
 
 
 def to_nested(sheet: DataFrame) -> DataFrame:

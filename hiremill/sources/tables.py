@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.operators.sizing import spread
 from hiremill.scratch import scratch_folder
+from hiremill.session import prepared
 from hiremill.warehouse.runlog import LOAD_RUNS_SCHEMA
 from hiremill.warehouse.store import Warehouse, utc_now
 from hiremill.warehouse.tables import CORE, Table
@@ -70,7 +71,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, with its declared schema, so that planning reads no file."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return prepared(spark).read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -15,7 +15,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from hiremill.operators.json_fields import keep_last_repeated_member
 from hiremill.operators.sizing import spread
 from hiremill.scratch import scratch_table
 from hiremill.sources.tables import SCHEMAS, read_table
@@ -62,7 +61,6 @@ class StreamJob:
 
     def start(self, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job. Without ``every``, it ends once it has read what has arrived."""
-        keep_last_repeated_member(warehouse.spark)
         trigger = {"availableNow": True}
         if every is not None:
             trigger = {"processingTime": f"{every.total_seconds()} seconds"}
@@ -91,7 +89,10 @@ class StreamJob:
 
         def work(release: Release) -> LoadCounts:
             release.progress[note] = number
-            return self.apply(release, batch)
+            counts = self.apply(release, batch)
+            for table in list(release.written):
+                release.merge_recent_parts(table)
+            return counts
 
         run_job(warehouse, f"stream_{self.name}", warehouse.clock().date(), work)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -19,6 +21,22 @@ class Folder:
         """Whether ``name`` is a file, as opposed to a folder or nothing."""
         return self._system.isFile(self._path(name))
 
+    def depth(self) -> int:
+        """The number of steps in the folder's full path. Raises if there is no such path."""
+        path = self._new_path(self.root)
+        if not self._system.exists(path):
+            raise FileNotFoundError(self.root)
+        return self._system.makeQualified(path).depth()
+
+    def data_names(self, pattern: str) -> list[str]:
+        """Like ``matching``, without the hidden and the marker files that Spark skips."""
+        return [name for name in self.matching(pattern) if not re.search("(^|/)[._]", name)]
+
+    def path_within(self) -> Column:
+        """In a scan of the folder: the path of a row's file from there on."""
+        leading = rf"^[^/]*(//[^/]*)?(/[^/]+){{0,{self.depth()}}}/"
+        return F.regexp_replace("_metadata.file_path", leading, "")
+
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         return [self._name(status, pattern) for status in self._glob(pattern)]

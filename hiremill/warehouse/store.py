@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from hiremill.functions.aggregates import row_count, total
 from hiremill.operators.joins import narrowed_to, union_all
+from hiremill.session import prepared
 from hiremill.warehouse.files import Folder
-from hiremill.warehouse.tables import DATA_TABLES, Table, no_rows
+from hiremill.warehouse.tables import DATA_TABLES, FIRST_RELEASE, Table, no_rows
 
-# Readers apply pending upserts with one anti join. This many of them trigger a rewrite.
-MAX_PENDING_UPSERTS = 16
+# A table in more folders than these has its recent, small ones merged.
+MAX_PARTS = 16
 
 Partition = Mapping[str, object]
 
@@ -47,13 +48,15 @@ class LoadCounts:
 class Part:
     """A folder of a table's rows: one of its own writes, or Parquet files that it adopted.
 
-    An upsert also names the write that lists the keys whose older rows it ``replaces``.
+    An upsert also names the write that lists the keys whose older rows it ``replaces``. Only
+    the whole of an own write knows its number of ``rows``.
     """
 
     write: str = ""
     partition: str = ""
     replaces: str = ""
     adopted: str = ""
+    rows: int = 0
 
     def within(self, partitions: Iterable[Partition]) -> bool:
         """Whether the folder has all the values of any of the partitions."""
@@ -72,7 +75,7 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str, clock: Callable[[], datetime] = utc_now
     ) -> None:
-        self.spark = spark
+        self.spark = prepared(spark)
         self.folder = Folder(spark, root)
         self.root = self.folder.root
         self.clock = clock
@@ -82,6 +85,11 @@ class Warehouse:
         latest = self.folder.last_matching("_releases/*.json")
         return self._load(latest) if latest else Snapshot(self, 0, {}, {}, {})
 
+    def snapshot_at(self, number: int) -> Snapshot:
+        """All tables as of an earlier release, whose folders must still be there."""
+        name = f"_releases/{_release_label(number)}.json"
+        return self._load(name) if number else Snapshot(self, 0, {}, {}, {})
+
     def superseded_folders(self, releases_kept: int) -> list[str]:
         """The written folders that only releases before the last few use; none is removed here."""
         if releases_kept < 1:
@@ -164,7 +172,7 @@ class Snapshot:
         return self._current(table, parts).selectExpr(*table.columns)
 
     def read_matching(self, table: Table, batch: DataFrame) -> DataFrame:
-        """The table's rows whose key is in the batch. For a small batch, it is only scanned."""
+        """The table's rows whose key is in the batch. Few of its other rows are shuffled."""
         near = self._current(table, self.parts_of(table), batch).selectExpr(*table.columns)
         return near.join(batch.select(*table.key), list(table.key), "left_semi")
 
@@ -231,6 +239,7 @@ class Release(Snapshot):
         )
         self.base = base
         self.load_time = base.warehouse.clock()
+        self.written: set[Table] = set()
         self._writes = itertools.count()
 
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -292,18 +301,40 @@ class Release(Snapshot):
         """
         if table.partition_by:
             raise ValueError(f"{table.path} is partitioned; replace its partitions instead")
-        if sum(bool(part.replaces) for part in self.parts_of(table)) >= MAX_PENDING_UPSERTS:
-            self.compact(table)
-        if not self.parts_of(table):
-            return self.append(table, rows)
+        self.merge_recent_parts(table)
+        return self._upsert_onto(self.parts_of(table), table, rows, keys)
+
+    def merge_recent_parts(self, table: Table) -> None:
+        """Keep an unpartitioned table in few folders, however many small loads it takes.
+
+        A folder is rewritten only once all later ones together hold as many rows as it does, so a
+        row is rewritten about as often as the table doubles. Adopted files stay where they are.
+        """
+        parts = self.parts_of(table)
+        if table.partition_by or len(parts) <= MAX_PARTS:
+            return
+        older, recent = parts[:-2], parts[-2:]
+        while older and not older[-1].adopted and older[-1].rows <= sum(p.rows for p in recent):
+            recent.insert(0, older.pop())
+        rows, key_lists = self._current(table, recent), [p.replaces for p in recent if p.replaces]
+        if key_lists:
+            keys = self._scan(table, key_lists).select(*table.key).distinct()
+            self._upsert_onto(older, table, rows, keys)
+        else:
+            self.set_parts(table, older + self._write(table, rows)[0])
+
+    def _upsert_onto(
+        self, older: list[Part], table: Table, rows: DataFrame, keys: DataFrame | None
+    ) -> int:
         # The keys are written first, so that they hide older rows but not the new ones.
         key_list, key_count = "", 0
-        if keys is not None:
+        if older and keys is not None:
             key_list, key_count = self._save(table, keys.select(*table.key))
         parts, count = self._write(table, rows)
-        if count or key_count:
+        if older and (count or key_count):
             write = parts[0].write if parts else ""
-            self.set_parts(table, [*self.parts_of(table), Part(write, replaces=key_list or write)])
+            parts = [Part(write, replaces=key_list or write, rows=count)]
+        self.set_parts(table, older + parts)
         return count
 
     def compact(self, table: Table) -> int:
@@ -344,9 +375,12 @@ class Release(Snapshot):
             raise ConcurrentRelease(f"{name} was published at the same moment") from error
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[Part], int]:
+        if FIRST_RELEASE in set(table.columns) - set(rows.columns):
+            rows = rows.withColumn(FIRST_RELEASE, F.lit(self.number))
         write, count = self._save(table, table.conform(rows, self.load_time))
+        self.written.add(table)
         if not table.partition_by:
-            return [Part(write)] if count else [], count
+            return [Part(write, rows=count)] if count else [], count
         folder = f"{table.path}/write={write}/"
         pattern = folder + "/".join(f"{column}=*" for column in table.partition_by)
         written = self.warehouse.folder.matching(pattern)

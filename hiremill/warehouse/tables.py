@@ -13,6 +13,10 @@ from hiremill.functions.money import MONEY
 # As a default, it stands for the time of the load that writes the row.
 LOAD_TIME = "load time"
 
+# A column of this name numbers the loads of its table in order, whatever the clocks said. It is
+# null in adopted rows.
+FIRST_RELEASE = "first_release"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -115,6 +119,7 @@ STAGING = Table(
         # The lake line that the payload came from, where known.
         Field("object_key", "STRING"),
         Field("line_no", "BIGINT"),
+        Field(FIRST_RELEASE, "BIGINT"),
     ),
     key=("vacancy_id", "source"),
 )

@@ -21,6 +21,7 @@ SCALARS = (
     *('"text"', '""', '"{not an object}"', '"[Remote] Engineer"', r'"\u0416 \"7.50\" \\"', "null"),
     *("true", "false", '"true"', "7", "0", "-0", "7.50", "1e3", "1E400", "12345678901234567890"),
     *('"120000.50"', '"1e3"', '"+5"', "99999999.99", "100000000", "-100000000", '"3.50"'),
+    *("1000.00499999999999", "99999999.999999999", "1.00000499999999999e3"),
     *('"2026-06-30"', '"2026-02-30"', '"2026-06-30T23:59:59-03:00"', '"2026-06-30 24:00:00"'),
     *('"2026-06-30T10:00"', '"0000-01-01"', "{}", "[]", '{"a": 1, "a": 2}'),
     *(f'"{"😀" * length}"' for length in (40, 41, 101, 201)),
@@ -61,14 +62,15 @@ def at(value, *steps):
 
 
 def text(*values):
-    texts = (json.dumps(value) if isinstance(value, bool) else value for value in values)
-    return next((str(value) for value in texts if isinstance(value, str)), None)
+    given = next((value for value in values if value is not None), None)
+    given = json.dumps(given) if isinstance(given, bool) else given
+    return str(given) if isinstance(given, str) else None
 
 
 def amount(value):
     is_digits = isinstance(value, str) and re.fullmatch(r"-?\d+(\.\d+)?", value)
     if isinstance(value, Number) or is_digits:
-        return Decimal(value) if abs(float(value)) < 100_000_000 else None
+        return Decimal(value) if abs(Decimal(value)) < 100_000_000 else None
     return None
 
 
@@ -220,3 +222,13 @@ def test_drift_counts_the_last_of_a_repeated_member_and_empty_records(spark):
             ("", "object", 0.25),
         ],
     )
+
+
+def test_long_amounts_are_exact_with_and_without_other_faults_in_their_row(spark):
+    written = ("1000.00499999999999", "99999999.999999999", "0.00499999999999999999")
+    faults = ("", ', "name": []')
+    lines = [f'{{"salary": {{"from": {n}}}{more}}}' for n in written for more in faults]
+    staged = table(spark, "vacancies_raw", [staged_row(n, line) for n, line in enumerate(lines, 1)])
+    amounts = payloads.salary_in_rub(staged).orderBy("vacancy_id").collect()
+    assert [row.salary_from for row in amounts] == [1000, 1000, 100_000_000, 100_000_000, 0, 0]
+    assert payloads.validate(staged).where("has_bad_amount").isEmpty()

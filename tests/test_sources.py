@@ -145,3 +145,46 @@ def test_an_envelope_holds_the_whole_posting(spark, awkward):
             "raw_data": postings.pop(row.vacancy_id).asDict(recursive=True),
         }
     assert not postings
+
+
+def write_files(folder, files):
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    return str(folder)
+
+
+def test_a_plainly_named_lake_is_read_and_one_date_opens_only_its_files(spark, tmp_path):
+    files = {f"flat_board/{DAY}/q.json": "{}\n[]\n", "nested_board/2026-06-01/deep/r.json": "{}"}
+    folder = write_files(tmp_path / "my lake", files)
+    assert rows_of(lake.read_lines(spark, folder), "object_key", "source", "ds", "line_no") == [
+        (f"flat_board/{DAY}/q.json", "flat_board", DAY, 1),
+        (f"flat_board/{DAY}/q.json", "flat_board", DAY, 2),
+        ("nested_board/2026-06-01/deep/r.json", "nested_board", DAY.replace(day=1), 1),
+    ]
+    (opened,) = lake.scan_lines(spark, folder, ds=DAY).inputFiles()
+    assert opened.endswith("q.json")
+    with pytest.raises(ValueError, match="stray.json"):
+        lake.scan_lines(spark, write_files(tmp_path / "my lake", {"flat_board/stray.json": "{}"}))
+
+
+def test_documents_under_ordinary_paths_are_read(spark, tmp_path):
+    files = {"a.json": '{"id": 1}', "b/c.json": '[{"id": 2},\n{"name": "x"}]'}
+    folder = write_files(tmp_path, files)
+    expected = [("a.json", 1, "1", None), ("b/c.json", 1, "2", None), ("b/c.json", 2, None, "x")]
+    assert rows_of(documents.read_documents(spark, folder)) == expected
+    assert rows_of(documents.read_documents(spark, f"{folder}/a.json")) == expected[:1]
+
+
+@pytest.mark.parametrize("read", [lake.read_lines, documents.read_documents])
+def test_a_wrong_path_is_an_error(spark, tmp_path, read):
+    with pytest.raises(FileNotFoundError):
+        read(spark, str(tmp_path / "nowhere"))
+
+
+def test_a_sheet_without_row_numbers_is_numbered_in_the_order_of_its_files(spark, tmp_path):
+    def export(*ids):
+        return "\n".join([",".join(SHEET_CELLS), *(f"{n}{',' * 20}" for n in ids)])
+
+    read = sheet.read_csv(spark, write_files(tmp_path, {"a.csv": export(9, 7), "b.csv": export(8)}))
+    assert rows_of(sheet.to_nested(read), "row_no", "id") == [(1, "9"), (2, "7"), (3, "8")]

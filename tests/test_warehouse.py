@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from hiremill import scratch
+from hiremill.operators.joins import narrowed_to
 from hiremill.quality.runs import load_metrics
 from hiremill.warehouse import store
 from hiremill.warehouse.runlog import logged_run, read_runs, run_job
@@ -73,14 +74,38 @@ def test_jobs_on_other_tables_both_publish_but_not_on_the_same(warehouse, notes)
 
 
 def test_upserts_hide_older_rows_and_are_compacted(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(store, "MAX_PARTS", 2)
     for rows in ([(1, "a"), (2, "a"), (3, "a")], [(1, "b")], [(1, "c"), (1, "d")], [(4, "e")], []):
         with warehouse.release() as release:
             assert release.upsert(NOTES, notes(*rows)) == len(rows)
     with warehouse.release() as release:
         release.upsert(NOTES, notes(), keys=notes((2, "removed")))
     assert rows_of(warehouse.read(NOTES)) == [(1, "c"), (1, "d"), (3, "a"), (4, "e")]
-    assert len(warehouse.snapshot().parts_of(NOTES)) == 3
+    assert len(warehouse.snapshot().parts_of(NOTES)) <= 3
+
+
+def test_small_loads_leave_few_folders_and_never_rewrite_the_large_one(
+    spark, warehouse, notes, monkeypatch
+):
+    monkeypatch.setattr(store, "MAX_PARTS", 3)
+    with warehouse.release() as release:
+        release.append(NOTES, spark.range(1000).toDF("k"))
+    (large,) = release.parts_of(NOTES)
+    for k in range(5):
+        with warehouse.release() as release:
+            release.upsert(NOTES, notes((k, "new"), (999, str(k))))
+            release.append(NOTES, notes((-1 - k, "added")))
+            release.merge_recent_parts(NOTES)
+        assert release.parts_of(NOTES)[0] == large and len(release.parts_of(NOTES)) <= 4
+    changed = dict(rows_of(warehouse.read(NOTES).groupBy("v").count()))
+    assert changed == {"unset": 994, "new": 5, "added": 5, "4": 1}
+
+
+def test_a_large_batch_narrows_a_large_table_too(spark, nothing_is_small):
+    stored, batch = spark.range(200_000), spark.range(0, 200_000, 10)
+    near = narrowed_to(stored, batch, "id")
+    assert near.where("id % 10 = 0").count() == 20_000 and near.count() < 20_500
+    assert "SortMergeJoin" not in plan_of(near)
 
 
 def test_a_batch_reads_the_current_rows_of_its_keys_from_a_large_table(
