@@ -34,10 +34,10 @@ from hiremill.plans import (
 from hiremill.quality.lake import write_manifest
 from hiremill.quality.runs import gate_is_open
 from hiremill.quality.staging import screen_staging
-from hiremill.scratch import tidying_up
+from hiremill.scratch import materialize, tidying_up
 from hiremill.session import build_session
-from hiremill.sources.lake import read_lines
-from hiremill.sources.sheet import read_csv
+from hiremill.sources.lake import number_lines, scan_lines
+from hiremill.sources.sheet import numbered, read_csv
 from hiremill.sources.tables import SCHEMAS, table_path
 from hiremill.streaming import counts, loads, postings
 from hiremill.streaming.jobs import read_arrivals
@@ -111,17 +111,19 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _lines(warehouse: Warehouse, path: str | None, ds: date | None = None) -> DataFrame:
-    if path is None:
-        return ingest.landed_lines(warehouse.snapshot())
-    if _is_parquet(path):
+def _lines(
+    warehouse: Warehouse, path: str | None, ds: date | None = None, only_new: bool = False
+) -> DataFrame:
+    if path is not None and _is_parquet(path):
         return spread(_table(warehouse, path, "lake_lines"))
-    return read_lines(warehouse.spark, path, ds=ds)
+    snapshot = warehouse.snapshot()
+    scan = scan_lines(warehouse.spark, path, ds=ds) if path else ingest.scan_landed(snapshot, ds)
+    return number_lines(materialize(staging.in_new_files(snapshot, scan) if only_new else scan))
 
 
 def _sheet(warehouse: Warehouse, path: str) -> DataFrame:
     spark = warehouse.spark
-    return spark.read.parquet(path) if _is_parquet(path) else read_csv(spark, path)
+    return numbered(spark.read.parquet(path)) if _is_parquet(path) else read_csv(spark, path)
 
 
 @_command("--adopt")
@@ -204,12 +206,12 @@ def load_facts(warehouse: Warehouse, args: Namespace) -> Run:
     return facts.load_facts(warehouse, args.date, facts.Replace(args.replace))
 
 
-@_command("--lake", "--sheet", "--replace", "--retry-delay")
+@_command("--lake", "--sheet", "--replace", "--retry-delay", "--rates")
 def run_daily(warehouse: Warehouse, args: Namespace) -> list[Run]:
-    """Run or resume the date's whole chain: staging, core, marts and facts."""
-    lines, sheet = _lines(warehouse, args.lake), _sheet(warehouse, args.sheet)
-    replace = facts.Replace(args.replace)
-    return daily.run_daily(warehouse, lines, sheet, args.date, replace, args.retry_delay)
+    """Run or resume the date's chain over what is new: staging, core, marts and facts."""
+    lines, sheet = _lines(warehouse, args.lake, only_new=True), _sheet(warehouse, args.sheet)
+    replace, rates = facts.Replace(args.replace), RUB_RATES | dict(args.rates)
+    return daily.run_daily(warehouse, lines, sheet, args.date, replace, args.retry_delay, rates)
 
 
 @_command("history", "--since", "--month-ends")
@@ -241,7 +243,7 @@ def archive(warehouse: Warehouse, args: Namespace) -> Run:
 def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Rewrite the staging, core and quarantine tables that lie in several folders."""
     with warehouse.release() as release:
-        for table in (STAGING, *CORE, *QUARANTINES):
+        for table in (STAGING, staging.LOADED_FILES, *CORE, *QUARANTINES):
             if len(release.parts_of(table)) > 1:
                 release.compact(table)
 

@@ -16,6 +16,7 @@ from hiremill.functions.money import Rates
 from hiremill.operators.joins import lookup
 from hiremill.operators.sizing import spread
 from hiremill.plans.dimensions import CITY, COMPANY, SKILL, Dimension
+from hiremill.plans.progress import APPLIED_TO_CORE, load_number, mark_applied
 from hiremill.scratch import scratch_table
 from hiremill.session import concurrently
 from hiremill.sources import payloads
@@ -38,7 +39,8 @@ log = logging.getLogger(__name__)
 def prepare(staged: DataFrame, rates: Rates = RUB_RATES) -> DataFrame:
     """Staged rows parsed, checked and priced. Only rows that core can't hold keep their payload."""
     return payloads.validate(staged, *payloads.TERM_FIELDS, *payloads.SALARY_FIELDS).select(
-        *("vacancy_id", "source", "loaded_at", "loadable", "broken_rules"),
+        *staged.drop("raw_json").columns,
+        *("loadable", "broken_rules"),
         F.when(~F.col("loadable"), F.col("raw_json")).alias("raw_json"),
         *("title", "company", "industry", "city", "region", "skills"),
         *payloads.term_columns(),
@@ -78,8 +80,8 @@ def transform_staging(release: Release, rates: Rates = RUB_RATES) -> LoadCounts:
 
     Each loadable row replaces the vacancy with its key and the links of its id.
     """
-    observed = Observation()
-    parsed = prepare(spread(release.read(STAGING)), rates).observe(observed, row_count("rows"))
+    observed, totals = Observation(), (row_count("rows"), F.max(load_number()).alias("last_load"))
+    parsed = prepare(spread(release.read(STAGING)), rates).observe(observed, *totals)
     with scratch_table(parsed) as prepared:
         postings = accepted(prepared)
 
@@ -94,6 +96,8 @@ def transform_staging(release: Release, rates: Rates = RUB_RATES) -> LoadCounts:
         *_, failed = concurrently(
             release.spark, load_vacancies, load_links, partial(quarantine, release, prepared)
         )
+    if observed.get["rows"]:
+        mark_applied(release, APPLIED_TO_CORE, observed.get["last_load"])
     return LoadCounts(rows_written=observed.get["rows"] - failed, rows_failed=failed)
 
 

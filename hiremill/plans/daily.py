@@ -2,6 +2,9 @@
 
 A stage publishes its tables and the note that it is done in one release. So after any stop the
 warehouse itself knows where to go on, and no reader ever sees half a stage.
+
+A run parses only the files and the staged rows that no earlier run has. So it also leaves alone
+what expiry and re-rating did to older vacancies.
 """
 
 from __future__ import annotations
@@ -14,11 +17,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremill.domain import REPORT_DATE
+from hiremill.domain import REPORT_DATE, RUB_RATES
+from hiremill.functions.money import Rates
 from hiremill.plans.core import transform_staging
 from hiremill.plans.facts import Replace, copy_marts
+from hiremill.plans.incremental import transform_pending
 from hiremill.plans.marts import build_marts
-from hiremill.plans.staging import stage_lines, stage_sheet
+from hiremill.plans.progress import APPLIED_TO_CORE
+from hiremill.plans.staging import stage_new_files, stage_sheet
 from hiremill.sources.tables import read_for_parsing, read_table, scratch_warehouse
 from hiremill.warehouse.runlog import Run, run_job
 from hiremill.warehouse.store import LoadCounts, Release, Warehouse
@@ -32,13 +38,22 @@ ATTEMPTS = 3
 
 
 def daily_stages(
-    lines: DataFrame, sheet: DataFrame, run_date: date, replace: Replace = Replace.DAY
+    lines: DataFrame,
+    sheet: DataFrame,
+    run_date: date,
+    replace: Replace = Replace.DAY,
+    rates: Rates = RUB_RATES,
 ) -> dict[str, Stage]:
     """The chain's stages by name, in order."""
+
+    def transform(release: Release) -> LoadCounts:
+        is_first = APPLIED_TO_CORE not in release.progress
+        return (transform_staging if is_first else transform_pending)(release, rates)
+
     return {
-        "stage_lake": lambda release: stage_lines(release, lines),
+        "stage_lake": lambda release: stage_new_files(release, lines),
         "stage_sheet": lambda release: stage_sheet(release, sheet),
-        "core": transform_staging,
+        "core": transform,
         "marts": lambda release: build_marts(release, run_date),
         "facts": lambda release: copy_marts(release, run_date, replace),
     }
@@ -91,10 +106,11 @@ def run_daily(
     run_date: date,
     replace: Replace = Replace.DAY,
     retry_delay_seconds: float = 0,
+    rates: Rates = RUB_RATES,
 ) -> list[Run]:
     """Run, or resume, the whole chain for a date. Returns the runs of the stages that it did."""
     warehouse.create_tables()
-    stages = daily_stages(lines, sheet, run_date, replace)
+    stages = daily_stages(lines, sheet, run_date, replace, rates)
     return run_stages(warehouse, run_date, stages, retry_delay_seconds=retry_delay_seconds)
 
 

@@ -1,15 +1,15 @@
 """Keeping core and its city totals current from newly staged rows alone.
 
-Each job publishes the latest ``loaded_at`` that it has applied together with its output, so a
+Each job publishes its ``progress`` through staging together with its output, so a
 stopped job resumes where it was and a repeated one finds nothing to do.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.domain import RUB_RATES, UNKNOWN
@@ -20,6 +20,7 @@ from hiremill.operators.joins import matching, narrowed_to, union_all
 from hiremill.operators.sizing import spread
 from hiremill.plans.core import accepted, extend_dimensions, prepare, quarantine, vacancy_rows
 from hiremill.plans.dimensions import CITY, COMPANY, SKILL
+from hiremill.plans.progress import APPLIED_TO_CORE, is_pending, load_number, mark_applied
 from hiremill.scratch import scratch_table
 from hiremill.session import concurrently
 from hiremill.sources.core import Core
@@ -50,43 +51,53 @@ CITY_TOTALS = Table(
     (required("city_name", "STRING"), *counters("total_before", "removed", "added", "total_after")),
 )
 
-_CORE_POSITION = "applied_until/core"
-_TOTALS_POSITION = "applied_until/city_totals"
+_APPLIED_TO_TOTALS = "applied/city_totals"
+_TOTALS_COUNTED_AT = "counted_at/city_totals"
+_CORE_SIZE = "size/core"
 
 
-def _is_pending(snapshot: Snapshot, position: str) -> Column:
-    if position not in snapshot.progress:
-        return F.lit(True)
-    return F.col("loaded_at") > instant(datetime.fromisoformat(snapshot.progress[position]))
+def transform_pending(release: Release, rates: Rates = RUB_RATES) -> LoadCounts:
+    """Upsert all staged rows that core has not taken in yet. Other vacancies stay as they are."""
+    pending = release.read(STAGING).where(is_pending(release, APPLIED_TO_CORE))
+    with scratch_table(prepare(spread(pending), rates)) as prepared:
+        last_load = prepared.agg(F.max(load_number())).first()[0]
+        if last_load is None:
+            return LoadCounts()
+        extend_dimensions(release, accepted(prepared), COMPANY, CITY, SKILL)
+        counts = _upsert(release, prepared, prepared, _links_from_other_sources(release, prepared))
+    mark_applied(release, APPLIED_TO_CORE, last_load)
+    return counts
 
 
 def refresh_core_incrementally(
     warehouse: Warehouse, max_batches: int | None = None, rates: Rates = RUB_RATES
 ) -> list[Run]:
-    """Upsert what was staged since the last call, one batch per month of ``loaded_at``.
+    """Like ``transform_pending``, in one batch per month of ``loaded_at``.
 
     The dimensions gain all pending names first. Then each batch is published on its own, and
     accounted for in ``CORE_BATCHES``.
     """
     snapshot = warehouse.snapshot()
-    pending = snapshot.read(STAGING).where(_is_pending(snapshot, _CORE_POSITION))
+    pending = snapshot.read(STAGING).where(is_pending(snapshot, APPLIED_TO_CORE))
     with (
         scratch_table(prepare(spread(pending), rates)) as prepared,
         scratch_table(_links_from_other_sources(snapshot, prepared)) as shared_links,
     ):
         with warehouse.release() as release:
             extend_dimensions(release, accepted(prepared), COMPANY, CITY, SKILL)
-        months = prepared.groupBy(period_start("loaded_at", "month")).agg(F.max("loaded_at"))
-        apply = partial(_apply_batch, prepared, shared_links)
+        months = prepared.groupBy(period_start("loaded_at", "month"))
+        months = sorted(months.agg(F.max("loaded_at"), F.max(load_number())).collect())
+        last_load = max((load for *_, load in months), default=0)
+        apply = partial(_apply_batch, prepared, shared_links, last_load)
         return [
             run_job(warehouse, "core_batch", end.date(), partial(apply, end))
-            for _, end in sorted(months.collect())[:max_batches]
+            for _, end, _ in months[:max_batches]
         ]
 
 
 def _links_from_other_sources(snapshot: Snapshot, prepared: DataFrame) -> DataFrame:
     """The links that pending ids owe to staged rows of earlier calls, and must therefore keep."""
-    applied = snapshot.read(STAGING).where(~_is_pending(snapshot, _CORE_POSITION))
+    applied = snapshot.read(STAGING).where(~is_pending(snapshot, APPLIED_TO_CORE))
     namesakes = (
         matching(applied, prepared, "vacancy_id")
         .join(snapshot.read(REJECTED_POSTINGS), list(STAGING.key), "left_anti")
@@ -97,68 +108,87 @@ def _links_from_other_sources(snapshot: Snapshot, prepared: DataFrame) -> DataFr
 
 
 def _apply_batch(
-    prepared: DataFrame, shared_links: DataFrame, end: datetime, release: Release
+    prepared: DataFrame, shared_links: DataFrame, last_load: int, end: datetime, release: Release
 ) -> LoadCounts:
     so_far = prepared.where(F.col("loaded_at") <= instant(end))
-    batch = so_far.where(_is_pending(release, _CORE_POSITION))
+    batch = so_far.where(is_pending(release, APPLIED_TO_CORE))
+    counts, replaced, stored = concurrently(
+        release.spark,
+        lambda: _upsert(release, batch, so_far, shared_links),
+        release.base.read_matching(VACANCIES, accepted(batch)).count,
+        lambda: _core_size(release.base),
+    )
+    inserted = counts.rows_written - replaced
+    account = (end.date().replace(day=1), inserted, replaced, counts.rows_failed, stored + inserted)
+    one_row = release.spark.range(1, numPartitions=1).select(*map(F.lit, account))
+    release.append(CORE_BATCHES, one_row.toDF(*CORE_BATCHES.columns))
+    release.progress[_CORE_SIZE] = [_core_version(release), stored + inserted]
+    mark_applied(release, APPLIED_TO_CORE, last_load, end)
+    return counts
+
+
+def _upsert(
+    release: Release, batch: DataFrame, so_far: DataFrame, shared_links: DataFrame
+) -> LoadCounts:
+    """Upsert a batch. Its ids pool the skills of all rows ``so_far`` with the ``shared_links``."""
     postings = accepted(batch)
 
     def replace_links() -> int:
-        listed = SKILL.with_ids(release, accepted(so_far)).select(*shared_links.columns)
-        pooled = listed.union(shared_links).join(postings, "vacancy_id", "left_semi")
+        namesakes = matching(accepted(so_far), postings, "vacancy_id")
+        listed = SKILL.with_ids(release, namesakes).select(*shared_links.columns)
+        pooled = listed.union(matching(shared_links, postings, "vacancy_id"))
         return release.upsert(VACANCY_SKILLS, pooled.distinct(), keys=postings)
 
-    written, failed, *_ = concurrently(
+    written, failed, _ = concurrently(
         release.spark,
         lambda: release.upsert(VACANCIES, vacancy_rows(release, postings)),
         lambda: quarantine(release, batch),
-        lambda: release.append(CORE_BATCHES, _account(release.base, batch, end.date())),
         replace_links,
     )
-    release.progress[_CORE_POSITION] = end.isoformat()
     return LoadCounts(rows_written=written, rows_failed=failed)
 
 
-def _account(before: Snapshot, batch: DataFrame, day: date) -> DataFrame:
-    tallies = [
-        before.read(VACANCIES).selectExpr("1 AS stored"),
-        batch.selectExpr("int(loadable) AS loaded", "int(NOT loadable) AS quarantined"),
-        before.read_matching(VACANCIES, accepted(batch)).selectExpr("1 AS replaced"),
-    ]
-    inserted = total("loaded") - total("replaced")
-    return union_all(tallies).select(
-        F.lit(day.replace(day=1)).alias("load_month"),
-        inserted.alias("inserted"),
-        total("replaced").alias("replaced"),
-        total("quarantined").alias("quarantined"),
-        (total("stored") + inserted).alias("core_rows"),
-    )
+def _core_version(snapshot: Snapshot) -> list[str]:
+    return [part.write + part.replaces + part.adopted for part in snapshot.parts_of(VACANCIES)]
+
+
+def _core_size(snapshot: Snapshot) -> int:
+    """The number of vacancies as the last batch noted it, unless another job changed them since."""
+    version, size = snapshot.progress.get(_CORE_SIZE, ([], 0))
+    return size if version == _core_version(snapshot) else snapshot.read(VACANCIES).count()
 
 
 def count_city_totals(warehouse: Warehouse) -> None:
-    """Store each city's number of active vacancies, counted from all of core."""
+    """Store each city's number of active vacancies, counted from all of core.
+
+    Count again after an expiry, and before the folders of this release are removed.
+    """
     with warehouse.release() as release:
         core = Core(release.read)
         totals = core.with_city_name(core.active).groupBy("city_name").agg(row_count("total_after"))
         release.replace(CITY_TOTALS, totals.withColumn("total_before", F.col("total_after")))
-        release.progress.pop(_TOTALS_POSITION, None)
+        release.progress[_APPLIED_TO_TOTALS] = release.progress.get(APPLIED_TO_CORE, [])
+        release.progress[_TOTALS_COUNTED_AT] = release.base.number
 
 
 def update_city_totals(warehouse: Warehouse) -> None:
     """Move the stored totals by what was staged since the last call, without a recount.
 
-    Call it before core takes those rows in, while core still holds the versions that they replace.
+    A key is staged only once, so what it replaces is its row in the core that was counted. It
+    therefore makes no difference whether the transform has taken the new rows in yet.
     """
     with warehouse.release() as release:
-        staged = release.read(STAGING).where(_is_pending(release, _TOTALS_POSITION))
-        last_loaded_at = staged.agg(F.max("loaded_at")).first()[0]
-        if last_loaded_at is None:
+        if _TOTALS_COUNTED_AT not in release.progress:
+            raise ValueError("the city totals must be counted before they can be updated")
+        staged = release.read(STAGING).where(is_pending(release, _APPLIED_TO_TOTALS))
+        last_load = staged.agg(F.max(load_number())).first()[0]
+        if last_load is None:
             return
+        counted = Core(warehouse.snapshot_at(release.progress[_TOTALS_COUNTED_AT]).read)
         placed = accepted(validate(spread(staged))).select(*VACANCIES.key, "city")
         with scratch_table(placed) as changes:
-            totals = _moved_totals(release.read(CITY_TOTALS), Core(release.read), changes)
-            release.replace(CITY_TOTALS, totals)
-        release.progress[_TOTALS_POSITION] = last_loaded_at.isoformat()
+            release.replace(CITY_TOTALS, _moved_totals(release.read(CITY_TOTALS), counted, changes))
+        mark_applied(release, _APPLIED_TO_TOTALS, last_load)
 
 
 def _moved_totals(totals: DataFrame, core: Core, changes: DataFrame) -> DataFrame:

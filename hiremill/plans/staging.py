@@ -10,25 +10,28 @@ from contextlib import ExitStack
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.domain import FLAT_BOARD, NESTED_BOARD, REPORT_DATE, SHEET
 from hiremill.functions.aggregates import row_count, sums
 from hiremill.functions.variants import json_line
+from hiremill.operators.joins import narrowed_to
 from hiremill.operators.ranking import first_per_key
 from hiremill.operators.sizing import spread
+from hiremill.scratch import scratch_table
 from hiremill.session import concurrently
-from hiremill.sources.lake import LANDING_ORDER, classify, records
+from hiremill.sources.lake import LANDING_ORDER, classify
 from hiremill.sources.payloads import with_fields
 from hiremill.sources.sheet import to_nested
 from hiremill.sources.tables import SCHEMAS, read_for_parsing, read_table, scratch_warehouse
 from hiremill.warehouse.runlog import Run, logged_run, run_job
-from hiremill.warehouse.store import LoadCounts, Release, Warehouse
+from hiremill.warehouse.store import LoadCounts, Release, Snapshot, Warehouse
 from hiremill.warehouse.tables import (
     REJECTED_SHEET_ROWS,
     STAGING,
     UNREADABLE_LINES,
+    Field,
     Table,
     counters,
     required,
@@ -51,24 +54,84 @@ FILE_LOADS = Table(
     ),
     partition_by=("ds",),
 )
+LOADED_FILES = Table(
+    "lake",
+    "loaded_files",
+    (Field("source", "STRING"), Field("object_key", "STRING"), Field("landed_at", "TIMESTAMP_NTZ")),
+)
 
 
 def stage_lines(release: Release, lines: DataFrame) -> LoadCounts:
-    """Stage the first record of each new posting, and quarantine the unreadable lines.
+    """Stage the first record of each new posting, and quarantine the unreadable lines."""
+    with scratch_table(_outline(lines)) as outline:
+        return _stage_outlined(release, lines, outline)
+
+
+def stage_new_files(release: Release, lines: DataFrame) -> LoadCounts:
+    """``stage_lines`` for the files that ``LOADED_FILES`` lacks, which are then listed there."""
+    lines = in_new_files(release, lines)
+    with scratch_table(_outline(lines)) as outline:
+        counts, _ = concurrently(
+            release.spark,
+            lambda: _stage_outlined(release, lines, outline),
+            lambda: release.append(LOADED_FILES, outline.select(LOADED_FILES.columns).distinct()),
+        )
+    return counts
+
+
+def in_new_files(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
+    """The lines of the files that were not loaded yet, or have landed again since."""
+    if not snapshot.parts_of(LOADED_FILES):
+        return lines
+    file = F.struct(*LOADED_FILES.columns).alias("_file")
+    loaded = snapshot.read(LOADED_FILES).select(file)
+    return lines.select("*", file).join(loaded, "_file", "left_anti").drop("_file")
+
+
+def _line_id() -> Column:
+    return F.struct("line_no", F.xxhash64("source", "ds", "object_key", "line").alias("digest"))
+
+
+def _outline(lines: DataFrame) -> DataFrame:
+    """Every line parsed once, to its ``kind`` and key. Only an unreadable line keeps its text."""
+    unreadable = F.when(F.col("kind") == "unreadable", F.col("line"))
+    return classify(lines).withColumns({"_line": _line_id(), "line": unreadable})
+
+
+def _stage_outlined(release: Release, lines: DataFrame, outline: DataFrame) -> LoadCounts:
+    """Winners are chosen on the outline, and payloads are fetched for new postings only."""
+    key, records = list(STAGING.key), outline.where("kind = 'record'")
+
+    def stage() -> int:
+        staged = narrowed_to(release.read(STAGING).select(key), records, *key)
+        winners = first_per_key(records.select(*key, *LANDING_ORDER, "_line"), key, LANDING_ORDER)
+        payloads = lines.select(_line_id().alias("_line"), F.col("line").alias("raw_json"))
+        with scratch_table(winners.join(staged, key, "left_anti")) as new:
+            fetched = narrowed_to(payloads, new, "_line").join(new, "_line")
+            return release.append(STAGING, fetched.dropDuplicates(["_line"]))
 
-    The lines are scanned once for each of the two; that is cheaper than holding them in between.
-    """
-    payloads = records(lines).withColumnRenamed("line", "raw_json")
-    unreadable = classify(lines).where("kind = 'unreadable'")
-    return _stage(release, payloads, LANDING_ORDER, UNREADABLE_LINES, unreadable)
+    written, failed, offered = concurrently(
+        release.spark,
+        stage,
+        lambda: release.append_absent(UNREADABLE_LINES, outline.where("kind = 'unreadable'")),
+        records.count,
+    )
+    return LoadCounts(written, offered - written, failed.rows_written + failed.rows_skipped)
 
 
 def stage_sheet(release: Release, sheet: DataFrame) -> LoadCounts:
     """Stage each new id's topmost row as a nested payload; quarantine rows without id or name."""
     is_usable = F.isnotnull("id") & F.isnotnull("name")
     usable = _sheet_payloads(spread(sheet.where(is_usable)))
+    usable = usable.select(*STAGING.key, "row_no", "raw_json")
     unusable = _sheet_payloads(sheet.where(~is_usable))
-    return _stage(release, usable, ("row_no",), REJECTED_SHEET_ROWS, unusable)
+    topmost = first_per_key(usable, STAGING.key, ["row_no"], copies=F.count("*"))
+    staged, failed = concurrently(
+        release.spark,
+        lambda: release.append_absent(STAGING, topmost, "copies"),
+        lambda: release.append_absent(REJECTED_SHEET_ROWS, unusable),
+    )
+    return replace(staged, rows_failed=failed.rows_written + failed.rows_skipped)
 
 
 def _sheet_payloads(sheet: DataFrame) -> DataFrame:
@@ -84,23 +147,6 @@ def _sheet_payloads(sheet: DataFrame) -> DataFrame:
     )
 
 
-def _stage(
-    release: Release,
-    payloads: DataFrame,
-    order: tuple[str, ...],
-    quarantine: Table,
-    rejected: DataFrame,
-) -> LoadCounts:
-    payloads = payloads.select(*STAGING.key, *order, "raw_json")
-    first_versions = first_per_key(payloads, STAGING.key, order, copies=F.count("*"))
-    staged, failed = concurrently(
-        release.spark,
-        lambda: release.append_absent(STAGING, first_versions, "copies"),
-        lambda: release.append_absent(quarantine, rejected),
-    )
-    return replace(staged, rows_failed=failed.rows_written + failed.rows_skipped)
-
-
 def judge_board_load(run: Run, counts: LoadCounts, has_files: bool) -> None:
     """Record a board's counts, and warn or fail on missing files and failed rows as it requires."""
     run.counts = counts
@@ -131,9 +177,9 @@ def load_day(warehouse: Warehouse, lines: DataFrame, run_date: date) -> list[Run
             for board in IS_STRICT
         ]
         of_the_day = lines.where(F.col("ds") == run_date)
-        with warehouse.release() as release:
-            stage_lines(release, of_the_day)
-            accounts = _file_accounts(release, of_the_day)
+        with warehouse.release() as release, scratch_table(_outline(of_the_day)) as outline:
+            _stage_outlined(release, of_the_day, outline)
+            accounts = _file_accounts(release, outline)
             release.replace_partitions(FILE_LOADS, accounts, [{"ds": run_date}])
         totals = (
             release.read(FILE_LOADS, ds=run_date)
@@ -147,12 +193,11 @@ def load_day(warehouse: Warehouse, lines: DataFrame, run_date: date) -> list[Run
     return runs
 
 
-def _file_accounts(release: Release, lines: DataFrame) -> DataFrame:
+def _file_accounts(release: Release, outline: DataFrame) -> DataFrame:
     file = ["source", "object_key"]
     staged = release.read_flagging_new(STAGING, since=release.base).where("is_new")
     return (
-        classify(lines)
-        .groupBy("ds", *file)
+        outline.groupBy("ds", *file)
         .agg(
             F.count_if(F.col("kind") == "record").alias("records"),
             F.count_if(F.col("kind") == "unreadable").alias("rows_failed"),

@@ -85,6 +85,20 @@ def test_city_totals_follow_core_over_several_loads(warehouse):
     assert rows_of(totals) == rows_of(recount) == [("Aston", 2), ("Unknown", 1)]
 
 
+def test_rows_staged_with_an_equal_or_earlier_time_reach_core_and_its_totals(warehouse):
+    incremental.count_city_totals(warehouse)
+    for number, moment in enumerate([NOON, NOON, NOON.replace(month=1)], 1):
+        stage(warehouse, staged_row(number, {"job_title": "Analyst"}, loaded_at=moment))
+        with warehouse.release() as release:
+            release.compact(STAGING)
+        (run,) = incremental.refresh_core_incrementally(warehouse)
+        incremental.update_city_totals(warehouse)
+        assert run.counts.rows_written == 1 and warehouse.read(VACANCIES).count() == number
+        totals = rows_of(warehouse.read(incremental.CITY_TOTALS))
+        assert totals == [("Unknown", number - 1, 0, 1, number)]
+    assert rows_of(warehouse.read(incremental.CORE_BATCHES), "core_rows") == [(1,), (2,), (3,)]
+
+
 def test_expiring_and_restating_again_change_nothing(spark, awkward):
     warehouse = scratch_warehouse(spark, awkward, VACANCIES)
     lines, rates = read_table(spark, awkward, "lake_lines"), {"EUR": Decimal("95.5")}

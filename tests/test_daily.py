@@ -5,13 +5,21 @@ from datetime import timedelta
 import pytest
 
 from hiremill.crosscheck import duckdb_sql
-from hiremill.plans import daily, drills, facts, marts
+from hiremill.plans import daily, drills, facts, maintenance, marts
 from hiremill.sources.tables import read_tables, scratch_warehouse
 from hiremill.warehouse.runlog import read_runs
 from hiremill.warehouse.store import LoadCounts
-from hiremill.warehouse.tables import CORE, FACTS, MARKET_DYNAMICS, MARTS, QUARANTINES, STAGING
+from hiremill.warehouse.tables import (
+    CORE,
+    FACTS,
+    MARKET_DYNAMICS,
+    MARTS,
+    QUARANTINES,
+    STAGING,
+    VACANCIES,
+)
 from tests.compare import assert_same_rows, connect, rows_of
-from tests.made_up import DAY, frame
+from tests.made_up import DAY, frame, lake_file, table
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +45,11 @@ def after_the_day(awkward):
 
 def test_the_daily_chain_publishes_the_expected_marts_and_facts(spark, awkward, after_the_day):
     warehouse = scratch_warehouse(spark, awkward, STAGING, *CORE)
+    failed = []
     for _ in range(2):
         lines, sheet = read_tables(spark, awkward, "lake_lines", "sheet_rows")
         runs = daily.run_daily(warehouse, lines, sheet, DAY)
+        failed = failed or [run.counts.rows_failed for run in runs[:3]]
         assert [run.job for run in runs] == ["stage_lake", "stage_sheet", "core", "marts", "facts"]
         for mart in MARTS:
             expected = after_the_day.sql(f"FROM {mart.name}")
@@ -47,7 +57,25 @@ def test_the_daily_chain_publishes_the_expected_marts_and_facts(spark, awkward,
             served = mart.conform(warehouse.read(FACTS[mart.name]), warehouse.clock())
             assert_same_rows(served, expected)
         quarantined = [warehouse.read(each).count() for each in QUARANTINES]
-        assert all(quarantined) and quarantined == [run.counts.rows_failed for run in runs[:3]]
+        assert all(quarantined) and quarantined == failed
+    assert runs[0].counts == runs[2].counts == LoadCounts()
+
+
+def test_a_second_day_takes_only_its_own_files_and_leaves_housekeeping_alone(spark, warehouse):
+    def posting(number):
+        pay = {"from": 1000, "currency": "EUR"}
+        return {"id": number, "name": "Analyst", "date_posted": "2025-01-01", "salary": pay}
+
+    sheet, later, rates = table(spark, "sheet_rows", []), DAY + timedelta(days=1), {"EUR": 95}
+    old, new = lake_file("a", [posting(1), "cut off"]), lake_file("b", [posting(2)], ds=later)
+    daily.run_daily(warehouse, table(spark, "lake_lines", old), sheet, DAY)
+    maintenance.expire_postings(warehouse, table(spark, "lake_lines", []), DAY)
+    maintenance.rerate_salaries(warehouse, rates, DAY)
+    lines = table(spark, "lake_lines", old + new)
+    runs = daily.run_daily(warehouse, lines, sheet, later, rates={"USD": 90, "EUR": 97})
+    assert runs[0].counts == runs[2].counts == LoadCounts(rows_written=1)
+    stored = rows_of(warehouse.read(VACANCIES), "vacancy_id", "is_active", "salary_from_rub")
+    assert stored == [(1, False, 95_000), (2, True, 97_000)]
 
 
 def test_a_twice_stopped_run_ends_like_an_unbroken_one(spark, awkward, after_the_day):
