@@ -108,8 +108,8 @@ means.""",
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """Rows of ``license`` and ``text``. Add your own with ``union``."""
-    rows = (F.struct(F.lit(name).alias("license"), F.lit(t).alias("text")) for name, t in _wordings())
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    rows = (F.struct(F.lit(name), F.lit(text)) for name, text in _wordings())
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF("license", "text")
 
 
 def _wordings() -> Iterator[tuple[str, str]]:
@@ -121,6 +121,7 @@ def _wordings() -> Iterator[tuple[str, str]]:
         names += [(identifier, f"{title}, version {version}"), (identifier, f"{family}v{version}")]
     for conditions in _COMMONS:
         spelled = "-".join(_CONDITIONS[short] for short in conditions.split("-"))
-        names += [(f"CC-{conditions}-{v}", f"Creative Commons {spelled} {v}") for v in ("3.0", "4.0")]
+        for version in "3.0", "4.0":
+            names.append((f"CC-{conditions}-{version}", f"Creative Commons {spelled} {version}"))
     yield from ((identifier, f"Licensed under the {name}") for identifier, name in names)
     yield from ((identifier, f"License {identifier}") for identifier in dict(names))

@@ -57,7 +57,7 @@ def scan_licenses(
     own = (
         lookup(notices.drop("text"), matches, "notice", how="inner")
         .groupBy("file")
-        .agg(F.collect_set("license").alias("all"), F.max(F.struct("cosine", "license")).alias("best"))
+        .agg(F.collect_set("license").alias("all"), F.expr("max(struct(cosine, license)) AS best"))
     )
     declared = F.when(
         F.col("is_license_file"), F.array(F.coalesce("best.license", F.lit(UNRECOGNISED)))
@@ -141,7 +141,7 @@ def _best_templates(notices: DataFrame, templates: DataFrame, least_cosine: floa
 
     weights = _term_frequencies(templates, "license", "template")
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    length = F.sqrt(F.sum(F.expr("pow(tf * idf, 2)")).over(Window.partitionBy("license", "template")))
+    length = F.expr("sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY license, template))")
     postings = materialize(
         weights.withColumn("idf", rarity(users))
         .withColumn("unit", F.expr("tf * idf") / length)

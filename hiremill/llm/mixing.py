@@ -124,7 +124,7 @@ def _measured(docs: DataFrame, recipe: Recipe) -> DataFrame:
         "source",
         _origin().alias("origin"),
         F.size(found).cast("long").alias("size"),
-        F.round(1000 * F.least(F.greatest(rated, F.lit(0)), F.lit(1))).cast("int").alias("permille"),
+        F.floor(1000 * F.least(F.greatest(rated, F.lit(0)), F.lit(1))).alias("permille"),
     ).withColumn("stratum", F.coalesce(F.floor(_STRATA_PER_DOUBLING * F.log2("size")), F.lit(-1)))
 
 

@@ -43,7 +43,7 @@ class Overlap:
 
 
 class Match(NamedTuple):
-    """An item's ``passages`` found in a text, all from ``start`` to ``end``; the best's ``edits``."""
+    """An item's ``passages`` in a text, all from ``start`` to ``end``; the fewest ``edits``."""
 
     item: int
     passages: int
@@ -80,7 +80,8 @@ class PassageIndex:
         within = np.minimum(ranges(np.zeros_like(counts), counts) * rule.stride, last[self.item])
         self.start = offsets(sizes + 1)[self.item] + within
         self.length = np.minimum(sizes, rule.length)[self.item]
-        self.edits = np.minimum((self.length * rule.edit_rate).astype(int), self.length // rule.q - 1)
+        by_rate = (self.length * rule.edit_rate).astype(int)
+        self.edits = np.minimum(by_rate, self.length // rule.q - 1)
         self.needed = self.length + 1 - (self.edits + 1) * rule.q
         self.last_gram = self.start + self.length - rule.q
         self.needed_by_item = np.full(len(sizes), np.iinfo(int).max)
@@ -117,7 +118,7 @@ class PassageIndex:
         return chars[origins], origins, firsts
 
     def _alignments(self, chars: np.ndarray, start: int, end: int) -> Iterator[list[int]]:
-        """Passage, edits, start and end of all matches in a stretch, halved while it is too much."""
+        """Passage, edits, start and end of all matches in a stretch, halved while too large."""
         reach = self.overlap.length + self.bin_width
         can_halve = end - start > 4 * reach
         if not can_halve or end - start <= _CHARS_SEARCHED_AT_ONCE:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.functions.aggregates import total
+from hiremill.functions.aggregates import row_count, total
 from hiremill.llm.corpus import WORD, positions, read_documents, text_or_empty, words
 from hiremill.scratch import materialize
 
@@ -121,7 +121,7 @@ def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
 
 
 def _patterns(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("failures").agg(F.expr("count(*) documents"), F.expr("sum(n_words) words"))
+    return ledger.groupBy("failures").agg(row_count("documents"), F.sum("n_words").alias("words"))
 
 
 def _measurements(docs: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
@@ -131,7 +131,7 @@ def _measurements(docs: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
         F.length(text).alias("n_chars"),
         words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        # Prose is nearly all small letters and spaces; the rarer characters are counted in the rest.
+        # Prose is nearly all small letters and spaces; other characters are counted in the rest.
         F.regexp_replace(text, "[a-z ]+", "").alias("marks"),
     )
     forms = [

@@ -48,7 +48,9 @@ def test_the_filter_loses_no_match(monkeypatch, hits_at_once):
 
     items = [noise(size) for size in (0, 9, 10, 17, 24, 25, 50)] + ["ab" * 20]
     texts = [
-        noise(random.choice([0, 3, 90])) + damaged(random, item, edits) + noise(random.choice([0, 40]))
+        noise(random.choice([0, 3, 90]))
+        + damaged(random, item, edits)
+        + noise(random.choice([0, 40]))
         for item in items[1:] * 3
         for edits in range(6)
     ] + ["", items[4][:12], items[4][12:]]
@@ -80,7 +82,8 @@ def test_awkward_rows_against_a_benchmark_of_several_blocks(spark, monkeypatch):
 def test_empty_tables_match_nothing(spark):
     nothing, some = (spark.createDataFrame(items, ITEMS) for items in ([], [(1, " "), (2, "a")]))
     for benchmark in nothing, some:
-        assert decontamination.find_leaks(documents(spark, [(1, "a")]), benchmark).first().leaks == []
+        searched = decontamination.find_leaks(documents(spark, [(1, "a")]), benchmark)
+        assert searched.first().leaks == []
     assert decontamination.find_leaks(documents(spark, []), some).collect() == []
 
 
@@ -89,6 +92,7 @@ def test_the_sample_s_quoted_items_are_found_and_little_else(spark, sample):
     texts = {i: text.lower() for i, text in table_rows(sample, "documents", "doc_id", "text")}
     result = decontamination.benchmark_leaks_query(spark, sample)
     flagged = {row.doc_id for row in result.where("contaminated").collect()}
-    assert flagged >= {i for i, text in texts.items() if any(item in text for item in items)} != set()
+    quoting = {i for i, text in texts.items() if any(item in text for item in items)}
+    assert quoting and flagged >= quoting
     parts = [item[at : at + 40] for item in items for at in range(0, len(item) - 40, 10)]
     assert all(any(part in texts[doc_id] for part in parts) for doc_id in flagged)

@@ -26,7 +26,9 @@ def components(sets, percent):
 
 def by_all_pairs(rows, width, percent):
     texts = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(t[i : i + width]) for i in range(max(len(t) - width + 1, 1)) if t} for t in texts]
+    sets = [
+        {tuple(t[i : i + width]) for i in range(max(len(t) - width + 1, 1)) if t} for t in texts
+    ]
     labels = components(sets, percent)
     for (doc_id, _), shingles, own in zip(rows, sets, labels):
         ids = [i for (i, _), label in zip(rows, labels) if label == own and i is not None]
@@ -49,7 +51,8 @@ def test_awkward_documents_and_parted_blocks_keep_every_link(spark, monkeypatch,
     for _ in range(8):
         chain.append(edited(random, chain[-1], 1))
     texts = [
-        *(None, "", " \n", "", "One two", "one\tTWO", "one two three", "É", "é", "a " * 9, "a " * 4),
+        *(None, "", " \n", "", "One two", "one\tTWO", "one two three"),
+        *("É", "é", "a " * 9, "a " * 4),
         *(" ".join(tied), " ".join(tied[:20]), " ".join(tied[4:]), long, edited(random, long, 50)),
         *(edited(random, base, random.randint(1, 4)) for _ in range(70)),
         *chain,

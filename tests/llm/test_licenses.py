@@ -67,14 +67,15 @@ def test_files_inherit_from_the_nearest_licensed_directory(spark, nothing_is_sma
 
 
 def test_the_cosine_is_that_of_tf_idf_vectors_and_ties_go_to_the_first_name(spark):
-    wordings = [("B", "license red"), ("A", "license red"), ("C", "license"), (None, "x"), ("D", None)]
+    wordings = [("B", "license red"), ("A", "license red"), ("C", "license")]
+    wordings += [(None, "x"), ("D", None)]
     templates = spark.createDataFrame(wordings, "license STRING, text STRING")
     found = scanned(spark, [(1, "License red red", "r", "a")], templates).first()
     common, rare, unknown = (math.log(5 / (users + 1)) for users in (3, 2, 0))
     template, notice = (common, rare, rare, 0), (common, (1 + math.log(2)) * rare, rare, unknown)
     product = sum(a * b for a, b in zip(template, notice))
-    assert found.license == "A"
-    assert found.cosine == pytest.approx(product / math.hypot(*template) / math.hypot(*notice), 1e-5)
+    cosine = product / math.hypot(*template) / math.hypot(*notice)
+    assert found.license == "A" and found.cosine == pytest.approx(cosine, 1e-5)
 
 
 def test_no_files_give_no_rows(spark):

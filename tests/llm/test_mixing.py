@@ -31,12 +31,15 @@ def test_targets_are_capped_and_reshared_and_awkward_rows_count(spark, nothing_i
 
 def test_a_sample_has_its_fixed_size_and_follows_unequal_probabilities(spark):
     rows = [(i, "one two", "web") for i in range(6000)] + [(-1, prose(Random(1), 50_000), "other")]
-    recipe = Recipe(stated_weights({"web": 1}), 16_800 / 62_000, preference=lambda _: F.col("doc_id") % 2)
+    recipe = Recipe(
+        stated_weights({"web": 1}), 16_800 / 62_000, preference=lambda _: F.col("doc_id") % 2
+    )
     plan = plan_mix(documents(spark, rows, "source"), recipe)
     assert rows_of(plan.groupBy("copies").count()) == [(0, 1), (1, 3600), (2, 2400)]
     rates = plan.where("doc_id >= 0").groupBy("inclusion").agg(F.avg(F.col("copies") - 1))
     low, high = rows_of(rates)
-    assert low == pytest.approx((0.2, 0.2), abs=0.02) and high == pytest.approx((0.6, 0.6), abs=0.02)
+    assert low == pytest.approx((0.2, 0.2), abs=0.02)
+    assert high == pytest.approx((0.6, 0.6), abs=0.02)
 
 
 def test_every_source_of_the_sample_comes_near_its_target(spark, sample):

@@ -8,22 +8,29 @@ from tests.llm.texts import assert_extras_kept, documents, prose
 
 
 def write_tables(spark, folder, docs, labels, items):
-    docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id LONG, quality INT").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame(items, "item_id LONG, text STRING").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": docs,
+        "labels": spark.createDataFrame(labels, "doc_id LONG, quality INT"),
+        "benchmark": spark.createDataFrame(items, "item_id LONG, text STRING"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
 def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path):
     random = Random(16)
     item, footer = prose(random, 30), prose(random, 9)
-    clean = {i: prose(random, random.randint(50, 250)).replace(". ", ".\n", i % 9) for i in range(90)}
+    clean = {
+        i: prose(random, random.randint(50, 250)).replace(". ", ".\n", i % 9) for i in range(90)
+    }
     clean |= {90: None, 91: "", 92: prose(random, 30_000), 93: f"{prose(random, 60)}\n{footer}"}
     junk = {i: prose(random, 80).replace(" ", " ### ") for i in range(100, 140)}
     words = clean[0].split()
     rewrapped = "\n".join(" ".join(words[at : at + 25]) for at in range(0, len(words), 25))
     fresh = prose(random, 70)
-    planted = {200: clean[1], 201: rewrapped, 202: f"{prose(random, 90)} {item}", 203: f"{fresh}\n{footer}"}
+    planted = {200: clean[1], 201: rewrapped, 202: f"{prose(random, 90)} {item}"}
+    planted[203] = f"{fresh}\n{footer}"
     rows = [(i, text, ("a", "b", None)[i % 3]) for i, text in (clean | junk | planted).items()]
     docs = documents(spark, [*rows, rows[2], (None, prose(random, 90), "a")], "source")
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
@@ -35,9 +42,11 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
         ids -= gone
         assert docs.dtypes == before.dtypes and {row.doc_id for row in docs.collect()} == ids
     assert docs.count() == len(ids)
-    assert tuple(docs.where("doc_id = 203").select("text", "n_chars").first()) == (fresh, len(fresh))
+    shortened = docs.where("doc_id = 203").first()
+    assert (shortened.text, shortened.n_chars) == (fresh, len(fresh))
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
-    assert {row.doc_id for row in mixed} <= ids - {90, 91} and {row.copy for row in mixed} == {0, 1, 2}
+    assert {row.doc_id for row in mixed} <= ids - {90, 91}
+    assert {row.copy for row in mixed} == {0, 1, 2}
     assert_extras_kept(mixed)
 
 

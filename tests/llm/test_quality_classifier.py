@@ -32,7 +32,8 @@ def test_held_out_documents_of_the_sample_are_classified_well(spark, sample):
     labels = dict(table_rows(sample, "labels", "doc_id", "quality"))
     rows = classifier.quality_scores_query(spark, sample).collect()
     assert len(rows) == len(table_rows(sample, "documents", "doc_id"))
-    assert all(r.held_out == is_held_out(r.doc_id) and r.predicted == (r.score >= 0.3) for r in rows)
+    assert all(r.held_out == is_held_out(r.doc_id) for r in rows)
+    assert all(r.predicted == (r.score >= 0.3) for r in rows)
     for label, bar in (0, 0.85), (1, 0.98):
         held = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in held]) >= bar

@@ -15,9 +15,11 @@ def measured(doc_id, text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     phrases = list(zip(words, words[1:], words[2:]))
     counts = Counter(phrases)
-    covered = {i + step for i, phrase in enumerate(phrases) if counts[phrase] > 1 for step in range(3)}
+    starts = [i for i, phrase in enumerate(phrases) if counts[phrase] > 1]
+    covered = {start + step for start in starts for step in range(3)}
+    repeated_lines = len(lines) - len(set(lines))
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
+    return doc_id, len(words), len("".join(words)), symbols, repeated_lines, len(covered)
 
 
 def test_awkward_texts_are_measured_exactly_and_without_python(spark):
@@ -40,7 +42,8 @@ def test_the_sample_is_measured_exactly_and_its_clean_documents_stay(spark, samp
     assert_same_rows(result.select(*MEASURES, "base_failed"), with_verdicts)
     assert result.where("base_failed AND kept").isEmpty()
     kept = dict(rows_of(result.where("NOT base_failed"), "doc_id", "kept"))
-    labels = [row for row in table_rows(sample, "labels", "doc_id", "quality", "toxic") if row[0] in kept]
+    labels = table_rows(sample, "labels", "doc_id", "quality", "toxic")
+    labels = [row for row in labels if row[0] in kept]
     clean = [kept[i] for i, quality, toxic in labels if quality and not toxic]
     others = [kept[i] for i, quality, toxic in labels if toxic or not quality]
     assert sum(clean) >= 0.98 * len(clean) and sum(others) <= 0.2 * len(others)
@@ -60,7 +63,11 @@ def test_policies_and_ablations_need_only_the_bits(spark):
         ("too_short", 1, 0, 0),
     ]
     changes = rules.compare_policies(ledger, rules.BASE_POLICY, rules.CURRENT_POLICY)
-    assert rows_of(changes) == [(False, False, 1, 10_000), (True, False, 2, 1100), (True, True, 2, 11)]
+    assert rows_of(changes) == [
+        (False, False, 1, 10_000),
+        (True, False, 2, 1100),
+        (True, True, 2, 11),
+    ]
 
 
 def test_no_documents_give_no_rows(spark):

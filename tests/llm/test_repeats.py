@@ -55,7 +55,8 @@ def test_awkward_documents_and_crowded_anchors_lose_exactly_their_repeats(spark,
         *(edited(random, twice, 3) for _ in range(20)),
         *("".join(random.choices("ab", [20, 1], k=300)) for _ in range(10)),
     ]
-    rows = [*enumerate(texts), (None, passage), (3, prose(random, 20)), *[(-7, prose(random, 20))] * 2]
+    rows = [*enumerate(texts), (None, passage), (3, prose(random, 20))]
+    rows += [(-7, prose(random, 20))] * 2
     result = repeats.remove_repeats(documents(spark, rows), window)
     got = result.withColumn("readable", repeats.kept_text(result.kept)).collect()
     assert_same_rows([(r.doc_id, r.spans, r.kept) for r in got], by_counting(rows, window))

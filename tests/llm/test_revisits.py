@@ -56,9 +56,13 @@ def test_a_page_is_restored_across_files_with_merged_headers(spark, tmp_path):
     body = b"WARC/1.1\r\n\r\n" + bytes(range(256)) * 4000
     where = {"WARC-Target-URI": "http://example.org/", "WARC-Date": "2026-03-01T10:00:00Z"}
     full = b'HTTP/1.1 200 OK\r\nETag: "1"\r\nAge: 1\r\nage: 2\r\nContent-Type: a/b;\r\n c\r\n\r\n'
-    short = b'HTTP/1.1 304\r\netag: "1"\r\nAge: 9\r\nContent-Type: d\r\nConnection: Hop\r\nHop: 1\r\n'
+    short = b'HTTP/1.1 304\r\netag: "1"\r\nAge: 9\r\nContent-Type: d\r\n'
+    short += b'Connection: Hop\r\nHop: 1\r\n'
     again = {**where, "WARC-Date": "2026-03-01T10:00:00.5Z", "WARC-Profile": PROFILE}
-    first = [written({"WARC-Type": "warcinfo"}, b"a"), written({"WARC-Type": "response", **where}, full + body)]
+    first = [
+        written({"WARC-Type": "warcinfo"}, b"a"),
+        written({"WARC-Type": "response", **where}, full + body),
+    ]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, first)))
     (tmp_path / "b.warc").write_bytes(written({"WARC-Type": "revisit", **again}, short))
     (page,) = resolve_revisits(read_warc(spark, str(tmp_path))).collect()

@@ -38,7 +38,7 @@ def edited(random, text, count):
 
 
 def documents(spark, rows, *more):
-    """Rows of ``doc_id``, ``text`` and ``more`` text columns, with the ``CLASHING`` columns added."""
+    """Rows of ``doc_id``, ``text`` and ``more`` text columns, and the ``CLASHING`` ones."""
     schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(("text", *more), pa.string())})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     extras = (f"'{name}' AS `{name}`" for name in CLASHING)
@@ -50,4 +50,5 @@ def assert_extras_kept(rows):
 
 
 def table_rows(folder, name, *columns):
-    return list(zip(*pq.read_table(table_path(folder, name), columns=[*columns]).to_pydict().values()))
+    stored = pq.read_table(table_path(folder, name), columns=list(columns))
+    return list(zip(*stored.to_pydict().values()))
