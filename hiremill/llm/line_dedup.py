@@ -24,7 +24,7 @@ from hiremill.operators.joins import lookup
 from hiremill.scratch import keeps_only_result, materialize, materialize_with_totals
 
 # One task compares about this many lines with as many others.
-TILE_LINES = 64
+TILE_LINES = 256
 
 # Large hashes are seldom minima. A line offers its lowest ones: about this many for each minimum,
 # and at least this share of all, which matters for a long line with few distinct shingles.
