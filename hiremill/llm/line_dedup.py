@@ -8,7 +8,7 @@
    exactly, from those differences. So no two alike candidates of a band stay unconnected.
 4. The verified links are merged into components, and each component's first line stays.
 
-Lines are known by their 64-bit hashes.
+Lines and shingles are known by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ _HASHES_PER_MINIMUM = 3
 _LEAST_SHARE_OFFERED = 1 / 8
 _HASH_BITS = 48
 
+# Lines are cut as UTF-32, where a character is found without reading those before it.
+_CHAR_BYTES = 4
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -53,7 +56,7 @@ class Likeness:
         return (100 + self.percent) * differing.cast("long") <= allowed
 
     def may_hold(self, a: Column, b: Column) -> Column:
-        """Whether two signatures agree in as many minima as alike lines do, less four deviations."""
+        """Whether two signatures agree as often as those of alike lines, less four deviations."""
         count, share = self.bands * self.rows, self.percent / 100
         agreeing = sum((a[number] == b[number]).cast("int") for number in range(count))
         return agreeing >= count * share - 4 * (count * share * (1 - share)) ** 0.5
@@ -107,6 +110,14 @@ def _removed_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _last_start(chars: Column, likeness: Likeness) -> Column:
+    return F.greatest(F.length(chars) - _CHAR_BYTES * likeness.width, F.lit(0))
+
+
+def _shingle_hash(chars: Column, at: Column, likeness: Likeness) -> Column:
+    return F.xxhash64(chars.substr(at + 1, F.lit(_CHAR_BYTES * likeness.width)))
+
+
 def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
     """Each distinct ``line`` with its ``copies``, its bands' hashes, and its minima's last bits.
 
@@ -114,11 +125,12 @@ def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
     and an exclusive or brings each bin to the front in turn. An empty bin borrows from a near one,
     so the bins of a band lie far apart.
     """
-    count, step = likeness.bands * likeness.rows, 4
+    count, chars = likeness.bands * likeness.rows, F.col("chars")
     bins = 1 << (count - 1).bit_length()
-    last = F.greatest(F.length("chars") - step * likeness.width, F.lit(0))
-    share = F.greatest(_HASHES_PER_MINIMUM * count / (last / step + 1), F.lit(_LEAST_SHARE_OFFERED))
-    shingle = F.col("chars").substr(F.col("at") + 1, F.lit(step * likeness.width))
+    last = _last_start(chars, likeness)
+    share = _HASHES_PER_MINIMUM * count / (last / _CHAR_BYTES + 1)
+    share = F.greatest(share, F.lit(_LEAST_SHARE_OFFERED))
+    hashed = _shingle_hash(chars, F.col("at"), likeness)
     is_first = F.col("at") == 0
     minima = [
         F.min(F.col("hash").bitwiseXOR(number * bins // count << _HASH_BITS))
@@ -128,8 +140,8 @@ def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
     return (
         lines.select("line", F.encode("text", "UTF-32").alias("chars"))
         .withColumn("cutoff", (share * 2**_HASH_BITS).cast("long"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
-        .withColumn("hash", F.xxhash64(shingle).bitwiseAND((bins << _HASH_BITS) - 1))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(_CHAR_BYTES))))
+        .withColumn("hash", hashed.bitwiseAND((bins << _HASH_BITS) - 1))
         .where(is_first | (F.col("hash").bitwiseAND(2**_HASH_BITS - 1) < F.col("cutoff")))
         .groupBy("line")
         .agg(
@@ -169,7 +181,8 @@ def _candidates(lines: DataFrame, likeness: Likeness) -> DataFrame:
 def _places_of_candidates(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Every place of a repeated or candidate line, with the ``text`` of those to be compared."""
     involved = (
-        pairs.selectExpr("stack(2, leader, 1L, line, copies) AS (end, copies)", "leader <> line ask")
+        pairs.withColumn("ask", F.expr("leader <> line"))
+        .selectExpr("stack(2, leader, 1L, line, copies) AS (end, copies)", "ask")
         .groupBy(F.col("end").alias("line"))
         .agg(F.max("copies").alias("copies"), F.max("ask").alias("ask"))
     )
@@ -182,9 +195,11 @@ def _verified_links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     """Two columns of lines, which connect all alike lines among each leader's candidates."""
 
     def shingles(text: str) -> Column:
-        found = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{likeness.width}}}))."), 1)
-        is_short = F.length(text) <= likeness.width
-        return F.array_distinct(F.when(is_short, F.array(text)).otherwise(found))
+        return F.array_distinct(let(F.encode(text, "UTF-32"), hashes))
+
+    def hashes(chars: Column) -> Column:
+        starts = F.sequence(F.lit(0), _last_start(chars, likeness), F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda at: _shingle_hash(chars, at, likeness))
 
     both = lookup(pairs, texts.toDF("leader", "leading"), "leader").join(texts, "line")
     compared = (
