@@ -35,6 +35,8 @@ _HASH_BITS = 48
 # Lines are cut as UTF-32, where a character is found without reading those before it.
 _CHAR_BYTES = 4
 
+_PARITY_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -215,11 +217,31 @@ def _verified_links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     return _links_between_rings(_in_rings(members, likeness), likeness)
 
 
+def _parities(delta: Column) -> Column:
+    """A bitmap in which each shingle of the difference has flipped one bit."""
+
+    def word(number: int) -> Column:
+        own = F.filter(delta, lambda h: h.bitwiseAND((_PARITY_WORDS - 1) << 6) == number << 6)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
+
+    def bit(shingle: Column) -> Column:
+        place = shingle.bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    return F.array(*map(word, range(_PARITY_WORDS)))
+
+
 def _alike(a: Column, b: Column, likeness: Likeness) -> Column:
-    """Two lines differ in the shingles in which just one of them differs from their leader."""
+    """Two lines differ in the shingles in which just one of them differs from their leader.
+
+    Those are at least as many as the bits in which their parities differ, which is quick to count.
+    """
     both_sizes, from_a, from_b = a["size"] + b["size"], F.size(a["delta"]), F.size(b["delta"])
     differing = from_a + from_b - 2 * F.size(F.array_intersect(a["delta"], b["delta"]))
-    at_least = F.greatest(F.abs(from_a - from_b), F.abs(a["size"] - b["size"]))
+    unequal = (a["parities"][n].bitwiseXOR(b["parities"][n]) for n in range(_PARITY_WORDS))
+    at_least = F.greatest(
+        F.abs(from_a - from_b), F.abs(a["size"] - b["size"]), sum(map(F.bit_count, unequal))
+    )
     return F.when(likeness.holds(at_least, both_sizes), likeness.holds(differing, both_sizes))
 
 
@@ -228,8 +250,9 @@ def _in_rings(members: DataFrame, likeness: Likeness) -> DataFrame:
 
     Ring 0 is near the leader and ring 1 near the commonest other line. Ring 2, the rest, has none.
     """
-    members = members.select("leader", "near", F.struct("copies", "line", "size", "delta"))
-    members = members.toDF("leader", "near", "member")
+    parities = _parities(F.col("delta")).alias("parities")
+    member = F.struct("copies", "line", "size", "delta", parities).alias("member")
+    members = members.select("leader", "near", member)
     strays = members.where("NOT near")
     deputies = strays.groupBy("leader").agg(F.max("member").alias("deputy"), F.expr("count(*) n"))
     follows = _alike(F.col("member"), F.col("deputy"), likeness)
