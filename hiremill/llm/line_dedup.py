@@ -274,6 +274,7 @@ def _links_between_rings(members: DataFrame, likeness: Likeness) -> DataFrame:
     sized = lookup(members, sizes, "leader", how="inner", counts="n")
     own_part = F.struct("ring", F.expr("pmod(member.line, parts[ring]) AS part"))
     other_part = F.struct("other_ring", "other_part")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def meeting(rings: str) -> DataFrame:
         met = sized.withColumn("other_ring", F.explode(F.expr(f"filter(array(0, 1, 2), {rings})")))
@@ -283,6 +284,8 @@ def _links_between_rings(members: DataFrame, likeness: Likeness) -> DataFrame:
         asking = asking.withColumn("tile", F.xxhash64("leader", own_part, other_part))
         asked = asked.select(F.xxhash64("leader", other_part, own_part), "member").toDF("at", "met")
         alike = F.when(wanted, _alike(F.col("member"), F.col("met"), likeness))
+        # Tiles are bounded, and costly for their bytes: Spark must not split or merge them.
+        asking, asked = asking.repartition(tasks, "tile"), asked.repartition(tasks, "at")
         return asking.join(asked, F.expr("tile = at") & alike, how)
 
     centres = members.dropna().selectExpr("leader", "ring AS other_ring", "centre").distinct()
