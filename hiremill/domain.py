@@ -27,6 +27,18 @@ NESTED_LEVELS = {
 }
 ALL_LEVELS = {bucket: codes + NESTED_LEVELS[bucket] for bucket, codes in FLAT_LEVELS.items()}
 
+# The most characters that core holds of each field, and of a skill.
+MAX_LENGTHS = {
+    "company": 200,
+    "industry": 200,
+    "city": 40,
+    "region": 100,
+    "currency": 6,
+    "level": 100,
+    "employment": 100,
+}
+MAX_SKILL_LENGTH = 100
+
 # Roubles per unit of currency at load time. Any other currency is converted through USD.
 RUB_RATES = {"RUR": Decimal(1), "RUB": Decimal(1), "EUR": Decimal(100), "USD": Decimal(90)}
 

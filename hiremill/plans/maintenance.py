@@ -34,15 +34,18 @@ RESTATED_RATES = {
 ARCHIVE_START = date(2024, 1, 1)
 ARCHIVE_END = date(2027, 1, 1)
 
+# Housekeeping changes no text, so it takes adopted vacancies as they are.
+_STORED = VACANCIES.without_length_limits()
+
 ARCHIVE = Table(
     "archive",
     "vacancies",
-    (*VACANCIES.fields, required("published_month", "INT")),
+    (*_STORED.fields, required("published_month", "INT")),
     VACANCIES.key,
     partition_by=("published_month",),
 )
 OUT_OF_RANGE = Table(
-    "quarantine", "vacancies", (*VACANCIES.fields, required("reason", "STRING")), VACANCIES.key
+    "quarantine", "vacancies", (*_STORED.fields, required("reason", "STRING")), VACANCIES.key
 )
 
 
@@ -70,7 +73,7 @@ def expire_postings(warehouse: Warehouse, lines: DataFrame, as_of: date) -> Run:
     """Deactivate the ``expired`` vacancies, writing only their rows."""
 
     def deactivate(release: Release) -> LoadCounts:
-        return LoadCounts(release.upsert(VACANCIES, expired(release.read(VACANCIES), lines, as_of)))
+        return LoadCounts(release.upsert(_STORED, expired(release.read(VACANCIES), lines, as_of)))
 
     return run_job(warehouse, "expire", as_of, deactivate)
 
@@ -87,7 +90,7 @@ def rerate_salaries(warehouse: Warehouse, rates: Rates, run_date: date) -> Run:
     """Restate the stored rouble salaries at new rates, writing only the rows that change."""
 
     def restate(release: Release) -> LoadCounts:
-        return LoadCounts(release.upsert(VACANCIES, restated(release.read(VACANCIES), rates)))
+        return LoadCounts(release.upsert(_STORED, restated(release.read(VACANCIES), rates)))
 
     return run_job(warehouse, "rerate", run_date, restate)
 

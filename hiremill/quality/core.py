@@ -7,14 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.domain import RUB_RATES
+from hiremill.domain import MAX_LENGTHS, MAX_SKILL_LENGTH, RUB_RATES
 from hiremill.functions.aggregates import row_count, total
 from hiremill.functions.money import Rates
 from hiremill.operators.joins import matching, union_all
 from hiremill.operators.sizing import measured
 from hiremill.plans.core import accepted, prepare
 from hiremill.sources.core import Core
-from hiremill.sources.payloads import MAX_LENGTHS, MAX_SKILL_LENGTH
 from hiremill.sources.tables import read_for_parsing, read_table, scratch_warehouse
 from hiremill.warehouse.tables import CORE, STAGING, VACANCIES
 

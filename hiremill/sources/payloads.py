@@ -14,7 +14,7 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.domain import RUB_RATES
+from hiremill.domain import MAX_LENGTHS, MAX_SKILL_LENGTH, RUB_RATES
 from hiremill.functions.money import Rates, monthly_salary, monthly_salary_rub
 from hiremill.functions.variants import as_text
 from hiremill.operators.json_fields import (
@@ -38,18 +38,6 @@ _TIME_FORM = rf"\A({_DATE}[T ]\d\d:\d\d:\d\d)(?:Z|[+-]\d\d:?\d\d)?\z"
 # Eight digits before the point: an amount of 100,000,000 or more doesn't fit and is malformed.
 _AMOUNT = "DECIMAL(26,18)"
 
-# The most characters that core holds of each field, and of a skill.
-MAX_LENGTHS = {
-    "company": 200,
-    "industry": 200,
-    "city": 40,
-    "region": 100,
-    "currency": 6,
-    "level": 100,
-    "employment": 100,
-}
-MAX_SKILL_LENGTH = 100
-
 # Where each shape keeps its skills and its salary bounds.
 SKILL_PATHS = ("technology_slugs[*]", "key_skills[*].name")
 AMOUNT_PATHS = {
@@ -103,11 +91,16 @@ def _published(payload: Members) -> Column:
     return F.when(payload.read(GIVEN, "date_posted"), day).otherwise(time).try_cast("timestamp_ntz")
 
 
-def _skills(payload: Members) -> Column:
-    """The distinct, non-empty skill names."""
+def _listed_skills(payload: Members) -> Column:
+    """The skill names as listed: null, empty and repeated ones too."""
     flat, nested = map(payload.texts, SKILL_PATHS)
     names = F.when(payload.read(GIVEN, "technology_slugs"), flat).otherwise(nested)
-    return F.array_except(F.coalesce(names, F.array()), F.lit(["", None]))
+    return F.coalesce(names, F.array())
+
+
+def _skills(payload: Members) -> Column:
+    """The distinct, non-empty skill names."""
+    return F.array_except(_listed_skills(payload), F.lit(["", None]))
 
 
 def _skill_entries(payload: Members) -> Column:
@@ -134,6 +127,7 @@ FIELDS: dict[str, JsonField] = {
     "employment": _first(TEXT, "employment_statuses[0]", "employment.id"),
     "schedule_id": _first(TEXT, "schedule.id"),
     "skills": _skills,
+    "listed_skills": _listed_skills,
     "skill_entries": _skill_entries,
     "published_at": _published,
     "remote": _first(FLAG, "remote"),

@@ -292,7 +292,8 @@ class Release(Snapshot):
         """
         keys = (rows if keys is None else keys).select(*table.key)
         kept = self.read(table).join(keys, list(table.key), "left_anti")
-        self.replace(table, kept.unionByName(table.conform(rows, self.load_time)))
+        merged = kept.unionByName(table.conform(rows, self.load_time))
+        self.replace(table.without_length_limits(), merged)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> int:
         """Like ``merge``, but write only the new rows, and return their number.
@@ -313,7 +314,7 @@ class Release(Snapshot):
         parts = self.parts_of(table)
         if table.partition_by or len(parts) <= MAX_PARTS:
             return
-        older, recent = parts[:-2], parts[-2:]
+        table, older, recent = table.without_length_limits(), parts[:-2], parts[-2:]
         while older and not older[-1].adopted and older[-1].rows <= sum(p.rows for p in recent):
             recent.insert(0, older.pop())
         rows, key_lists = self._current(table, recent), [p.replaces for p in recent if p.replaces]
@@ -339,7 +340,7 @@ class Release(Snapshot):
 
     def compact(self, table: Table) -> int:
         """Rewrite a table that many small loads have left in many folders."""
-        return self.replace(table, self.read(table))
+        return self.replace(table.without_length_limits(), self.read(table))
 
     def new_write(self) -> str:
         """A write id that no attempt has used. Ids sort in the order in which they are made."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremill.domain import ALL_CITIES
+from hiremill.domain import ALL_CITIES, MAX_LENGTHS, MAX_SKILL_LENGTH
 from hiremill.functions.money import MONEY
 
 # As a default, it stands for the time of the load that writes the row.
@@ -20,12 +21,16 @@ FIRST_RELEASE = "first_release"
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``default`` is the SQL that fills it when an insert leaves the column out."""
+    """A column. ``default`` is the SQL that fills it when an insert leaves the column out.
+
+    ``max_length`` is the most code points that an inserted text may have.
+    """
 
     name: str
     type: str
     required: bool = False
     default: str = "NULL"
+    max_length: int | None = dataclasses.field(default=None, compare=False)
 
 
 @dataclass(frozen=True)
@@ -58,7 +63,7 @@ class Table:
         """``rows`` with exactly this table's columns and types, as an INSERT would store them.
 
         An omitted column takes its default, while a supplied null stays null. A null in a
-        required column fails the write.
+        required column fails the write, and so does a text over its column's length.
         """
         supplied = set(rows.columns)
 
@@ -67,6 +72,10 @@ class Table:
             if value == LOAD_TIME:
                 value = f"'{load_time.isoformat()}'"
             value = f"CAST({value} AS {field.type})"
+            if field.max_length:
+                refusal = f"{self.path}: {field.name} holds at most {field.max_length} characters"
+                is_too_long = f"length({value}) > {field.max_length}"
+                value = f"if({is_too_long}, raise_error('{refusal}'), {value})"
             if field.required:
                 refusal = f"{self.path}: {field.name} must not be null"
                 value = f"coalesce({value}, raise_error('{refusal}'))"
@@ -74,6 +83,10 @@ class Table:
 
         return rows.selectExpr(*map(stored, self.fields))
 
+    def without_length_limits(self) -> Table:
+        """The same table for writing back stored rows, of which adopted ones may be overlong."""
+        return replace(self, fields=tuple(replace(f, max_length=None) for f in self.fields))
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """``rows`` arranged to give each partition a few even files, not one from every task."""
         return rows.hint("rebalance", *self.partition_by)
@@ -89,6 +102,11 @@ def required(name: str, type: str, default: str = "NULL") -> Field:
     return Field(name, type, required=True, default=default)
 
 
+def varchar(name: str, max_length: int, required: bool = False) -> Field:
+    """A text column that refuses longer values instead of cutting them."""
+    return Field(name, "STRING", required, max_length=max_length)
+
+
 def stamp(name: str) -> Field:
     """A column that holds the load time unless a time is supplied."""
     return required(name, "TIMESTAMP_NTZ", LOAD_TIME)
@@ -116,7 +134,7 @@ STAGING = Table(
         _SOURCE,
         required("raw_json", "STRING"),
         stamp("loaded_at"),
-        # The lake line that the payload came from, where known.
+        # The lake line or sheet row that the payload came from, where known.
         Field("object_key", "STRING"),
         Field("line_no", "BIGINT"),
         Field(FIRST_RELEASE, "BIGINT"),
@@ -129,8 +147,8 @@ COMPANIES = Table(
     "companies",
     (
         required("company_id", "BIGINT"),
-        required("name", "STRING"),
-        Field("industry", "STRING"),
+        varchar("name", MAX_LENGTHS["company"], required=True),
+        varchar("industry", MAX_LENGTHS["industry"]),
         stamp("created_at"),
     ),
     key=("company_id",),
@@ -138,13 +156,17 @@ COMPANIES = Table(
 CITIES = Table(
     "core",
     "cities",
-    (required("city_id", "BIGINT"), required("city_name", "STRING"), Field("region", "STRING")),
+    (
+        required("city_id", "BIGINT"),
+        varchar("city_name", MAX_LENGTHS["city"], required=True),
+        varchar("region", MAX_LENGTHS["region"]),
+    ),
     key=("city_id",),
 )
 SKILLS = Table(
     "core",
     "skills",
-    (required("skill_id", "BIGINT"), required("skill_name", "STRING")),
+    (required("skill_id", "BIGINT"), varchar("skill_name", MAX_SKILL_LENGTH, required=True)),
     key=("skill_id",),
 )
 VACANCIES = Table(
@@ -157,11 +179,11 @@ VACANCIES = Table(
         Field("company_id", "BIGINT"),
         Field("city_id", "BIGINT"),
         *amounts("salary_from", "salary_to"),
-        Field("salary_currency", "STRING"),
+        varchar("salary_currency", MAX_LENGTHS["currency"]),
         Field("salary_gross", "BOOLEAN", default="false"),
         *amounts("salary_from_rub", "salary_to_rub"),
-        Field("experience_level", "STRING"),
-        Field("employment_type", "STRING"),
+        varchar("experience_level", MAX_LENGTHS["level"]),
+        varchar("employment_type", MAX_LENGTHS["employment"]),
         Field("schedule", "STRING"),
         Field("remote_possible", "BOOLEAN", default="false"),
         Field("published_at", "TIMESTAMP_NTZ"),
