@@ -1,9 +1,12 @@
 """JSON text, and typed readings of the VARIANT values that parsing it yields."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_MARK = f"m{uuid.uuid4().hex[:16]}"
 _WHOLE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # JSON's names for the types of ``schema_of_variant``, by their first letters. Others are numbers.
@@ -20,6 +23,26 @@ def quote_numbers(text: Column | str) -> Column:
     return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
 
 
+def list_entries(text: Column) -> Column:
+    """The JSON text of each entry, numbers as written; null unless ``text`` is exactly one list.
+
+    Numbers pass through the parser as marked strings. A second list after the text shows whether
+    the text ended where its own list did, since the parser ignores whatever follows a value.
+    """
+    marked = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_MARK}$2"')
+    sealed = F.concat(F.lit("["), marked, F.lit(f',["{_MARK}"]]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def written(entry: Column) -> Column:
+        return F.regexp_replace(F.ifnull(F.to_json(entry), F.lit("null")), f'"{_MARK}(.*?)"', "$1")
+
+    def entries(lists: Column) -> Column:
+        is_whole = F.get(F.get(lists, 1), 0).try_cast("string") == _MARK
+        return F.when(is_whole, F.transform(lists[0], written))
+
+    return F.transform(F.array(F.from_json(sealed, "array<array<variant>>", strict)), entries)[0]
+
+
 def may_be_respelled(value: Column) -> Column:
     """Whether the value is a number that can print unlike it was written: 7.50, 1e3 or -0."""
     return F.schema_of_variant(value).startswith("D") | (value.try_cast("string") == "0")

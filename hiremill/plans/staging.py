@@ -63,17 +63,17 @@ LOADED_FILES = Table(
 
 def stage_lines(release: Release, lines: DataFrame) -> LoadCounts:
     """Stage the first record of each new posting, and quarantine the unreadable lines."""
-    with scratch_table(_outline(lines)) as outline:
-        return _stage_outlined(release, lines, outline)
+    with scratch_table(outlined(lines)) as outline:
+        return stage_outlined(release, lines, outline)
 
 
 def stage_new_files(release: Release, lines: DataFrame) -> LoadCounts:
     """``stage_lines`` for the files that ``LOADED_FILES`` lacks, which are then listed there."""
     lines = in_new_files(release, lines)
-    with scratch_table(_outline(lines)) as outline:
+    with scratch_table(outlined(lines)) as outline:
         counts, _ = concurrently(
             release.spark,
-            lambda: _stage_outlined(release, lines, outline),
+            lambda: stage_outlined(release, lines, outline),
             lambda: release.append(LOADED_FILES, outline.select(LOADED_FILES.columns).distinct()),
         )
     return counts
@@ -92,13 +92,13 @@ def _line_id() -> Column:
     return F.struct("line_no", F.xxhash64("source", "ds", "object_key", "line").alias("digest"))
 
 
-def _outline(lines: DataFrame) -> DataFrame:
+def outlined(lines: DataFrame) -> DataFrame:
     """Every line parsed once, to its ``kind`` and key. Only an unreadable line keeps its text."""
     unreadable = F.when(F.col("kind") == "unreadable", F.col("line"))
     return classify(lines).withColumns({"_line": _line_id(), "line": unreadable})
 
 
-def _stage_outlined(release: Release, lines: DataFrame, outline: DataFrame) -> LoadCounts:
+def stage_outlined(release: Release, lines: DataFrame, outline: DataFrame) -> LoadCounts:
     """Winners are chosen on the outline, and payloads are fetched for new postings only."""
     key, records = list(STAGING.key), outline.where("kind = 'record'")
 
@@ -119,13 +119,14 @@ def _stage_outlined(release: Release, lines: DataFrame, outline: DataFrame) -> L
     return LoadCounts(written, offered - written, failed.rows_written + failed.rows_skipped)
 
 
-def stage_sheet(release: Release, sheet: DataFrame) -> LoadCounts:
+def stage_sheet(release: Release, sheet: DataFrame, source: str = SHEET) -> LoadCounts:
     """Stage each new id's topmost row as a nested payload; quarantine rows without id or name."""
     is_usable = F.isnotnull("id") & F.isnotnull("name")
-    usable = _sheet_payloads(spread(sheet.where(is_usable)))
+    usable = _sheet_payloads(spread(sheet.where(is_usable)), source)
     usable = usable.select(*STAGING.key, "row_no", "raw_json")
-    unusable = _sheet_payloads(sheet.where(~is_usable))
+    unusable = _sheet_payloads(sheet.where(~is_usable), source)
     topmost = first_per_key(usable, STAGING.key, ["row_no"], copies=F.count("*"))
+    topmost = topmost.withColumns({"object_key": F.col("source"), "line_no": F.col("row_no")})
     staged, failed = concurrently(
         release.spark,
         lambda: release.append_absent(STAGING, topmost, "copies"),
@@ -134,13 +135,13 @@ def stage_sheet(release: Release, sheet: DataFrame) -> LoadCounts:
     return replace(staged, rows_failed=failed.rows_written + failed.rows_skipped)
 
 
-def _sheet_payloads(sheet: DataFrame) -> DataFrame:
+def _sheet_payloads(sheet: DataFrame, source: str) -> DataFrame:
     postings = to_nested(sheet)
     lacks = [F.when(F.isnull(cell), f"no_{cell}") for cell in ("id", "name")]
     return postings.withColumns(
         {
             "vacancy_id": F.col("id"),
-            "source": F.lit(SHEET),
+            "source": F.lit(source),
             "raw_json": json_line(F.struct(*postings.drop("row_no").columns)),
             "reasons": F.array_compact(F.array(*lacks)),
         }
@@ -177,8 +178,8 @@ def load_day(warehouse: Warehouse, lines: DataFrame, run_date: date) -> list[Run
             for board in IS_STRICT
         ]
         of_the_day = lines.where(F.col("ds") == run_date)
-        with warehouse.release() as release, scratch_table(_outline(of_the_day)) as outline:
-            _stage_outlined(release, of_the_day, outline)
+        with warehouse.release() as release, scratch_table(outlined(of_the_day)) as outline:
+            stage_outlined(release, of_the_day, outline)
             accounts = _file_accounts(release, outline)
             release.replace_partitions(FILE_LOADS, accounts, [{"ds": run_date}])
         totals = (

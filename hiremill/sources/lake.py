@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hiremill.functions.aggregates import row_count
+from hiremill.functions.dates import instant
 from hiremill.functions.text import is_blank
 from hiremill.operators.joins import lookup
 from hiremill.operators.sizing import measured
@@ -54,6 +56,13 @@ def sightings(lines: DataFrame, *fields: str) -> DataFrame:
     return classify(lines, *fields).where("vacancy_id <> ''")
 
 
+def landed_before(lines: DataFrame, day: date) -> DataFrame:
+    """The lines of the files that had arrived in full when the day began."""
+    files = lines.groupBy("object_key").agg(F.max("landed_at").alias("last"), row_count("_lines"))
+    complete = measured(files.where(F.col("last") < instant(day)).drop("last"))
+    return lookup(lines, complete, "object_key", how="inner", counts="_lines").drop("_lines")
+
+
 def write_lines(lines: DataFrame, folder: str, order: list[str], *subfolders: str) -> None:
     """Write ``line`` to a new folder as UTF-8 files, by source, date and any ``subfolders``.
 
@@ -80,7 +89,8 @@ def scan_lines(
     anything outside its layout, raises an error.
     """
     lake = Folder(spark, folder)
-    object_key, days = lake.path_within(), lake.data_names("*/*")
+    lake.must_exist()
+    days = lake.data_names("*/*")
     is_labelled = any(day.startswith("source=") for day in days)
     layout = r"source=(.*)/ds=(.*)" if is_labelled else r"(.*)/(\d{4}-\d\d-\d\d)"
     found = {day: re.fullmatch(layout, day) for day in days}
@@ -90,6 +100,14 @@ def scan_lines(
     paths = [f"{lake.root}/{day}" for day in days if ds is None or found[day][2] == str(ds)]
     if is_labelled or not paths:
         return scan_paths(spark, folder, paths, source)
+    return scan_plain_paths(spark, folder, paths, source)
+
+
+def scan_plain_paths(
+    spark: SparkSession, base: str, paths: list[str], source: str | None = None
+) -> DataFrame:
+    """The lines under some paths of a folder that is laid out as ``<source>/<date>/<file>``."""
+    object_key = Folder(spark, base).path_within()
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     steps = F.split(object_key, "/")
     text = text.withColumns({"source": steps[0], "ds": steps[1].cast("date")})

@@ -21,12 +21,15 @@ class Folder:
         """Whether ``name`` is a file, as opposed to a folder or nothing."""
         return self._system.isFile(self._path(name))
 
+    def must_exist(self) -> None:
+        """Raise ``FileNotFoundError`` if there is no such path."""
+        if not self._system.exists(self._new_path(self.root)):
+            raise FileNotFoundError(self.root)
+
     def depth(self) -> int:
         """The number of steps in the folder's full path. Raises if there is no such path."""
-        path = self._new_path(self.root)
-        if not self._system.exists(path):
-            raise FileNotFoundError(self.root)
-        return self._system.makeQualified(path).depth()
+        self.must_exist()
+        return self._system.makeQualified(self._new_path(self.root)).depth()
 
     def data_names(self, pattern: str) -> list[str]:
         """Like ``matching``, without the hidden and the marker files that Spark skips."""
@@ -35,7 +38,9 @@ class Folder:
     def path_within(self) -> Column:
         """In a scan of the folder: the path of a row's file from there on."""
         leading = rf"^[^/]*(//[^/]*)?(/[^/]+){{0,{self.depth()}}}/"
-        return F.regexp_replace("_metadata.file_path", leading, "")
+        escaped = F.regexp_replace("_metadata.file_path", leading, "")
+        # Spark gives the path as a URI, in which a plus sign is no space.
+        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
