@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +22,15 @@ from hiremill.functions.money import Rates
 from hiremill.plans.core import transform_staging
 from hiremill.plans.facts import Replace, copy_marts
 from hiremill.plans.incremental import transform_pending
+from hiremill.plans.maintenance import RESTATED_RATES, expire_postings, rerate_salaries
 from hiremill.plans.marts import build_marts
 from hiremill.plans.progress import APPLIED_TO_CORE
 from hiremill.plans.staging import stage_new_files, stage_sheet
+from hiremill.sources.lake import landed_before
 from hiremill.sources.tables import read_for_parsing, read_table, scratch_warehouse
 from hiremill.warehouse.runlog import Run, run_job
 from hiremill.warehouse.store import LoadCounts, Release, Warehouse
-from hiremill.warehouse.tables import CORE, FACTS, STAGING
+from hiremill.warehouse.tables import CORE, FACTS, MARKET_DYNAMICS, STAGING
 
 log = logging.getLogger(__name__)
 
@@ -39,24 +41,27 @@ ATTEMPTS = 3
 
 def daily_stages(
     lines: DataFrame,
-    sheet: DataFrame,
+    sheet: DataFrame | None,
     run_date: date,
     replace: Replace = Replace.DAY,
     rates: Rates = RUB_RATES,
 ) -> dict[str, Stage]:
-    """The chain's stages by name, in order."""
+    """The chain's stages by name, in order. A day without a sheet has no stage for it."""
 
     def transform(release: Release) -> LoadCounts:
         is_first = APPLIED_TO_CORE not in release.progress
         return (transform_staging if is_first else transform_pending)(release, rates)
 
-    return {
+    stages = {
         "stage_lake": lambda release: stage_new_files(release, lines),
         "stage_sheet": lambda release: stage_sheet(release, sheet),
         "core": transform,
         "marts": lambda release: build_marts(release, run_date),
         "facts": lambda release: copy_marts(release, run_date, replace),
     }
+    if sheet is None:
+        del stages["stage_sheet"]
+    return stages
 
 
 def run_stages(
@@ -102,7 +107,7 @@ def _with_retries(attempt: Callable[[], Run], attempts: int, delay_seconds: floa
 def run_daily(
     warehouse: Warehouse,
     lines: DataFrame,
-    sheet: DataFrame,
+    sheet: DataFrame | None,
     run_date: date,
     replace: Replace = Replace.DAY,
     retry_delay_seconds: float = 0,
@@ -121,3 +126,16 @@ def daily_run_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_daily(warehouse, lines, read_table(spark, sf_dir, "sheet_rows"), REPORT_DATE)
     facts = warehouse.read(FACTS["market_dynamics"], stat_date=REPORT_DATE)
     return facts.drop("stat_month", "loaded_at")
+
+
+def next_day_run_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The market marts of two daily runs in a row, with an expiry and new rates between them."""
+    warehouse = scratch_warehouse(spark, sf_dir, STAGING, *CORE)
+    lines = read_for_parsing(spark, sf_dir, "lake_lines")
+    earlier, sheet = landed_before(lines, REPORT_DATE), read_table(spark, sf_dir, "sheet_rows")
+    run_daily(warehouse, earlier, sheet, REPORT_DATE - timedelta(days=1))
+    expire_postings(warehouse, earlier, REPORT_DATE)
+    rerate_salaries(warehouse, RESTATED_RATES, REPORT_DATE)
+    rates = {currency: RESTATED_RATES[currency] for currency in RUB_RATES}
+    run_daily(warehouse, lines, None, REPORT_DATE, rates=rates)
+    return warehouse.read(MARKET_DYNAMICS)

@@ -1,5 +1,6 @@
 """Marts, facts and the daily chain: publishing together, replacing dates, stopping and resuming."""
 
+import itertools
 from datetime import timedelta
 
 import pytest
@@ -78,6 +79,53 @@ def test_a_second_day_takes_only_its_own_files_and_leaves_housekeeping_alone(spa
     assert stored == [(1, False, 95_000), (2, True, 97_000)]
 
 
+def two_days_in_sql(folder):
+    """The market marts of both days, from the statements of the single jobs."""
+    connection, version = connect(folder), itertools.count()
+
+    def advance(**tables):
+        number = next(version)
+        for name, statement in tables.items():
+            connection.execute(f"CREATE TABLE {name}_{number} AS {statement}")
+        for name in tables:
+            connection.execute(f"CREATE OR REPLACE VIEW {name} AS FROM {name}_{number}")
+
+    def transform(vacancies):
+        dimensions = {name: duckdb_sql(f"dim_{name}") for name in ("companies", "cities", "skills")}
+        advance(vacancies=vacancies, vacancy_skills=duckdb_sql("refreshed_links"), **dimensions)
+        return connection.sql(duckdb_sql("market_dynamics")).fetchall()
+
+    by_key = "USING (vacancy_id, source)"
+    is_early = "max(landed_at) OVER (PARTITION BY object_key) < TIMESTAMP '2026-06-30'"
+    advance(all_lines="FROM lake_lines", lake_lines=f"FROM lake_lines QUALIFY {is_early}")
+    advance(vacancies_raw=duckdb_sql("staging_after_loads"))
+    loaded = f"SELECT * EXCLUDE (refreshed) FROM ({duckdb_sql('refreshed_vacancies')})"
+    first_day = [(DAY - timedelta(days=1), *row[1:]) for row in transform(loaded)]
+    advance(
+        vacancies=f"""
+            SELECT v.* REPLACE (e.is_active AS is_active, r.salary_from_rub AS salary_from_rub,
+                                r.salary_to_rub AS salary_to_rub)
+            FROM vacancies AS v JOIN ({duckdb_sql("posting_expiry")}) AS e {by_key}
+            JOIN ({duckdb_sql("salary_rerate")}) AS r {by_key}""",
+        lake_lines="FROM all_lines",
+    )
+    advance(applied="FROM vacancies_raw", vacancies_raw=duckdb_sql("staging_after_loads"))
+    at_new_rates = loaded.replace("THEN 100 END", "THEN 95 END").replace("* 90", "* 80")
+    return first_day + transform(
+        f"""FROM vacancies SEMI JOIN applied AS a
+                 ON (a.vacancy_id, a.source) = (vacancies.vacancy_id::VARCHAR, vacancies.source)
+            UNION ALL BY NAME
+            FROM ({at_new_rates}) AS v ANTI JOIN applied AS a
+                 ON (a.vacancy_id, a.source) = (v.vacancy_id::VARCHAR, v.source)"""
+    )
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_two_days_with_housekeeping_between_match_the_single_jobs(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(daily.next_day_run_query(spark, folder), two_days_in_sql(folder))
+
+
 def test_a_twice_stopped_run_ends_like_an_unbroken_one(spark, awkward, after_the_day):
     counts = dict(drills.daily_run_restart_query(spark, awkward).collect())
     assert counts == {
