@@ -109,12 +109,24 @@ def refresh_core(warehouse: Warehouse, run_date: date, rates: Rates = RUB_RATES)
     return counts
 
 
-def refresh_links(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Replace only the skill links of the staged vacancy ids, adding unknown skills first."""
+def drop_repeated_links(warehouse: Warehouse) -> None:
+    """Store each link once. Only adopted files can repeat one, so a second call does nothing."""
+    with warehouse.release() as release:
+        if any(part.adopted for part in release.parts_of(VACANCY_SKILLS)):
+            release.replace(VACANCY_SKILLS, release.read(VACANCY_SKILLS).distinct())
+
+
+def refresh_links(warehouse: Warehouse, staged: DataFrame) -> Release:
+    """Replace only the skill links of the staged vacancy ids, adding unknown skills first.
+
+    All other links are kept, once each. Returns the release that published the new ones.
+    """
+    drop_repeated_links(warehouse)
     skill_lists = accepted(payloads.validate(staged)).select("vacancy_id", "skills")
     with warehouse.release() as release, scratch_table(skill_lists) as postings:
         SKILL.extend(release, postings)
         release.upsert(VACANCY_SKILLS, link_rows(release, postings), keys=postings)
+    return release
 
 
 def core_refresh_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -134,11 +146,10 @@ def core_refresh_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vacancy_skills_replace_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The link table, by skill name, after replacing the links of all staged vacancy ids."""
     warehouse = scratch_warehouse(spark, sf_dir, SKILLS, VACANCY_SKILLS)
-    before = warehouse.snapshot()
-    refresh_links(warehouse, read_for_parsing(spark, sf_dir, "vacancies_raw"))
-    after = warehouse.snapshot()
-    links = lookup(after.read_flagging_new(VACANCY_SKILLS, before), after.read(SKILLS), "skill_id")
-    return links.selectExpr("vacancy_id", "skill_name", "is_new AS replaced")
+    release = refresh_links(warehouse, read_for_parsing(spark, sf_dir, "vacancies_raw"))
+    links = release.read_flagging_new(VACANCY_SKILLS, since=release.base)
+    named = lookup(links, release.read(SKILLS), "skill_id")
+    return named.selectExpr("vacancy_id", "skill_name", "is_new AS replaced")
 
 
 def create_tables_with_defaults_query(spark: SparkSession, sf_dir: str) -> DataFrame:

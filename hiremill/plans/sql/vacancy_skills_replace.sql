@@ -1,2 +1,3 @@
 -- uses: refreshed_links, dim_skills
-SELECT vacancy_id, skill_name, replaced FROM refreshed_links LEFT JOIN dim_skills USING (skill_id)
+SELECT vacancy_id, skill_name, replaced
+FROM (SELECT DISTINCT * FROM refreshed_links) LEFT JOIN dim_skills USING (skill_id)
