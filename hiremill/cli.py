@@ -21,21 +21,25 @@ from hiremill.domain import RUB_RATES
 from hiremill.functions.dates import days_between, month_ends
 from hiremill.operators.sizing import spread
 from hiremill.plans import (
+    bucket,
     core,
     daily,
     facts,
     history,
     incremental,
     ingest,
+    inserts,
     maintenance,
     marts,
     staging,
+    withdrawal,
 )
 from hiremill.quality.lake import write_manifest
 from hiremill.quality.runs import gate_is_open
 from hiremill.quality.staging import screen_staging
 from hiremill.scratch import materialize, tidying_up
 from hiremill.session import build_session
+from hiremill.sources.bucket import Format
 from hiremill.sources.lake import number_lines, scan_lines
 from hiremill.sources.sheet import numbered, read_csv
 from hiremill.sources.tables import SCHEMAS, table_path
@@ -56,6 +60,7 @@ STREAMS = {
     "readiness": (counts.source_readiness, "load_runs"),
 }
 HISTORIES = {table.name: table for table in history.BUILDERS}
+CORE_TABLES = {table.name: table for table in CORE}
 
 
 def _rate(text: str) -> tuple[str, Decimal]:
@@ -66,6 +71,14 @@ def _rate(text: str) -> tuple[str, Decimal]:
         raise argparse.ArgumentTypeError(f"{text!r} is not of the form EUR=95.5") from None
 
 
+def _format(text: str) -> tuple[str, Format]:
+    source, _, name = text.partition("=")
+    try:
+        return source, Format(name)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not SOURCE=lines|documents|csv") from None
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
@@ -75,6 +88,11 @@ _OPTIONS = {
     "--feed": {"required": True, "help": "the board's feed, as Parquet"},
     "--lake": {"help": "a .parquet table of lines or a JSON-lines folder; default: all landed"},
     "--sheet": {"required": True, "help": "the spreadsheet, as .parquet or as CSV"},
+    "[--sheet]": {"help": "the spreadsheet, as .parquet or as CSV; default: none"},
+    "--bucket": {"required": True, "help": "raw folder with a subfolder for each source"},
+    "--formats": {"nargs": "+", "type": _format, "required": True, "metavar": "SOURCE=FORMAT"},
+    "--source": {"required": True, "help": "the source's exact name"},
+    "--rows": {"required": True, "help": "the rows to insert, as Parquet"},
     "--rates": {"nargs": "+", "type": _rate, "default": [], "metavar": "CODE=RUB"},
     "--strict": {"action": "store_true", "help": "fail if any row breaks a rule"},
     "--incremental": {"action": "store_true", "help": "apply only what was staged since last time"},
@@ -86,6 +104,7 @@ _OPTIONS = {
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running; default: catch up"},
     "--keep": {"type": int, "default": 50, "metavar": "RELEASES"},
     "history": {"choices": HISTORIES},
+    "table": {"choices": CORE_TABLES},
     "job": {"choices": STREAMS},
 }
 
@@ -166,6 +185,25 @@ def load_sheet(warehouse: Warehouse, args: Namespace) -> Run:
     return staging.load_sheet(warehouse, _sheet(warehouse, args.sheet), args.date)
 
 
+@_command("--bucket", "--formats")
+def load_bucket(warehouse: Warehouse, args: Namespace) -> Run:
+    """Stage a raw folder of JSON lines, JSON documents and spreadsheet exports."""
+    return bucket.load_bucket(warehouse, args.bucket, dict(args.formats), args.date)
+
+
+@_command("table", "--rows", "--strict")
+def insert(warehouse: Warehouse, args: Namespace) -> Run:
+    """Insert rows straight into a core table, setting aside those that it refuses."""
+    rows = warehouse.spark.read.parquet(args.rows)
+    return inserts.insert_rows(warehouse, CORE_TABLES[args.table], rows, args.date, args.strict)
+
+
+@_command("--source")
+def withdraw(warehouse: Warehouse, args: Namespace) -> Run:
+    """Take a source's postings out of staging, core, and the date's marts and facts."""
+    return withdrawal.withdraw_source(warehouse, args.source, args.date)
+
+
 @_command("--lake")
 def manifest(warehouse: Warehouse, args: Namespace) -> Run:
     """Describe every landed file in the lake's manifest."""
@@ -206,10 +244,11 @@ def load_facts(warehouse: Warehouse, args: Namespace) -> Run:
     return facts.load_facts(warehouse, args.date, facts.Replace(args.replace))
 
 
-@_command("--lake", "--sheet", "--replace", "--retry-delay", "--rates")
+@_command("--lake", "[--sheet]", "--replace", "--retry-delay", "--rates")
 def run_daily(warehouse: Warehouse, args: Namespace) -> list[Run]:
     """Run or resume the date's chain over what is new: staging, core, marts and facts."""
-    lines, sheet = _lines(warehouse, args.lake, only_new=True), _sheet(warehouse, args.sheet)
+    lines = _lines(warehouse, args.lake, only_new=True)
+    sheet = _sheet(warehouse, args.sheet) if args.sheet else None
     replace, rates = facts.Replace(args.replace), RUB_RATES | dict(args.rates)
     return daily.run_daily(warehouse, lines, sheet, args.date, replace, args.retry_delay, rates)
 
@@ -292,7 +331,7 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--warehouse", required=True, help="folder that holds the tables")
         job.add_argument("--date", type=date.fromisoformat, default=utc_now().date())
         for option in options:
-            job.add_argument(option, **_OPTIONS[option])
+            job.add_argument(option.strip("[]"), **_OPTIONS[option])
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
     query.add_argument("query", choices=ready_made_queries(), metavar="NAME")
