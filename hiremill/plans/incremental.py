@@ -161,7 +161,7 @@ def _core_size(snapshot: Snapshot) -> int:
 def count_city_totals(warehouse: Warehouse) -> None:
     """Store each city's number of active vacancies, counted from all of core.
 
-    Count again after an expiry, and before the folders of this release are removed.
+    Count again after an expiry or a withdrawal, and before the folders of this release are removed.
     """
     with warehouse.release() as release:
         core = Core(release.read)
