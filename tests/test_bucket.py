@@ -25,7 +25,7 @@ FILES = {
     "flat/2026-06-02/a.json": '{"id": 1, "job_title": "later"}\n',
     "flat/2026-06-01/c++ 5%.json": '\n{"id": 1\n{"id": 2}\n{"id": 1, "job_title": "first"}\n',
     "nested/any/where/a.json": '\ufeff{\n "id": "1", "name": "bare", "employer": {"name": "E"}\n}',
-    "nested/any/where/b.json": '[\n{"id": "1"}, "{}", null,\n{"id": 7.50, "name": "a 1", "x": 1e3}]',
+    "nested/any/where/b.json": '[\n{"id": "1"}, "{}", null,\n{"id": 7.50, "name": "a 1", "x":1e3}]',
     "nested/broken/a.json": '[{"id": 8}] [{"id": 9}]',
     "nested/broken/b.json": '[{"id": 8}, {"id"',
     "nested/broken/c.json": "[]",
