@@ -212,9 +212,10 @@ def _verified_links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> D
         .select("leader", "line", "copies", F.size("own").alias("size"), "delta", "near")
     )
     members, totals = materialize_with_totals(compared, strays=F.expr("count_if(NOT near)"))
+    to_leaders = members.where("near").select("leader", "line")
     if not totals["strays"]:
-        return members.select("leader", "line")
-    return _links_between_rings(_in_rings(members, likeness), likeness)
+        return to_leaders
+    return to_leaders.union(_links_between_rings(_in_rings(members, likeness), likeness))
 
 
 def _parities(delta: Column) -> Column:
@@ -249,29 +250,36 @@ def _in_rings(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Put each ``member`` in a ``ring`` with its ``centre``.
 
     Ring 0 is near the leader and ring 1 near the commonest other line. Ring 2, the rest, has none.
+    A leader with only one member, or only near ones, has nothing left to compare and is left out.
     """
-    parities = _parities(F.col("delta")).alias("parities")
-    member = F.struct("copies", "line", "size", "delta", parities).alias("member")
-    members = members.select("leader", "near", member)
-    strays = members.where("NOT near")
-    deputies = strays.groupBy("leader").agg(F.max("member").alias("deputy"), F.expr("count(*) n"))
+
+    def with_parities(member: Column) -> Column:
+        return member.withField("parities", _parities(member["delta"]))
+
+    member, near = F.struct("copies", "line", "size", "delta"), F.col("near")
+    deputies = (
+        members.groupBy("leader")
+        .agg(F.max(F.when(~near, member)).alias("deputy"), F.expr("count(*) n"))
+        .where("n > 1 AND deputy IS NOT NULL")
+        .withColumn("deputy", with_parities(F.col("deputy")))
+    )
     follows = _alike(F.col("member"), F.col("deputy"), likeness)
-    outer = lookup(strays, materialize(deputies), "leader", counts="n").select(
-        "leader", "member", F.when(follows, 1).otherwise(2), F.when(follows, F.col("deputy.line"))
+    return materialize(
+        lookup(members, materialize(deputies), "leader", how="inner", counts="n")
+        .withColumn("member", with_parities(member))
+        .withColumn("ring", F.when(near, 0).when(follows, 1).otherwise(2))
+        .selectExpr("leader", "member", "ring", "get(array(leader, deputy.line), ring) AS centre")
     )
-    inner = members.where("near").selectExpr("leader", "member", "0 AS ring", "leader AS centre")
-    return materialize(inner.union(outer))
 
 
 def _links_between_rings(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Link members to their own centre, to that of any ring they touch, and within the last ring.
+    """Link strays to their own centre, to that of any ring they touch, and within the last ring.
 
     A ring with a centre is connected already, so one alike member of it ends the search.
     """
     parts = (F.ceil(F.count_if(F.col("ring") == ring) / TILE_LINES) for ring in range(3))
     sizes = members.groupBy("leader").agg(F.array(*parts).alias("parts"), F.expr("count(*) n"))
-    sizes = materialize(sizes.where("parts[1] > 0 AND n > 1"))
-    sized = lookup(members, sizes, "leader", how="inner", counts="n")
+    sized = lookup(members, materialize(sizes), "leader", how="inner", counts="n")
     own_part = F.struct("ring", F.expr("pmod(member.line, parts[ring]) AS part"))
     other_part = F.struct("other_ring", "other_part")
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -294,7 +302,7 @@ def _links_between_rings(members: DataFrame, likeness: Likeness) -> DataFrame:
     loose = tiles(last, last, "inner", F.expr("member.line < met.line"))
     touched = touching.drop("centre").join(centres, ["leader", "other_ring"])
     return (
-        members.dropna()
+        members.where("ring = 1")
         .select("centre", "member.line")
         .union(touched.select("centre", "member.line"))
         .union(loose.select("met.line", "member.line"))
