@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hiremill.llm.corpus import WORD, beside, let, positions, read_documents, row_key, unpacked
 from hiremill.operators.graphs import component_roots
-from hiremill.operators.joins import lookup
+from hiremill.operators.joins import lookup, narrowed_to
 from hiremill.scratch import keeps_only_result, materialize, materialize_with_totals
 
 # One task compares about this many lines with as many others.
@@ -165,6 +165,7 @@ def _candidates(lines: DataFrame, likeness: Likeness) -> DataFrame:
         .agg(F.max_by("line", standing).alias("leader"), F.count("*").alias("lines"))
         .where("lines > 1")
     )
+    entries = narrowed_to(entries, buckets, "bucket")
     shared = lookup(entries, buckets.hint("shuffle_hash"), "bucket", how="inner", counts="lines")
     shared = materialize(shared.join(signatures.select("line", "minima"), "line"))
     followers, is_small = shared.where("line <> leader"), F.col("lines") <= TILE_LINES
@@ -188,8 +189,9 @@ def _places_of_candidates(lines: DataFrame, pairs: DataFrame) -> DataFrame:
         .groupBy(F.col("end").alias("line"))
         .agg(F.max("copies").alias("copies"), F.max("ask").alias("ask"))
     )
-    involved = materialize(involved).hint("shuffle_hash")
-    found = lookup(lines, involved, "line", how="inner", counts="copies")
+    involved = materialize(involved)
+    lines = narrowed_to(lines, involved, "line")
+    found = lookup(lines, involved.hint("shuffle_hash"), "line", how="inner", counts="copies")
     return materialize(found.selectExpr("row", "place", "line", "if(ask, text, NULL) AS text"))
 
 
