@@ -38,6 +38,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text has any ``words``. Unlike a pattern, trimming doesn't decode the text."""
+    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
+
+
 def row_key() -> Column:
     """Bytes that tell documents apart by id and text, and sort by id with null ids last."""
 

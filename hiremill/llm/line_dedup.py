@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.llm.corpus import WORD, beside, let, positions, read_documents, row_key, unpacked
+from hiremill.llm.corpus import beside, has_word, let, positions, read_documents, row_key, unpacked
 from hiremill.operators.graphs import component_roots
 from hiremill.operators.joins import lookup, narrowed_to
 from hiremill.scratch import keeps_only_result, materialize, materialize_with_totals
@@ -91,7 +91,7 @@ def _removed_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
     lines = (
         docs.select(row_key().alias("row"), "text")
         .select("row", F.posexplode(F.split("text", "\n")).alias("place", "text"))
-        .where(F.col("text").rlike(WORD))
+        .where(has_word(F.col("text")))
         .withColumn("line", F.xxhash64("text"))
     )
     pairs = _candidates(lines, likeness)
