@@ -79,16 +79,24 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self.root = self.folder.root
         self.clock = clock
+        self._last_seen = 0
 
     def snapshot(self) -> Snapshot:
-        """All tables as of the latest release. Later releases don't change what it reads."""
-        latest = self.folder.last_matching("_releases/*.json")
-        return self._load(latest) if latest else Snapshot(self, 0, {}, {}, {})
+        """All tables as of the latest release. Later releases don't change what it reads.
+
+        The releases are listed only until one is known. Newer ones are found by their numbers.
+        """
+        number = self._last_seen
+        if not number and (listed := self.folder.last_matching("_releases/*.json")):
+            number = self._load(listed).number
+        while self.folder.is_file(_release_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self.snapshot_at(number)
 
     def snapshot_at(self, number: int) -> Snapshot:
         """All tables as of an earlier release, whose folders must still be there."""
-        name = f"_releases/{_release_label(number)}.json"
-        return self._load(name) if number else Snapshot(self, 0, {}, {}, {})
+        return self._load(_release_file(number)) if number else Snapshot(self, 0, {}, {}, {})
 
     def superseded_folders(self, releases_kept: int) -> list[str]:
         """The written folders that only releases before the last few use; none is removed here."""
@@ -369,7 +377,7 @@ class Release(Snapshot):
                 for path, listed in parts.items()
             },
         }
-        name = f"_releases/{_release_label(latest.number + 1)}.json"
+        name = _release_file(latest.number + 1)
         try:
             self.warehouse.folder.add(name, json.dumps(state, indent=1))
         except FileExistsError as error:
@@ -408,3 +416,7 @@ def _carried_over(own: dict, base: dict, latest: dict) -> dict:
 
 def _release_label(number: int) -> str:
     return f"{number:010d}"
+
+
+def _release_file(number: int) -> str:
+    return f"_releases/{_release_label(number)}.json"

@@ -192,3 +192,14 @@ def test_a_step_keeps_its_result_and_removes_only_its_own_scratch_tables(spark):
     before = set(Path(scratch.shared_folder(spark)).iterdir())
     assert doubled(earlier).count() == 6 and earlier.count() == 3
     assert len(set(Path(scratch.shared_folder(spark)).iterdir()) - before) == 1
+
+
+def test_a_long_job_sees_the_releases_of_others_without_listing_all(spark, warehouse, monkeypatch):
+    warehouse.create_tables([NOTES])
+    assert warehouse.snapshot().number == 1
+    monkeypatch.setattr(warehouse.folder, "last_matching", pytest.fail)
+    other_job = store.Warehouse(spark, warehouse.root)
+    other_job.create_tables([MEMOS])
+    other_job.create_tables([BY_KEY])
+    latest = warehouse.snapshot()
+    assert (latest.number, set(latest.parts)) == (3, {NOTES.path, MEMOS.path, BY_KEY.path})
