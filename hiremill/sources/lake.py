@@ -9,6 +9,7 @@ and *unreadable* otherwise.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,6 +31,12 @@ from hiremill.warehouse.tables import UNREADABLE_LINES, no_rows
 # The order in which lines count as having arrived.
 LANDING_ORDER = ("ds", "object_key", "line_no")
 
+_LABELLED_DAY = "source=([^/]*)/ds=([^/]*)"
+_PLAIN_DAY = r"([^/]*)/(\d{4}-\d\d-\d\d)"
+
+# Spark's folder name for a null source or date.
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+
 _FILE_SCHEMA = "value STRING, source STRING, ds DATE"
 _SCAN_SCHEMA = """
     object_key STRING, source STRING, ds DATE, landed_at TIMESTAMP_NTZ, line STRING,
@@ -81,23 +88,28 @@ def read_lines(
 
 
 def scan_lines(
-    spark: SparkSession, folder: str, source: str | None = None, ds: date | None = None
+    spark: SparkSession,
+    folder: str,
+    source: str | None = None,
+    ds: date | None = None,
+    skip: Collection[date] = (),
 ) -> DataFrame:
     """Like ``read_lines`` without ``line_no``, which saves a pass over the files.
 
-    Only the files of the wanted source and date are opened. A folder that is missing, or holds
-    anything outside its layout, raises an error.
+    Only the files of the wanted source and date are opened, and none of the dates to ``skip``. A
+    folder that is missing, or holds anything outside its layout, raises an error.
     """
     lake = Folder(spark, folder)
     lake.must_exist()
     days = lake.data_names("*/*")
     is_labelled = any(day.startswith("source=") for day in days)
-    layout = r"source=(.*)/ds=(.*)" if is_labelled else r"(.*)/(\d{4}-\d\d-\d\d)"
+    layout = _LABELLED_DAY if is_labelled else _PLAIN_DAY
     found = {day: re.fullmatch(layout, day) for day in days}
     strays = [name for name in (".", *lake.data_names("*")) if lake.is_file(name)]
     if strays := strays + [day for day in days if not found[day]]:
         raise ValueError(f"{folder} holds {strays[0]}, which is no folder of a source and date")
-    paths = [f"{lake.root}/{day}" for day in days if ds is None or found[day][2] == str(ds)]
+    wanted = ({str(ds)} if ds else {day[2] for day in found.values()}) - set(map(str, skip))
+    paths = [f"{lake.root}/{day}" for day in days if found[day][2] in wanted]
     if is_labelled or not paths:
         return scan_paths(spark, folder, paths, source)
     return scan_plain_paths(spark, folder, paths, source)
@@ -127,14 +139,51 @@ def scan_paths(
     return with_places(_described(lines))
 
 
-def stream_lines(reader: DataStreamReader, folder: str) -> DataFrame:
-    """The lines of the files that arrive in a lake folder. Number each batch ``with_places``."""
-    return _described(reader.schema(_FILE_SCHEMA).text(folder, lineSep="\n"))
+def list_files(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
+    """The non-empty files under some paths of a folder, named as in a scan, but not opened."""
+    files = no_rows(spark, _SCAN_SCHEMA)
+    if paths:
+        path = Folder(spark, base).path_within()
+        found = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where("length > 0")
+        files = _described_by_path(found.withColumn("value", F.lit("")), path)
+    return files.select("object_key", "source", "ds", "landed_at")
+
+
+def stream_lines(reader: DataStreamReader, lake: Folder) -> DataFrame:
+    """The lines of the files that arrive in a lake folder. Number each batch ``with_places``.
+
+    A file outside the folders of a source and date fails its batch.
+    """
+    path = lake.path_within()
+    return _described_by_path(reader.text(lake.root, lineSep="\n", recursiveFileLookup=True), path)
+
+
+def _described_by_path(text: DataFrame, path_within: Column) -> DataFrame:
+    """Read source and date from each file's own path, so the layout need not be known before."""
+    path, labelled, plain = F.col("_path"), f"(?:^|/){_LABELLED_DAY}/", f"^{_PLAIN_DAY}/"
+    stray = F.raise_error(F.concat(path, F.lit(" is in no folder of a source and date")))
+
+    def step(place: int) -> Column:
+        label = F.nullif(F.regexp_extract(path, labelled, place), F.lit(_NULL_LABEL))
+        unescaped = F.try_url_decode(F.replace(label, F.lit("+"), F.lit("%2B")))
+        return (
+            F.when(path.rlike(plain), F.regexp_extract(path, plain, place))
+            .when(path.rlike(labelled), F.coalesce(unescaped, label))
+            .otherwise(stray)
+        )
+
+    text = text.withColumn("_path", path_within)
+    text = text.withColumns({"source": step(1), "ds": step(2).cast("date")})
+    return _described(text, F.when(path.rlike(plain), path).otherwise(_labelled_key()))
+
+
+def _labelled_key() -> Column:
+    return F.regexp_extract("_metadata.file_path", ".*/(source=.*)", 1)
 
 
 def _described(text: DataFrame, object_key: Column | None = None) -> DataFrame:
     if object_key is None:
-        object_key = F.regexp_extract("_metadata.file_path", ".*/(source=.*)", 1)
+        object_key = _labelled_key()
     return text.withColumn("object_key", object_key).selectExpr(
         "object_key",
         "ifnull(source, '') AS source",

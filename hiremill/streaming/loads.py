@@ -14,6 +14,7 @@ from hiremill.session import concurrently
 from hiremill.sources.lake import number_lines, stream_lines, with_places
 from hiremill.sources.tables import scratch_warehouse
 from hiremill.streaming.jobs import StreamJob, bounded_reader, stream_table
+from hiremill.warehouse.files import Folder
 from hiremill.warehouse.store import LoadCounts, Release
 from hiremill.warehouse.tables import CITIES, COMPANIES, VACANCIES
 
@@ -30,7 +31,8 @@ def lake_folder_to_staging(spark: SparkSession, folder: str) -> StreamJob:
         with scratch_table(with_places(batch)) as scanned:
             return stage_lines(release, number_lines(scanned))
 
-    return StreamJob("lake_folder", stream_lines(bounded_reader(spark), folder), apply)
+    lines = stream_lines(bounded_reader(spark), Folder(spark, folder))
+    return StreamJob("lake_folder", lines, apply)
 
 
 def core_upsert(staged: DataFrame) -> StreamJob:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hiremill.crosscheck import duckdb_sql
 from hiremill.sources.tables import scratch_warehouse, table_path
@@ -60,7 +61,8 @@ def test_shuffled_batches_a_stop_and_a_replay_give_the_batch_result(spark, awkwa
     assert read_runs(warehouse).count() == 3
 
 
-def test_a_running_job_stages_files_as_they_land_in_a_lake_folder(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("layout", ["source=flat_board/ds={}", "flat_board/{}"])
+def test_a_running_job_stages_files_as_they_land_in_a_lake(spark, warehouse, tmp_path, layout):
     # Made-up files: the second repeats a posting and has a broken line.
     files = {"2026-06-29": '{"id": 1}', "2026-06-30": '{"id": "1"}\ncut\n{"id": 2}'}
     lake = tmp_path / "lake"
@@ -68,7 +70,7 @@ def test_a_running_job_stages_files_as_they_land_in_a_lake_folder(spark, warehou
     query = loads.lake_folder_to_staging(spark, str(lake)).start(warehouse, timedelta(seconds=0.2))
     try:
         for ds, text in files.items():
-            folder = lake / "source=flat_board" / f"ds={ds}"
+            folder = lake / layout.format(ds)
             folder.mkdir(parents=True)
             (folder / "_arriving").write_text(text)
             (folder / "_arriving").rename(folder / "search.json")
@@ -80,6 +82,15 @@ def test_a_running_job_stages_files_as_they_land_in_a_lake_folder(spark, warehou
     assert rows_of(warehouse.read(UNREADABLE_LINES), "ds", "line_no") == [(DAY, 2)]
 
 
+def test_a_file_outside_the_layout_stops_the_stream(spark, warehouse, tmp_path):
+    folder = tmp_path / "lake" / "flat_board"
+    folder.mkdir(parents=True)
+    (folder / "stray.json").write_text('{"id": 1}')
+    with pytest.raises(StreamingQueryException, match="stray.json is in no folder"):
+        loads.lake_folder_to_staging(spark, str(folder.parent)).catch_up(warehouse)
+    assert warehouse.read(STAGING).isEmpty()
+
+
 def test_a_checkpoint_that_is_behind_its_tables_is_refused(spark, warehouse, tmp_path):
     job = loads.lake_to_staging(read_arrivals(spark, str(tmp_path), "lake_lines"))
     with warehouse.release() as release:
