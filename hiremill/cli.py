@@ -40,7 +40,7 @@ from hiremill.quality.staging import screen_staging
 from hiremill.scratch import materialize, tidying_up
 from hiremill.session import build_session
 from hiremill.sources.bucket import Format
-from hiremill.sources.lake import number_lines, scan_lines
+from hiremill.sources.lake import number_lines, read_lines
 from hiremill.sources.sheet import numbered, read_csv
 from hiremill.sources.tables import SCHEMAS, table_path
 from hiremill.streaming import counts, loads, postings
@@ -136,8 +136,9 @@ def _lines(
     if path is not None and _is_parquet(path):
         return spread(_table(warehouse, path, "lake_lines"))
     snapshot = warehouse.snapshot()
-    scan = scan_lines(warehouse.spark, path, ds=ds) if path else ingest.scan_landed(snapshot, ds)
-    return number_lines(materialize(staging.in_new_files(snapshot, scan) if only_new else scan))
+    if only_new:
+        return number_lines(materialize(ingest.scan_new(snapshot, path)))
+    return read_lines(warehouse.spark, path, ds=ds) if path else ingest.landed_lines(snapshot, ds)
 
 
 def _sheet(warehouse: Warehouse, path: str) -> DataFrame:

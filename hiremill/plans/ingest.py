@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import fnmatch
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hiremill.domain import FLAT_BOARD, LOOKBACK_DAYS, NESTED_BOARD, REPORT_DATE
 from hiremill.functions.variants import json_line
-from hiremill.plans.staging import judge_board_load, stage_lines
+from hiremill.plans.staging import in_new_files, judge_board_load, settled_dates, stage_lines
 from hiremill.scratch import materialize
 from hiremill.session import concurrently
 from hiremill.sources.feeds import (
@@ -22,7 +22,14 @@ from hiremill.sources.feeds import (
     pruned_posting,
     query_slug,
 )
-from hiremill.sources.lake import number_lines, read_lines, scan_lines, scan_paths, write_lines
+from hiremill.sources.lake import (
+    list_files,
+    number_lines,
+    read_lines,
+    scan_lines,
+    scan_paths,
+    write_lines,
+)
 from hiremill.sources.tables import read_table, scratch_warehouse
 from hiremill.warehouse.runlog import Run, logged_run
 from hiremill.warehouse.store import LoadCounts, Release, Snapshot, Warehouse
@@ -74,10 +81,33 @@ def landed_folder(snapshot: Snapshot, source: str, ds: date) -> str:
 
 def scan_landed(snapshot: Snapshot, ds: date | None = None) -> DataFrame:
     """What the jobs landed on a date, or on all, less replaced attempts; see ``scan_lines``."""
-    root = snapshot.warehouse.root
+    return scan_paths(snapshot.spark, _own_lake(snapshot), _landed_folders(snapshot, ds))
+
+
+def scan_new(snapshot: Snapshot, folder: str | None = None) -> DataFrame:
+    """The lines of the files that no daily run has loaded: in a lake folder, or landed by the jobs.
+
+    File names and times show which dates have such files, and the other dates are not opened.
+    """
+    spark = snapshot.spark
+    if folder:
+        settled = settled_dates(snapshot, list_files(spark, folder, [folder]))
+        return in_new_files(snapshot, scan_lines(spark, folder, skip=settled))
+    base = _own_lake(snapshot)
+    settled = settled_dates(snapshot, list_files(spark, base, _landed_folders(snapshot)))
+    return in_new_files(snapshot, scan_paths(spark, base, _landed_folders(snapshot, skip=settled)))
+
+
+def _own_lake(snapshot: Snapshot) -> str:
+    return f"{snapshot.warehouse.root}/{_FILES}"
+
+
+def _landed_folders(
+    snapshot: Snapshot, ds: date | None = None, skip: Collection[date] = ()
+) -> list[str]:
+    root, skipped = snapshot.warehouse.root, tuple(f"/{day}" for day in skip)
     notes = fnmatch.filter(snapshot.progress, f"landed/*/{ds or '*'}")
-    folders = [f"{root}/{snapshot.progress[note]}" for note in notes]
-    return scan_paths(snapshot.spark, f"{root}/{_FILES}", folders)
+    return [f"{root}/{snapshot.progress[note]}" for note in notes if not note.endswith(skipped)]
 
 
 def landed_lines(snapshot: Snapshot, ds: date | None = None) -> DataFrame:

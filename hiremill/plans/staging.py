@@ -88,6 +88,14 @@ def in_new_files(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
     return lines.select("*", file).join(loaded, "_file", "left_anti").drop("_file")
 
 
+def settled_dates(snapshot: Snapshot, files: DataFrame) -> set[date]:
+    """The dates whose listed files are all loaded, so that a scan for new lines can skip them."""
+    if not snapshot.parts_of(LOADED_FILES):
+        return set()
+    pending = in_new_files(snapshot, files).select("ds")
+    return {row.ds for row in files.select("ds").dropna().subtract(pending).collect()}
+
+
 def _line_id() -> Column:
     return F.struct("line_no", F.xxhash64("source", "ds", "object_key", "line").alias("digest"))
 
