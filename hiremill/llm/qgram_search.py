@@ -19,6 +19,7 @@ from hiremill.llm.arrays import MIX, code_points, offsets, ranges, run_starts
 _CHARS_SEARCHED_AT_ONCE = 1 << 17
 _HITS_COUNTED_AT_ONCE = 1 << 18
 _BANDS_ALIGNED_AT_ONCE = 1 << 13
+_CELL_BITS = 36
 
 # No character has this code, so nothing matches the gap between two texts.
 _GAP = 0x110000
@@ -29,14 +30,15 @@ _SPACE = ord(" ")
 class Overlap:
     """What counts as an item's passage in a text.
 
-    An item is cut into passages of ``length`` characters, one every ``stride`` and one at its end.
+    Any ``length`` consecutive characters of an item are a passage. A ``stride`` above 1 takes only
+    one every so many characters and the last, and so can miss an excerpt that starts between two.
     A shorter item is one passage, and one below ``shortest`` is ignored, as it occurs by chance.
     A passage may differ by ``edit_rate`` edits per character, rounded down, and by no more than
     leave it one whole ``q``-gram.
     """
 
     length: int = 80
-    stride: int = 20
+    stride: int = 1
     shortest: int = 30
     edit_rate: float = 0.08
     q: int = 10
@@ -91,15 +93,21 @@ class PassageIndex:
     def search(self, texts: Sequence[str]) -> list[list[Match]]:
         """Each text's matches by item. Offsets count the characters of the text as given."""
         chars, origins, firsts = self._normalize(texts, gap=4 * self.bin_width)
+        inside = np.flatnonzero(chars != _GAP)
         found: dict[tuple[int, int], tuple[set[int], int, int, int]] = {}
         for passage, edits, start, end in self._alignments(chars, 0, len(chars)):
-            inside = start + np.flatnonzero(chars[start:end] != _GAP)
-            text = int(np.searchsorted(firsts, origins[inside[0]], side="right")) - 1
-            start, end = (origins[inside[[0, -1]]] - firsts[text] + (0, 1)).tolist()
-            key = text, int(self.item[passage])
-            passages, fewest, first, last = found.get(key) or (set(), edits, start, end)
-            passages.add(passage)
-            found[key] = passages, min(fewest, edits), min(first, start), max(last, end)
+            start = origins[inside[np.searchsorted(inside, start)]]
+            end = origins[inside[np.searchsorted(inside, end) - 1]] + 1
+            text = np.searchsorted(firsts, start, side="right") - 1
+            start, end, item = start - firsts[text], end - firsts[text], self.item[passage]
+            cells = _cells(text, item)
+            order = np.argsort(cells)
+            for own in np.split(order, run_starts(cells[order]))[1:]:
+                key = int(text[own[0]]), int(item[own[0]])
+                least, begins, ends = map(int, (edits[own].min(), start[own].min(), end[own].max()))
+                passages, fewest, first, last = found.get(key) or (set(), least, begins, ends)
+                passages.update(passage[own].tolist())
+                found[key] = passages, min(fewest, least), min(first, begins), max(last, ends)
         matches: list[list[Match]] = [[] for _ in texts]
         for (text, item), (passages, *rest) in sorted(found.items()):
             matches[text].append(Match(item, len(passages), *rest))
@@ -117,8 +125,8 @@ class PassageIndex:
         origins = np.flatnonzero(wanted)
         return chars[origins], origins, firsts
 
-    def _alignments(self, chars: np.ndarray, start: int, end: int) -> Iterator[list[int]]:
-        """Passage, edits, start and end of all matches in a stretch, halved while too large."""
+    def _alignments(self, chars: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
+        """Passages, edits, starts and ends of all matches in a stretch, halved while too large."""
         reach = self.overlap.length + self.bin_width
         can_halve = end - start > 4 * reach
         if not can_halve or end - start <= _CHARS_SEARCHED_AT_ONCE:
@@ -128,7 +136,7 @@ class PassageIndex:
                 places = self.places[ranges(self.first_place[gram], counts)]
                 bands = self._dense_bands(places, np.repeat(at + start, counts) - places)
                 for part in range(0, bands.shape[1], _BANDS_ALIGNED_AT_ONCE):
-                    yield from self._align(chars, *bands[:, part : part + _BANDS_ALIGNED_AT_ONCE])
+                    yield self._align(chars, *bands[:, part : part + _BANDS_ALIGNED_AT_ONCE])
                 return
         middle = (start + end) // 2
         yield from self._alignments(chars, start, middle + reach)
@@ -144,42 +152,51 @@ class PassageIndex:
     def _dense_bands(self, places: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """The passage and the first diagonal of each band that holds enough of a passage's hits.
 
-        A hit belongs to several passages, so hits are first counted, more cheaply, by whole items.
+        Hits are first counted, more cheaply, by whole items. A hit belongs to a run of passages, so
+        along a band the count changes only where such a run begins or ends.
         """
         bins, items = diagonals // self.bin_width, self.item_at[places]
         opens, closes = _band_counts(items, bins)
         promising = np.maximum(opens, closes) >= self.needed_by_item[items]
         places, bins = places[promising], bins[promising]
         first = np.searchsorted(self.last_gram, places)
-        counts = np.maximum(np.searchsorted(self.start, places, side="right") - first, 0)
-        passages, bins = ranges(first, counts), np.repeat(bins, counts)
-        dense = _band_counts(passages, bins)[0] >= self.needed[passages]
-        _, distinct = np.unique(_cells(passages, bins)[dense], return_index=True)
-        return np.stack([passages, bins * self.bin_width])[:, dense][:, distinct]
-
-    def _align(self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> list[list]:
+        after = np.maximum(np.searchsorted(self.start, places, side="right"), first)
+        edges = [_cells(band, passage) for band in (bins, bins - 1) for passage in (first, after)]
+        cells = np.unique(np.concatenate(edges))
+        passed = [np.searchsorted(np.sort(edge), cells, side="right") for edge in edges]
+        opening, closing = passed[0] - passed[1], passed[2] - passed[3]
+        bands, passages = np.divmod(cells, 1 << _CELL_BITS)
+        dense = np.flatnonzero(opening)
+        dense = dense[(opening + closing)[dense] >= self.needed[passages[dense]]]
+        counts = passages[dense + 1] - passages[dense]
+        diagonals = np.repeat(bands[dense] * self.bin_width, counts)
+        return np.stack([ranges(passages[dense], counts), diagonals])
+
+    def _align(self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Align each passage within its band, widened by the edits on both sides.
 
-        A cell holds edits * width + the diagonal on which its path began.
+        A cell holds edits * width + the diagonal on which its path began. A run of characters
+        inserted in the text is skipped in powers of two.
         """
         width, lengths = 4 * self.bin_width, self.length[passages]
-        band = np.arange(width)
         corner = self.start[passages] + diagonals - self.bin_width
-        steps = np.arange(lengths.max() + width)
-        at = corner[:, None] + steps
+        steps = np.arange(lengths.max() + width)[:, None]
+        at = corner + steps
         text = np.where((at >= 0) & (at < len(chars)), chars.take(at, mode="clip"), _GAP)
-        pattern = self.chars.take(self.start[passages, None] + steps, mode="clip")
-        row = np.tile(band, (len(passages), 1))
-        final = row.copy()
+        pattern = self.chars.take(self.start[passages] + steps, mode="clip")
+        row = np.tile(np.arange(width, dtype=np.int32)[:, None], len(passages))
+        final, edit = row.copy(), np.int32(width)
+        skips = [1 << power for power in range((width - 1).bit_length())]
         for i in range(lengths.max()):
-            stepped = row + width * (text[:, i : i + width] != pattern[:, i, None])
-            stepped[:, :-1] = np.minimum(stepped[:, :-1], row[:, 1:] + width)
-            row = np.minimum.accumulate(stepped - width * band, axis=1) + width * band
-            np.copyto(final, row, where=(lengths == i + 1)[:, None])
-        edits, began = np.divmod(final.min(axis=1), width)
-        ends = corner + lengths + final.argmin(axis=1)
-        aligned = np.stack([passages, edits, np.maximum(corner + began, 0), ends], axis=1)
-        return aligned[edits <= self.edits[passages]].tolist()
+            above, row = row, row + edit * (text[i : i + width] != pattern[i])
+            np.minimum(row[:-1], above[1:] + edit, out=row[:-1])
+            for skip in skips:
+                np.minimum(row[skip:], row[:-skip] + skip * edit, out=row[skip:])
+            np.copyto(final, row, where=lengths == i + 1)
+        edits, began = np.divmod(final.min(axis=0), width)
+        ends = corner + lengths + final.argmin(axis=0)
+        aligned = np.stack([passages, edits, np.maximum(corner + began, 0), ends])
+        return aligned[:, edits <= self.edits[passages]]
 
 
 def _folding_table() -> np.ndarray:
@@ -199,7 +216,7 @@ def _gram_hashes(chars: np.ndarray, q: int) -> np.ndarray:
 
 
 def _cells(groups: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    return (groups << 36) + bins
+    return (groups << _CELL_BITS) + bins
 
 
 def _band_counts(groups: np.ndarray, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

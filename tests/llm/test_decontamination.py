@@ -58,6 +58,28 @@ def test_the_filter_loses_no_match(monkeypatch, hits_at_once):
         assert [match[:3] for match in matches] == list(by_full_alignment(items, text, rule))
 
 
+@pytest.mark.parametrize("edits", [0, 3, 6])
+def test_an_excerpt_is_found_wherever_it_starts_in_its_item(edits):
+    random = Random(8)
+    item = "".join(random.choices("abcdefghijklmnop", k=279))
+    texts = [f"<<<{damaged(random, item[at : at + 80], edits)}>>>" for at in range(200)]
+    found = sum(map(len, PassageIndex([item], Overlap()).search(texts)))
+    assert found == len(texts)
+
+
+@pytest.mark.parametrize("at_once", [5, 10**6])
+def test_excerpts_match_as_a_full_alignment_of_every_offset(monkeypatch, at_once):
+    monkeypatch.setattr(qgram_search, "_HITS_COUNTED_AT_ONCE", at_once)
+    monkeypatch.setattr(qgram_search, "_BANDS_ALIGNED_AT_ONCE", 10 * at_once)
+    random = Random(9)
+    items = ["".join(random.choices("abcd", k=size)) for size in (95, 110)] + ["abcab" * 18]
+    starts = [(item, random.randrange(len(item) - 83)) for item in items]
+    texts = [damaged(random, item[at : at + 84], n) for item, at in starts for n in (0, 4, 7, 12)]
+    for text, matches in zip(texts, PassageIndex(items, Overlap()).search(texts)):
+        expected = by_full_alignment(items, text, Overlap(stride=1))
+        assert [match[:3] for match in matches] == list(expected)
+
+
 def test_awkward_rows_against_a_benchmark_of_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", 300)
     random = Random(7)
