@@ -26,10 +26,6 @@ from hiremill.scratch import keeps_only_result, materialize, materialize_with_to
 # One task compares about this many lines with as many others.
 TILE_LINES = 256
 
-# Large hashes are seldom minima. A line offers its lowest ones: about this many for each minimum,
-# and at least this share of all, which matters for a long line with few distinct shingles.
-_HASHES_PER_MINIMUM = 3
-_LEAST_SHARE_OFFERED = 1 / 8
 _HASH_BITS = 48
 
 # Lines are cut as UTF-32, where a character is found without reading those before it.
@@ -125,15 +121,12 @@ def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
 
     One hash per shingle serves all minima (Li, Owen and Zhang, 2012): its top bits choose a bin,
     and an exclusive or brings each bin to the front in turn. An empty bin borrows from a near one,
-    so the bins of a band lie far apart.
+    so the bins of a band lie far apart. Every shingle counts, so equal sets get equal signatures.
     """
     count, chars = likeness.bands * likeness.rows, F.col("chars")
     bins = 1 << (count - 1).bit_length()
     last = _last_start(chars, likeness)
-    share = _HASHES_PER_MINIMUM * count / (last / _CHAR_BYTES + 1)
-    share = F.greatest(share, F.lit(_LEAST_SHARE_OFFERED))
     hashed = _shingle_hash(chars, F.col("at"), likeness)
-    is_first = F.col("at") == 0
     minima = [
         F.min(F.col("hash").bitwiseXOR(number * bins // count << _HASH_BITS))
         for number in range(count)
@@ -141,13 +134,11 @@ def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
     buckets = (F.xxhash64(F.lit(n), *minima[n :: likeness.bands]) for n in range(likeness.bands))
     return (
         lines.select("line", F.encode("text", "UTF-32").alias("chars"))
-        .withColumn("cutoff", (share * 2**_HASH_BITS).cast("long"))
         .withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(_CHAR_BYTES))))
         .withColumn("hash", hashed.bitwiseAND((bins << _HASH_BITS) - 1))
-        .where(is_first | (F.col("hash").bitwiseAND(2**_HASH_BITS - 1) < F.col("cutoff")))
         .groupBy("line")
         .agg(
-            F.count_if(is_first).alias("copies"),
+            F.count_if(F.col("at") == 0).alias("copies"),
             F.array(*buckets).alias("buckets"),
             F.array(*(least.bitwiseAND(127).cast("byte") for least in minima)).alias("minima"),
         )

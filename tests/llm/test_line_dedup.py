@@ -55,5 +55,15 @@ def test_the_default_bands_find_nearly_all_alike_lines_and_remove_no_other(spark
     assert len(barely) > 500 and len(barely & removed) >= 0.98 * len(barely)
 
 
+def test_a_phrase_is_alike_however_often_it_is_repeated(spark):
+    random = Random(8)
+    repeats = [(2, 20), (4, 8), (60, 3)] * 100
+    phrases = [f"{prose(random, 5)} " for _ in repeats]
+    pairs = [(phrase * a, phrase * b) for phrase, (a, b) in zip(phrases, repeats)]
+    assert all(shingles(first) == shingles(second) for first, second in pairs)
+    got = drop_similar_lines(documents(spark, enumerate(map("\n".join, pairs)))).collect()
+    assert sum(row.text == pairs[row.doc_id][0] for row in got) == len(pairs)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_similar_lines(documents(spark, [])).collect() == []
