@@ -1,9 +1,8 @@
 """Removing lines that repeat or resemble an earlier one, with MinHash and DataFrame functions only.
 
 1. Each distinct line gets a MinHash signature of its character shingles, cut into bands.
-2. Lines that agree in a band are candidates, unless the rest of their signatures shows that to be
-   chance. Each is compared with the band's commonest line, its *leader*, and only the few shingles
-   in which the two differ are kept.
+2. Lines that agree in a band are candidates. Each is compared with the band's commonest line, its
+   *leader*, and only the few shingles in which the two differ are kept.
 3. The candidates that prove unlike their leader are compared with the leader's other candidates,
    exactly, from those differences. So no two alike candidates of a band stay unconnected.
 4. The verified links are merged into components, and each component's first line stays.
@@ -53,12 +52,6 @@ class Likeness:
         allowed = (100 - self.percent) * both_sizes.cast("long")
         return (100 + self.percent) * differing.cast("long") <= allowed
 
-    def may_hold(self, a: Column, b: Column) -> Column:
-        """Whether two signatures agree as often as those of alike lines, less four deviations."""
-        count, share = self.bands * self.rows, self.percent / 100
-        agreeing = sum((a[number] == b[number]).cast("int") for number in range(count))
-        return agreeing >= count * share - 4 * (count * share * (1 - share)) ** 0.5
-
 
 def drop_similar_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The documents with only the first line of each group of alike lines, and ``n_removed`` lines.
@@ -117,7 +110,7 @@ def _shingle_hash(chars: Column, at: Column, likeness: Likeness) -> Column:
 
 
 def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each distinct ``line`` with its ``copies``, its bands' hashes, and its minima's last bits.
+    """Each distinct ``line`` with its ``copies`` and its bands' hashes.
 
     One hash per shingle serves all minima (Li, Owen and Zhang, 2012): its top bits choose a bin,
     and an exclusive or brings each bin to the front in turn. An empty bin borrows from a near one,
@@ -137,11 +130,7 @@ def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
         .withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(_CHAR_BYTES))))
         .withColumn("hash", hashed.bitwiseAND((bins << _HASH_BITS) - 1))
         .groupBy("line")
-        .agg(
-            F.count_if(F.col("at") == 0).alias("copies"),
-            F.array(*buckets).alias("buckets"),
-            F.array(*(least.bitwiseAND(127).cast("byte") for least in minima)).alias("minima"),
-        )
+        .agg(F.count_if(F.col("at") == 0).alias("copies"), F.array(*buckets).alias("buckets"))
     )
 
 
@@ -158,14 +147,8 @@ def _candidates(lines: DataFrame, likeness: Likeness) -> DataFrame:
     )
     entries = narrowed_to(entries, buckets, "bucket")
     shared = lookup(entries, buckets.hint("shuffle_hash"), "bucket", how="inner", counts="lines")
-    shared = materialize(shared.join(signatures.select("line", "minima"), "line"))
-    followers, is_small = shared.where("line <> leader"), F.col("lines") <= TILE_LINES
-    mates = shared.where(is_small).selectExpr("bucket AS met", "line AS mate", "minima AS theirs")
-    is_close = likeness.may_hold(F.col("minima"), F.col("theirs"))
     return (
-        followers.where(is_small)
-        .join(mates, F.expr("bucket = met AND line <> mate") & is_close, "left_semi")
-        .union(followers.where(~is_small))
+        shared.where("line <> leader")
         .select("leader", "line", "copies")
         .distinct()
         .union(signatures.where("copies > 1").select("line", "line", "copies"))

@@ -65,5 +65,18 @@ def test_a_phrase_is_alike_however_often_it_is_repeated(spark):
     assert sum(row.text == pairs[row.doc_id][0] for row in got) == len(pairs)
 
 
+def test_lines_that_share_a_band_are_candidates_in_buckets_of_any_size(spark):
+    random = Random(9)
+    starts = [prose(random, 10) for _ in range(300)]
+    texts = [f"{start} {prose(random, 10)}" for start in starts for _ in range(2)]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line BIGINT, text STRING")
+    signatures = line_dedup._signatures(lines, Likeness()).collect()
+    buckets = {row.line: set(row.buckets) for row in signatures}
+    sharing = {(i, i + 1) for i in range(0, len(texts), 2) if buckets[i] & buckets[i + 1]}
+    candidates = line_dedup._candidates(lines, Likeness()).collect()
+    verified = sharing & {tuple(sorted((row.leader, row.line))) for row in candidates}
+    assert len(verified) == len(sharing) > 30
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_similar_lines(documents(spark, [])).collect() == []
