@@ -1,20 +1,22 @@
 """The licence of every file in some repositories, with DataFrame functions only.
 
-A *notice* is a licence file or one of its paragraphs, or, anywhere in another file, a comment block
-or a line that speaks of licensing. Each distinct notice is compared with the templates by the
-cosine of their TF-IDF vectors, as a join on the terms that they share. A file without a notice of
-its own takes the licence of the nearest directory above it that has a licence file.
+A *notice* is a licence file or one of its paragraphs, or, anywhere in another file, a comment
+block, a line, a paragraph, or a run of lines in the templates' words. Each distinct notice is
+compared with the templates by the cosine of their TF-IDF vectors, as a join on the terms that they
+share; only those are left out whose cosine is certain to be too low. A file without a notice of its
+own takes the licence of the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+import json
+import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremill.llm.corpus import positions, text_or_empty
+from hiremill.llm.corpus import let, positions, text_or_empty
 from hiremill.llm.license_templates import RESERVED
 from hiremill.operators.joins import lookup
 from hiremill.scratch import keeps_only_result, materialize
@@ -22,12 +24,16 @@ from hiremill.scratch import keeps_only_result, materialize
 UNRECOGNISED = "NOASSERTION"
 LEAST_COSINE = 0.5
 
-# A passage with none of these is no notice.
-CUES = ("licen", "rights reserved", "hereby granted", "redistribut", "public domain")
+_COSINE_DIGITS = 6
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*?)??(\.(txt|md|rst|lesser|lib))?$"
 _SOURCE_FILE = r"(?i)\.(?!(txt|md|rst|lesser|lib)$)[a-z]+$"
 _COMMENT_BLOCK_OR_LINE = r"(?md)(?:^[ \t]*(?:#|//|/\*|\*|--|;).*\n?)++|.+"
+_BLANK_LINE = r"\n\s*\n"
+_TOKEN = r"\p{L}+|\d+(?:\.\d+)?"
+
+# No text in lower case holds this mark.
+_BREAK = "X"
 
 # A holder's name differs from notice to notice, and the other words fit any licence.
 _HOLDER = r"(?md)copyright\W+(?:c\W+)?\d{4}.*?(?=all rights|licen|$)"
@@ -45,19 +51,29 @@ def scan_licenses(
     four are null if there is none. Several licences are joined with AND. "All rights reserved"
     counts only alone, and only if nothing is inherited. A licence file that fits no template is
     ``NOASSERTION``, which is inherited too. Equally close templates tie to the first identifier.
+    A mere piece of a template that the file matches better adds no licence.
 
     A null text has no notice, a null path lies at the root, and files of a null repository inherit
     nothing. Every row gives one row, and other columns are ignored. ``templates`` has ``license``
     and ``text``; see ``license_templates.standard_templates``.
     """
-    listed = materialize(_with_notices(files))
+    postings, unknown_idf = _postings(templates)
+    listed = materialize(_with_notices(files, _cosine_bound(postings, unknown_idf, least_cosine)))
     notices = listed.select("file", F.explode("notices").alias("text"))
     notices = notices.withColumn("notice", F.xxhash64("text"))
-    matches = _best_templates(notices.select("notice", "text").distinct(), templates, least_cosine)
+    matches = _best_templates(
+        notices.select("notice", "text").distinct(), postings, unknown_idf, least_cosine
+    )
     own = (
         lookup(notices.drop("text"), matches, "notice", how="inner")
+        .groupBy("file", "license", "template", "piece_of")
+        .agg(F.max("cosine").alias("cosine"))
         .groupBy("file")
-        .agg(F.collect_set("license").alias("all"), F.expr("max(struct(cosine, license)) AS best"))
+        .agg(
+            F.expr("collect_list(struct(license, template, piece_of, cosine)) AS all"),
+            F.expr("max(struct(cosine, license)) AS best"),
+        )
+        .withColumn("all", _licenses_of_whole_notices(F.col("all")))
     )
     declared = F.when(
         F.col("is_license_file"), F.array(F.coalesce("best.license", F.lit(UNRECOGNISED)))
@@ -87,15 +103,73 @@ def _finding(basis: str, prefix: str, directory: Column) -> Column:
     )
 
 
-def _with_notices(files: DataFrame) -> DataFrame:
-    def has_cue(passage: Column) -> Column:
-        return reduce(or_, (passage.contains(cue) for cue in CUES))
+def _licenses_of_whole_notices(matches: Column) -> Column:
+    """One line of a header can resemble a related licence, which the whole header rules out."""
+
+    def is_whole(match: Column) -> Column:
+        better = F.filter(matches, lambda other: other["cosine"] > match["cosine"])
+        return ~F.arrays_overlap(match["piece_of"], better["template"])
+
+    return F.array_distinct(F.filter(matches, is_whole)["license"])
+
+
+def _cosine_bound(
+    postings: DataFrame, unknown_idf: float, least_cosine: float
+) -> Callable[[Column], Column]:
+    """A test that every passage in plain words passes if it can reach ``least_cosine``.
+
+    By the Cauchy-Schwarz inequality, no cosine exceeds the share of a passage's length that lies in
+    the templates' terms. That share is only overstated here: known words are paired as if no other
+    stood between them, and each other word counts once, with one pair unless it ends the text.
+    """
+    # Spark searches a map from its start, so the short, common words come first.
+    idfs = dict(sorted(postings.select("term", "idf").collect(), key=lambda row: len(row.term)))
+    idf = F.from_json(F.lit(json.dumps(idfs)), "MAP<STRING, DOUBLE>")
+    least_share = max(least_cosine - 10**-_COSINE_DIGITS, 0) ** 2
+    words = [term for term in idfs if " " not in term]
+    pairs = [term for term in idfs if " " in term]
+
+    def squared_length(terms: Column) -> Column:
+        def add_square(total: Column, term: Column) -> Column:
+            count = F.size(terms) - F.size(F.array_remove(terms, term))
+            return total + F.pow((1 + F.log(count)) * idf[term], 2)
+
+        return F.aggregate(F.array_distinct(terms), F.lit(0.0), add_square)
+
+    def weighs_enough(tokens: Column, known: Column) -> Column:
+        terms = F.concat(known, F.filter(_pairs(known), lambda pair: pair.isin(pairs)))
+        others = 2 * F.size(F.array_except(tokens, known)) - 1
+        outside = others * (least_share * unknown_idf**2)
+        return let(terms, squared_length) * (1 - least_share) >= outside
+
+    def holds_for(tokens: Column) -> Column:
+        known = F.filter(tokens, lambda token: token.isin(words))
+        return let(known, lambda bound: weighs_enough(tokens, bound))
+
+    return lambda passage: let(_tokens(passage), holds_for)
+
+
+def _with_notices(files: DataFrame, may_match: Callable[[Column], Column]) -> DataFrame:
+    def sifted(passages: Column) -> Column:
+        return F.transform(passages, lambda passage: F.when(may_match(passage), passage))
+
+    def with_runs(kept: Column) -> Column:
+        """The sifted lines and paragraphs, and each run of lines of which none was left out."""
+        runs = F.split(F.array_join(kept[0], "\n", _BREAK), f"\n?{_BREAK}\n?")
+        passages = F.array_distinct(F.concat(F.flatten(kept), runs))
+        return F.filter(passages, lambda passage: passage.rlike(_TOKEN))
+
+    def lines_and_paragraphs(plain: Column) -> Column:
+        lines = F.regexp_extract_all(plain, F.lit(_COMMENT_BLOCK_OR_LINE), 0)
+        wrapped = F.filter(F.split(plain, _BLANK_LINE), lambda passage: passage.contains("\n"))
+        return F.array(lines, wrapped)
 
     text, path = F.col("lower"), F.coalesce("path", F.lit(""))
-    granting = F.replace(text, F.lit("all rights reserved"))
-    paragraphs = F.filter(F.split(granting, r"\n\s*\n"), has_cue)
-    passages = F.filter(F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK_OR_LINE), 0), has_cue)
-    notices = F.when(F.col("is_license_file"), F.array_prepend(paragraphs, text))
+    paragraphs = F.split(F.replace(text, F.lit("all rights reserved")), _BLANK_LINE)
+    parts = F.transform(F.array_prepend(paragraphs, text), _in_plain_words)
+    passages = F.when(F.col("is_license_file"), F.array(F.array(), parts)).otherwise(
+        let(_in_plain_words(text), lines_and_paragraphs)
+    )
     return files.select(
         *("doc_id", "repo", "path"),
         F.regexp_replace(path, r"^(\.?/)+|/*[^/]*$|/(?=/)", "").alias("directory"),
@@ -104,7 +178,7 @@ def _with_notices(files: DataFrame) -> DataFrame:
     ).select(
         *("doc_id", "repo", "path", "directory", "is_license_file"),
         F.xxhash64("doc_id", "repo", "path", "is_license_file", text).alias("file"),
-        F.transform(notices.when(has_cue(text), passages), _in_plain_words).alias("notices"),
+        let(F.transform(passages, sifted), with_runs).alias("notices"),
     )
 
 
@@ -113,21 +187,27 @@ def _in_plain_words(lower_text: Column) -> Column:
     return F.regexp_replace(plain, _GRANTING, "license")
 
 
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _pairs(tokens: Column) -> Column:
+    seconds = F.slice(tokens, 2, F.size(tokens))
+    return F.transform(seconds, lambda second, i: F.concat(tokens[i], F.lit(" "), second))
+
+
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
     """Each word and each pair of neighbouring words as a ``term``, with its damped count ``tf``."""
-    tokens = F.regexp_extract_all("text", F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-    pairs = F.expr("transform(tokens, (token, i) -> token || ' ' || get(tokens, i + 1))")
+    terms = let(_tokens(F.col("text")), lambda tokens: F.concat(tokens, _pairs(tokens)))
     return (
-        texts.select(*key, tokens.alias("tokens"))
-        .select(*key, F.explode(F.concat("tokens", F.array_compact(pairs))).alias("term"))
+        texts.select(*key, F.explode(terms).alias("term"))
         .groupBy(*key, "term")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
     )
 
 
-@keeps_only_result
-def _best_templates(notices: DataFrame, templates: DataFrame, least_cosine: float) -> DataFrame:
-    """The closest ``license`` of each ``notice``, and its ``cosine``, if that is high enough.
+def _postings(templates: DataFrame) -> tuple[DataFrame, float]:
+    """Each ``term`` of the templates with its ``idf`` and ``postings``, and the IDF of any other.
 
     A term weighs the more, the fewer licences use it; one that none uses weighs most.
     """
@@ -135,30 +215,43 @@ def _best_templates(notices: DataFrame, templates: DataFrame, least_cosine: floa
     templates = templates.select("license", wording).dropna().distinct()
     templates = materialize(templates.withColumn("template", F.xxhash64("text")))
     known = templates.select("license").distinct().count()
-
-    def rarity(users: Column) -> Column:
-        return F.log((known + 2) / (users + 1))
-
     weights = _term_frequencies(templates, "license", "template")
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     length = F.expr("sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY license, template))")
     postings = materialize(
-        weights.withColumn("idf", rarity(users))
+        weights.withColumn("idf", F.log((known + 2) / (users + 1)))
         .withColumn("unit", F.expr("tf * idf") / length)
         .groupBy("term", "idf")
         .agg(F.collect_list(F.struct("license", "template", "unit")).alias("postings"))
     )
+    return postings, math.log(known + 2)
+
+
+@keeps_only_result
+def _best_templates(
+    notices: DataFrame, postings: DataFrame, unknown_idf: float, least_cosine: float
+) -> DataFrame:
+    """Each ``notice``'s closest ``template``, its ``license`` and ``cosine``, if high enough.
+
+    A notice is a ``piece_of`` the templates that have all its terms.
+    """
     terms = lookup(materialize(_term_frequencies(notices, "notice")), postings, "term")
-    terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", rarity(F.lit(0))))
-    lengths = terms.groupBy("notice").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(unknown_idf)))
+    lengths = terms.groupBy("notice").agg(
+        F.expr("sqrt(sum(weight * weight)) AS length"), F.expr("count(*) AS terms")
+    )
+    distance = -F.round(F.col("product") / F.col("length"), _COSINE_DIGITS)
     return (
         terms.select("notice", "weight", F.inline("postings"))
         .groupBy("notice", "license", "template")
-        .agg(F.expr("sum(weight * unit) AS product"))
+        .agg(F.expr("sum(weight * unit) AS product"), F.expr("count(*) AS shared"))
         .join(lengths, "notice")
         .groupBy("notice")
-        .agg(F.expr("min(struct(-round(product / length, 6) AS distance, license)) AS best"))
-        .selectExpr("notice", "best.license", "-best.distance AS cosine")
+        .agg(
+            F.min(F.struct(distance.alias("distance"), "license", "template")).alias("best"),
+            F.expr("sort_array(collect_set(if(shared = terms, template, NULL))) AS piece_of"),
+        )
+        .selectExpr("notice", "best.*", "-best.distance AS cosine", "piece_of")
         .where(F.col("cosine") >= least_cosine)
     )
 

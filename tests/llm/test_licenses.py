@@ -1,7 +1,9 @@
 """Licence scans of small repositories, with the answers worked out by hand."""
 
 import math
+import re
 import textwrap
+from collections import Counter
 from random import Random
 
 import pytest
@@ -42,6 +44,61 @@ def test_notices_are_recognised_anywhere_in_a_long_text(spark):
     )
 
 
+def test_a_notice_needs_no_particular_word(spark):
+    notices = {
+        "Released under the GPLv3.": "GPL-3.0",
+        "Available under the Creative Commons Attribution-ShareAlike 4.0": "CC-BY-SA-4.0",
+        "Distributed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    }
+    rows = [(0, text, name, path) for text, name in notices.items() for path in ("a", "COPYING")]
+    got = scanned(spark, rows).collect()
+    assert sum((row.license, row.basis) == (row.repo, "own") for row in got) == len(rows)
+
+
+def test_wrapped_headers_need_no_comment_marks(spark):
+    headers = standard_templates(spark).where("length(text) > 150").collect()
+    body = prose(Random(15), 500)
+    frames = ("{header}", '"""\n{header}\n"""\n\n{body}', "{body}\n<!--\n{header}\n-->\n{body}")
+    rows = []
+    for name, text in headers:
+        clauses = "\n\n".join(textwrap.fill(part, 72) for part in re.split(r"(?<=\.)\s", text))
+        for header in textwrap.fill(text, 50), textwrap.fill(text, 72), clauses:
+            rows += [(0, frame.format(header=header, body=body), name, "a") for frame in frames]
+    got = scanned(spark, rows).collect()
+    assert sum(row.license == row.repo for row in got) == len(rows)
+
+
+@pytest.mark.parametrize("least_cosine", [0.2, 0.5])
+def test_every_line_that_reaches_the_cosine_of_any_templates_is_found(spark, least_cosine):
+    def terms(text):
+        words = text.split()
+        return Counter([*words, *zip(words, words[1:])])
+
+    def unit(text):
+        weights = {
+            term: (1 + math.log(count)) * math.log(5 / (users[term] + 1))
+            for term, count in terms(text).items()
+        }
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def cosine(a, b):
+        return round(sum(weight * unit(b).get(term, 0) for term, weight in unit(a).items()), 6)
+
+    wordings = {"A": "use it as you like", "B": "do not use it", "C": "ask us first"}
+    users = Counter(term for text in wordings.values() for term in terms(text))
+    random, lines = Random(16), []
+    for text in [*wordings.values()] * 100:
+        lines.append(f"{text[random.randrange(8) :]} " * random.randint(1, 3))
+        lines[-1] += " ".join(random.choices("klmnopqr", k=random.randrange(25)))
+    best = [max(cosine(line, text) for text in wordings.values()) for line in lines]
+    files = documents(spark, [(i, line, "r", "a") for i, line in enumerate(lines)], "repo", "path")
+    templates = spark.createDataFrame(list(wordings.items()), "license STRING, text STRING")
+    got = scan_licenses(files, templates, least_cosine).select("doc_id", "cosine").dropna()
+    expected = {i: value for i, value in enumerate(best) if value >= least_cosine}
+    assert 0 < len(expected) < len(lines)
+    assert dict(got.collect()) == pytest.approx(expected, abs=2e-6)
+
+
 def test_files_inherit_from_the_nearest_licensed_directory(spark, nothing_is_small):
     mit = f"MIT License\n\nCopyright (c) 2021 Some One\n\n{TEXTS['MIT']}"
     bsd = f"Copyright (c) 1999 Some One\nAll rights reserved.\n\n{TEXTS['BSD-3-Clause']}"
