@@ -2,8 +2,10 @@
 
 from random import Random
 
+from hiremill import scratch
 from hiremill.llm import line_dedup
 from hiremill.llm.line_dedup import Likeness, drop_similar_lines
+from hiremill.operators.sizing import input_bytes
 from tests.compare import assert_same_rows
 from tests.llm.test_jaccard_join import components
 from tests.llm.texts import assert_extras_kept, documents, edited, prose, words_of
@@ -78,5 +80,42 @@ def test_lines_that_share_a_band_are_candidates_in_buckets_of_any_size(spark):
     assert len(verified) == len(sharing) > 30
 
 
+def test_lines_that_meet_by_chance_take_no_more_disk_than_their_text(spark, monkeypatch):
+    random, sizes, store = Random(14), [], scratch._store
+
+    def measured(rows, folder):
+        stored = store(rows, folder)
+        sizes.append(input_bytes(stored))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", measured)
+    starts = [prose(random, 150) for _ in range(30)]
+    texts = [f"{start} {prose(random, 100)}" for start in starts for _ in range(10)]
+    copies = [edited(random, text, 3) for text in texts[::15]]
+    got = drop_similar_lines(documents(spark, enumerate(texts + copies))).collect()
+    assert sorted(row.text for row in got if not row.n_removed) == sorted(texts)
+    assert max(sizes) < sum(map(len, texts))
+
+
+def test_sketches_of_any_two_lengths_reject_strangers_but_no_alike_pair(spark):
+    random, couples = Random(15), []
+    for length in (1, 7, 8, 9, *(n + (64 << power) for power in range(6) for n in (5, 6, 7, 8))):
+        text, other = (prose(random, length)[:length] for _ in range(2))
+        variants = (text[: length * 6 // 7 + 1], text + other[: length // 6], other)
+        couples += [(text, variant) for variant in variants] + [(text * 2, text * 9)]
+    texts = [text for couple in couples for text in couple]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line BIGINT, text STRING")
+    pairs = spark.range(0, len(texts), 2).selectExpr("id AS leader", "id + 1 AS line")
+    sketches = line_dedup._sketches(lines, pairs, Likeness())
+    both = pairs.join(sketches, "line").join(sketches.toDF("leader", "leading"), "leader")
+    passing = both.where(line_dedup._may_be_alike(both.sketch, both.leading, Likeness()))
+    passed = {row.leader // 2 for row in passing.collect()}
+    for number, (a, b) in enumerate(map(shingles, couple) for couple in couples):
+        if 100 * len(a & b) >= 80 * len(a | b):
+            assert number in passed
+        elif len(a) > 50 and not a & b:
+            assert number not in passed
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_similar_lines(documents(spark, [])).collect() == []
