@@ -36,6 +36,9 @@ _CHAR_BYTES = 4
 
 _PARITY_WORDS = 8
 
+# Updating a line's minima costs more than hashing a shingle, so each update takes in several.
+_SHINGLES_PER_ROW = 8
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -140,17 +143,19 @@ def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
     """
     count, chars = likeness.bands * likeness.rows, F.col("chars")
     bins = 1 << (count - 1).bit_length()
-    last = _last_start(chars, likeness)
-    hashed = _shingle_hash(chars, F.col("at"), likeness)
-    minima = [
-        F.min(F.col("hash").bitwiseXOR(number * bins // count << _HASH_BITS))
-        for number in range(count)
-    ]
+    last, step = _last_start(chars, likeness), F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW)
+    starts = (F.least(F.col("at") + _CHAR_BYTES * n, last) for n in range(_SHINGLES_PER_ROW))
+    hashes = {
+        f"hash_{n}": _shingle_hash(chars, at, likeness).bitwiseAND((bins << _HASH_BITS) - 1)
+        for n, at in enumerate(starts)
+    }
+    fronts = (number * bins // count << _HASH_BITS for number in range(count))
+    minima = [F.min(F.least(*(F.col(h).bitwiseXOR(front) for h in hashes))) for front in fronts]
     buckets = (F.xxhash64(F.lit(n), *minima[n :: likeness.bands]) for n in range(likeness.bands))
     return (
         lines.select("line", F.encode("text", "UTF-32").alias("chars"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(_CHAR_BYTES))))
-        .withColumn("hash", hashed.bitwiseAND((bins << _HASH_BITS) - 1))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), last, step)))
+        .withColumns(hashes)
         .groupBy("line")
         .agg(F.count_if(F.col("at") == 0).alias("copies"), F.array(*buckets).alias("buckets"))
     )

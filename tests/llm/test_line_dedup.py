@@ -117,5 +117,13 @@ def test_sketches_of_any_two_lengths_reject_strangers_but_no_alike_pair(spark):
             assert number not in passed
 
 
+def test_signatures_do_not_depend_on_how_many_shingles_share_a_row(spark, monkeypatch):
+    text = prose(Random(16), 30)
+    lines = spark.createDataFrame([(n, text[:n]) for n in range(1, 60)], "line BIGINT, text STRING")
+    usual = line_dedup._signatures(lines, Likeness()).collect()
+    monkeypatch.setattr(line_dedup, "_SHINGLES_PER_ROW", 3)
+    assert_same_rows(line_dedup._signatures(lines, Likeness()), usual)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_similar_lines(documents(spark, [])).collect() == []
