@@ -74,27 +74,26 @@ class Detector:
 
 
 def rule_spans(text: str) -> list[Span]:
-    """What the rules find, by start and then by kind. Only different kinds can overlap."""
-    spans = [
-        Span(kind, *match.span(pattern.groups), 1.0)
-        for kind, (pattern, shortest) in RULES.items()
-        for match in pattern.finditer(text)
-        if len(match[pattern.groups]) >= shortest
-    ]
+    """What the rules find, by start and then by kind. Only different kinds can overlap.
+
+    A span is a whole match, so that of an assignment begins with its name.
+    """
+    spans = [Span(kind, *match.span(), 1.0) for kind, match in _rule_matches(text)]
     return sorted(spans, key=lambda span: span.start)
 
 
 def label_by_rules(docs: DataFrame) -> DataFrame:
     """All candidates as findings to review: ``before``, ``value``, ``after`` and ``is_secret``.
 
-    That is true where a rule matches, false for a word in one case or with one capital, and else
+    That is true within a rule's secret, false for a word in one case or with one capital, and else
     null.
     """
 
     def findings(texts: Iterator[tuple]) -> Iterator[tuple]:
         for (text,) in texts:
             found = list(_candidates(text))
-            is_ruled = _overlap_test(rule_spans(text) if found else [])
+            matches = _rule_matches(text) if found else ()
+            is_ruled = _overlap_test(sorted(match.span(match.re.groups) for _, match in matches))
             for start, end, example in found:
                 rest = example.value[1:]
                 is_word = example.value.isalpha() and (rest.islower() or rest.isupper())
@@ -178,7 +177,7 @@ def _scan(texts: Iterator[str], detector: Detector | None) -> list[list[Span]]:
     def candidates() -> Iterator[tuple]:
         for text in texts:
             spans.append(rule_spans(text))
-            is_ruled = _overlap_test(spans[-1])
+            is_ruled = _overlap_test([(span.start, span.end) for span in spans[-1]])
             for start, end, example in _candidates(text) if detector else ():
                 yield example, spans[-1], start, end, is_ruled(start, end)
 
@@ -190,6 +189,13 @@ def _scan(texts: Iterator[str], detector: Detector | None) -> list[list[Span]]:
     return [sorted(found, key=lambda span: span.start) for found in spans]
 
 
+def _rule_matches(text: str) -> Iterator[tuple[str, re.Match]]:
+    for kind, (pattern, shortest) in RULES.items():
+        for match in pattern.finditer(text):
+            if len(match[pattern.groups]) >= shortest:
+                yield kind, match
+
+
 def _candidates(text: str) -> Iterator[tuple[int, int, Example]]:
     for match in _CANDIDATE.finditer(text):
         start, end = match.span(match.lastindex)
@@ -197,10 +203,10 @@ def _candidates(text: str) -> Iterator[tuple[int, int, Example]]:
         yield start, end, Example(before, text[start:end], text[end : end + AFTER])
 
 
-def _overlap_test(spans: Sequence[Span]) -> Callable[[int, int], bool]:
+def _overlap_test(spans: Sequence[tuple[int, int]]) -> Callable[[int, int], bool]:
     """A test of whether a stretch touches any of some spans, which are in order of their starts."""
-    starts = [span.start for span in spans]
-    reached = [0, *accumulate((span.end for span in spans), max)]
+    starts = [start for start, _ in spans]
+    reached = [0, *accumulate((end for _, end in spans), max)]
     return lambda start, end: reached[bisect_left(starts, end)] > start
 
 

@@ -73,12 +73,12 @@ def test_a_threshold_falls_until_the_recall_is_kept(spark):
 def test_the_rules_hold_on_awkward_texts(spark):
     digits, key = "0123456789abcdef" * 2, "AKIA" + "EXAMPLE00000"
     cases = [
-        (f'😀 Token" = "{digits}"', "assign:12:44,hex:12:44"),
+        (f'😀 Token" = "{digits}"', "assign:2:44,hex:12:44"),
         (f"{key} {key[:-1]} {digits[1:]}", "access:0:16"),
-        (f"API_KEY:{key}", "assign:8:24,access:8:24"),
+        (f"API_KEY:{key}", "assign:0:24,access:8:24"),
         ("secret=token: abcdefgh, passwd=1234567", ""),
         ("ſecret=12345678 toKen=12345678 token\t=12345678", ""),
-        ("é " * 300_000 + "apikey=12345678", "assign:600007:600015"),
+        ("é " * 300_000 + "apikey=12345678", "assign:600000:600015"),
         *((None, ""), ("", "")),
     ]
     rows = [(i or None, text) for i, (text, _) in enumerate(cases)] + [(1, cases[1][0])]
@@ -90,11 +90,20 @@ def test_the_rules_hold_on_awkward_texts(spark):
         assert counts == [spans.count(kind) for kind in ("assign", "access", "hex")]
 
 
+def test_an_assignment_is_spanned_with_its_name_but_only_its_value_is_a_secret(spark):
+    text = "billing_service_api_key : '12345678'"
+    (span,) = secret_scan.rule_spans(text)
+    assert text[span.start : span.end] == "api_key : '12345678"
+    labelled = secret_scan.label_by_rules(documents(spark, [(1, text)]))
+    verdicts = dict(rows_of(labelled, "value", "is_secret"))
+    assert verdicts == {"billing_service_api_key": None, "12345678": True}
+
+
 def test_the_network_only_adds_to_the_rules(spark, detector):
     token = "".join(Random(13).choices(string.ascii_letters + string.digits, k=200_000))
     docs = documents(spark, [(1, f"password=aaaaaaaa and Bearer {token}"), (2, None)])
     summary = secret_scan.secret_summary(secret_scan.scan_secrets(docs, detector))
-    assert rows_of(summary, "spans") == [("",), ("assign:9:17,learnt:29:200029",)]
+    assert rows_of(summary, "spans") == [("",), ("assign:0:17,learnt:29:200029",)]
 
 
 def test_rules_label_only_what_they_are_sure_of(spark):
