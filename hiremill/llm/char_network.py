@@ -68,19 +68,24 @@ class CharNetwork:
         self,
         examples: Sequence[Example],
         labels: np.ndarray,
+        label_weights: np.ndarray,
+        rates: tuple[float, float],
         random: np.random.Generator,
-        steps: int = 600,
         batch_size: int = 64,
     ) -> None:
-        """Lower the log loss with Adam (Kingma and Ba, 2015), on batches balanced by label."""
-        windows = [_windows(example) for example in examples]
-        pools = np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)
+        """Lower the weighted log loss with Adam (Kingma and Ba, 2015), in one pass in order.
+
+        The learning rate falls from the first of the ``rates`` to the second. A long value is
+        shown by one of its windows.
+        """
         moments = {name: np.zeros((2, *w.shape), w.dtype) for name, w in self.weights.items()}
-        for step in range(1, steps + 1):
-            drawn = np.concatenate([random.choice(pool, batch_size // 2) for pool in pools])
-            chars = encode([windows[i][step % len(windows[i])] for i in drawn])
-            rate = 0.01 * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for name, gradient in self.gradients(chars, labels[drawn]).items():
+        starts = range(0, len(examples), batch_size)
+        for step, rate in enumerate(np.linspace(*rates, len(starts), endpoint=False).tolist(), 1):
+            batch = slice(starts[step - 1], step * batch_size)
+            chars = encode([w[random.integers(len(w))] for w in map(_windows, examples[batch])])
+            gradients = self.gradients(chars, labels[batch], label_weights[labels[batch]])
+            rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            for name, gradient in gradients.items():
                 mean, square = moments[name]
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
@@ -91,11 +96,13 @@ class CharNetwork:
         scores = self._forward(chars)[-1]
         return float(np.mean(np.logaddexp(0, scores) - labels * scores))
 
-    def gradients(self, chars: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """The slope of ``loss`` by each of the weights."""
+    def gradients(
+        self, chars: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0
+    ) -> dict[str, np.ndarray]:
+        """The slope of ``loss`` by each of the weights, a window counting ``emphasis`` times."""
         w = self.weights
         patches, maps, pooled, hidden, scores = self._forward(chars)
-        by_score = ((sigmoid(scores) - labels) / len(labels)).astype(scores.dtype)
+        by_score = (emphasis * (sigmoid(scores) - labels) / len(labels)).astype(scores.dtype)
         by_hidden = np.outer(by_score, w["output"]) * (hidden > 0)
         by_pooled = np.split(by_hidden @ w["hidden"].T, 2 * len(_FIELDS), axis=1)
         by_maps = np.empty_like(maps)
