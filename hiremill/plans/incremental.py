@@ -6,6 +6,7 @@ stopped job resumes where it was and a repeated one finds nothing to do.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
@@ -16,9 +17,16 @@ from hiremill.domain import RUB_RATES, UNKNOWN
 from hiremill.functions.aggregates import row_count, total
 from hiremill.functions.dates import instant, period_start
 from hiremill.functions.money import Rates
-from hiremill.operators.joins import matching, narrowed_to, union_all
+from hiremill.operators.joins import matching, narrowed_to, shuffled_unless_small, union_all
 from hiremill.operators.sizing import spread
-from hiremill.plans.core import accepted, extend_dimensions, prepare, quarantine, vacancy_rows
+from hiremill.plans.core import (
+    accepted,
+    extend_dimensions,
+    link_rows,
+    prepare,
+    quarantine,
+    vacancy_rows,
+)
 from hiremill.plans.dimensions import CITY, COMPANY, SKILL
 from hiremill.plans.progress import APPLIED_TO_CORE, is_pending, load_number, mark_applied
 from hiremill.scratch import scratch_table
@@ -64,7 +72,8 @@ def transform_pending(release: Release, rates: Rates = RUB_RATES) -> LoadCounts:
         if last_load is None:
             return LoadCounts()
         extend_dimensions(release, accepted(prepared), COMPANY, CITY, SKILL)
-        counts = _upsert(release, prepared, prepared, _links_from_other_sources(release, prepared))
+        shared_links = _links_from_other_sources(release, prepared)
+        counts = _upsert(release, prepared, vacancy_rows(release, accepted(prepared)), shared_links)
     mark_applied(release, APPLIED_TO_CORE, last_load)
     return counts
 
@@ -74,21 +83,26 @@ def refresh_core_incrementally(
 ) -> list[Run]:
     """Like ``transform_pending``, in one batch per month of ``loaded_at``.
 
-    The dimensions gain all pending names first. Then each batch is published on its own, and
-    accounted for in ``CORE_BATCHES``.
+    The dimensions gain all pending names first, and are looked up once for all batches. Then each
+    batch is published on its own, and accounted for in ``CORE_BATCHES``.
     """
     snapshot = warehouse.snapshot()
     pending = snapshot.read(STAGING).where(is_pending(snapshot, APPLIED_TO_CORE))
-    with (
-        scratch_table(prepare(spread(pending), rates)) as prepared,
-        scratch_table(_links_from_other_sources(snapshot, prepared)) as shared_links,
-    ):
-        with warehouse.release() as release:
-            extend_dimensions(release, accepted(prepared), COMPANY, CITY, SKILL)
+    with ExitStack() as tables:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return tables.enter_context(scratch_table(rows))
+
+        with scratch_table(prepare(spread(pending), rates)) as parsed:
+            with warehouse.release() as release:
+                extend_dimensions(release, accepted(parsed), COMPANY, CITY, SKILL)
+            prepared = stored(vacancy_rows(release, parsed))
+        shared_links = stored(_links_from_other_sources(snapshot, prepared))
+        namesakes = stored(_sharing_an_id(accepted(prepared)))
         months = prepared.groupBy(period_start("loaded_at", "month"))
         months = sorted(months.agg(F.max("loaded_at"), F.max(load_number())).collect())
         last_load = max((load for *_, load in months), default=0)
-        apply = partial(_apply_batch, prepared, shared_links, last_load)
+        apply = partial(_apply_batch, prepared, namesakes, shared_links, last_load)
         return [
             run_job(warehouse, "core_batch", end.date(), partial(apply, end))
             for _, end, _ in months[:max_batches]
@@ -107,14 +121,26 @@ def _links_from_other_sources(snapshot: Snapshot, prepared: DataFrame) -> DataFr
     return links.join(namesakes, "vacancy_id", "left_semi")
 
 
+def _sharing_an_id(postings: DataFrame) -> DataFrame:
+    """The skills of the postings whose id another one has too. No others concern a later batch."""
+    ids = postings.groupBy("vacancy_id").count().where("count > 1")
+    return matching(postings.select("vacancy_id", "skills", "loaded_at"), ids, "vacancy_id")
+
+
 def _apply_batch(
-    prepared: DataFrame, shared_links: DataFrame, last_load: int, end: datetime, release: Release
+    prepared: DataFrame,
+    namesakes: DataFrame,
+    shared_links: DataFrame,
+    last_load: int,
+    end: datetime,
+    release: Release,
 ) -> LoadCounts:
-    so_far = prepared.where(F.col("loaded_at") <= instant(end))
-    batch = so_far.where(is_pending(release, APPLIED_TO_CORE))
+    so_far = F.col("loaded_at") <= instant(end)
+    batch = prepared.where(so_far & is_pending(release, APPLIED_TO_CORE))
+    shared_links = shared_links.union(link_rows(release, namesakes.where(so_far)))
     counts, replaced, stored = concurrently(
         release.spark,
-        lambda: _upsert(release, batch, so_far, shared_links),
+        lambda: _upsert(release, batch, accepted(batch), shared_links),
         release.base.read_matching(VACANCIES, accepted(batch)).count,
         lambda: _core_size(release.base),
     )
@@ -128,20 +154,19 @@ def _apply_batch(
 
 
 def _upsert(
-    release: Release, batch: DataFrame, so_far: DataFrame, shared_links: DataFrame
+    release: Release, batch: DataFrame, vacancies: DataFrame, shared_links: DataFrame
 ) -> LoadCounts:
-    """Upsert a batch. Its ids pool the skills of all rows ``so_far`` with the ``shared_links``."""
+    """Upsert a batch's ``vacancies``. Their ids pool its skills with the ``shared_links``."""
     postings = accepted(batch)
 
     def replace_links() -> int:
-        namesakes = matching(accepted(so_far), postings, "vacancy_id")
-        listed = SKILL.with_ids(release, namesakes).select(*shared_links.columns)
-        pooled = listed.union(matching(shared_links, postings, "vacancy_id"))
-        return release.upsert(VACANCY_SKILLS, pooled.distinct(), keys=postings)
+        listed = SKILL.with_ids(release, postings).select(*shared_links.columns)
+        shared = shared_links.join(shuffled_unless_small(postings), "vacancy_id", "left_semi")
+        return release.upsert(VACANCY_SKILLS, listed.union(shared).distinct(), keys=postings)
 
     written, failed, _ = concurrently(
         release.spark,
-        lambda: release.upsert(VACANCIES, vacancy_rows(release, postings)),
+        lambda: release.upsert(VACANCIES, vacancies),
         lambda: quarantine(release, batch),
         replace_links,
     )

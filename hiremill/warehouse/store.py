@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.functions.aggregates import row_count, total
-from hiremill.operators.joins import narrowed_to, union_all
+from hiremill.operators.joins import narrowed_to, shuffled_unless_small, union_all
 from hiremill.session import prepared
 from hiremill.warehouse.files import Folder
 from hiremill.warehouse.tables import DATA_TABLES, FIRST_RELEASE, Table, no_rows
@@ -182,7 +182,8 @@ class Snapshot:
     def read_matching(self, table: Table, batch: DataFrame) -> DataFrame:
         """The table's rows whose key is in the batch. Few of its other rows are shuffled."""
         near = self._current(table, self.parts_of(table), batch).selectExpr(*table.columns)
-        return near.join(batch.select(*table.key), list(table.key), "left_semi")
+        keys = shuffled_unless_small(batch.select(*table.key))
+        return near.join(keys, list(table.key), "left_semi")
 
     def read_flagging_new(self, table: Table, since: Snapshot) -> DataFrame:
         """The table with ``is_new``, which is true for rows written after an earlier snapshot."""
@@ -220,6 +221,8 @@ class Snapshot:
             stored = narrowed_to(stored, batch, *table.key)
         if key_lists := [part.replaces for part in parts if part.replaces]:
             later = self._scan(table, key_lists).alias("later")
+            if batch is not None:
+                later = shuffled_unless_small(later)
             same_key = [F.expr(f"stored.{column} = later.{column}") for column in table.key]
             is_replaced = [*same_key, F.expr("stored.write < later.write")]
             return stored.alias("stored").join(later, is_replaced, "left_anti")

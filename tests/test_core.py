@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from hiremill.crosscheck import duckdb_sql
 from hiremill.plans import dimensions, incremental, maintenance
 from hiremill.plans.core import refresh_core
@@ -46,6 +48,33 @@ def test_a_full_a_repeated_and_a_resumed_incremental_load_agree(spark, awkward):
     assert core_rows(resumed) == loaded
 
 
+def test_a_further_batch_broadcasts_two_bitmaps_and_no_company(
+    warehouse, nothing_is_small, monkeypatch
+):
+    bitmaps, looked_up, broadcast, lookup = [], [], F.broadcast, dimensions.lookup
+
+    def noting_bitmaps(rows):
+        bitmaps.append("_bits" in rows.columns)
+        return broadcast(rows)
+
+    def noting_names(rows, ids, name):
+        looked_up.append(name)
+        return lookup(rows, ids, name)
+
+    def posting(month):
+        payload = {"job_title": "t", "company": "c", "technology_slugs": [f"skill {month}"]}
+        return staged_row(1, payload, f"board {month}", NOON.replace(month=month, day=1))
+
+    stage(warehouse, *map(posting, (1, 2, 3)))
+    monkeypatch.setattr(F, "broadcast", noting_bitmaps)
+    monkeypatch.setattr(dimensions, "lookup", noting_names)
+    batches = incremental.refresh_core_incrementally(warehouse)
+    assert len(core_rows(warehouse)["vacancy_skills"]) == len(batches) == 3
+    assert looked_up.count(dimensions.COMPANY.name) == 1
+    # Three for the whole job; per batch, one for the quarantine and one for any stored vacancies.
+    assert sum(bitmaps) == 3 + 1 + 2 + 2
+
+
 def test_a_link_stored_twice_is_one_skill_of_its_vacancy(spark):
     stored = {
         "skills": [{"skill_id": 1, "skill_name": "etl"}],
