@@ -7,6 +7,7 @@ runs; ``hiremill.plans.history`` rebuilds the past as it was.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, timedelta
 from functools import partial
 
@@ -20,12 +21,20 @@ from hiremill.functions.levels import Levels, remote_counts, seniority_counts
 from hiremill.functions.money import mean, mean_midpoint, pay, range_sums
 from hiremill.operators.joins import union_all
 from hiremill.operators.quantiles import median_money
+from hiremill.scratch import scratch_table
 from hiremill.session import concurrently
 from hiremill.sources.core import Core
 from hiremill.sources.tables import scratch_warehouse
 from hiremill.warehouse.runlog import Run, run_job
 from hiremill.warehouse.store import LoadCounts, Release, Snapshot, Warehouse
-from hiremill.warehouse.tables import COMPANY_STATS, CORE, MARKET_DYNAMICS, SKILLS_STATS, Table
+from hiremill.warehouse.tables import (
+    COMPANY_STATS,
+    CORE,
+    MARKET_DYNAMICS,
+    SKILLS_STATS,
+    VACANCIES,
+    Table,
+)
 
 COMPANY_WINDOW_DAYS = 90
 
@@ -160,13 +169,20 @@ def replace_dates(release: Release, mart: Table, rows: DataFrame, dates: Sequenc
 
 
 def build_marts(release: Release, *stat_dates: date) -> LoadCounts:
-    """Write the three marts for the dates."""
+    """Write the three marts for the dates.
+
+    Reading upserted vacancies takes a join of the whole table, so that is done once for all marts.
+    """
+    core = Core(release.read)
+    is_upserted = any(part.replaces for part in release.parts_of(VACANCIES))
+    active = core.active.drop("title", "created_at", "updated_at")
 
     def build(mart: Table) -> int:
-        rows = BUILDERS[mart](Core(release.read), *stat_dates)
+        rows = BUILDERS[mart](core.with_vacancies(active), *stat_dates)
         return replace_dates(release, mart, rows, stat_dates)
 
-    return LoadCounts(sum(concurrently(release.spark, *(partial(build, m) for m in BUILDERS))))
+    with (scratch_table if is_upserted else nullcontext)(active) as active:
+        return LoadCounts(sum(concurrently(release.spark, *(partial(build, m) for m in BUILDERS))))
 
 
 def refresh_marts(warehouse: Warehouse, *stat_dates: date) -> Run:

@@ -6,12 +6,15 @@ import pytest
 
 from hiremill import scratch
 from hiremill.analytics import market, postings, roles, salaries, skills
-from hiremill.plans import marts
+from hiremill.plans import maintenance, marts
 from hiremill.plans.core import accepted, prepare
 from hiremill.quality import runs
 from hiremill.sources import feeds
-from hiremill.sources.tables import read_table
+from hiremill.sources.tables import read_table, scratch_warehouse
+from hiremill.warehouse.store import Release
+from hiremill.warehouse.tables import CORE
 from tests.compare import plan_of
+from tests.made_up import DAY
 
 
 @pytest.fixture
@@ -75,3 +78,18 @@ def test_a_search_filters_at_the_scan_and_cuts_to_the_limit_before_sorting(spark
 def test_a_mart_reads_only_active_rows_and_its_own_columns(spark, awkward):
     plan = plan_of(marts.company_stats_query(spark, awkward))
     assert "EqualTo(is_active,true)" in plan and "title" not in plan
+
+
+def test_upserted_vacancies_are_resolved_once_for_all_marts(spark, awkward, monkeypatch):
+    warehouse = scratch_warehouse(spark, awkward, *CORE)
+    maintenance.rerate_salaries(warehouse, maintenance.RESTATED_RATES, DAY)
+    plans, store, save = [], scratch._store, Release._save
+
+    def noted(rows):
+        plans.append(rows)
+        return rows
+
+    monkeypatch.setattr(scratch, "_store", lambda rows, folder: store(noted(rows), folder))
+    monkeypatch.setattr(Release, "_save", lambda self, table, rows: save(self, table, noted(rows)))
+    marts.refresh_marts(warehouse, DAY)
+    assert sum("LeftAnti" in plan_of(rows) for rows in plans) == 1
