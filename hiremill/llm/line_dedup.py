@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hiremill.llm.corpus import beside, has_word, let, positions, read_documents, row_key, unpacked
 from hiremill.operators.graphs import component_roots
-from hiremill.operators.joins import lookup, narrowed_to, union_all
+from hiremill.operators.joins import lookup, narrowed_to
 from hiremill.scratch import keeps_only_result, materialize, materialize_with_totals
 
 # One task compares about this many lines with as many others.
@@ -37,7 +37,7 @@ _CHAR_BYTES = 4
 _PARITY_WORDS = 8
 
 # Updating a line's minima costs more than hashing a shingle, so each update takes in several.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def drop_similar_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Data
 
     whole, untouched = F.col("doc.text"), F.isnull("removed")
     return unpacked(
-        beside(docs, _removed_lines(docs, likeness)),
+        beside(docs, _removed_lines(docs, likeness).hint("shuffle_hash")),
         text=F.when(untouched, whole).otherwise(let(F.split(whole, "\n"), remaining)),
         n_removed=F.when(untouched, 0).otherwise(F.size("removed")).cast("long"),
     )
@@ -90,12 +90,12 @@ def _removed_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
         .where(has_word(F.col("text")))
         .withColumn("line", F.xxhash64("text"))
     )
-    pairs = _plausible_candidates(lines, likeness)
-    places = _places_of_candidates(lines, pairs)
-    texts = materialize(places.select("line", "text").dropna().dropDuplicates(["line"]))
-    roots = component_roots(_verified_links(pairs.where("leader <> line"), texts, likeness))
+    pairs = _candidates(lines, likeness)
+    # All later steps read these lines, and not the documents.
+    lines = materialize(narrowed_to(lines, _ends(pairs), "line"))
+    links = _verified_links(lines, _plausible_candidates(lines, pairs, likeness), likeness)
     grouped = materialize(
-        lookup(places, roots.toDF("line", "root"), "line").select(
+        lookup(lines, component_roots(links).toDF("line", "root"), "line").select(
             F.coalesce("root", "line").alias("root"), F.struct("row", "place").alias("at")
         )
     )
@@ -108,22 +108,39 @@ def _removed_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("leader", "line")).alias("line"))
+
+
+def _texts(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each ``line`` of the pairs once, with its ``text``."""
+    wanted = _ends(pairs)
+    texts = narrowed_to(lines.select("line", "text"), wanted, "line").dropDuplicates(["line"])
+    return texts.join(wanted.distinct().hint("shuffle_hash"), "line")
+
+
+def _chars(text: Column) -> Column:
+    """A text as UTF-32. It is never null, which spares a test for each shingle."""
+    return F.coalesce(F.encode(text, "UTF-32"), F.lit(b""))
+
+
 def _last_start(chars: Column, likeness: Likeness) -> Column:
-    return F.greatest(F.length(chars) - _CHAR_BYTES * likeness.width, F.lit(0))
+    """The byte, counted from 1, at which the last shingle starts."""
+    return F.greatest(F.length(chars) - _CHAR_BYTES * likeness.width, F.lit(0)) + 1
 
 
 def _shingle_hash(chars: Column, at: Column, likeness: Likeness) -> Column:
-    return F.xxhash64(chars.substr(at + 1, F.lit(_CHAR_BYTES * likeness.width)))
+    return F.xxhash64(chars.substr(at, F.lit(_CHAR_BYTES * likeness.width)))
 
 
 def _shingles(text: Column, likeness: Likeness) -> Column:
     """The hash of the shingle at each place of a text."""
 
     def hashes(chars: Column) -> Column:
-        starts = F.sequence(F.lit(0), _last_start(chars, likeness), F.lit(_CHAR_BYTES))
+        starts = F.sequence(F.lit(1), _last_start(chars, likeness), F.lit(_CHAR_BYTES))
         return F.transform(starts, lambda at: _shingle_hash(chars, at, likeness))
 
-    return let(F.encode(text, "UTF-32"), hashes)
+    return let(_chars(text), hashes)
 
 
 def _bit(shingle: Column) -> Column:
@@ -143,7 +160,7 @@ def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
     """
     count, chars = likeness.bands * likeness.rows, F.col("chars")
     bins = 1 << (count - 1).bit_length()
-    last, step = _last_start(chars, likeness), F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW)
+    last, step = F.col("last"), F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW)
     starts = (F.least(F.col("at") + _CHAR_BYTES * n, last) for n in range(_SHINGLES_PER_ROW))
     hashes = {
         f"hash_{n}": _shingle_hash(chars, at, likeness).bitwiseAND((bins << _HASH_BITS) - 1)
@@ -153,11 +170,12 @@ def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
     minima = [F.min(F.least(*(F.col(h).bitwiseXOR(front) for h in hashes))) for front in fronts]
     buckets = (F.xxhash64(F.lit(n), *minima[n :: likeness.bands]) for n in range(likeness.bands))
     return (
-        lines.select("line", F.encode("text", "UTF-32").alias("chars"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), last, step)))
+        lines.select("line", _chars(F.col("text")).alias("chars"))
+        .withColumn("last", _last_start(chars, likeness))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), last, step)))
         .withColumns(hashes)
         .groupBy("line")
-        .agg(F.count_if(F.col("at") == 0).alias("copies"), F.array(*buckets).alias("buckets"))
+        .agg(F.count_if(F.col("at") == 1).alias("copies"), F.array(*buckets).alias("buckets"))
     )
 
 
@@ -183,13 +201,12 @@ def _candidates(lines: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 @keeps_only_result
-def _plausible_candidates(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``_candidates`` and their ``sketch``, less those unlike their leader and all it leads.
+def _plausible_candidates(lines: DataFrame, pairs: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs with ``part`` and ``sketch``, less the lines unlike their leader and all it leads.
 
     A line first looks for a partner in its own tile, which settles nearly all of a crowd. Only a
     line that finds none there visits the leader's other tiles.
     """
-    pairs = _candidates(lines, likeness)
     tiles = _sketched_tiles(lines, pairs.where("leader <> line"), likeness)
     visitors = (
         tiles.select("leader", "parts", F.col("part").alias("home"), F.explode("lone").alias("one"))
@@ -202,13 +219,11 @@ def _plausible_candidates(lines: DataFrame, likeness: Likeness) -> DataFrame:
         visitors.repartition(tasks, *tile)
         .join(hosts.repartition(tasks, *tile).hint("shuffle_hash"), tile)
         .where(_has_partner(F.col("one"), likeness))
-        .select("leader", "one.*")
+        .select("leader", F.col("home").alias("part"), "one.*")
         .dropDuplicates(["leader", "line"])
     )
-    at_home = tiles.select("leader", F.inline("partnered"))
-    return union_all([at_home, abroad, pairs.where("leader = line")]).where(
-        "leader <> line OR sketch IS NULL"
-    )
+    at_home = tiles.select(*tile, F.inline("partnered"))
+    return at_home.unionByName(abroad).where("leader <> line")
 
 
 @keeps_only_result
@@ -246,8 +261,6 @@ def _sketches(lines: DataFrame, pairs: DataFrame, likeness: Likeness) -> DataFra
     Its ``words`` are a power of two in number, with at least one bit for each place of the line.
     The line has between ``fewest`` and ``most`` distinct shingles.
     """
-    wanted = pairs.select(F.explode(F.array("leader", "line")).alias("line"))
-    texts = narrowed_to(lines.select("line", "text"), wanted, "line").dropDuplicates(["line"])
     chars, at, count, hashed = F.col("chars"), F.col("at"), F.col("count"), F.col("hash")
     # The places before the first set no bit. They are there to give every word a row.
     word = F.when(at < 0, at).otherwise(F.shiftright(hashed, 6)).bitwiseAND(count - 1)
@@ -257,12 +270,12 @@ def _sketches(lines: DataFrame, pairs: DataFrame, likeness: Likeness) -> DataFra
         F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words"),
     )
     return materialize(
-        texts.join(wanted.distinct().hint("shuffle_hash"), "line")
-        .select("line", F.encode("text", "UTF-32").alias("chars"))
+        _texts(lines, pairs)
+        .select("line", _chars(F.col("text")).alias("chars"))
         .withColumn("most", (_last_start(chars, likeness) / _CHAR_BYTES).cast("int") + 1)
         .withColumn("count", F.expr("shiftleft(1, length(bin(shiftright(most, 6))))"))
         .withColumn("at", F.explode(F.sequence(-count, F.col("most") - 1)))
-        .withColumn("hash", _shingle_hash(chars, at * _CHAR_BYTES, likeness))
+        .withColumn("hash", _shingle_hash(chars, at * _CHAR_BYTES + 1, likeness))
         .groupBy("line", "most", word.alias("word"))
         .agg(F.bit_or(F.when(at < 0, 0).otherwise(_bit(hashed))).alias("bits"))
         .groupBy("line", "most")
@@ -304,29 +317,30 @@ def _has_partner(one: Column, likeness: Likeness) -> Column:
     return F.exists("members", is_partner)
 
 
-def _places_of_candidates(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every place of a repeated or candidate line, with the ``text`` of those to be compared."""
-    involved = (
-        pairs.withColumn("ask", F.expr("leader <> line"))
-        .selectExpr("stack(2, leader, 1L, line, copies) AS (end, copies)", "ask")
-        .groupBy(F.col("end").alias("line"))
-        .agg(F.max("copies").alias("copies"), F.max("ask").alias("ask"))
+def _beside_leaders(lines: DataFrame, pairs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each pair with its line's ``text``, and with its leader's distinct shingles as ``led``.
+
+    A leader is cut into shingles once for each tile, after the shuffle: only texts travel.
+    """
+    texts, tile, tasks = materialize(_texts(lines, pairs)), ["leader", "part"], _tasks(pairs)
+    leaders = (
+        pairs.select(*tile)
+        .distinct()
+        .join(texts.toDF("leader", "text"), "leader")
+        .repartition(tasks, *tile)
+        .select(*tile, F.array_distinct(_shingles(F.col("text"), likeness)).alias("led"))
     )
-    involved = materialize(involved)
-    lines = narrowed_to(lines, involved, "line")
-    found = lookup(lines, involved.hint("shuffle_hash"), "line", how="inner", counts="copies")
-    return materialize(found.selectExpr("row", "place", "line", "if(ask, text, NULL) AS text"))
+    return pairs.join(texts, "line").repartition(tasks, *tile).join(leaders.hint("merge"), tile)
 
 
-def _verified_links(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _verified_links(lines: DataFrame, pairs: DataFrame, likeness: Likeness) -> DataFrame:
     """Two columns of lines, which connect all alike lines among each leader's candidates."""
-    both = lookup(pairs, texts.toDF("leader", "leading"), "leader").join(texts, "line")
-    own, led = (_shingles(F.col(text), likeness) for text in ("text", "leading"))
-    size, gained, lost = F.size("own"), F.size("gained"), F.size("lost")
+    gained, lost = F.size("gained"), F.size("lost")
+    size = F.size("led") + gained - lost
     is_close = gained + lost <= F.col("sketch.most") / 2
     compared = (
-        both.repartition(_tasks(pairs))
-        .withColumns({"own": F.array_distinct(own), "led": led})
+        _beside_leaders(lines, pairs, likeness)
+        .withColumn("own", _shingles(F.col("text"), likeness))
         .withColumns({"gained": F.array_except("own", "led"), "lost": F.array_except("led", "own")})
         .select(
             *("leader", "line", "copies", "text"),
@@ -383,15 +397,17 @@ def _in_rings(members: DataFrame, likeness: Likeness) -> DataFrame:
         return member.withField("parities", _parities(member["delta"]))
 
     member, near = F.struct("copies", "line", "size", "delta", "text", "sketch"), F.col("near")
-    deputies = (
-        members.groupBy("leader")
-        .agg(F.max(F.when(~near, member)).alias("deputy"), F.expr("count(*) n"))
-        .where("n > 1 AND deputy IS NOT NULL")
+    deputies = materialize(
+        members.where(~near)
+        .groupBy("leader")
+        .agg(F.max(member).alias("deputy"))
+        .join(members.groupBy("leader").agg(F.expr("count(*) n")).where("n > 1"), "leader")
         .withColumn("deputy", with_parities(F.col("deputy")))
     )
+    members = narrowed_to(members, deputies, "leader")
     follows = _alike(F.col("member"), F.col("deputy"), likeness)
     return materialize(
-        lookup(members, materialize(deputies), "leader", how="inner", counts="n")
+        lookup(members, deputies, "leader", how="inner", counts="n")
         .withColumn("member", with_parities(member))
         .withColumn("ring", F.when(near, 0).when(follows, 1).otherwise(2))
         .selectExpr("leader", "member", "ring", "get(array(leader, deputy.line), ring) AS centre")

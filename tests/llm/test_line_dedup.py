@@ -125,5 +125,25 @@ def test_signatures_do_not_depend_on_how_many_shingles_share_a_row(spark, monkey
     assert_same_rows(line_dedup._signatures(lines, Likeness()), usual)
 
 
+def test_finding_the_alike_lines_reads_the_documents_only_twice(
+    spark, monkeypatch, tmp_path, nothing_is_small
+):
+    random, scans, store = Random(17), [], scratch._store
+    firsts, footer = [prose(random, 30) for _ in range(10)], prose(random, 8)
+    texts = [f"{edited(random, first, 2)}\n{prose(random, 9)}\n{footer}" for first in firsts * 4]
+    rows, folder = list(enumerate(texts)), str(tmp_path / "documents")
+    documents(spark, rows).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+
+    def counted(table, target):
+        scans.append(set(docs.inputFiles()) <= set(table.inputFiles()))
+        return store(table, target)
+
+    monkeypatch.setattr(scratch, "_store", counted)
+    got = drop_similar_lines(docs, Likeness(bands=16, rows=1)).collect()
+    assert_same_rows([(r.doc_id, r.text, r.n_removed) for r in got], by_all_pairs(rows))
+    assert sum(scans) == 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_similar_lines(documents(spark, [])).collect() == []
