@@ -73,15 +73,18 @@ def _ranked_values(
 
     # As a struct, the key matches on nulls too.
     cell = F.struct(*group, "_band").alias("_cell")
+    # Both sides of the join need just these columns, so they share one scan and one shuffle.
+    banded = counts.select(cell, "_value", "_n").repartition("_cell")
     wanted = (
-        counts.groupBy(*group, "_band")
-        .agg(F.sum("_n").alias("_n"))
-        .withColumn("_below", below("_band", *group))
+        banded.groupBy("_cell")
+        .agg(F.sum("_n").alias("_n"), F.min("_value").alias("_lowest"))
+        .select("_cell.*", "_n", "_lowest")
+        .withColumn("_below", below("_lowest", *group))
         .withColumn("_total", F.sum("_n").over(Window.partitionBy(*group)))
         .where(" OR ".join(f"{_share(percent)} > 0" for percent in percents.values()))
         .select(cell, "_below", "_total")
     )
-    values = counts.select(cell, *group, "_value", "_n").join(wanted.hint("merge"), "_cell")
+    values = banded.join(wanted.hint("merge"), "_cell").select("*", "_cell.*")
     return values.withColumn("_below", F.col("_below") + below("_value", "_cell"))
 
 

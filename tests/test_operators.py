@@ -80,6 +80,14 @@ def test_percentiles_are_exact(spark, dice, either_size, band_width):
     assert_same_rows(found, [*expected, (9, 0, *[None] * len(percents))])
 
 
+def test_bands_and_their_values_share_one_scan_and_shuffle(spark):
+    rows = [(None, 5), (None, 5), (None, 90_000), (1, None), (1, -20_000), (1, 40_000), (2, None)]
+    medians = exact_percentiles(frame(spark, "k INT, v INT", rows), ["k"], F.col("v"), {"p": 50})
+    assert_same_rows(medians.collect(), [(None, 3, 5), (1, 2, 10_000), (2, 0, None)])
+    final_plan = plan_of(medians).partition("== Initial Plan ==")[0]
+    assert (final_plan.count("Scan parquet"), final_plan.count("ReusedExchange")) == (2, 1)
+
+
 @pytest.mark.parametrize("limit", [3, 1200])
 def test_top_per_group_is_exact_below_and_above_the_early_limit(spark, dice, limit):
     rows = [(key, dice.randrange(50), n) for n, key in enumerate(hot_keys(dice, 3000))]
