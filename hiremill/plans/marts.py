@@ -93,7 +93,7 @@ def company_stats(core: Core, *stat_dates: date) -> DataFrame:
         .agg(row_count("vacancies"), *range_sums(), F.max("salary_to_rub").alias("max_salary"))
     )
     return (
-        core.with_company_name(cells)
+        core.with_company_name(cells, may_be_hot=False)
         .groupBy("stat_date", "company_name")
         .agg(
             F.sum("vacancies").alias("active_vacancies"),

@@ -83,10 +83,12 @@ class Core:
         """One row for each of the vacancies and each distinct ``skill_name`` that it asks for."""
         return vacancies.join(self.skill_sets, "vacancy_id")
 
-    def with_company_name(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def with_company_name(
+        self, rows: DataFrame, how: str = "inner", may_be_hot: bool = True
+    ) -> DataFrame:
         """The rows with their company's ``company_name``; by default only those of known ones."""
         names = self.companies.selectExpr("company_id", "name AS company_name")
-        return lookup(rows, names, "company_id", how=how)
+        return lookup(rows, names, "company_id", how=how, may_be_hot=may_be_hot)
 
     def with_city_name(self, rows: DataFrame, unmatched: str | None = UNKNOWN) -> DataFrame:
         """All the rows, with the ``city_name`` of their ``city_id`` or else ``unmatched``."""

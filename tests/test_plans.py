@@ -6,6 +6,7 @@ import pytest
 
 from hiremill import scratch
 from hiremill.analytics import market, postings, roles, salaries, skills
+from hiremill.crosscheck import duckdb_sql
 from hiremill.plans import maintenance, marts
 from hiremill.plans.core import accepted, prepare
 from hiremill.quality import runs
@@ -13,7 +14,7 @@ from hiremill.sources import feeds
 from hiremill.sources.tables import read_table, scratch_warehouse
 from hiremill.warehouse.store import Release
 from hiremill.warehouse.tables import CORE
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, duck, plan_of
 from tests.made_up import DAY
 
 
@@ -34,6 +35,7 @@ def plans_at_scale(spark, awkward, nothing_is_small, monkeypatch):
     ("query", "vacancy_scans", "link_scans"),
     [
         (marts.skills_stats_query, 1, 1),
+        (marts.company_stats_query, 1, 0),
         (skills.skill_dashboard_rollup_query, 1, 1),
         (salaries.skill_salary_premium_query, 2, 1),
         (roles.role_stats_query, 2, 0),
@@ -93,3 +95,8 @@ def test_upserted_vacancies_are_resolved_once_for_all_marts(spark, awkward, monk
     monkeypatch.setattr(Release, "_save", lambda self, table, rows: save(self, table, noted(rows)))
     marts.refresh_marts(warehouse, DAY)
     assert sum("LeftAnti" in plan_of(rows) for rows in plans) == 1
+
+
+def test_a_large_company_dimension_gives_the_same_mart(spark, awkward, nothing_is_small):
+    expected = duck(awkward).sql(duckdb_sql("company_stats"))
+    assert_same_rows(marts.company_stats_query(spark, awkward), expected)
