@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.operators.ranking import with_row_numbers
-from hiremill.plans.staging import outlined, stage_outlined, stage_sheet
+from hiremill.plans.staging import stage_outlined, stage_sheet, stored_outline
 from hiremill.scratch import scratch_table
 from hiremill.sources.bucket import Format, check_layout, scan_json
 from hiremill.sources.lake import number_lines
@@ -66,8 +66,8 @@ def new_postings(snapshot: Snapshot, since: Snapshot) -> DataFrame:
 def _stage_json(release: Release, folder: str, source: str, form: Format) -> LoadCounts:
     with scratch_table(scan_json(release.spark, folder, source, form)) as scanned:
         lines, place = number_lines(scanned), ["object_key", "line_no"]
-        with scratch_table(outlined(lines)) as outline:
-            counts = stage_outlined(release, lines, outline)
+        with stored_outline(lines) as (outline, offered):
+            counts = stage_outlined(release, lines, outline, offered)
             records = outline.where("kind = 'record'").select(place)
             block = F.floor(F.col("line_no") / _BLOCK_LINES)
             numbered = with_row_numbers(records, ["object_key"], block, "line_no", "position")

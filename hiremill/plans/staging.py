@@ -6,11 +6,12 @@ extractions of neighbouring days does no harm.
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.domain import FLAT_BOARD, NESTED_BOARD, REPORT_DATE, SHEET
@@ -63,17 +64,17 @@ LOADED_FILES = Table(
 
 def stage_lines(release: Release, lines: DataFrame) -> LoadCounts:
     """Stage the first record of each new posting, and quarantine the unreadable lines."""
-    with scratch_table(outlined(lines)) as outline:
-        return stage_outlined(release, lines, outline)
+    with stored_outline(lines) as (outline, offered):
+        return stage_outlined(release, lines, outline, offered)
 
 
 def stage_new_files(release: Release, lines: DataFrame) -> LoadCounts:
     """``stage_lines`` for the files that ``LOADED_FILES`` lacks, which are then listed there."""
     lines = in_new_files(release, lines)
-    with scratch_table(outlined(lines)) as outline:
+    with stored_outline(lines) as (outline, offered):
         counts, _ = concurrently(
             release.spark,
-            lambda: stage_outlined(release, lines, outline),
+            lambda: stage_outlined(release, lines, outline, offered),
             lambda: release.append(LOADED_FILES, outline.select(LOADED_FILES.columns).distinct()),
         )
     return counts
@@ -106,7 +107,17 @@ def outlined(lines: DataFrame) -> DataFrame:
     return classify(lines).withColumns({"_line": _line_id(), "line": unreadable})
 
 
-def stage_outlined(release: Release, lines: DataFrame, outline: DataFrame) -> LoadCounts:
+@contextmanager
+def stored_outline(lines: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The ``outlined`` lines as a scratch table, and the number of records, counted on the way."""
+    observed, records = Observation(), F.count_if(F.col("kind") == "record").alias("records")
+    with scratch_table(outlined(lines).observe(observed, records)) as outline:
+        yield outline, observed.get["records"]
+
+
+def stage_outlined(
+    release: Release, lines: DataFrame, outline: DataFrame, offered: int
+) -> LoadCounts:
     """Winners are chosen on the outline, and payloads are fetched for new postings only."""
     key, records = list(STAGING.key), outline.where("kind = 'record'")
 
@@ -118,11 +129,10 @@ def stage_outlined(release: Release, lines: DataFrame, outline: DataFrame) -> Lo
             fetched = narrowed_to(payloads, new, "_line").join(new, "_line")
             return release.append(STAGING, fetched.dropDuplicates(["_line"]))
 
-    written, failed, offered = concurrently(
+    written, failed = concurrently(
         release.spark,
         stage,
         lambda: release.append_absent(UNREADABLE_LINES, outline.where("kind = 'unreadable'")),
-        records.count,
     )
     return LoadCounts(written, offered - written, failed.rows_written + failed.rows_skipped)
 
@@ -186,8 +196,8 @@ def load_day(warehouse: Warehouse, lines: DataFrame, run_date: date) -> list[Run
             for board in IS_STRICT
         ]
         of_the_day = lines.where(F.col("ds") == run_date)
-        with warehouse.release() as release, scratch_table(outlined(of_the_day)) as outline:
-            stage_outlined(release, of_the_day, outline)
+        with warehouse.release() as release, stored_outline(of_the_day) as (outline, offered):
+            stage_outlined(release, of_the_day, outline, offered)
             accounts = _file_accounts(release, outline)
             release.replace_partitions(FILE_LOADS, accounts, [{"ds": run_date}])
         totals = (

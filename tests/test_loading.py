@@ -100,3 +100,11 @@ def test_screening_splits_staging_or_strictly_refuses_it(spark, awkward):
     valid = warehouse.read(SCREENED, verdict="valid").select(columns)
     both = valid.union(warehouse.read(REJECTED_POSTINGS).select(columns))
     assert_same_rows(both, warehouse.read(STAGING).select(columns))
+
+
+def test_records_are_counted_without_a_pass_of_their_own(spark, warehouse, monkeypatch):
+    rows = lake_file("a", [{"id": 1}, {"id": 1}, {"id": None}, {}, "", "cut"])
+    lines = table(spark, "lake_lines", [*rows, rows[0]])
+    monkeypatch.setattr(type(lines), "count", lambda rows: pytest.fail("a pass only to count"))
+    assert staging.load_lake(warehouse, lines, DAY).counts == LoadCounts(2, 3, 1)
+    assert staging.load_lake(warehouse, lines.limit(0), DAY).counts == LoadCounts()
