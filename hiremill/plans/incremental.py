@@ -28,7 +28,13 @@ from hiremill.plans.core import (
     vacancy_rows,
 )
 from hiremill.plans.dimensions import CITY, COMPANY, SKILL
-from hiremill.plans.progress import APPLIED_TO_CORE, is_pending, load_number, mark_applied
+from hiremill.plans.progress import (
+    APPLIED_TO_CORE,
+    is_pending,
+    load_number,
+    mark_applied,
+    read_pending,
+)
 from hiremill.scratch import scratch_table
 from hiremill.session import concurrently
 from hiremill.sources.core import Core
@@ -66,7 +72,7 @@ _CORE_SIZE = "size/core"
 
 def transform_pending(release: Release, rates: Rates = RUB_RATES) -> LoadCounts:
     """Upsert all staged rows that core has not taken in yet. Other vacancies stay as they are."""
-    pending = release.read(STAGING).where(is_pending(release, APPLIED_TO_CORE))
+    pending = read_pending(release, APPLIED_TO_CORE)
     with scratch_table(prepare(spread(pending), rates)) as prepared:
         last_load = prepared.agg(F.max(load_number())).first()[0]
         if last_load is None:

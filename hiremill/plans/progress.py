@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.functions.dates import instant
 from hiremill.warehouse.store import Release, Snapshot
-from hiremill.warehouse.tables import FIRST_RELEASE
+from hiremill.warehouse.tables import FIRST_RELEASE, STAGING
 
 APPLIED_TO_CORE = "applied/core"
 
@@ -35,6 +35,13 @@ def is_pending(snapshot: Snapshot, note: str) -> Column:
     return pending
 
 
+def read_pending(snapshot: Snapshot, note: str) -> DataFrame:
+    """The staged rows that no mark covers. Folders that a mark covers whole are left out."""
+    whole = [number for number, until in snapshot.progress.get(note, []) if not until]
+    staged = snapshot.read_written_after(STAGING, max(whole)) if whole else snapshot.read(STAGING)
+    return staged.where(is_pending(snapshot, note))
+
+
 def mark_applied(release: Release, note: str, number: int, until: datetime | None = None) -> None:
     """Add a mark to the note, in place of those that it covers."""
     time = until and until.isoformat(timespec="microseconds")

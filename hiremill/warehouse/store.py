@@ -179,6 +179,12 @@ class Snapshot:
         parts = [part for part in self.parts_of(table) if part.within([partition])]
         return self._current(table, parts).selectExpr(*table.columns)
 
+    def read_written_after(self, table: Table, number: int) -> DataFrame:
+        """The table's rows in the folders of releases after that one. No other file is opened."""
+        first = _release_label(number + 1)
+        parts = [part for part in self.parts_of(table) if (part.write or part.replaces) >= first]
+        return self._current(table, parts).selectExpr(*table.columns)
+
     def read_matching(self, table: Table, batch: DataFrame) -> DataFrame:
         """The table's rows whose key is in the batch. Few of its other rows are shuffled."""
         near = self._current(table, self.parts_of(table), batch).selectExpr(*table.columns)

@@ -1,15 +1,17 @@
 """The transform and the jobs that maintain core: all columns, ids, reruns and resuming."""
 
 from decimal import Decimal
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from hiremill.crosscheck import duckdb_sql
-from hiremill.plans import dimensions, incremental, maintenance
+from hiremill.plans import dimensions, incremental, maintenance, progress
 from hiremill.plans.core import refresh_core
 from hiremill.sources.core import Core
 from hiremill.sources.tables import read_table, scratch_warehouse
-from hiremill.warehouse.store import Warehouse
+from hiremill.warehouse.store import LoadCounts, Warehouse
 from hiremill.warehouse.tables import CORE, SKILLS, STAGING, VACANCIES
 from tests.compare import assert_same_rows, duck, rows_of
 from tests.made_up import DAY, NOON, frame, staged_row, table
@@ -128,6 +130,28 @@ def test_rows_staged_with_an_equal_or_earlier_time_reach_core_and_its_totals(war
     assert rows_of(warehouse.read(incremental.CORE_BATCHES), "core_rows") == [(1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_pending_rows_are_parsed_without_opening_applied_folders(
+    spark, awkward, monkeypatch, compacted
+):
+    warehouse = scratch_warehouse(spark, awkward, STAGING)
+    stage(warehouse, staged_row(9001, {"job_title": "Analyst"}))
+    with warehouse.release() as release:
+        progress.mark_applied(release, progress.APPLIED_TO_CORE, release.base.number)
+    applied = set(warehouse.read(STAGING).inputFiles())
+    # The broken payload is made up for the test.
+    stage(warehouse, staged_row(9001, {"name": "Tester"}, "sheet"), staged_row("", "cut off"))
+    if compacted:
+        with warehouse.release() as release:
+            release.compact(STAGING)
+    monkeypatch.setattr(incremental, "prepare", prepare := Mock(wraps=incremental.prepare))
+    with warehouse.release() as release:
+        assert incremental.transform_pending(release) == LoadCounts(1, 0, 1)
+        assert applied.isdisjoint(prepare.call_args.args[0].inputFiles())
+        assert incremental.transform_pending(release) == LoadCounts()
+    assert rows_of(warehouse.read(VACANCIES), *VACANCIES.key) == [(9001, "sheet")]
+
+
 def test_expiring_and_restating_again_change_nothing(spark, awkward):
     warehouse = scratch_warehouse(spark, awkward, VACANCIES)
     lines, rates = read_table(spark, awkward, "lake_lines"), {"EUR": Decimal("95.5")}
