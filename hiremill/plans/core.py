daily_run_restart: resume the transform from its parsed rows

Symptom: A transform that was stopped threw its parsed payloads away, so the restart read and parsed all of staging again.
Evidence: At ten times sf0.1, the two attempts read 1.64M staged rows in 8 scans and 8 stages, for 110 of the run's 319 JVM CPU seconds.
Fix: Keep the parsed table after a failed attempt, and reuse it only if it is complete and the staging files and rates are unchanged.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1914 -> 1515 s, shuffle 5.60 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.97 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 7630 -> 5762 s, shuffle 35.74 -> 33.93 GB, spill 0.00 -> 0.00 GB, read 21.26 -> 17.55 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 1867 -> 1560 s, shuffle 5.48 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.95 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -6,7 +6,7 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.domain import REPORT_DATE, RUB_RATES
@@ -14,10 +14,10 @@ from hiremill.functions.aggregates import row_count
 from hiremill.functions.dates import instant
 from hiremill.functions.money import Rates
 from hiremill.operators.joins import lookup
-from hiremill.operators.sizing import spread
+from hiremill.operators.sizing import input_bytes, spread
 from hiremill.plans.dimensions import CITY, COMPANY, SKILL, Dimension
 from hiremill.plans.progress import APPLIED_TO_CORE, load_number, mark_applied
-from hiremill.scratch import scratch_table
+from hiremill.scratch import resumable_table, scratch_table
 from hiremill.session import concurrently
 from hiremill.sources import payloads
 from hiremill.sources.core import Core
@@ -78,11 +78,18 @@ def link_rows(snapshot: Snapshot, postings: DataFrame) -> DataFrame:
 def transform_staging(release: Release, rates: Rates = RUB_RATES) -> LoadCounts:
     """Merge all of staging into core, parsing every payload once.
 
-    Each loadable row replaces the vacancy with its key and the links of its id.
+    Each loadable row replaces the vacancy with its key and the links of its id. After a failure or
+    a stop, the next attempt goes on from the parsed rows, unless staging or the rates have changed.
     """
-    observed, totals = Observation(), (row_count("rows"), F.max(load_number()).alias("last_load"))
-    parsed = prepare(spread(release.read(STAGING)), rates).observe(observed, *totals)
-    with scratch_table(parsed) as prepared:
+    staged = release.read(STAGING)
+    inputs = (release.warehouse.root, sorted(staged.inputFiles()), input_bytes(staged), dict(rates))
+    with resumable_table(
+        release.spark,
+        repr(inputs),
+        lambda: prepare(spread(staged), rates),
+        row_count("rows"),
+        F.max(load_number()).alias("last_load"),
+    ) as (prepared, totals):
         postings = accepted(prepared)
 
         def load_vacancies() -> None:
@@ -96,9 +103,9 @@ def transform_staging(release: Release, rates: Rates = RUB_RATES) -> LoadCounts:
         *_, failed = concurrently(
             release.spark, load_vacancies, load_links, partial(quarantine, release, prepared)
         )
-    if observed.get["rows"]:
-        mark_applied(release, APPLIED_TO_CORE, observed.get["last_load"])
-    return LoadCounts(rows_written=observed.get["rows"] - failed, rows_failed=failed)
+    if totals["rows"]:
+        mark_applied(release, APPLIED_TO_CORE, totals["last_load"])
+    return LoadCounts(rows_written=totals["rows"] - failed, rows_failed=failed)
 
 
 def refresh_core(warehouse: Warehouse, run_date: date, rates: Rates = RUB_RATES) -> dict[str, int]:

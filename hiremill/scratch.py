@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,8 +13,11 @@ from functools import cache, wraps
 from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
+from hiremill import __version__
 from hiremill.session import session_setting
+from hiremill.warehouse.files import Folder
 
 # The folders that this process has named and not yet removed. No other path is ever removed.
 _own_folders: set[str] = set()
@@ -22,6 +27,9 @@ _step_folders: ContextVar[set[str]] = ContextVar("step_folders")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Added to a resumable table once all of its rows are written.
+_RECEIPT = "_receipt.json"
+
 P = ParamSpec("P")
 
 
@@ -78,6 +86,49 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
         _remove(spark, {own_folder})
 
 
+@contextmanager
+def resumable_table(
+    spark: SparkSession, inputs: str, rows: Callable[[], DataFrame], *totals: Column
+) -> Iterator[tuple[DataFrame, dict]]:
+    """Like ``scratch_table``, with numeric ``totals``, but a block that fails leaves the table.
+
+    The next attempt with the same ``inputs``, which must name all that the rows depend on, goes on
+    from that table and never calls ``rows``. Only the process that wrote a table removes it.
+    """
+    label = "resumable-" + hashlib.sha256(f"{__version__} {inputs}".encode()).hexdigest()
+    folder = _complete_table(spark, label) or _store_with_receipt(rows(), label, *totals)
+    receipt = json.loads(Folder(spark, folder).read(_RECEIPT))
+    stored = spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(folder)
+    yield stored, receipt["totals"]
+    _remove(spark, {folder})
+
+
+def _complete_table(spark: SparkSession, label: str) -> str | None:
+    """A folder with the label that has a receipt, and still all the files that it counts."""
+    shared = shared_folder(spark)
+    for receipt in Folder(spark, shared).matching(f"{label}-*/{_RECEIPT}"):
+        folder = f"{shared}/{receipt.partition('/')[0]}"
+        table = Folder(spark, folder)
+        if json.loads(table.read(_RECEIPT))["files"] == len(table.matching("*.parquet")):
+            return folder
+    return None
+
+
+def _store_with_receipt(rows: DataFrame, label: str, *totals: Column) -> str:
+    spark, observed = rows.sparkSession, Observation()
+    own_folder = scratch_folder(spark, label)
+    try:
+        _store(rows.observe(observed, *totals), own_folder)
+    except BaseException:
+        _remove(spark, {own_folder})
+        raise
+    table = Folder(spark, own_folder)
+    files = len(table.matching("*.parquet"))
+    receipt = {"schema": rows.schema.jsonValue(), "files": files, "totals": observed.get}
+    table.add(_RECEIPT, json.dumps(receipt))
+    return own_folder
+
+
 def keeps_only_result(step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a step store what it returns, and then free the disk that it used on the way there.
 
