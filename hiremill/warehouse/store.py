daily_run_restart: take row counts from the release where known

Symptom: Counting the published tables scanned all of them, although a release lists the rows of each folder that a job wrote.
Evidence: At ten times sf0.1, the final counts read 5.05M of the run's 32.92M rows, in 10 stages.
Fix: Add up the listed counts, and scan only adopted files, partitioned tables and tables with upserts.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1914 -> 1515 s, shuffle 5.60 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.97 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 7630 -> 5762 s, shuffle 35.74 -> 33.93 GB, spill 0.00 -> 0.00 GB, read 21.26 -> 17.55 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 1867 -> 1560 s, shuffle 5.48 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.95 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -201,7 +201,7 @@ class Snapshot:
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """``table_name`` and ``row_count`` of each of the tables."""
         return union_all(
-            self.read(table).select(F.lit(table.name).alias("table_name"), row_count("row_count"))
+            self._row_count(table).select(F.lit(table.name).alias("table_name"), "row_count")
             for table in tables
         )
 
@@ -210,6 +210,14 @@ class Snapshot:
         for table in tables:
             self.read(table).createOrReplaceTempView(f"{table.layer}_{table.name}")
 
+    def _row_count(self, table: Table) -> DataFrame:
+        """A folder that knows its number of rows is not read, unless upserts may hide some."""
+        parts, known = self.parts_of(table), 0
+        if not any(part.replaces for part in parts):
+            known = sum(part.rows for part in parts)
+            parts = [part for part in parts if not part.rows]
+        return self._current(table, parts).select((F.count("*") + known).alias("row_count"))
+
     def _current(
         self, table: Table, parts: list[Part], batch: DataFrame | None = None
     ) -> DataFrame:

@@ -203,3 +203,22 @@ def test_a_long_job_sees_the_releases_of_others_without_listing_all(spark, wareh
     other_job.create_tables([BY_KEY])
     latest = warehouse.snapshot()
     assert (latest.number, set(latest.parts)) == (3, {NOTES.path, MEMOS.path, BY_KEY.path})
+
+
+def test_row_counts_read_only_the_folders_whose_rows_are_not_known(warehouse, notes, tmp_path):
+    def counted(table):
+        counts = warehouse.snapshot().row_counts([table])
+        assert counts.first().row_count == warehouse.read(table).count()
+        return counts.first().row_count, {Path(file).parent.name for file in counts.inputFiles()}
+
+    assert counted(NOTES) == (0, set())
+    notes((1, "old"), (None, None)).write.parquet(str(tmp_path / "adopted"))
+    warehouse.adopt({NOTES: str(tmp_path / "adopted")})
+    with warehouse.release() as release:
+        for table in (NOTES, MEMOS, BY_KEY):
+            release.append(table, notes((2, None), (2, None), (3, "")))
+    assert (counted(NOTES), counted(MEMOS)) == ((5, {"adopted"}), (3, set()))
+    assert counted(BY_KEY) == (3, {"k=2", "k=3"})
+    with warehouse.release() as release:
+        release.upsert(NOTES, notes((2, "new")))
+    assert counted(NOTES)[0] == 4
