op6_secret_spans: try patterns only where a match can begin

Symptom: The secret scan spent most of its CPU in Python, on text that holds no secret.
Evidence: On 0.51 GB, Python took 393 of 466 CPU seconds a GB. Three patterns have no literal start, so re tried each of them at every character.
Fix: Find the possible starts (names, colons, equals signs, long runs) by substring search, and match the unchanged patterns only there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1037 -> 817 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 9002 -> 6863 s, shuffle 7.14 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 25.48 -> 25.48 GB, longest task 184 -> 185 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 304 -> 249 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,6 +11,7 @@ over one shard of the findings each, and their results are averaged (McDonald, H
 from __future__ import annotations
 
 import re
+import string
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from copy import deepcopy
@@ -30,6 +31,7 @@ from hiremill.llm.additive_model import sigmoid
 from hiremill.llm.arrays import batched, map_rows, values_of
 from hiremill.llm.char_network import AFTER, BEFORE, CharNetwork, Example
 from hiremill.llm.corpus import positions, text_or_empty
+from hiremill.llm.cues import CuedPattern
 from hiremill.scratch import scratch_table
 
 # A task learns from about this many findings at a time. Fewer are repeated to fill every stint.
@@ -44,22 +46,30 @@ _SCORE_BINS = 64
 # Per kind: the pattern whose last group is the secret, and the fewest characters that it has.
 RULES = {
     "assign": (
-        re.compile(
-            r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-            re.ASCII | re.IGNORECASE,
+        CuedPattern(
+            re.compile(
+                r"(password|passwd|secret|token|api_?key)"
+                r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+                re.ASCII | re.IGNORECASE,
+            ),
+            cues=["passw", "secret", "token", "apikey", "api_key"],
         ),
         8,
     ),
     "access": (re.compile("AKIA[A-Z0-9]+"), 16),
-    "hex": (re.compile("[0-9a-f]{32,}"), 32),
+    "hex": (CuedPattern(re.compile("[0-9a-f]{32,}"), cues=["0" * 32], alike=string.hexdigits), 32),
 }
 LEARNT = "learnt"
 
 # A value after an equals sign or a colon, other than a URL's; or a long token with its padding.
-_CANDIDATE = re.compile(
-    r"""[:=](?!//) *["']?([^\s"']{7,}[^\s"'.,;)])"""
-    r"""|([\w+/-][\w+/.-]{14,}[\w+/-](?:==?(?!["']?\w))?)""",
-    re.ASCII,
+_CANDIDATE = CuedPattern(
+    re.compile(
+        r"""[:=](?!//) *["']?([^\s"']{7,}[^\s"'.,;)])"""
+        r"""|([\w+/-][\w+/.-]{14,}[\w+/-](?:==?(?!["']?\w))?)""",
+        re.ASCII,
+    ),
+    cues=[":", "=", "a" * 16],
+    alike=string.ascii_letters + string.digits + "_+/.-",
 )
 _CANDIDATES_AT_ONCE = 4096
 

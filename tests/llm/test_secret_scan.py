@@ -5,6 +5,7 @@ import string
 import uuid
 import zlib
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -142,3 +143,27 @@ def test_rules_label_only_what_they_are_sure_of(spark):
 def test_empty_tables_give_no_detector_and_no_rows(spark, detector):
     assert secret_scan.train_detector(secret_scan.label_by_rules(documents(spark, []))) is None
     assert secret_scan.scan_secrets(documents(spark, []), detector).collect() == []
+
+
+def cued_patterns():
+    return [secret_scan.RULES["assign"][0], secret_scan.RULES["hex"][0], secret_scan._CANDIDATE]
+
+
+def test_cues_lose_no_match_of_their_pattern():
+    random = Random(16)
+    names = ["password", "PassWD", "Secret", "TOKEN", "apiKey", "API_KEY", "ſecret", "to\u212aen"]
+    runs = [*("0123456789abcdef"[:n] for n in (7, 15, 16)), "fa" * 16, "ABCDEF", "." * 17, "://"]
+    pieces = [*names, *runs, *":= " * 4, *"\"'_+/.-,;)?zZ\n\0éİß😀\ud800"]
+    texts = ["".join(random.choices(pieces, k=random.randrange(30))) for _ in range(20_000)]
+    for cued in cued_patterns():
+        expected = [[match.regs for match in cued.pattern.finditer(text)] for text in texts]
+        assert sum(map(len, expected)) > 1000
+        assert [[match.regs for match in cued.finditer(text)] for text in texts] == expected
+
+
+def test_a_pattern_is_tried_only_where_a_match_can_begin(monkeypatch):
+    text = "é plain words " * 1000 + "token=" + "0123456789abcdef" * 100 + " more words" * 1000
+    for cued in cued_patterns():
+        monkeypatch.setattr(cued, "pattern", Mock(wraps=cued.pattern))
+        (match,) = cued.finditer(text)
+        cued.pattern.match.assert_called_once_with(text, match.start())
